@@ -1,10 +1,10 @@
 """Strict reading and exact writing of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
-
-from assayer.functions.times import iso_text
+from pyspark.sql.types import ArrayType, StructType
 
 MISFIT = "_misfit"
 
@@ -52,17 +52,18 @@ def parse_utc_time(text: Column, *forms: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{'|'.join(forms)})\z"), zoned.try_cast("timestamp"))
 
 
-def to_report_json(value: Column, data_type: DataType) -> Column:
-    """JSON text that keeps nulls, shows a missing list as ``[]`` and loses no digit of a time."""
-    return F.to_json(_printable(value, data_type), {"ignoreNullFields": "false"})
+def to_report_json(value: Column, schema: StructType) -> Column:
+    """A struct as JSON text that keeps nulls and shows a missing list among its fields as ``[]``.
 
-
-def _printable(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        return iso_text(value)
-    if isinstance(data_type, ArrayType):
-        return F.coalesce(F.transform(value, lambda element: _printable(element, data_type.elementType)), F.array())
-    if isinstance(data_type, StructType):
-        fields = [_printable(value[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return value
+    Times at any depth are ISO text in UTC, with the shortest exact fraction of 0, 3 or 6 digits. They are
+    written with six digits and a marker that no data contains, by which the spare zeros are then found.
+    """
+    for field in schema:
+        if isinstance(field.dataType, ArrayType):
+            value = value.withField(field.name, F.coalesce(value[field.name], F.array()))
+    marker = f"~{uuid.uuid4().hex}"
+    time_format = f"yyyy-MM-dd'T'HH:mm:ss.SSSSSS'{marker}'"
+    text = F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": time_format})
+    for spare_zeros in (".000000", "000", ""):
+        text = F.replace(text, F.lit(spare_zeros + marker), F.lit("Z"))
+    return text

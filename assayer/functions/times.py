@@ -53,12 +53,3 @@ def time_from_ms(epoch_ms: Column, end_ms: int = END_OF_CALENDAR_MS) -> Column:
 def time_from_us(epoch_us: Column) -> Column:
     """Epoch microseconds as a timestamp; null after year 9999."""
     return F.when(epoch_us < END_OF_CALENDAR_MS * 1_000, F.timestamp_micros(epoch_us))
-
-
-def iso_text(time: Column) -> Column:
-    """An instant as ISO 8601 text in UTC, with the shortest exact fraction of 0, 3 or 6 digits."""
-    clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    micros = F.pmod(F.unix_micros(time), F.lit(1_000_000))
-    fraction = F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
-    length = F.when(micros == 0, 0).when(micros % 1_000 == 0, 4).otherwise(7)
-    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.left(fraction, length), F.lit("Z"))

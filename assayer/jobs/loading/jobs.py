@@ -9,7 +9,8 @@ from assayer.operators.cleaning import classify_purchases, complete_purchases
 from assayer.operators.ingest import ingest_lines
 from assayer.operators.release import release_if_passing
 from assayer.operators.stacking import stack_expiry
-from assayer.plans.lineage import cached
+from assayer.plans.lineage import cached, reusable
+from assayer.plans.sizing import spread
 from assayer.sources.results import KeyedTable, ResultTable, output_folder
 from assayer.sources.schemas import PURCHASE_ORDER, SUBSCRIPTION
 from assayer.sources.tables import read_table
@@ -24,7 +25,7 @@ def tested_table_release(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = output_folder(spark, out_dir)
     captured = complete_purchases(read_table(spark, data_dir, "payment_transaction").where(has_pay_status("captured")))
-    stacked = stack_expiry(captured.distinct(), SUBSCRIPTION, PURCHASE_ORDER, like=captured)
+    stacked = stack_expiry(reusable(captured.distinct()), SUBSCRIPTION, PURCHASE_ORDER)
 
     def test(candidate: DataFrame) -> DataFrame:
         not_empty = checks.check_min_rows(candidate, name=NOT_EMPTY_LABEL).drop("violations")
@@ -45,7 +46,7 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     Appends to the tables ``feed_purchases`` and ``feed_quarantine``. A rerun loads no line twice.
     """
     folder = output_folder(spark, out_dir)
-    lines = read_table(spark, data_dir, "purchase_feed")
+    lines = spread(read_table(spark, data_dir, "purchase_feed"), "line_id")
     return ingest_lines(lines, f"{folder}/feed_purchases", f"{folder}/feed_quarantine")
 
 

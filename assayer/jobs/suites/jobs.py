@@ -10,6 +10,7 @@ from assayer.operators.regression_cases import sample_regression_cases
 from assayer.operators.reports import parse_reports, report_json, report_rows
 from assayer.operators.run_history import find_flaky_tests, verdict_trends
 from assayer.plans.lineage import materialize
+from assayer.plans.sizing import spread
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import CASE, EXPIRY
 from assayer.sources.tables import read_table
@@ -118,7 +119,7 @@ def parse_archived_reports(spark: SparkSession, data_dir: str, out_dir: str | No
     Replaces the table ``unreadable_reports``, which keeps their text.
     """
     unreadable = F.col("tests").isNull()
-    reports = parse_reports(read_table(spark, data_dir, "report_archive"), "report_text")
+    reports = parse_reports(spread(read_table(spark, data_dir, "report_archive"), "report_id"), "report_text")
     parsed = materialize(reports.withColumn("report_text", F.when(unreadable, F.col("report_text"))))
     set_aside = ResultTable(spark, f"{output_folder(spark, out_dir)}/unreadable_reports")
     set_aside.replace(parsed.where(unreadable).drop("tests"))

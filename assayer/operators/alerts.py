@@ -15,7 +15,7 @@ def time_conflicts(purchases: DataFrame) -> DataFrame:
     versions = timed.groupBy("transaction_id", "created_at").agg(F.min("load_id").alias("load_id"))
     seniority = ("load_id", "created_at")
     return (
-        OrderedGroups.of(versions, ["transaction_id"], seniority, like=timed)
+        OrderedGroups.of(versions, ["transaction_id"], seniority, totals_from=timed)
         .running(_original=running_min(F.struct(*seniority)).before())
         .rows.where(F.col("_original").isNotNull())
         .select(

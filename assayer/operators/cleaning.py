@@ -19,7 +19,7 @@ def classify_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
     complete = purchases.where(all_present(*PURCHASE))
     first = F.col("_first")
     ranked = (
-        OrderedGroups.of(complete.join(products, "product_id", "semi"), ["transaction_id"], _PRECEDENCE, like=complete)
+        OrderedGroups.of(complete.join(products, "product_id", "semi"), ["transaction_id"], _PRECEDENCE)
         .running(_first=running_min(F.struct("received_at", "load_id", "created_at")).before())
         .rows.withColumn(
             "outcome",

@@ -8,10 +8,11 @@ slice, one bounded task after another.
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,92 +44,114 @@ def apply_ordered(
     """
     outputs = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     groups = OrderedGroups.of(df, by, [*order_by, *inputs])
-    keys = [*by, SLICE]
-
-    def walk(rows: DataFrame, together: Sequence[str]) -> DataFrame:
-        return _walk(rows, together, [SLICE, *groups.order_by], rule, inputs, outputs)
-
+    walker = _Walker(groups.by, groups.order_by, rule, tuple(inputs), outputs)
     if groups.hot_rows is None:
-        rows = _from_the_start(groups.sliced)
+        return walker.apply(_from_the_start(groups.sliced)).select(*df.columns, *outputs.names)
+
+    keys = [*by, SLICE]
+    hot_rows = groups.hot_rows.select(*dict.fromkeys([*keys, *groups.order_by]))
+    if decisive_rows is None:
+        states = _hand_over(hot_rows, walker)
     else:
-        hot_rows = groups.hot_rows.select(*dict.fromkeys([*keys, *groups.order_by]))
-        if decisive_rows is None:
-            states = _hand_over(hot_rows, by, walk)
-        else:
-            states = _states(walk(_from_the_start(decisive_rows(hot_rows, by, [SLICE, *groups.order_by])), by), by)
-        entries = _entry_states(hot_rows.select(*keys).distinct(), states, by)
-        rows = join_null_safe(groups.sliced, materialize(entries), keys, "left")
-    return walk(rows, keys).select(*df.columns, *outputs.names)
+        states = walker.exit_states(_from_the_start(decisive_rows(hot_rows, by, [SLICE, *groups.order_by])))
+    entries = materialize(_entry_states(hot_rows, states, by))
+    return walker.apply(join_null_safe(groups.sliced, entries, keys, "left")).select(*df.columns, *outputs.names)
 
 
-def _hand_over(hot_rows: DataFrame, by: Sequence[str], walk: Callable[..., DataFrame]) -> DataFrame:
-    """The state after every slice, found by walking the n-th slices of all hot groups in the n-th pass."""
-    keys = [*by, SLICE]
-    # Stored in slice order, so that a pass reads only the files of its own slice.
-    stored = materialize(hot_rows.orderBy(SLICE))
-    last_slice = stored.agg(F.max(SLICE)).first()[0]
-    states = materialize(_states(walk(_from_the_start(stored.where(F.col(SLICE) == 0)), keys), by))
-    for number in range(1, last_slice):
-        rows = stored.where(F.col(SLICE) == number)
-        entries = _entry_states(rows.select(*keys).distinct(), states, by)
-        states = materialize(states.unionByName(_states(walk(join_null_safe(rows, entries, keys), keys), by)))
-    return states
+@runs_on_executors
+@dataclass(frozen=True)
+class _Walker:
+    """Takes sliced rows through the rule, starting from their ``_entry_state``, a pickled value or null."""
+
+    by: tuple[str, ...]
+    order_by: tuple[str, ...]
+    rule: Rule
+    inputs: tuple[str, ...]
+    outputs: StructType
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with the rule's outputs. Every slice is walked on its own."""
+        marked = _in_order(rows, [*self.by, SLICE], self.order_by)
+        return marked.mapInArrow(self._with_outputs, StructType([*marked.schema, *self.outputs]))
+
+    def exit_states(self, rows: DataFrame) -> DataFrame:
+        """The ``_exit_state`` of each slice. The given rows of a group are walked together."""
+        order = [SLICE, *self.order_by]
+        next_slice = F.lead(SLICE).over(Window.partitionBy(*self.by).orderBy(*order))
+        marked = _in_order(rows.withColumn("_closes", ~next_slice.eqNullSafe(F.col(SLICE))), self.by, order)
+        schema = StructType(list(marked.select(*self.by, SLICE).schema)).add("_exit_state", "binary")
+        return marked.mapInArrow(self._closing_states, schema)
+
+    def _with_outputs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rule, state = self.rule, None
+        for batch in batches:
+            results, entry_states = [], _unpickled_entry_states(batch)
+            for opens, values in zip(_values(batch["_opens"]), self._input_rows(batch)):
+                state, result = rule(next(entry_states) if opens else state, *values)
+                results.append(result)
+            for field, column in zip(to_arrow_schema(self.outputs), zip(*results), strict=True):
+                batch = batch.append_column(field, pa.array(column, field.type))
+            yield batch
+
+    def _closing_states(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            exits, entry_states = [], _unpickled_entry_states(batch)
+            marks = zip(_values(batch["_opens"]), _values(batch["_closes"]))
+            for (opens, closes), values in zip(marks, self._input_rows(batch)):
+                state, _ = self.rule(next(entry_states) if opens else state, *values)
+                if closes:
+                    exits.append(pickle.dumps(state))
+            closed = batch.select([*self.by, SLICE]).filter(batch["_closes"])
+            yield closed.append_column("_exit_state", pa.array(exits, pa.binary()))
+
+    def _input_rows(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        columns = [_values(batch[name]) for name in self.inputs]
+        return zip(*columns) if columns else iter([()] * batch.num_rows)
+
+
+def _values(column: pa.Array) -> list:
+    """A column as Python values. NumPy converts many times faster, but is exact only for plain numbers."""
+    plain = pa.types.is_integer(column.type) or pa.types.is_floating(column.type) or pa.types.is_boolean(column.type)
+    return column.to_numpy(zero_copy_only=False).tolist() if plain and not column.null_count else column.to_pylist()
+
+
+def _unpickled_entry_states(batch: pa.RecordBatch) -> Iterator[Any]:
+    pickled = batch["_entry_state"].filter(batch["_opens"]).to_numpy(zero_copy_only=False)
+    return (None if state is None else pickle.loads(state) for state in pickled)
+
+
+def _in_order(rows: DataFrame, together: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Bring the rows that share ``together`` into one task, in order, with the first marked by ``_opens``."""
+    opens = F.row_number().over(Window.partitionBy(*together).orderBy(*order_by)) == 1
+    marks = {"_opens": opens, "_entry_state": F.when(opens, F.col("_entry_state"))}
+    return rows.withColumns(marks).sortWithinPartitions(*together, *order_by)
 
 
 def _from_the_start(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_entry_state", F.lit(None).cast("binary"))
 
 
-def _states(walked: DataFrame, by: Sequence[str]) -> DataFrame:
-    return walked.where("_closes").select(*by, SLICE, "_exit_state")
-
-
-def _entry_states(slices: DataFrame, states: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each slice the last state known from an earlier slice of its group."""
+def _entry_states(rows: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each slice of ``rows`` the last state known from an earlier slice of its group."""
     so_far = Window.partitionBy(*by).orderBy(SLICE, F.col("_exit_state").isNotNull())
     return (
-        slices.unionByName(states, allowMissingColumns=True)
+        rows.select(*by, SLICE)
+        .distinct()
+        .unionByName(exits, allowMissingColumns=True)
         .withColumn("_entry_state", F.last("_exit_state", ignorenulls=True).over(so_far))
         .where(F.col("_exit_state").isNull())
         .drop("_exit_state")
     )
 
 
-def _walk(
-    rows: DataFrame,
-    together: Sequence[str],
-    order_by: Sequence[str],
-    rule: Rule,
-    inputs: Sequence[str],
-    outputs: StructType,
-) -> DataFrame:
-    """Run the rule through the rows that share ``together``, noting the state wherever a slice closes."""
-    window = Window.partitionBy(*together).orderBy(*order_by)
-    marks: dict[str, Column] = {
-        "_opens": F.row_number().over(window) == 1,
-        "_closes": ~F.lead(SLICE).over(window).eqNullSafe(F.col(SLICE)),
-    }
-    marked = rows.withColumns(marks).sortWithinPartitions(*together, *order_by)
-    added = StructType(list(outputs)).add("_exit_state", "binary")
-    added_fields, input_names = to_arrow_schema(added), list(inputs)
-    return marked.mapInArrow(
-        lambda batches: _walk_batches(batches, rule, input_names, added_fields), StructType([*marked.schema, *added])
-    )
-
-
-@runs_on_executors
-def _walk_batches(
-    batches: Iterator[pa.RecordBatch], rule: Rule, inputs: list[str], added: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    state = None
-    for batch in batches:
-        results = []
-        columns = (batch[name].to_pylist() for name in ["_opens", "_closes", "_entry_state", *inputs])
-        for opens, closes, entry_state, *values in zip(*columns):
-            if opens:
-                state = None if entry_state is None else pickle.loads(entry_state)
-            state, output = rule(state, *values)
-            results.append((*output, pickle.dumps(state) if closes else None))
-        for field, values in zip(added, zip(*results), strict=True):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        yield batch
+def _hand_over(hot_rows: DataFrame, walker: _Walker) -> DataFrame:
+    """The state after every slice, found by walking the n-th slices of all hot groups in the n-th pass."""
+    # Stored in slice order, so that a pass reads only the files of its own slice.
+    stored = materialize(hot_rows.orderBy(SLICE))
+    exits = materialize(walker.exit_states(_from_the_start(stored.where(F.col(SLICE) == 0))))
+    for number in range(1, stored.agg(F.max(SLICE)).first()[0]):
+        rows = stored.where(F.col(SLICE) == number)
+        entered = join_null_safe(rows, _entry_states(rows, exits, walker.by), [*walker.by, SLICE])
+        exits = materialize(exits.unionByName(walker.exit_states(entered)))
+    return exits

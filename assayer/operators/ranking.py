@@ -1,36 +1,47 @@
 """Comparing two orders of the same rows, without sorting any group in a single task."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.plans.windows import OrderedGroups, running_max, running_sum
+from assayer.plans.windows import OrderedGroups, running_max, running_rank, running_sum
 
 
 def rank_both_ways(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> OrderedGroups:
     """Rank each group's rows by ``(a, b)`` and by ``(b, a)``, ascending with nulls first.
 
-    The result is ordered by ``(b, a)`` and has one row per distinct pair: ``by``, ``a_value``, ``b_value``,
-    ``copies``, ``a_rank`` and ``b_rank`` (1 plus the number of rows strictly before it), and ``new_a`` and
-    ``new_b``, which are true once for every distinct non-null value.
+    The result is ordered by ``(b, a)``. Each of its rows stands for ``copies`` equal input rows, and has:
+
+    * ``by``, ``a_value`` and ``b_value``;
+    * ``a_rank`` and ``b_rank``: 1 plus the number of input rows strictly before it;
+    * ``new_a``, ``new_b`` and ``new_pair``: true once for every distinct non-null value, and every distinct pair.
     """
-    values = df.select(*by, F.col(a).alias("a_value"), F.col(b).alias("b_value"))
-    pairs = values.groupBy(*values.columns).agg(F.count("*").alias("copies"))
-    return _rank_by(_rank_by(pairs, values, by, "a", "b").rows, values, by, "b", "a")
-
-
-def _rank_by(pairs: DataFrame, values: DataFrame, by: Sequence[str], major: str, minor: str) -> OrderedGroups:
-    value = f"{major}_value"
-    return (
-        OrderedGroups.of(pairs, by, [value, f"{minor}_value"], like=values)
-        .running(_rows_before=running_sum("copies").before(), _previous=running_max(value).before())
-        .project(
-            *pairs.columns,
-            (F.col("_rows_before") + 1).alias(f"{major}_rank"),
-            is_new_value(F.col(value), F.col("_previous")).alias(f"new_{major}"),
-        )
+    pair = [*by, "a_value", "b_value"]
+    values = df.select(*by, F.col(a).alias("a_value"), F.col(b).alias("b_value"), F.lit(1).alias("copies"))
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*pair).agg(F.sum("copies").alias("copies"))
+
+    by_a = _ranked(OrderedGroups.of(values, by, ["a_value", "b_value"], merge_ties=merge_copies), "a")
+    first_of_ties = F.row_number().over(by_a.slice_window) == F.rank().over(by_a.slice_window)
+    once_ranked = replace(by_a, sliced=by_a.sliced.withColumn("new_pair", first_of_ties)).rows
+    return _ranked(OrderedGroups.of(once_ranked, by, ["b_value", "a_value"], totals_from=values), "b")
+
+
+def _ranked(groups: OrderedGroups, side: str) -> OrderedGroups:
+    value = F.col(f"{side}_value")
+    groups = groups.running(
+        _rank=running_rank(),
+        _merged_away=running_sum(F.col("copies") - 1).before(),
+        _previous=running_max(value).before(),
     )
+    added = {
+        f"{side}_rank": F.col("_rank") + F.col("_merged_away"),
+        f"new_{side}": is_new_value(value, F.col("_previous")),
+    }
+    return replace(groups, sliced=groups.sliced.withColumns(added).drop("_rank", "_merged_away", "_previous"))
 
 
 def is_new_value(value: Column, previous: Column) -> Column:
@@ -39,15 +50,15 @@ def is_new_value(value: Column, previous: Column) -> Column:
 
 
 def total_copies(condition: Column) -> Column:
-    """Aggregate ranked pairs to the number of input rows that meet a condition."""
+    """Aggregate ranked rows to the number of input rows that meet a condition."""
     return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
 
 
 def is_misplaced() -> Column:
-    """Whether a ranked pair stands at different places in the two orders."""
+    """Whether a ranked row stands at different places in the two orders."""
     return F.col("a_rank") != F.col("b_rank")
 
 
 def distinct_gap() -> Column:
-    """Aggregate ranked pairs to the number of distinct ``a`` values minus that of distinct ``b`` values."""
+    """Aggregate ranked rows to the number of distinct ``a`` values minus that of distinct ``b`` values."""
     return F.count_if("new_a") - F.count_if("new_b")

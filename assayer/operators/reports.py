@@ -16,6 +16,7 @@ from assayer.functions.json_text import (
     typed_value,
 )
 from assayer.functions.predicates import is_true
+from assayer.plans.lineage import with_column_once
 from assayer.sources.schemas import EXPIRY
 
 _DETAIL_TIMES = ("created_at", EXPIRY, "expected")
@@ -49,9 +50,11 @@ def parse_reports(reports: DataFrame, text: str) -> DataFrame:
     """Add ``tests``, the typed content of each JSON report; null if the text is not a valid report."""
     document = F.col(text)
     wrapped = F.concat(F.lit('{"tests":'), document, F.lit("}"))
-    parsed = reports.withColumn("_read", F.when(is_json_document(document, "["), parse_object(wrapped, _REPORT_FIELDS)))
-    valid = F.col("_read")[MISFIT].isNull() & F.forall("_read.tests", _is_valid_test)
-    return parsed.withColumn("tests", F.when(valid, F.transform("_read.tests", _typed_test))).drop("_read")
+    read = F.when(is_json_document(document, "["), parse_object(wrapped, _REPORT_FIELDS))
+    parsed = with_column_once(reports, "_read", read).withColumn("tests", F.transform("_read.tests", _typed_test))
+    lost_nothing = ~F.array_contains(F.zip_with("_read.tests", "tests", _typed_without_loss), False)
+    valid = F.col("_read")[MISFIT].isNull() & lost_nothing
+    return parsed.withColumn("tests", F.when(valid, F.col("tests"))).drop("_read")
 
 
 def report_rows(parsed: DataFrame, key: str) -> DataFrame:
@@ -88,13 +91,16 @@ def report_rows(parsed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _is_valid_test(test: Column) -> Column:
-    def is_invalid(detail: Column) -> Column:
-        unreadable = [detail[f].isNotNull() & parse_utc_time(detail[f], ISO_TIME).isNull() for f in _DETAIL_TIMES]
-        return F.greatest(detail.isNull(), *unreadable)
+def _typed_without_loss(given: Column, typed: Column) -> Column:
+    """Whether a test and its details are objects, and every value given for them has survived typing."""
 
-    named_well = is_absent(test["test_id"]) | typed_value(test["test_id"], "STRING").isNotNull()
-    return test.isNotNull() & named_well & ~is_true(F.exists(test["info"], is_invalid))
+    def lost_a_time(given_detail: Column, typed_detail: Column) -> Column:
+        lost = (given_detail[field].isNotNull() & typed_detail[field].isNull() for field in _DETAIL_TIMES)
+        return F.greatest(given_detail.isNull(), *lost)
+
+    named_well = is_absent(given["test_id"]) | typed["test_id"].isNotNull()
+    bad_detail = F.array_contains(F.zip_with(given["info"], typed["info"], lost_a_time), True)
+    return given.isNotNull() & named_well & ~is_true(bad_detail)
 
 
 def _typed_test(test: Column) -> Column:

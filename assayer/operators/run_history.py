@@ -12,13 +12,14 @@ RUN_ORDER = ("run_at", "run_id")
 
 def verdict_trends(history: DataFrame) -> DataFrame:
     """Per test: its latest verdict, the ``trend`` from the one before, and since when it has been failing."""
-    decided = history.where(all_present("is_failed"))
-    verdicts = decided.groupBy(*_TEST, *RUN_ORDER).agg(F.bool_or("is_failed").alias("failed"))
+    decided = history.where(all_present("is_failed")).withColumnRenamed("is_failed", "failed")
+    verdicts = decided.groupBy(*_TEST, *RUN_ORDER).agg(F.bool_or("failed").alias("failed"))
     verdict = F.struct(*RUN_ORDER, "failed")
-    in_turn = OrderedGroups.of(verdicts, _TEST, RUN_ORDER, like=decided).running(_before=running_max(verdict).before())
+    in_turn = OrderedGroups.of(verdicts, _TEST, RUN_ORDER, totals_from=decided)
+    with_previous = in_turn.running(_before=running_max(verdict).before()).rows
 
     starts_failing = F.col("failed") & ~is_true(F.col("_before.failed"))
-    tests = in_turn.rows.groupBy(*_TEST).agg(
+    tests = with_previous.groupBy(*_TEST).agg(
         F.count("*").alias("verdict_count"),
         F.max(verdict.withField("failed_before", F.col("_before.failed"))).alias("_last"),
         F.max(F.when(starts_failing, F.col("run_at"))).alias("_started_failing"),

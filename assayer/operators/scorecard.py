@@ -22,9 +22,9 @@ def check_scorecard(purchases: DataFrame, by: str) -> DataFrame:
         F.count("*").alias("row_count"), F.count_if(~all_present(*PURCHASE)).alias("incomplete_rows")
     )
     timed = purchases.where(all_present("transaction_id", "created_at"))
-    has_earlier_time = ~F.col("new_a")
+    has_earlier_time = F.col("new_pair") & ~F.col("new_a")
     # Ids that occur once fall into one group per task, so only the repeated ones are shuffled again.
-    repeated_id = F.when(has_earlier_time | (F.col("copies") > 1), F.col("a_value"))
+    repeated_id = F.when(~F.col("new_a") | (F.col("copies") > 1), F.col("a_value"))
     figures = (
         rank_both_ways(timed, "transaction_id", "created_at", [by])
         .rows.groupBy(by, repeated_id.alias("_repeated_id"))

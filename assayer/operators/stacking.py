@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.times import MS_PER_DAY, US_PER_DAY
-from assayer.plans.windows import OrderedGroups, Running, running_count, running_max
+from assayer.functions.times import MS_PER_DAY, US_PER_DAY, utc_date
+from assayer.plans.windows import SLICE, OrderedGroups, Running, running_count, running_max, running_sum
 from assayer.sources.schemas import EXPIRY
 
 PERIOD_DAYS = 30
 
-# Columns that a rule may read: the number of timed rows up to this one, and the latest start before it.
-POSITION = "_position"
+# Columns that a rule may read: the number of timed rows before this one, and the latest start among them.
+EARLIER_ROWS = "_earlier_rows"
 LATEST_BEFORE = "_latest_before"
 
 # The longest span that can be added to any calendar time without overflowing 64 bits.
@@ -53,11 +53,11 @@ class Stacking:
 
     def result(self, start: Column, memory: Column) -> Column:
         """The value for a timed row."""
-        return F.greatest(memory, self.origin(start)) + self.span(F.col(POSITION))
+        return F.greatest(memory, self.origin(start)) + self.span(F.col(EARLIER_ROWS) + 1)
 
     def origin(self, start: Column) -> Column:
         """The start, moved back by the periods of all earlier rows."""
-        return self.ticks(start) - self.span(F.col(POSITION) - 1)
+        return self.ticks(start) - self.span(F.col(EARLIER_ROWS))
 
     def ticks(self, time: Column) -> Column:
         """A time as an epoch integer."""
@@ -75,7 +75,7 @@ class Numbering(Stacking):
     """Gives a row's position among the timed rows of its chain, from 1, instead of its expiry."""
 
     def result(self, start: Column, memory: Column) -> Column:
-        return F.col(POSITION)
+        return F.col(EARLIER_ROWS) + 1
 
 
 def stack_rules(
@@ -84,18 +84,31 @@ def stack_rules(
     order_by: Sequence[str],
     rules: Mapping[str, Stacking],
     start: str = "created_at",
-    like: DataFrame | None = None,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per rule, all from one shuffle. See ``stack_expiry`` for the arguments."""
     time = F.col(start)
     memories = {name: f"_memory_{name}" for name in rules}
-    chains = (
-        OrderedGroups.of(df, by, [*order_by, start], like)
-        .running(**{POSITION: running_count(time), LATEST_BEFORE: running_max(time).before()})
-        .running(**{memories[name]: rule.memory(time) for name, rule in rules.items()})
+    counted, source = (
+        None if rows is None else rows.withColumn("_rows", time.isNotNull().cast("int")) for rows in (df, totals_from)
     )
+    chains = OrderedGroups.of(counted, by, [*order_by, start], source)
+    if chains.order_by[0] == start:
+        periods = {rule.period_days for rule in rules.values() if isinstance(rule.period_days, str)}
+        chains = chains.condense_hot_rows(lambda rows: _one_row_per_day(rows, [*by, *periods], chains.order_by))
+    chains = chains.running(**{EARLIER_ROWS: running_sum("_rows").before(), LATEST_BEFORE: running_max(time).before()})
+    chains = chains.running(**{memories[name]: rule.memory(time) for name, rule in rules.items()})
     results = {name: F.when(time.isNotNull(), rule.result(time, F.col(memories[name]))) for name, rule in rules.items()}
-    return chains.rows.withColumns(results).drop(POSITION, LATEST_BEFORE, *memories.values())
+    return chains.rows.withColumns(results).drop("_rows", EARLIER_ROWS, LATEST_BEFORE, *memories.values())
+
+
+def _one_row_per_day(rows: DataFrame, chain: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """In time order only a day's first purchase can lapse, so that row and a count stand in for the whole day."""
+    return (
+        rows.groupBy(*chain, SLICE, utc_date(order_by[0]).alias("_day"))
+        .agg(*(F.min(name).alias(name) for name in order_by), F.sum("_rows").alias("_rows"))
+        .drop("_day")
+    )
 
 
 def stack_expiry(
@@ -105,15 +118,15 @@ def stack_expiry(
     start: str = "created_at",
     out: str = "expire_ms",
     rule: Stacking = Stacking(),
-    like: DataFrame | None = None,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each purchase's expiry as ``out``, keeping all other columns.
 
     A chain is the rows that share ``by``, or the whole table if that is empty, taken in ``order_by``
     order, which need not be time order. A row with a null ``start`` gets a null expiry and uses no period.
-    ``like`` is a cheaper frame to sample for long chains, as in ``OrderedGroups.of``.
+    ``totals_from`` is a cheaper frame of the same purchases, as in ``OrderedGroups.of``.
     """
-    return stack_rules(df, by, order_by, {out: rule}, start, like)
+    return stack_rules(df, by, order_by, {out: rule}, start, totals_from)
 
 
 def fill_expiry(
@@ -132,12 +145,12 @@ def fill_expiry(
     """
     rule = Stacking(period_days)
     time, kept = F.col(start), rule.ticks(F.col(stored))
-    elapsed = rule.span(F.col(POSITION))
+    elapsed = rule.span(F.col(EARLIER_ROWS) + 1)
     origin = F.struct("_segment", F.coalesce(kept - elapsed, rule.origin(time)).alias("origin"))
     chains = (
         OrderedGroups.of(df, by, [*order_by, start, stored])
-        .running(**{POSITION: running_count(time)}, _segment=running_count(F.when(time.isNotNull(), kept)))
+        .running(**{EARLIER_ROWS: running_count(time).before()}, _segment=running_count(F.when(time.isNotNull(), kept)))
         .running(_latest=running_max(F.when(time.isNotNull(), origin)))
     )
     expiry = F.coalesce(kept, F.when(time.isNotNull(), F.col("_latest.origin") + elapsed))
-    return chains.rows.withColumn(out, expiry).drop(POSITION, "_segment", "_latest")
+    return chains.rows.withColumn(out, expiry).drop(EARLIER_ROWS, "_segment", "_latest")

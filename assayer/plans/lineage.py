@@ -1,4 +1,4 @@
-"""Ways to compute a frame once and use it many times, all of which survive the loss of an executor."""
+"""Ways to compute something once and use it many times, all of which survive the loss of an executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +33,11 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is evaluated once per row. Spark would copy a plain one into every filter that uses it."""
+    return df.withColumn(name, F.explode(F.array(costly)))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions of a ``with`` block. Lost blocks are recomputed."""

@@ -1,5 +1,6 @@
 """Size checks that decide whether a frame needs care at all."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ DEFAULT_SMALL_INPUT_BYTES = str(10 * 1024 * 1024)
 
 # An input of more files than this is taken to be large without asking for each file's size.
 _MOST_FILES_TO_MEASURE = 64
+# Spark does not split a file into pieces smaller than this.
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -27,13 +30,19 @@ def task_count(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` comes from files so small that no group in it can overload a task.
+    """Whether ``df`` comes from files so small that no group in it can overload a task."""
+    return input_bytes(df) <= int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, DEFAULT_SMALL_INPUT_BYTES))
 
-    Only file sizes are read, so the answer costs no job. A frame without files is never known to be small.
-    """
-    spark = df.sparkSession
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Share costly work on each row among all cores, if the files are too few to be split that often."""
+    tasks = task_count(df.sparkSession)
+    return df.repartition(tasks, key) if input_bytes(df) < tasks * _BYTES_PER_SPLIT else df
+
+
+def input_bytes(df: DataFrame) -> float:
+    """The size of the files that ``df`` reads, which costs no job; infinite if there are none or very many."""
     files = df.inputFiles()
     if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
-        return False
-    limit = int(spark.conf.get(SMALL_INPUT_SETTING, DEFAULT_SMALL_INPUT_BYTES))
-    return sum(file_size(spark, unquote(file)) for file in files) <= limit
+        return math.inf
+    return sum(file_size(df.sparkSession, unquote(file)) for file in files)

@@ -4,10 +4,10 @@ The sample only steers how rows are spread over tasks. No result depends on it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.plans.sizing import is_small, min_slice_rows, task_count
@@ -20,17 +20,21 @@ MAX_SLICES = 65_536
 _SLICES_PER_TASK = 32
 _SAMPLED_ROWS_PER_SLICE = 20
 _SAMPLE_SEED = 1
+# A value that fills this many slices on its own is too much to leave in one.
+_HOT_VALUE_SLICES = 3
 
 
 @dataclass(frozen=True)
 class HotGroups:
     """The groups that are too large for one task, with the points at which to cut them.
 
-    ``table`` has one row per hot group: its ``by`` columns and ``_cuts``, a sorted array of order values.
+    ``table`` has one row per hot group: its ``by`` columns and ``_cuts``, a sorted array of values of ``place``.
     All arrays together hold no more than about ``MAX_SLICES`` values, however large the data is.
+    ``has_hot_ties`` says that cutting is not enough, because too many rows tie in the whole order.
     """
 
     by: tuple[str, ...]
+    place: Column
     table: DataFrame
     most_cuts: int
     has_hot_ties: bool
@@ -56,21 +60,41 @@ def find_hot_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -
         .sample(stride / slice_rows, _SAMPLE_SEED)
         .groupBy(*by)
         .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias(CUTS))
-        .withColumns({"_cut_count": F.size(CUTS), "_tied": F.size(F.array_distinct(CUTS)) < F.size(CUTS)})
-        .where(F.col("_cut_count") > 1)
+        .where(F.size(CUTS) > 1)
+        .withColumns(
+            {
+                "_cut_count": F.size(CUTS),
+                "_hot_leading_value": _has_hot_value(lambda cut: cut[order_by[0]]),
+                "_hot_ties": _has_hot_value(lambda cut: cut),
+            }
+        )
     )
     # Fetching the cuts fixes them: every later use, and every retried task, sees the same ones.
     fetched = found.toArrow()
     if fetched.num_rows == 0:
         return None
+    # Where the leading column is enough to cut on, rows are placed by comparing plain values, not structs.
+    place, cuts = F.col(order_by[0]), F.array_compact(F.col(CUTS)[order_by[0]])
+    if any(fetched["_hot_leading_value"].to_pylist()):
+        place, cuts = F.struct(*order_by), F.col(CUTS)
     return HotGroups(
         by=tuple(by),
-        table=df.sparkSession.createDataFrame(fetched, found.schema).select(*by, CUTS),
+        place=place,
+        table=df.sparkSession.createDataFrame(fetched, found.schema).select(*by, cuts.alias(CUTS)),
         most_cuts=max(fetched["_cut_count"].to_pylist()),
-        has_hot_ties=any(fetched["_tied"].to_pylist()),
+        has_hot_ties=any(fetched["_hot_ties"].to_pylist()),
     )
 
 
+def _has_hot_value(part: Callable[[Column], Column]) -> Column:
+    """Whether that part of the cuts stays the same across several slices."""
+
+    def same_as_earlier(cut: Column, index: Column) -> Column:
+        return (index >= _HOT_VALUE_SLICES) & part(cut).eqNullSafe(part(F.get(CUTS, index - _HOT_VALUE_SLICES)))
+
+    return F.size(F.filter(CUTS, same_as_earlier)) > 0
+
+
 def _slice_rows(df: DataFrame, whole_table: bool) -> int | None:
     """The number of rows to aim at per slice, or None if ``df`` would not fill two slices."""
     total, tasks = df.count(), task_count(df.sparkSession)

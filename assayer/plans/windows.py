@@ -10,6 +10,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,59 +34,70 @@ class Running:
     combine: Callable[..., Column]
     includes_current_row: bool = True
 
-    def before(self) -> "Running":
+    def before(self) -> Self:
         """The same aggregate over the earlier rows only."""
         return replace(self, includes_current_row=False)
 
+    def within(self, window: WindowSpec) -> Column:
+        """The running value inside one slice."""
+        last = Window.currentRow if self.includes_current_row else -1
+        return self.aggregate.over(window.rowsBetween(Window.unboundedPreceding, last))
+
+
+class _Rank(Running):
+    def within(self, window: WindowSpec) -> Column:
+        return F.rank().over(window).cast("bigint")
+
 
 def running_sum(value: Column | str) -> Running:
     """The sum of ``value`` so far; 0 if there is none."""
-    return Running(
-        F.sum(value),
-        carry=lambda totals, earlier: F.sum(totals).over(earlier),
-        combine=lambda *parts: reduce(operator.add, (F.coalesce(part, F.lit(0)) for part in parts)),
-    )
+    return Running(F.sum(value), _carry_by(F.sum), _add)
 
 
 def running_count(value: Column | str) -> Running:
     """The number of non-null values so far."""
-    return replace(running_sum(value), aggregate=F.count(value))
+    return Running(F.count(value), _carry_by(F.sum), _add)
+
+
+def running_rank() -> Running:
+    """1 plus the number of rows strictly before the row. Ties must be merged, not spread, for it to hold."""
+    return _Rank(F.count("*"), _carry_by(F.sum), _add)
 
 
 def running_max(value: Column | str) -> Running:
     """The greatest value so far; null if there is none."""
-    return Running(
-        F.max(value),
-        carry=lambda totals, earlier: F.max(totals).over(earlier),
-        combine=lambda *parts: reduce(F.greatest, parts),
-    )
+    return Running(F.max(value), _carry_by(F.max), lambda *parts: reduce(F.greatest, parts))
 
 
 def running_min(value: Column | str) -> Running:
     """The least value so far; null if there is none."""
-    return Running(
-        F.min(value),
-        carry=lambda totals, earlier: F.min(totals).over(earlier),
-        combine=lambda *parts: reduce(F.least, parts),
-    )
+    return Running(F.min(value), _carry_by(F.min), lambda *parts: reduce(F.least, parts))
 
 
 def running_list(value: Column | str) -> Running:
-    """The sorted non-null values so far. The caller must know that a group has few of them."""
+    """The non-null values so far. They must rise with the order, and a group must have few of them."""
     return Running(
         F.collect_list(value),
-        carry=lambda totals, earlier: F.flatten(F.collect_list(totals).over(earlier)),
-        combine=lambda *parts: F.sort_array(F.concat(*(F.coalesce(part, F.array()) for part in parts))),
+        carry=lambda totals, earlier: F.sort_array(F.flatten(F.collect_list(totals).over(earlier))),
+        combine=lambda *parts: F.concat(*(F.coalesce(part, F.array()) for part in parts)),
     )
 
 
+def _carry_by(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
+    return lambda totals, earlier: aggregate(totals).over(earlier)
+
+
+def _add(*parts: Column) -> Column:
+    return reduce(operator.add, (F.coalesce(part, F.lit(0)) for part in parts))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """The rows of a frame, grouped by ``by`` and ordered by ``order_by`` (ascending, nulls first).
 
     Null is a key like any other, and an empty ``by`` makes the whole table one group.
-    ``sliced`` holds every row with its ``_slice``, a number that rises with the order. ``hot_rows`` holds
-    the same for the hot groups only, and is None if there are none.
+    ``sliced`` holds every row with its ``_slice``, a number that rises with the order. The carried values
+    are computed from ``hot_rows``, which is None if no group is hot.
     """
 
     by: tuple[str, ...]
@@ -95,28 +107,35 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], like: DataFrame | None = None
-    ) -> "OrderedGroups":
-        """Look for hot groups in ``df`` and slice them.
-
-        ``df`` is read more than once, so it must give the same rows each time. If it is costly to
-        compute, pass as ``like`` a cheap frame with about the same keys and order values to sample instead.
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order_by: Sequence[str],
+        totals_from: DataFrame | None = None,
+        merge_ties: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Self:
+        """Look for hot groups in ``df`` and slice them. ``df`` must give the same rows each time it is read.
+
+        If very many rows tie in the order, they are dealt over several slices, or else reduced by
+        ``merge_ties``, which must leave all totals as they are.
+
+        ``totals_from`` spares computing a costly ``df`` twice. It is a cheaper frame in which every stretch of
+        the order has the same totals. With it, ties are never dealt out, so ``df`` should have few.
         """
         by, order_by = tuple(by), tuple(dict.fromkeys(order_by))
-        hot = find_hot_groups(df if like is None else like, by, order_by)
+        source = df if totals_from is None else totals_from
+        hot = find_hot_groups(source, by, order_by)
         if hot is None:
             return cls(by, order_by, df.withColumn(SLICE, F.lit(0)), None)
-        if hot.has_hot_ties:
-            sliced = materialize(_slice_with_ties_spread(df, hot, order_by))
-            return cls(by, order_by, sliced, hot.attach(sliced, "inner").drop(CUTS))
-        sliced, hot_rows = (
-            _count_cuts(hot.attach(df, how), hot, SLICE, lambda cut: cut < F.struct(*order_by)).drop(CUTS)
-            for how in ("left", "inner")
-        )
-        return cls(by, order_by, sliced, hot_rows)
+        if hot.has_hot_ties and merge_ties:
+            df = merge_ties(df)
+        elif hot.has_hot_ties and totals_from is None:
+            dealt = materialize(_deal_into_slices(df, hot))
+            return cls(by, order_by, dealt, hot.attach(dealt, "inner").drop(CUTS))
+        return cls(by, order_by, _slice(hot.attach(df), hot), _slice(hot.attach(source, "inner"), hot))
 
     @classmethod
-    def by_year(cls, calendar: DataFrame, time: str) -> "OrderedGroups":
+    def by_year(cls, calendar: DataFrame, time: str) -> Self:
         """A frame of one row per hour or day, as a single group that is sliced by year without sampling."""
         sliced = calendar.withColumn(SLICE, F.year(time))
         return cls((), (time,), sliced, sliced)
@@ -131,24 +150,18 @@ class OrderedGroups:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order_by)
 
-    def running(self, **columns: Running) -> "OrderedGroups":
+    def condense_hot_rows(self, condense: Callable[[DataFrame], DataFrame]) -> Self:
+        """Compute the carried values from a stored summary of the hot rows that gives the same totals per slice."""
+        return self if self.hot_rows is None else replace(self, hot_rows=materialize(condense(self.hot_rows)))
+
+    def running(self, **columns: Running) -> Self:
         """Add running columns. A later call may use the columns of an earlier one."""
         if self.hot_rows is None:
-            whole = {name: spec.combine(self._in_slice(spec)) for name, spec in columns.items()}
+            whole = {name: spec.combine(spec.within(self.slice_window)) for name, spec in columns.items()}
             return replace(self, sliced=self.sliced.withColumns(whole))
 
-        earlier_slices = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        # One row per slice of a hot group, so its size is bounded like that of the cuts.
-        carried = (
-            self.hot_rows.groupBy(*self.by, SLICE)
-            .agg(*(spec.aggregate.alias(name) for name, spec in columns.items()))
-            .select(
-                *self.by,
-                SLICE,
-                *(spec.carry(name, earlier_slices).alias(f"_carried_{name}") for name, spec in columns.items()),
-            )
-        )
-        local = {f"_local_{name}": self._in_slice(spec) for name, spec in columns.items()}
+        carried = self._carried(columns)
+        local = {f"_local_{name}": spec.within(self.slice_window) for name, spec in columns.items()}
         whole = {
             name: spec.combine(F.col(f"_carried_{name}"), F.col(f"_local_{name}")) for name, spec in columns.items()
         }
@@ -159,18 +172,32 @@ class OrderedGroups:
 
         return replace(self, sliced=extend(self.sliced), hot_rows=extend(self.hot_rows))
 
-    def project(self, *columns: Column | str) -> "OrderedGroups":
-        """Select columns, which must include the keys and the order, without losing the slices."""
-        hot_rows = None if self.hot_rows is None else self.hot_rows.select(*columns, SLICE)
-        return replace(self, sliced=self.sliced.select(*columns, SLICE), hot_rows=hot_rows)
+    def _carried(self, columns: dict[str, Running]) -> DataFrame:
+        """What each slice of a hot group takes over. Like the cuts, this is bounded by the number of slices."""
+        earlier = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        totals = (spec.aggregate.alias(name) for name, spec in columns.items())
+        carried = (spec.carry(name, earlier).alias(f"_carried_{name}") for name, spec in columns.items())
+        return self.hot_rows.groupBy(*self.by, SLICE).agg(*totals).select(*self.by, SLICE, *carried)
+
+
+def _slice(rows: DataFrame, hot: HotGroups) -> DataFrame:
+    return _count_cuts(rows, hot, SLICE, operator.lt).drop(CUTS)
 
-    def _in_slice(self, spec: Running) -> Column:
-        last = Window.currentRow if spec.includes_current_row else -1
-        return spec.aggregate.over(self.slice_window.rowsBetween(Window.unboundedPreceding, last))
 
+def _deal_into_slices(df: DataFrame, hot: HotGroups) -> DataFrame:
+    """Slice the rows, dealing those that equal a run of cuts over all the slices that the run spans.
 
-def _count_cuts(rows: DataFrame, hot: HotGroups, out: str, is_passed: Callable[[Column], Column]) -> DataFrame:
-    """Count, by binary search, the leading cuts for which ``is_passed`` holds.
+    Two evaluations may deal differently, so the result must be stored before it is used.
+    """
+    rows = _count_cuts(hot.attach(df), hot, "_first_slice", operator.lt)
+    rows = _count_cuts(rows, hot, "_last_slice", operator.le)
+    first, last = F.col("_first_slice"), F.col("_last_slice")
+    dealt = first + F.pmod(F.hash(F.monotonically_increasing_id()), last - first + 1)
+    return rows.select(*df.columns, dealt.alias(SLICE))
+
+
+def _count_cuts(rows: DataFrame, hot: HotGroups, out: str, precedes: Callable[[Column, Column], Column]) -> DataFrame:
+    """Count, by binary search, the cuts that precede each row.
 
     The search is unrolled into projections. A higher-order function would leave generated code, and the
     join below it would then copy the array of cuts into every row.
@@ -179,15 +206,5 @@ def _count_cuts(rows: DataFrame, hot: HotGroups, out: str, is_passed: Callable[[
     rows = rows.withColumn(out, F.lit(0))
     for bit in reversed(range(hot.most_cuts.bit_length())):
         further = found + (1 << bit)
-        rows = rows.withColumn(out, F.when(is_passed(F.get(CUTS, further - 1)), further).otherwise(found))
+        rows = rows.withColumn(out, F.when(precedes(F.get(CUTS, further - 1), hot.place), further).otherwise(found))
     return rows
-
-
-def _slice_with_ties_spread(df: DataFrame, hot: HotGroups, order_by: Sequence[str]) -> DataFrame:
-    """Slice the rows, dealing those that equal a run of cuts over all the slices that the run spans."""
-    place = F.struct(*order_by)
-    rows = _count_cuts(hot.attach(df), hot, "_first_slice", lambda cut: cut < place)
-    rows = _count_cuts(rows, hot, "_last_slice", lambda cut: cut <= place)
-    first, last = F.col("_first_slice"), F.col("_last_slice")
-    dealt = first + F.pmod(F.hash(F.monotonically_increasing_id()), last - first + 1)
-    return rows.select(*df.columns, dealt.alias(SLICE))
