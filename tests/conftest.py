@@ -5,6 +5,9 @@ import pytest
 
 from assayer.plans.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
 from assayer.session import build_session, session_setting
+from assayer.sources.schemas import TABLE_SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
             # Half an hour off UTC, with clock changes: any use of the session's zone shows in the results.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -31,6 +35,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Make a few dozen rows count as a hot group, so that small inputs take the paths meant for huge ones."""
