@@ -79,6 +79,18 @@ def summarize_comparisons(
     )
 
 
+def check_transform(
+    case: DataFrame,
+    transform: Transform,
+    order_by: Sequence[str],
+    actual: str = EXPIRY,
+    expected: str = "expected",
+    fields: Sequence[str] = DETAIL_FIELDS,
+) -> DataFrame:
+    """A transform's one-row verdict on one case, ready to be chained with dataset checks by ``run_suite``."""
+    return summarize_comparisons(compare_expected(transform(case), actual, expected), [], order_by, fields)
+
+
 def diagnose_failures(
     df: DataFrame, by: Sequence[str], row_id: str, actual: str = EXPIRY, expected: str = "expected"
 ) -> DataFrame:

@@ -1,8 +1,12 @@
 """Helpers that the tests share."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayer.jobs.catalog import Job, stated_sql
+from assayer.sources.results import ResultTable
 from assayer.sources.schemas import TABLE_SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -65,7 +70,25 @@ def tuples(df: DataFrame) -> list[tuple]:
 
 def assert_rows(df: DataFrame, expected) -> None:
     """The frame has exactly these rows, in any order."""
-    assert Counter(tuples(df)) == Counter(map(tuple, expected))
+    found, wanted = Counter(tuples(df)), Counter(map(tuple, expected))
+    unexpected, missing = list(found - wanted), list(wanted - found)
+    assert not unexpected and not missing, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
+
+
+@contextmanager
+def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Iterator[None]:
+    """Let the job die just before, or just ``after``, a commit to a table, once ``skip`` of them went through."""
+    commit, seen = ResultTable.commit, count()
+
+    def commit_or_stop(table: ResultTable, write) -> None:
+        stops = table.path.endswith(table_name) and next(seen) == skip
+        if after or not stops:
+            commit(table, write)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(ResultTable, "commit", commit_or_stop):
+        yield
 
 
 def write_tables(folder: Path, file_name: str = "part", **tables) -> str:
