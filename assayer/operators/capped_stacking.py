@@ -27,6 +27,10 @@ class CappedStacking:
 
     schema = "accepted boolean, expire_ms bigint"
 
+    def __post_init__(self) -> None:
+        if min(self.cap_days, self.period_days) < 1:
+            raise ValueError("cap_days and period_days must be positive")
+
     @property
     def rule(self) -> Rule:
         """The step for one row. Its state is the chain's expiry."""
@@ -51,12 +55,13 @@ class CappedStacking:
         cap, period = self.cap_days * MS_PER_DAY, self.period_days * MS_PER_DAY
         start = F.col(self.start_ms)
         slot = floor_div(start, period)
-        # After any row at least one period is left, so only a longer silence can lead to a fresh start.
+        # So much is left after any row, accepted or refused. Only a longer silence can lead to a fresh start.
+        always_left = min(cap, period)
         silence = F.col("_first") - F.lag("_last").over(Window.partitionBy(*by).orderBy("_first"))
         phases = materialize(
-            rows.groupBy(*by, slot)
+            rows.groupBy(*by, floor_div(start, always_left))
             .agg(F.min(start).alias("_first"), F.max(start).alias("_last"))
-            .withColumn("_may_start", F.coalesce(silence > period, F.lit(True)))
+            .withColumn("_may_start", F.coalesce(silence > always_left, F.lit(True)))
             .where("_may_start")
             .groupBy(*by)
             .agg(F.collect_set(F.pmod(F.col("_first") - cap, F.lit(period))).alias("_phases"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present
 from assayer.operators.ranking import is_new_value
-from assayer.plans.lineage import materialize_counting, reusable
+from assayer.plans.lineage import materialize, reusable
 from assayer.plans.skew import salted_join
 from assayer.plans.windows import OrderedGroups, running_max, running_min
 
@@ -30,10 +30,11 @@ def nearest_marked_ancestor(nodes: DataFrame, node: str, parent: str, marked: st
     )
     settled_before = 0
     while True:
-        pointers, counts = materialize_counting(pointers.dropna(subset="ancestor"), settled=settled, open=~settled)
-        if counts["open"] == 0 or counts["settled"] == settled_before:
+        pointers = materialize(pointers.dropna(subset="ancestor"))
+        total, settled_now = pointers.agg(F.count("*"), F.count_if(settled)).first()
+        if settled_now in (total, settled_before):
             return pointers.where(settled).drop("settled")
-        settled_before = counts["settled"]
+        settled_before = settled_now
         onward = pointers.select(F.col(node).alias("ancestor"), F.struct("ancestor", "distance", settled).alias("_next"))
         advanced = salted_join(pointers.where(~settled), onward, ["ancestor"]).select(
             node, "_next.ancestor", (F.col("distance") + F.col("_next.distance")).alias("distance"), "_next.settled"
@@ -51,9 +52,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
     for attempt in count():
         proper = edges.where(F.col("a") != F.col("b"))
-        distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, counts = materialize_counting(distinct, edges=F.lit(True))
-        if counts["edges"] == 0:
+        edges = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if edges.isEmpty():
             break
         candidates = edges.select(F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near"))
         leader = F.min_by("near", F.xxhash64(F.lit(attempt), "near")).alias("component")

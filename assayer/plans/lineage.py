@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.plans.sizing import is_small
@@ -21,20 +21,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_counting(df: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Like ``materialize``, and count during the write how many rows meet each condition."""
-    observation = Observation()
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return materialize(df.observe(observation, *counts)), observation.get
-
-
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for several readers: materialized, unless computing it again is cheaper."""
     return df if is_small(df) else materialize(df)
 
 
 def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row. Spark would copy a plain one into every filter that uses it."""
+    """Add a column that is evaluated once per row. Spark would inline a plain one wherever a filter or join uses it."""
     return df.withColumn(name, F.explode(F.array(costly)))
 
 

@@ -126,7 +126,8 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     salts = F.coalesce(F.array_size(CUTS), F.lit(1))
     # The partition number separates exact copies and, unlike a random number, is the same on a retry.
-    salted = hot.attach(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    salt = (F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id()) % salts
+    salted = hot.attach(rows).withColumn("_salt", salt)
     copied = hot.attach(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(CUTS).join(copied.drop(CUTS), [*on, "_salt"], how).drop("_salt")
 

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.plans.lineage import materialize
+from assayer.plans.lineage import materialize, with_column_once
 from assayer.plans.skew import CUTS, HotGroups, find_hot_groups, join_null_safe
 
 SLICE = "_slice"
@@ -181,7 +181,9 @@ class OrderedGroups:
 
 
 def _slice(rows: DataFrame, hot: HotGroups) -> DataFrame:
-    return _count_cuts(rows, hot, SLICE, operator.lt).drop(CUTS)
+    searched = _count_cuts(rows, hot, "_cuts_passed", operator.lt).drop(CUTS)
+    # Optimizer rules that trace a join key would inline the search, which triples in size with every step.
+    return with_column_once(searched, SLICE, F.col("_cuts_passed")).drop("_cuts_passed")
 
 
 def _deal_into_slices(df: DataFrame, hot: HotGroups) -> DataFrame:

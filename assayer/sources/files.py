@@ -32,11 +32,12 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder does not exist."""
+    """The sorted names in a folder, hidden ones aside; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def file_size(spark: SparkSession, path: str) -> int:

@@ -2,13 +2,13 @@
 
 Each write goes to a new folder under ``data/`` and counts only once an empty file of the same name
 exists under ``commits/``. A job that stops halfway therefore leaves the table as it was, a batch that is
-written twice counts once, and nothing is ever rewritten or deleted.
+written twice counts once, and no file is ever rewritten or deleted.
 """
 
 import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from assayer.plans.skew import salted_join
 from assayer.sources.files import create_empty_file, fresh_folder, list_names
 
-# A keyed table is rewritten whole after this many upserts, which bounds the work of reading it.
+# A keyed table is written out whole after this many upserts, which bounds the work of reading it.
 _UPSERTS_BEFORE_COMPACTION = 16
 # Marks a stored row that only says that its key's earlier rows are gone.
 _REMOVED = "_removed"
@@ -28,6 +28,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else fresh_folder(spark, "results")
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    if keys := list_names(spark, f"{path}/key"):
+        return KeyedTable(spark, path, keys[0].split(",")).read()
+    return ResultTable(spark, path).read()
+
+
 class Write(NamedTuple):
     """One write to a table, which either replaces all earlier rows or adds to them."""
 
@@ -38,24 +45,36 @@ class Write(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of its folder and of its commit file."""
         batch = "" if self.batch_id is None else self.batch_id
         return f"{self.number:08d}.{'replace' if self.replaces else 'append'}.batch{batch}.{self.attempt}"
 
     @classmethod
-    def named(cls, name: str) -> "Write":
+    def named(cls, name: str) -> Self:
+        """The write with that ``name``."""
         number, kind, batch, attempt = name.split(".")
         batch_id = batch.removeprefix("batch")
         return cls(int(number), kind == "replace", int(batch_id) if batch_id else None, attempt)
 
 
 class ResultTable:
-    """A table at ``path`` with one writer at a time. Without ``schema``, the first write sets it."""
+    """A table at ``path`` with one writer at a time. Without ``schema``, each replacement sets it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = str(path)
+        self._is_declared = schema is not None
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @property
+    def schema(self) -> StructType:
+        """The declared schema, or else that of the stored rows."""
+        if self._schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"no table was committed at {self.path}")
+            self._schema = self.spark.read.parquet(self._folder(self._writes()[-1])).drop(_REMOVED).schema
+        return self._schema
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return bool(self._writes())
@@ -66,23 +85,23 @@ class ResultTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the frame."""
-        return self._scan(self._current_writes(), self.schema)
+        return self._rows(self._current_writes())
 
     def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
         """The rows that those batches wrote, whatever became of them later."""
-        return self._scan([write for write in self._writes() if write.batch_id in batch_ids], self.schema)
+        return self._rows([write for write in self._writes() if write.batch_id in batch_ids])
 
-    def clear(self) -> "ResultTable":
+    def clear(self) -> Self:
         """Start over with no rows."""
-        return self.replace(self._scan([], self.schema)) if self.exists() else self
+        return self.replace(self._rows([])) if self.exists() else self
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> "ResultTable":
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Make ``rows`` the table's whole content, unless that batch was taken in before."""
         if batch_id not in self.batch_ids():
             self.commit(self.stage(rows, batch_id))
         return self
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "ResultTable":
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Add ``rows``, unless that batch was taken in before. Columns that they omit become null."""
         if batch_id not in self.batch_ids():
             self.commit(self._write(self._conform(rows), False, batch_id))
@@ -90,11 +109,13 @@ class ResultTable:
 
     def stage(self, rows: DataFrame, batch_id: int | None = None) -> Write:
         """Write a replacement that readers do not see until it is committed."""
+        if not self._is_declared:
+            self._schema = rows.schema
         return self._write(self._conform(rows), True, batch_id)
 
     def read_staged(self, write: Write) -> DataFrame:
         """The rows of a staged write, for testing them before they are published."""
-        return self._scan([write], self.schema)
+        return self._rows([write])
 
     def commit(self, write: Write) -> None:
         """Publish a staged write in one step."""
@@ -103,26 +124,14 @@ class ResultTable:
     def unused_folders(self) -> list[str]:
         """The data folders that the current rows do not need, for a retention policy to act on."""
         current = {write.name for write in self._current_writes()}
-        names = sorted(list_names(self.spark, f"{self.path}/data"))
-        return [f"{self.path}/data/{name}" for name in names if name not in current]
-
-    @property
-    def schema(self) -> StructType:
-        """The declared schema, or else that of the stored rows."""
-        if self._schema is None:
-            writes = self._writes()
-            if not writes:
-                raise FileNotFoundError(f"no table was committed at {self.path}")
-            self._schema = self.spark.read.parquet(self._folder(writes[-1])).drop(_REMOVED).schema
-        return self._schema
+        return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in current]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not self.exists():
             self._schema = rows.schema
-        unknown = [name for name in rows.columns if name not in self.schema.names]
-        if unknown:
+        if unknown := [name for name in rows.columns if name not in self.schema.names]:
             raise ValueError(f"the table at {self.path} has no columns {unknown}")
-        omitted = {field.name: F.lit(None) for field in self.schema if field.name not in rows.columns}
+        omitted = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         return rows.withColumns(omitted).to(self.schema.toNullable())
 
     def _write(self, rows: DataFrame, replaces: bool, batch_id: int | None) -> Write:
@@ -131,8 +140,7 @@ class ResultTable:
         return write
 
     def _writes(self) -> list[Write]:
-        names = list_names(self.spark, f"{self.path}/commits")
-        return [Write.named(name) for name in sorted(names) if not name.startswith(".")]
+        return [Write.named(name) for name in list_names(self.spark, f"{self.path}/commits")]
 
     def _current_writes(self) -> list[Write]:
         writes = self._writes()
@@ -141,8 +149,8 @@ class ResultTable:
     def _folder(self, write: Write) -> str:
         return f"{self.path}/data/{write.name}"
 
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._folder, writes))
+    def _rows(self, writes: Sequence[Write]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
 
 
 class KeyedTable(ResultTable):
@@ -155,12 +163,14 @@ class KeyedTable(ResultTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, clear: DataFrame | None = None) -> "KeyedTable":
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, clear: DataFrame | None = None) -> Self:
         """Let ``rows`` take the place of all stored rows with their keys, or with a key listed in ``clear``."""
         if batch_id in self.batch_ids():
             return self
+        if not list_names(self.spark, f"{self.path}/key"):
+            create_empty_file(self.spark, f"{self.path}/key/{','.join(self.key)}")
         changes = self._conform(rows)
-        if clear is not None:
+        if clear is not None and self.exists():
             removals = clear.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.commit(self._write(changes, False, batch_id))
@@ -168,16 +178,13 @@ class KeyedTable(ResultTable):
             self.replace(self.read())
         return self
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the frame."""
-        writes = self._current_writes()
-        stored = StructType(list(self.schema)).add(_REMOVED, "boolean")
-        if len(writes) <= 1:
-            rows = self._scan(writes, stored)
-        else:
-            oldest, *newer = (self._scan([each], stored).withColumn("_write", F.lit(each.number)) for each in writes)
+    def _rows(self, writes: Sequence[Write]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean"))
+        rows = reader.parquet(*map(self._folder, writes))
+        if len(writes) > 1:
+            oldest, *newer = (reader.parquet(self._folder(w)).withColumn("_write", F.lit(w.number)) for w in writes)
             changes = reduce(DataFrame.unionByName, newer)
             last_change = changes.groupBy(*self.key).agg(F.max("_write").alias("_last_write"))
-            rows = salted_join(oldest.unionByName(changes), last_change, self.key, "left")
-            rows = rows.where(F.col("_write") >= F.coalesce("_last_write", "_write"))
+            joined = salted_join(oldest.unionByName(changes), last_change, self.key, "left", like=rows)
+            rows = joined.where(F.col("_write") >= F.coalesce("_last_write", "_write"))
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)

@@ -1,5 +1,7 @@
 """Tables that are kept current from a stream of late and repeated purchases."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from assayer.operators.health import fill_hours
 from assayer.operators.spells import current_expiries, merge_slot_totals, slot_totals
 from assayer.sources.results import KeyedTable, ResultTable
 from assayer.sources.schemas import PURCHASE, SUBSCRIPTION
-from assayer.streaming.runner import first_deliveries, follow_keys, start_stream
+from assayer.streaming.runner import append_batch, first_deliveries, follow_keys, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
 CURRENT_EXPIRIES = "user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp, expire_ms bigint"
@@ -21,7 +23,8 @@ def forward_distinct_purchases(
     rows: DataFrame, downstream: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each purchase to ``downstream`` once, however late it is or often it is sent."""
-    return start_stream(first_deliveries(rows.select(*PURCHASE)), state_dir, downstream.append, every=every)
+    new_purchases = first_deliveries(rows.select(*PURCHASE))
+    return start_stream(new_purchases, state_dir, partial(append_batch, downstream), every=every)
 
 
 def track_current_expiry(rows: DataFrame, table: KeyedTable, state_dir: str, every: str | None = None) -> StreamingQuery:

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.plans.skew import salted_join
-from assayer.session import session_setting
+from assayer.session import session_settings
 from assayer.sources.results import ResultTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# State that is never evicted must live on disk, not on the executors' heaps.
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never evicted must live on disk, not on the executors' heaps. A session's own settings win.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -37,10 +41,18 @@ def start_stream(
         .foreachBatch(on_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)):
+    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}):
         return writer.start()
 
 
+def append_batch(table: ResultTable, batch: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch once. A replayed one is still read, since only that commits the stream's state."""
+    if batch_id in table.batch_ids():
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, batch_id)
+
+
 def follow_keys(
     stream: DataFrame,
     key: Sequence[str],
@@ -57,7 +69,8 @@ def follow_keys(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         condensed = condense(batch)
-        log = ResultTable(stream.sparkSession, f"{state_dir}/rows", condensed.schema).append(condensed, batch_id)
+        log = ResultTable(stream.sparkSession, f"{state_dir}/rows", condensed.schema)
+        append_batch(log, condensed, batch_id)
         rows = log.read_batches({batch_id})
         if earlier_batches := log.batch_ids() - {batch_id}:
             rows = rows.unionByName(rows_with_keys(log.read_batches(earlier_batches), rows, key))

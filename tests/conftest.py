@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from assayer.plans.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
-from assayer.session import build_session, session_setting
+from assayer.session import build_session, session_settings
 from assayer.sources.schemas import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -48,7 +48,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Make a few dozen rows count as a hot group, so that small inputs take the paths meant for huge ones."""
-    with session_setting(spark, SMALL_INPUT_SETTING, "0"), session_setting(spark, SLICE_ROWS_SETTING, "10"):
+    with session_settings(spark, {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: "10"}):
         yield
 
 

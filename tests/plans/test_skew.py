@@ -1,0 +1,42 @@
+import pytest
+from pyspark.sql import functions as F
+
+from assayer.plans.lineage import materialize
+from assayer.plans.skew import join_null_safe, repeat_rows, salted_join
+from assayer.session import session_settings
+from tests.support import assert_rows, frame, tuples
+
+
+def largest_task(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, tiny_slices, how):
+    keys = [1] * 100 + [2] * 100 + [None] * 100 + list(range(3, 20))
+    rows = frame(spark, [(key, n % 3) for n, key in enumerate(keys)], "key bigint, n bigint")
+    lookup = frame(spark, [(1, "a"), (1, "b"), (4, "c"), (None, "d"), (99, "e")], "key bigint, label string")
+    assert_rows(salted_join(rows, lookup, ["key"], how), tuples(rows.join(lookup, "key", how)))
+
+
+def test_a_salted_join_spreads_even_exact_copies(spark, tiny_slices):
+    rows = spark.range(80_000, numPartitions=64).select(F.lit(1).alias("key"))
+    lookup = spark.range(10).selectExpr("int(id) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(salted_join(rows, lookup, ["key"])) < 25_000
+
+
+def test_a_null_safe_join_matches_nulls(spark):
+    left, right = frame(spark, [(None,), (0,)], "k bigint"), frame(spark, [(None, "x")], "k bigint, v string")
+    assert_rows(join_null_safe(left, right, ["k"], "left"), [(None, "x"), (0, None)])
+
+
+def test_one_counted_row_is_repeated_by_many_tasks(spark, tiny_slices):
+    repeated = repeat_rows(frame(spark, [("a", 1), ("b", 1_001), ("c", None)], "name string, n bigint"), "n", "i")
+    assert_rows(repeated, [("a", 0), *(("b", index) for index in range(1_001))])
+    assert largest_task(repeated) < 300
+
+
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(shared in file for file in materialize(spark.range(5)).inputFiles())

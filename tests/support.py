@@ -95,7 +95,10 @@ def write_tables(folder: Path, file_name: str = "part", **tables) -> str:
     """Add one file to each named input table."""
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet" / f"{file_name}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        hidden = folder / f"{name}.parquet" / f".{file_name}"
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), hidden)
+        hidden.rename(hidden.with_name(f"{file_name}.parquet"))
     return str(folder)
 
 
