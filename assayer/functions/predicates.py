@@ -13,6 +13,11 @@ def all_present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def any_of(*conditions: Column) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with unknown taken as false."""
     return F.coalesce(condition, F.lit(False))

@@ -14,7 +14,8 @@ WITH copies(table_name, test_id, n) AS (
     SELECT 'payment_transaction', 'row', count(*) FROM payment_transaction whole_row GROUP BY whole_row
     UNION ALL
     -- A harmless single row per verdict, so that an empty table still gets its three.
-    SELECT name, unnest(['id', 'purchase', 'row']), 1 FROM (VALUES ('purchase_summary'), ('payment_transaction')) t(name)
+    SELECT name, unnest(['id', 'purchase', 'row']), 1
+    FROM (VALUES ('purchase_summary'), ('payment_transaction')) t(name)
 )
 SELECT table_name, test_id, max(n) > 1 AS isFailed, count(*) FILTER (n > 1) AS violations,
        sum(n - 1)::BIGINT AS surplus_rows

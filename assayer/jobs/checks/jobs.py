@@ -1,7 +1,7 @@
 """Jobs that check the production tables."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from assayer.functions.predicates import all_present, has_pay_status
 from assayer.functions.times import utc_date
 from assayer.operators import checks
+from assayer.operators.cases import check_transform, stack_cases
 from assayer.operators.disorder import rows_out_of_order
 from assayer.operators.gaps import find_id_gaps
 from assayer.operators.graphs import one_to_one_conflicts
 from assayer.operators.reconciliation import reconcile_transactions
-from assayer.operators.reports import verdict_lines
+from assayer.operators.reports import report_json, verdict_lines
 from assayer.operators.rules import run_rules
 from assayer.operators.scorecard import check_scorecard
+from assayer.operators.suites import run_suite
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import PRODUCTION_TABLES, PURCHASE
 from assayer.sources.tables import read_table, table_openers
@@ -111,7 +113,7 @@ def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transactions that lack a purchase or a payment, or whose rows disagree. Declined charges are left out."""
+    """List the transactions that lack a purchase or a payment, or whose rows disagree, ignoring declined charges."""
     purchases, payments = (read_table(spark, data_dir, name) for name in PRODUCTION_TABLES)
     return reconcile_transactions(purchases, payments.where(~has_pay_status("declined")))
 
@@ -125,6 +127,25 @@ def rule_driven_checks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ResultTable(spark, f"{output_folder(spark, out_dir)}/rule_verdicts").replace(verdicts).read()
 
 
+def production_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain health checks, dataset checks and the stacking test over several tables into one JSON document.
+
+    A scheduler or a CI step gets the state of everything from one call, with the failing rows of the
+    stacking test in its ``info``.
+    """
+    purchases, payments = (read_table(spark, data_dir, name) for name in PRODUCTION_TABLES)
+    histories, case_rows = (read_table(spark, data_dir, name) for name in ("purchase_history", "test_case_rows"))
+    tests = {
+        "purchases exist": partial(checks.check_min_rows, purchases),
+        "payments exist": partial(checks.check_min_rows, payments),
+        "no purchase twice": partial(checks.check_unique, purchases, PURCHASE),
+        "one time per id": partial(checks.check_dependency, purchases, ["transaction_id"], "created_at"),
+        "lists are sorted": partial(checks.check_array_sorted, histories, "purchases", "created_at"),
+        "stacking is as expected": partial(check_transform, case_rows, stack_cases, ["row_id"]),
+    }
+    return report_json(run_suite(spark, tests).select("test_id", "isFailed", "violations", "info"))
+
+
 def _for_production_tables(spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     results = (
         check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")

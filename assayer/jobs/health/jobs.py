@@ -55,7 +55,8 @@ def load_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every load that must not run because it, or a load it waits for at any distance, came empty."""
-    delivered = read_table(spark, data_dir, "purchase_summary").select("load_id", F.lit(False).alias("empty")).distinct()
+    purchases = read_table(spark, data_dir, "purchase_summary")
+    delivered = purchases.select("load_id").distinct().withColumn("empty", F.lit(False))
     loads = read_table(spark, data_dir, "load_log").join(delivered, "load_id", "left").fillna({"empty": True})
     blocked = nearest_marked_ancestor(loads, "load_id", parent="after_load_id", marked="empty")
     return blocked.withColumnRenamed("ancestor", "failed_load_id")

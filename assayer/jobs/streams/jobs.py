@@ -14,7 +14,7 @@ from assayer.streaming import alerts, loads, purchases
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every load as it arrives, keep its verdicts in ``load_verdicts`` and its rows, if sound, in ``healthy_loads``."""
+    """Check every load as it arrives, keeping verdicts in ``load_verdicts`` and sound loads in ``healthy_loads``."""
     folder = output_folder(spark, out_dir)
     rows = _purchase_stream(spark, data_dir)
     verdicts = KeyedTable(spark, f"{folder}/load_verdicts", loads.LOAD, loads.LOAD_VERDICTS)
@@ -56,7 +56,7 @@ def stream_time_conflicts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_undelivered_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep an alert in ``undelivered_payments`` for each captured payment whose purchase did not come within an hour."""
+    """Keep an alert in ``undelivered_payments`` for each captured payment without a purchase within an hour."""
     path = f"{output_folder(spark, out_dir)}/undelivered_payments"
     table = KeyedTable(spark, path, alerts.TRANSACTION, alerts.UNDELIVERED_PAYMENTS)
     payments, rows = stream_table(spark, data_dir, "payment_transaction"), _purchase_stream(spark, data_dir)

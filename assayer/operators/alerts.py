@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present
 from assayer.functions.times import US_PER_HOUR, floor_div
-from assayer.plans.skew import salted_join
+from assayer.plans.joins import salted_join
 from assayer.plans.windows import OrderedGroups, running_min
 
 
@@ -36,11 +36,9 @@ def undelivered_payments(payments: DataFrame, receipts: DataFrame, within_hours:
     reach = within_hours * US_PER_HOUR
     paid, received = F.unix_micros("paid_at"), F.unix_micros("received_at")
     bucket, neither = floor_div(received, 2 * reach), F.lit(None).cast("bigint")
+    in_two_windows = F.stack(F.lit(2), bucket, received, neither, bucket - 1, neither, received)
     nearest = (
-        receipts.select(
-            "transaction_id",
-            F.stack(F.lit(2), bucket, received, neither, bucket - 1, neither, received).alias("_bucket", "_in", "_after"),
-        )
+        receipts.select("transaction_id", in_two_windows.alias("_bucket", "_in", "_after"))
         .groupBy("transaction_id", "_bucket")
         .agg(F.max("_in").alias("_last_in"), F.min("_after").alias("_first_after"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from assayer.operators.cases import DETAIL_FIELDS, Transform, compare_expected, stack_cases, summarize_comparisons
 from assayer.operators.checks import labelled_screenings, screen_ids_against_times
+from assayer.plans.joins import salted_join
 from assayer.plans.lineage import reusable
-from assayer.plans.skew import salted_join
 from assayer.sources.results import ResultTable
 from assayer.sources.schemas import CASE
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.lists import descent_positions
 from assayer.operators.ranking import distinct_gap, is_misplaced, is_new_value, rank_both_ways, total_copies
-from assayer.plans.skew import repeat_rows
+from assayer.plans.joins import repeat_rows
 from assayer.plans.windows import OrderedGroups, running_max
 
 # The labels of the two standard dataset tests. Each ends in a space, so that a verdict word can follow.

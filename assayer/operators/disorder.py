@@ -61,9 +61,10 @@ def _assign_legs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put whole blocks into a ``batch``, and cut a batch that turns out long into numbered legs."""
     leg_size = _SLICES_PER_LEG * min_slice_rows(runs.sparkSession)
     opens_block = F.coalesce("_reach", F.lit(1)) == F.col("a_rank")
+    end_rank = F.col("b_rank") + F.col("weight")
     numbered = (
         OrderedGroups.of(runs, by, ["a_rank"])
-        .running(_index=running_count("weight").before(), _reach=running_max(F.col("b_rank") + F.col("weight")).before())
+        .running(_index=running_count("weight").before(), _reach=running_max(end_rank).before())
         .running(_block_index=running_max(F.when(opens_block, F.col("_index"))))
     )
     batch = floor_div(F.col("_block_index"), leg_size // 2)

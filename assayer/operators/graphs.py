@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present
 from assayer.operators.ranking import is_new_value
+from assayer.plans.joins import salted_join
 from assayer.plans.lineage import materialize, reusable
-from assayer.plans.skew import salted_join
 from assayer.plans.windows import OrderedGroups, running_max, running_min
 
 
@@ -35,7 +35,7 @@ def nearest_marked_ancestor(nodes: DataFrame, node: str, parent: str, marked: st
         if settled_now in (total, settled_before):
             return pointers.where(settled).drop("settled")
         settled_before = settled_now
-        onward = pointers.select(F.col(node).alias("ancestor"), F.struct("ancestor", "distance", settled).alias("_next"))
+        onward = pointers.select(F.col(node).alias("ancestor"), F.struct(*pointers.columns).alias("_next"))
         advanced = salted_join(pointers.where(~settled), onward, ["ancestor"]).select(
             node, "_next.ancestor", (F.col("distance") + F.col("_next.distance")).alias("distance"), "_next.settled"
         )

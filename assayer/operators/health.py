@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from assayer.functions.times import hour_number, hour_start
 from assayer.operators.suites import run_suite
+from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import reusable
-from assayer.plans.skew import repeat_rows
 from assayer.plans.windows import OrderedGroups, running_sum
 from assayer.sources.results import KeyedTable
 

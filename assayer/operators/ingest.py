@@ -13,7 +13,7 @@ from assayer.functions.json_text import (
     parse_utc_time,
     typed_value,
 )
-from assayer.functions.predicates import all_present
+from assayer.functions.predicates import all_present, any_of
 from assayer.plans.lineage import cached
 from assayer.sources.results import ResultTable
 from assayer.sources.schemas import EXPIRY, PURCHASE
@@ -41,7 +41,7 @@ def parse_purchase_lines(lines: DataFrame, text: str = "raw_text") -> DataFrame:
         {name: typed_value(given[name], "BIGINT") for name in _IDS}
         | {name: parse_utc_time(given[name], ISO_TIME, SQL_TIME) for name in _TIMES}
     )
-    lacks_field = F.greatest(given["created_at"].isNull(), *(is_absent(given[name]) for name in _IDS))
+    lacks_field = any_of(given["created_at"].isNull(), *(is_absent(given[name]) for name in _IDS))
     outcome = (
         F.when(given.isNull(), "malformed")
         .when(lacks_field & given[MISFIT].isNull(), "missing")

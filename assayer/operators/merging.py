@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.predicates import all_present
+from assayer.functions.predicates import all_present, any_of
 from assayer.operators.nesting import unnest_rows
-from assayer.operators.stacking import stack_expiry
+from assayer.operators.stacking import ResumedStacking, stack_expiry
+from assayer.plans.joins import salted_join, within_range_of
 from assayer.plans.lineage import materialize, reusable
-from assayer.plans.skew import salted_join
 from assayer.sources.results import KeyedTable
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
 
@@ -38,8 +38,7 @@ def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -
 def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None) -> None:
     """Upsert a batch by transaction and correct the chains it touches, all in one commit.
 
-    A changed transaction touches both the chain it joins and the chain it leaves. Only rows whose
-    values change are written, so merging the same rows again writes nothing.
+    Only rows whose values change are written, so merging the same rows again writes nothing.
     """
     incoming = batch.where(all_present(*PURCHASE))
     versions = incoming.groupBy("transaction_id").agg(F.max(F.struct(*_VERSION)).alias("new"))
@@ -49,18 +48,40 @@ def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None
         return
 
     stored = table.read()
-    changes = materialize(
-        versions.join(stored.select("transaction_id", F.struct(*_VERSION).alias("old")), "transaction_id", "left").where(
-            F.col("old").isNull() | (F.col("new") > F.col("old"))
-        )
-    )
+    nearby = within_range_of(stored, incoming, "transaction_id")
+    matched = versions.join(nearby.select("transaction_id", F.struct(*_VERSION).alias("old")), "transaction_id", "left")
+    changes = materialize(matched.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
     arrived = changes.select("transaction_id", "new.*")
     departed = changes.where(F.col("old").isNotNull()).select("transaction_id", "old.*")
-    touched = arrived.unionByName(departed).select(*SUBSCRIPTION).distinct()
-    staying = salted_join(stored.join(departed, "transaction_id", "anti"), touched, SUBSCRIPTION, "semi")
-    chains = reusable(staying.unionByName(arrived, allowMissingColumns=True).withColumnRenamed("expire_ms", "_was"))
-    restacked = stack_expiry(chains, SUBSCRIPTION, PURCHASE_ORDER)
-    table.upsert(restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_was"))).drop("_was"), batch_id)
+
+    tails = reusable(_chain_tails(stored, arrived, departed, like=table.read_every_version()))
+    restacked = stack_expiry(tails, SUBSCRIPTION, PURCHASE_ORDER, rule=ResumedStacking(paid_until="_paid_until"))
+    corrected = restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_stored_expiry")))
+    table.upsert(corrected.drop("_stored_expiry", "_paid_until"), batch_id)
+
+
+def _chain_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame, like: DataFrame) -> DataFrame:
+    """Each touched chain from its earliest change on, behind one untimed row for all that stays as it is.
+
+    A changed transaction touches both the chain it joins and the chain it leaves. The busiest chain is touched
+    by every batch, and is spared sorting its whole history each time.
+    """
+    touched = arrived.unionByName(departed).groupBy(*SUBSCRIPTION).agg(F.min("created_at").alias("_since"))
+    in_tail = F.col("created_at") >= F.col("_since")
+    own_fields = (F.when(in_tail, F.col(name)).alias(name) for name in arrived.columns if name not in SUBSCRIPTION)
+    is_head = F.col("created_at").isNull()
+    return (
+        salted_join(stored, touched, SUBSCRIPTION, like=like)
+        .groupBy(*SUBSCRIPTION, *own_fields)
+        .agg(F.max("expire_ms").alias("expire_ms"))
+        .join(departed, "transaction_id", "anti")
+        .select(
+            *arrived.columns,
+            F.when(is_head, F.col("expire_ms")).alias("_paid_until"),
+            F.when(~is_head, F.col("expire_ms")).alias("_stored_expiry"),
+        )
+        .unionByName(arrived, allowMissingColumns=True)
+    )
 
 
 def one_row_per_transaction(purchases: DataFrame) -> DataFrame:
@@ -89,7 +110,7 @@ def repair_from(source: DataFrame, table: KeyedTable) -> None:
     """
     fields = [name for name in source.columns if name not in table.key]
     stored = F.col("_stored")
-    fills_a_hole = F.array_contains(F.array(*(stored[name].isNull() & F.col(name).isNotNull() for name in fields)), True)
+    fills_a_hole = any_of(*(stored[name].isNull() & F.col(name).isNotNull() for name in fields))
     changes = (
         source.join(table.read().select(*table.key, F.struct(*fields).alias("_stored")), table.key, "left")
         .where(stored.isNull() | fills_a_hole)

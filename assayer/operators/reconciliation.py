@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import is_true
+from assayer.plans.joins import salted_join
 from assayer.plans.lineage import reusable
-from assayer.plans.skew import salted_join
 
 # The fields on which a purchase and its payment must agree, by the name of their distinct count.
 _SHARED_FIELDS = {"distinct_times": "created_at", "distinct_users": "user_id", "distinct_products": "product_id"}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from assayer.operators.cleaning import complete_purchases
 from assayer.operators.stacking import Numbering, Stacking, stack_rules
+from assayer.plans.joins import salted_join
 from assayer.plans.lineage import reusable
-from assayer.plans.skew import salted_join
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
 
 

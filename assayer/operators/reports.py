@@ -15,7 +15,7 @@ from assayer.functions.json_text import (
     to_report_json,
     typed_value,
 )
-from assayer.functions.predicates import is_true
+from assayer.functions.predicates import any_of, is_true
 from assayer.plans.lineage import with_column_once
 from assayer.sources.schemas import EXPIRY
 
@@ -96,7 +96,7 @@ def _typed_without_loss(given: Column, typed: Column) -> Column:
 
     def lost_a_time(given_detail: Column, typed_detail: Column) -> Column:
         lost = (given_detail[field].isNotNull() & typed_detail[field].isNull() for field in _DETAIL_TIMES)
-        return F.greatest(given_detail.isNull(), *lost)
+        return any_of(given_detail.isNull(), *lost)
 
     named_well = is_absent(given["test_id"]) | typed["test_id"].isNotNull()
     bad_detail = F.array_contains(F.zip_with(given["info"], typed["info"], lost_a_time), True)

@@ -47,6 +47,11 @@ class Stacking:
         if isinstance(self.period_days, int) and self.period_days < 1:
             raise ValueError("period_days must be positive")
 
+    @property
+    def extra_columns(self) -> set[str]:
+        """The input columns that the rule reads besides the start."""
+        return {self.period_days} if isinstance(self.period_days, str) else set()
+
     def memory(self, start: Column) -> Running:
         """What a row must know about its chain: here, the greatest origin before it."""
         return running_max(self.origin(start)).before()
@@ -71,6 +76,20 @@ class Stacking:
         return F.when(periods <= most_periods, periods.cast("bigint") * days * day)
 
 
+@dataclass(frozen=True)
+class ResumedStacking(Stacking):
+    """Stacking of the rest of a chain. One untimed row stands for all earlier ones, with their last expiry."""
+
+    paid_until: str = "paid_until"
+
+    @property
+    def extra_columns(self) -> set[str]:
+        return super().extra_columns | {self.paid_until}
+
+    def memory(self, start: Column) -> Running:
+        return running_max(F.coalesce(self.origin(start), self.paid_until)).before()
+
+
 class Numbering(Stacking):
     """Gives a row's position among the timed rows of its chain, from 1, instead of its expiry."""
 
@@ -94,8 +113,8 @@ def stack_rules(
     )
     chains = OrderedGroups.of(counted, by, [*order_by, start], source)
     if chains.order_by[0] == start:
-        periods = {rule.period_days for rule in rules.values() if isinstance(rule.period_days, str)}
-        chains = chains.condense_hot_rows(lambda rows: _one_row_per_day(rows, [*by, *periods], chains.order_by))
+        extras = sorted({name for rule in rules.values() for name in rule.extra_columns} - set(by))
+        chains = chains.condense_hot_rows(lambda rows: _one_row_per_day(rows, [*by, *extras], chains.order_by))
     chains = chains.running(**{EARLIER_ROWS: running_sum("_rows").before(), LATEST_BEFORE: running_max(time).before()})
     chains = chains.running(**{memories[name]: rule.memory(time) for name, rule in rules.items()})
     results = {name: F.when(time.isNotNull(), rule.result(time, F.col(memories[name]))) for name, rule in rules.items()}

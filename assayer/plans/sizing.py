@@ -36,8 +36,8 @@ def is_small(df: DataFrame) -> bool:
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share costly work on each row among all cores, if the files are too few to be split that often."""
-    tasks = task_count(df.sparkSession)
-    return df.repartition(tasks, key) if input_bytes(df) < tasks * _BYTES_PER_SPLIT else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if input_bytes(df) < cores * _BYTES_PER_SPLIT else df
 
 
 def input_bytes(df: DataFrame) -> float:

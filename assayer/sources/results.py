@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayer.plans.skew import salted_join
+from assayer.plans.joins import salted_join
 from assayer.sources.files import create_empty_file, fresh_folder, list_names
 
 # A keyed table is written out whole after this many upserts, which bounds the work of reading it.
@@ -123,8 +123,8 @@ class ResultTable:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current rows do not need, for a retention policy to act on."""
-        current = {write.name for write in self._current_writes()}
-        return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in current]
+        stored = (f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data"))
+        return sorted(set(stored) - set(map(self._folder, self._current_writes())))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not self.exists():
@@ -178,6 +178,10 @@ class KeyedTable(ResultTable):
             self.replace(self.read())
         return self
 
+    def read_every_version(self) -> DataFrame:
+        """The stored rows, outdated ones included: a stand-in for ``read`` that is cheap to sample."""
+        return super()._rows(self._current_writes())
+
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean"))
         rows = reader.parquet(*map(self._folder, writes))

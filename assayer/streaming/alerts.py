@@ -21,7 +21,9 @@ SUITE_STATUS = """suite_id bigint, run_id bigint, run_at timestamp, test_count b
                   aborted_tests bigint, isFailed boolean"""
 
 
-def watch_time_conflicts(rows: DataFrame, alerts: KeyedTable, state_dir: str, every: str | None = None) -> StreamingQuery:
+def watch_time_conflicts(
+    rows: DataFrame, alerts: KeyedTable, state_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep an alert for every further creation time of a transaction, however far apart they arrive."""
     versions = rows.where(all_present("transaction_id", "created_at")).select("transaction_id", "created_at", "load_id")
     return _keep_alerts(versions, time_conflicts, alerts, state_dir, every)
@@ -55,7 +57,9 @@ def _keep_alerts(
     return follow_keys(events, TRANSACTION, state_dir, on_change, every=every)
 
 
-def keep_suite_status(verdicts: DataFrame, board: KeyedTable, state_dir: str, every: str | None = None) -> StreamingQuery:
+def keep_suite_status(
+    verdicts: DataFrame, board: KeyedTable, state_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each suite's latest run on ``board``. An older run that arrives late never replaces a newer one."""
 
     def on_change(runs: DataFrame, batch_id: int) -> None:

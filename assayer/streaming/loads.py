@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayer.functions.predicates import any_of
 from assayer.operators.checks import screen_ids_against_times
-from assayer.plans.skew import salted_join
+from assayer.plans.joins import salted_join
 from assayer.sources.results import KeyedTable
 from assayer.streaming.runner import follow_keys
 
@@ -41,10 +42,8 @@ def monitor_loads(
             .withColumn("empty_failed", F.col("row_count") == 0),
             batch_id,
         )
-        judged = verdicts.read_batches({batch_id})
-        failed = F.array_contains(F.array("empty_failed", *flags), True)
-        healthy_rows = salted_join(delivered, judged.where(failed).select(*LOAD), LOAD, "anti")
-        downstream.upsert(healthy_rows, batch_id, clear=judged.where(failed))
+        failed = verdicts.read_batches({batch_id}).where(any_of(*map(F.col, ["empty_failed", *flags]))).select(*LOAD)
+        downstream.upsert(salted_join(delivered, failed, LOAD, "anti"), batch_id, clear=failed)
 
     announced = announcements.select(*LOAD, F.lit(True).alias("_announced"))
     return follow_keys(rows.unionByName(announced, allowMissingColumns=True), LOAD, state_dir, on_change, every=every)

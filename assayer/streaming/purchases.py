@@ -15,7 +15,8 @@ from assayer.sources.schemas import PURCHASE, SUBSCRIPTION
 from assayer.streaming.runner import append_batch, first_deliveries, follow_keys, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
-CURRENT_EXPIRIES = "user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp, expire_ms bigint"
+CURRENT_EXPIRIES = """user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp,
+                      expire_ms bigint"""
 HOURLY_VOLUME = "hour_start timestamp, on_time_rows bigint, late_rows bigint, isFailed boolean"
 
 
@@ -27,7 +28,9 @@ def forward_distinct_purchases(
     return start_stream(new_purchases, state_dir, partial(append_batch, downstream), every=every)
 
 
-def track_current_expiry(rows: DataFrame, table: KeyedTable, state_dir: str, every: str | None = None) -> StreamingQuery:
+def track_current_expiry(
+    rows: DataFrame, table: KeyedTable, state_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each subscription's current expiry in ``table``.
 
     Only totals per month are stored, so restacking after a late purchase costs the same for any chain.

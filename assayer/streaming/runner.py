@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.plans.skew import salted_join
+from assayer.plans.joins import salted_join, within_range_of
 from assayer.session import session_settings
 from assayer.sources.results import ResultTable
 
@@ -80,11 +80,8 @@ def follow_keys(
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``wanted``. Files outside its range of keys are skipped unread."""
-    leading = key[0]
-    bounds = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0]
-    nearby = stored.where(F.col(leading).between(*bounds.values()))
-    return salted_join(nearby, wanted.select(*key).distinct(), key, "semi")
+    """The stored rows whose key occurs in ``wanted``."""
+    return salted_join(within_range_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

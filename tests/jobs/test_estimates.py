@@ -106,7 +106,8 @@ def test_fault_scores_rank_held_out_loads_without_seeing_their_labels(spark, med
     sizes, split = Counter(row["load_id"] for row in rows), len(log) * 7 // 10
     scored = jobs.learned_faulty_loads(spark, medium_dir)
 
-    assert_rows(scored.drop("fault_score"), [(e["load_id"], sizes[e["load_id"]], e["marked_faulty"]) for e in log[split:]])
+    newer = [(load["load_id"], sizes[load["load_id"]], load["marked_faulty"]) for load in log[split:]]
+    assert_rows(scored.drop("fault_score"), newer)
     assert chance_of_outscoring(records(scored), "marked_faulty", "fault_score") > 0.75
     hidden = log[:split] + [load | {"marked_faulty": None} for load in log[split:]]
     blind = jobs.learned_faulty_loads(spark, write_tables(tmp_path, load_log=hidden, purchase_summary=rows))

@@ -8,11 +8,19 @@ from datetime import UTC, datetime
 
 import pytest
 
+from assayer.jobs.catalog import stated_sql
+from assayer.jobs.checks import jobs as checks
+from assayer.jobs.histories.jobs import history_sorted_check
 from assayer.jobs.loading.jobs import ingest_purchase_feed
-from assayer.jobs.suites.jobs import chained_test_suite, parse_archived_reports, suite_json_report
+from assayer.jobs.suites.jobs import (
+    chained_test_suite,
+    compare_expected_null_safe,
+    parse_archived_reports,
+    suite_json_report,
+)
 from assayer.sources.results import ResultTable
 from assayer.sources.schemas import EXPIRY, PURCHASE
-from tests.support import assert_rows, read_rows, records, stop_at_commit, write_tables
+from tests.support import assert_rows, duckdb_over, read_rows, records, stop_at_commit, write_tables
 
 CLOCK = r"(\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?"
 ISO_FORM = rf"(\d{{4}})-(\d\d)-(\d\d)T{CLOCK}Z"
@@ -157,7 +165,7 @@ def test_archived_reports_are_read_like_python_reads_them(spark, data_root, tmp_
     texts += damaged(f"[{as_object(verdict)}]") + [f"[{value}]" for value in ODD_VALUES]
     texts += [f"[{{}},{test}]" for test in with_odd_fields(verdict)]
     texts += [f'[{{"info":[{{}},{detail}]}}]' for detail in with_odd_fields(DETAIL)]
-    data_dir = write_tables(tmp_path / "in", report_archive=[{"report_id": n, "report_text": t} for n, t in enumerate(texts)])
+    data_dir = write_tables(tmp_path / "in", report_archive=[(n, 1, None, text) for n, text in enumerate(texts)])
 
     result = parse_archived_reports(spark, data_dir, tmp_path / "out")
 
@@ -181,6 +189,27 @@ def test_each_json_report_holds_its_suites_result_rows(spark, odd_dir):
     assert Counter((r["suite_id"], json.dumps(test)) for r in reports for test in json.loads(r["data"])) == expected
 
 
+def test_the_health_report_agrees_with_the_single_checks(spark, odd_dir):
+    by_purchase = "table_name = 'purchase_summary' AND test_id = 'purchase'"
+    sources = {
+        "no purchase twice": (checks.duplicate_key_check, "sum(violations)", by_purchase),
+        "one time per id": (checks.one_time_per_transaction, "count(*)", "true"),
+        "lists are sorted": (history_sorted_check, "count(*)", "isFailed"),
+        "stacking is as expected": (compare_expected_null_safe, "count(*)", "isFailed"),
+    }
+    with duckdb_over(odd_dir) as connection:
+        counts = {
+            name: connection.sql(f"SELECT {count} FROM ({stated_sql(job)}) WHERE {condition}").fetchall()[0][0]
+            for name, (job, count, condition) in sources.items()
+        }
+    [[document]] = checks.production_health_report(spark, odd_dir).collect()
+    report = {test["test_id"]: test for test in json.loads(document)}
+
+    expected = counts | {"purchases exist": 0, "payments exist": 0}
+    assert {name: test["violations"] for name, test in report.items()} == expected
+    assert [row["isFailed"] for row in report["stacking is as expected"]["info"]] == [True] * 100
+
+
 @pytest.mark.parametrize("job", [ingest_purchase_feed, parse_archived_reports, suite_json_report])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0

@@ -71,14 +71,16 @@ def test_the_hourly_guard_catches_up_after_a_stop(spark, odd_dir, tmp_path):
     write_tables(tmp_path / "in", "later", purchase_summary=rows[50:])
     for _ in range(2):
         assert_matches_sql(health.hourly_guard_schedule(spark, data_dir, out), health.hourly_guard_schedule, data_dir)
-    assert_rows(read_result(spark, out / "guard_alerts").select("error_message"), [["ERROR: row count must be > 0 but is 0"]])
+    alerts = read_result(spark, out / "guard_alerts")
+    assert_rows(alerts.select("error_message"), [["ERROR: row count must be > 0 but is 0"]])
 
 
 def test_cleaning_twice_replaces_both_tables_and_removes_nothing_more(spark, odd_dir, tmp_path):
     loading.quarantine_bad_purchases(spark, odd_dir, tmp_path)
     rerun = loading.quarantine_bad_purchases(spark, odd_dir, tmp_path)
     assert_matches_sql(rerun, loading.quarantine_bad_purchases, odd_dir)
-    clean, products = read_result(spark, tmp_path / "clean_purchases"), read_table(spark, odd_dir, "subscription_products")
+    clean = read_result(spark, tmp_path / "clean_purchases")
+    products = read_table(spark, odd_dir, "subscription_products")
     assert_rows(classify_purchases(clean, products).select("outcome").distinct(), [["kept"]])
 
 

@@ -23,7 +23,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "payment_transaction": _payments(rng, purchases),
         "load_log": _load_log(rng),
         "purchase_history": _histories(rng),
-        "subscription_products": [(1, "Monthly", 30, 499), (2, "monthly ", 7, None), (3, None, 0, 1), (4, "", 2**62, 9)],
+        "subscription_products": [(1, "Plan", 30, 499), (2, "plan ", 7, None), (3, None, 0, 1), (4, "", 2**62, 9)],
         "test_suites": _suites(rng),
         "test_case_rows": _case_rows(rng),
         "test_run_history": _run_history(rng),
@@ -110,7 +110,8 @@ def _case_rows(rng: random.Random) -> list[tuple]:
                 expected = EPOCH + timedelta(milliseconds=expiry or 0, microseconds=rng.choice(slips))
                 number = _sometimes_null(rng, number - (rng.random() < 0.1))
                 stored = _sometimes_null(rng, START, 0.9)
-                rows.append((len(rows) - 20, suite, name, 1, 1, stored, number, time, _sometimes_null(rng, expected, 0.2)))
+                claimed = _sometimes_null(rng, expected, 0.2)
+                rows.append((len(rows) - 20, suite, name, 1, 1, stored, number, time, claimed))
     rng.shuffle(rows)
     return rows
 

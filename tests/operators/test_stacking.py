@@ -11,7 +11,8 @@ from tests.support import DAY_MS, assert_rows, day, frame, ms, stack_by_loop, tu
 
 
 def chain(spark, *starts):
-    return frame(spark, [("k", n, start) for n, start in enumerate(starts)], "key string, n bigint, created_at timestamp")
+    rows = [("k", n, start) for n, start in enumerate(starts)]
+    return frame(spark, rows, "key string, n bigint, created_at timestamp")
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,7 @@ def test_long_chains_with_lapses_match_a_loop(spark, any_layout, order_by):
     for _ in range(600):
         days += rng.choice([0.01, 0.01, 1, 29, 30, 31, 60, 90])
         starts.append(day(days - (rng.choice([0, 0, 45]) if order_by == "n" else 0)))
-    rules = {"even": Stacking(), "longer": UnevenStacking(extension_days=31), "shorter": UnevenStacking(extension_days=9)}
+    rules = {"even": Stacking(), "long": UnevenStacking(extension_days=31), "short": UnevenStacking(extension_days=9)}
     stacked = stack_rules(chain(spark, *starts).repartition(5), ["key"], [order_by], rules)
     expected = zip(range(600), *(stack_by_loop(starts, 30, extension) for extension in (30, 31, 9)))
     assert_rows(stacked.select("n", *rules), expected)

@@ -28,13 +28,14 @@ def largest_slice(groups: OrderedGroups) -> int:
 def test_running_values_equal_those_of_a_plain_window(spark, tiny_slices, by, leading_values):
     rng = random.Random(leading_values)
     leads = [None, *range(leading_values)]
-    rows = [(rng.choice([None, "hot", str(n)]), rng.choice(leads), n, rng.choice([None, n % 17 - 8])) for n in range(400)]
+    rows = [tuple(map(rng.choice, ([None, "hot", str(n)], leads, [n], [None, n % 17 - 8]))) for n in range(400)]
     df = frame(spark, rows, "key string, lead bigint, n bigint, value bigint")
 
+    mark = F.when(F.col("value") == 8, F.col("seen"))
     groups = OrderedGroups.of(df, by, ["lead", "n"])
     computed = groups.running(
         total=running_sum("value"), seen=running_count("n"), low=running_min("value").before()
-    ).running(peak=running_max("total"), marks=running_list(F.when(F.col("value") == 8, F.col("seen"))))
+    ).running(peak=running_max("total"), marks=running_list(mark))
 
     order = Window.partitionBy(*by).orderBy("lead", "n")
     expected = df.select(
@@ -42,7 +43,7 @@ def test_running_values_equal_those_of_a_plain_window(spark, tiny_slices, by, le
         F.coalesce(F.sum("value").over(order), F.lit(0)).alias("total"),
         F.count("n").over(order).alias("seen"),
         F.min("value").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("*", F.max("total").over(order), F.collect_list(F.expr("if(value = 8, seen, NULL)")).over(order).cast("string"))
+    ).select("*", F.max("total").over(order), F.collect_list(mark).over(order).cast("string"))
     assert groups.hot_rows is not None
     assert_rows(computed.rows.withColumn("marks", F.col("marks").cast("string")), tuples(expected))
 

@@ -64,7 +64,8 @@ def test_only_a_purchase_received_in_time_withdraws_an_alert(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", payment_transaction=charges, purchase_summary=[])
     assert jobs.stream_undelivered_payments(spark, data_dir, tmp_path / "out").count() == 4
     received = {1: day(0, hours=1), 2: day(0, hours=-1), 3: day(0, hours=1, microseconds=1)}
-    write_tables(tmp_path / "in", "later", purchase_summary=[(1, 1, None, n, None, at, 1) for n, at in received.items()])
+    purchases = [(1, 1, None, number, None, time, 1) for number, time in received.items()]
+    write_tables(tmp_path / "in", "later", purchase_summary=purchases)
     alerts = jobs.stream_undelivered_payments(spark, data_dir, tmp_path / "out")
     assert_rows(alerts, [(number, day(0), day(0, hours=1)) for number in (3, 4)])
 

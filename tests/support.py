@@ -53,7 +53,8 @@ def nulls_first(values) -> tuple:
 def arrow_table(rows, schema: str) -> pa.Table:
     """Rows given as tuples or as dicts, in which an omitted column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
