@@ -1,3 +1,68 @@
-"""Dataset checks, transform tests and health guards for tables, on Apache Spark."""
+"""Dataset checks, transform tests and health guards for tables, on Apache Spark.
+
+The names here are the general-purpose operators, which take any DataFrame. ``assayer.jobs`` applies them
+to the subscription tables.
+"""
+
+from assayer.functions.lists import register_stack_function, stack_expiry_array
+from assayer.operators.cases import check_transform, compare_expected, run_cases, summarize_comparisons
+from assayer.operators.checks import (
+    check_array_sorted,
+    check_dependency,
+    check_distinct_parity,
+    check_min_rows,
+    check_rank_agreement,
+    check_unique,
+    rank_mismatches,
+)
+from assayer.operators.health import guard_row_count, monitor_volume, require_rows, row_counts
+from assayer.operators.mutation import check_mutant
+from assayer.operators.nesting import nest_rows, unnest_rows
+from assayer.operators.ordered_rules import apply_ordered
+from assayer.operators.release import release_if_passing
+from assayer.operators.reports import report_json, verdict_lines
+from assayer.operators.stacking import Stacking, fill_expiry, stack_expiry
+from assayer.operators.suites import run_suite
+from assayer.session import build_session
+from assayer.sources.files import scratch_scope
+from assayer.sources.results import KeyedTable, ResultTable, read_result
+from assayer.streaming.loads import monitor_loads
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "KeyedTable",
+    "ResultTable",
+    "Stacking",
+    "apply_ordered",
+    "build_session",
+    "check_array_sorted",
+    "check_dependency",
+    "check_distinct_parity",
+    "check_min_rows",
+    "check_mutant",
+    "check_rank_agreement",
+    "check_transform",
+    "check_unique",
+    "compare_expected",
+    "fill_expiry",
+    "guard_row_count",
+    "monitor_loads",
+    "monitor_volume",
+    "nest_rows",
+    "rank_mismatches",
+    "read_result",
+    "register_stack_function",
+    "release_if_passing",
+    "report_json",
+    "require_rows",
+    "row_counts",
+    "run_cases",
+    "run_suite",
+    "scratch_scope",
+    "stack_expiry",
+    "stack_expiry_array",
+    "summarize_comparisons",
+    "unnest_rows",
+    "verdict_lines",
+]

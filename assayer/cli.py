@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.jobs.catalog import FAMILIES, Job, all_jobs, family_jobs
 from assayer.session import build_session
+from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable, output_folder
 
 
@@ -34,8 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataFrame:
     """Run a job with its tables under ``out_dir``, and keep what it returns as the table ``results/<job>`` there."""
     writes_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, data_dir, out_dir) if writes_tables else job(spark, data_dir)
-    return ResultTable(spark, f"{out_dir}/results/{job.__name__}", result.schema).replace(result).read()
+    with scratch_scope(spark):
+        result = job(spark, data_dir, out_dir) if writes_tables else job(spark, data_dir)
+        return ResultTable(spark, f"{out_dir}/results/{job.__name__}", result.schema).replace(result).read()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", help="run one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
-    run.add_argument("data_dir", help="the folder that holds each input table as <name>.parquet")
+    run.add_argument("data_dir", help="the folder that holds each input table as <name>.parquet, or catalog:<schema>")
     run.add_argument("--out", help="the folder for written tables (default: a new one under spark.checkpoint.dir)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--gate", action="store_true", help="exit with status 1 if any result row has isFailed")

@@ -7,6 +7,7 @@ from assayer.functions.lists import final_expiry_ms, register_stack_function, st
 from assayer.functions.times import utc_month
 from assayer.operators.checks import array_order_report
 from assayer.operators.nesting import nest_rows, unnest_rows
+from assayer.plans.sizing import spread
 from assayer.sources.files import shared_folder
 from assayer.sources.schemas import CASE, EXPIRY, PURCHASE_ORDER
 from assayer.sources.tables import read_table
@@ -68,7 +69,7 @@ def stored_stack_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is registered for the session as ``stack_purchases``, and in the catalog as ``assayer.stack_purchases``.
     """
-    histories = _histories(spark, data_dir)
+    histories = spread(_histories(spark, data_dir), "history_id")
     element = histories.schema["purchases"].dataType.elementType
     location = f"{shared_folder(spark)}/assayer/catalog"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {FUNCTION_SCHEMA} LOCATION {{location}}", location=location)

@@ -102,8 +102,8 @@ def _extend_chains(runs: DataFrame, batch: Sequence[str]) -> DataFrame:
 def _best_chains(leg: pa.Table, keys: list[str]) -> pa.Table:
     """Weighted patience sorting. ``ends`` and ``kept`` both rise: a chain that ends higher must be heavier."""
     ends, kept = [0], [0]
-    ordered = leg.sort_by("a_rank")
-    for rank, weight, carried in zip(*(ordered[name].to_pylist() for name in ("b_rank", "weight", "carried"))):
+    ordered = leg.sort_by("a_rank").select(["b_rank", "weight", "carried"])
+    for rank, weight, carried in zip(*(column.to_numpy().tolist() for column in ordered.columns)):
         place = bisect_left(ends, rank)
         total = max(kept[place - 1], carried) + weight
         outdone = slice(place, bisect_right(kept, total, place))

@@ -50,9 +50,16 @@ def quantile_estimates(
     """Per group: the exact ``row_count`` and ``greatest`` value, and each named quantile to within ``rank_error``."""
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
     summary = df.groupBy(*by).agg(
-        F.count(value).alias("row_count"), sketch.alias("_quantiles"), F.max(value).alias("greatest")
+        F.count(value).alias("row_count"),
+        sketch.alias("_quantiles"),
+        F.min(value).alias("_least"),
+        F.max(value).alias("greatest"),
+    )
+    # The sketch holds doubles, in which a huge integer can come back just outside the true range.
+    estimates = (
+        F.least(F.greatest(F.col("_quantiles")[index], "_least"), "greatest").alias(name)
+        for index, name in enumerate(quantiles)
     )
-    estimates = (F.col("_quantiles")[index].alias(name) for index, name in enumerate(quantiles))
     return summary.select(*by, "row_count", *estimates, "greatest")
 
 

@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``, one of the component's nodes.
 
     Randomized contraction: every node merges into the neighbour with the least hash, edges inside a merged
-    node vanish, and the next pass works on what is left, with a new hash.
+    node vanish, and the next pass works on what is left, with a new hash. The first pass takes the least
+    neighbour itself, which finishes the commonest shape, a star around its least node, at once.
     """
     merges = []
     edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
@@ -56,8 +57,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         if edges.isEmpty():
             break
         candidates = edges.select(F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near"))
-        leader = F.min_by("near", F.xxhash64(F.lit(attempt), "near")).alias("component")
-        merges.append(reusable(candidates.groupBy("node").agg(leader)))
+        leader = F.min_by("near", F.xxhash64(F.lit(attempt), "near")) if attempt else F.min("near")
+        merges.append(reusable(candidates.groupBy("node").agg(leader.alias("component"))))
         for end in ("a", "b"):
             joined = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = joined.drop(end).withColumnRenamed("component", end)

@@ -8,6 +8,7 @@ from assayer.operators.nesting import unnest_rows
 from assayer.operators.stacking import ResumedStacking, stack_expiry
 from assayer.plans.joins import salted_join, within_range_of
 from assayer.plans.lineage import materialize, reusable
+from assayer.sources.files import scratch_scope
 from assayer.sources.results import KeyedTable
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
 
@@ -32,7 +33,8 @@ def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -
     width = (last - first) // batches + 1
     for start in range(first, last + 1, width):
         end = min(start + width - 1, last)
-        merge_batch(purchases.where(F.col("load_id").between(start, end)), table, batch_id=end)
+        with scratch_scope(table.spark):
+            merge_batch(purchases.where(F.col("load_id").between(start, end)), table, batch_id=end)
 
 
 def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None) -> None:

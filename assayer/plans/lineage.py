@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.plans.sizing import is_small
-from assayer.sources.files import fresh_folder
+from assayer.sources.files import scratch_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a row checkpoint, the copy is columnar, so later reads prune columns and know their size.
     """
-    path = fresh_folder(df.sparkSession, "scratch")
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -26,6 +31,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/assayer/{purpose}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate copy, which lasts until the enclosing ``scratch_scope`` ends, if any."""
+    folder = fresh_folder(spark, "scratch")
+    _scratch_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made inside it, and nothing else.
+
+    Frames built in the block may read those folders, so its results must be stored before it ends.
+    """
+    made_here: list[str] = []
+    token = _scratch_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made_here:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

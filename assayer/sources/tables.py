@@ -5,9 +5,12 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from assayer.sources.schemas import TABLE_SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 FILES_PER_BATCH_SETTING = "spark.assayer.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "10000"
 
@@ -20,8 +23,14 @@ def declared_schema(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(declared_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    A ``data_dir`` of the form ``catalog:<schema>`` names the catalog table ``<schema>.<name>`` instead.
+    """
+    schema = declared_schema(name)
+    if table := _catalog_name(data_dir, name):
+        return spark.table(table).to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def table_openers(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
@@ -31,10 +40,17 @@ def table_openers(spark: SparkSession, data_dir: str, names: Iterable[str]) -> d
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream of files, ``spark.assayer.filesPerBatch`` at a time."""
+    schema = declared_schema(name)
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH)
+    # By default Spark ignores a file that is dated a week before the newest one, as a restored file may be.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if table := _catalog_name(data_dir, name):
+        return reader.table(table).to(StructType.fromDDL(schema))
     # A stream's path must be a folder or a pattern; the braces make it a pattern that also fits one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return (
-        spark.readStream.schema(declared_schema(name))
-        .option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH))
-        .parquet(f"{folder}/{{{name}.parquet}}")
-    )
+    return reader.schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    location = str(data_dir)
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}" if location.startswith(CATALOG_PREFIX) else None

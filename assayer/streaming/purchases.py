@@ -10,9 +10,10 @@ from assayer.functions.times import hour_number
 from assayer.operators.cleaning import complete_purchases
 from assayer.operators.health import fill_hours
 from assayer.operators.spells import current_expiries, merge_slot_totals, slot_totals
+from assayer.plans.lineage import materialize
 from assayer.sources.results import KeyedTable, ResultTable
 from assayer.sources.schemas import PURCHASE, SUBSCRIPTION
-from assayer.streaming.runner import append_batch, first_deliveries, follow_keys, start_stream
+from assayer.streaming.runner import append_and_recall, append_unseen, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
 CURRENT_EXPIRIES = """user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp,
@@ -24,8 +25,8 @@ def forward_distinct_purchases(
     rows: DataFrame, downstream: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each purchase to ``downstream`` once, however late it is or often it is sent."""
-    new_purchases = first_deliveries(rows.select(*PURCHASE))
-    return start_stream(new_purchases, state_dir, partial(append_batch, downstream), every=every)
+    forward = partial(append_unseen, downstream, rising="transaction_id")
+    return start_stream(rows.select(*PURCHASE), state_dir, forward, every=every)
 
 
 def track_current_expiry(
@@ -33,15 +34,19 @@ def track_current_expiry(
 ) -> StreamingQuery:
     """Keep each subscription's current expiry in ``table``.
 
-    Only totals per month are stored, so restacking after a late purchase costs the same for any chain.
+    New purchases are summed up per 30-day slot, and a chain is restacked from those totals alone. A late
+    purchase therefore costs no more in the longest chain than in any other.
     """
+    seen = ResultTable(rows.sparkSession, f"{state_dir}/purchases", DISTINCT_PURCHASES)
+    slots = ResultTable(rows.sparkSession, f"{state_dir}/slots")
 
-    def on_change(totals: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new_purchases = append_unseen(seen, batch, batch_id, rising="transaction_id")
+        totals = append_and_recall(slots, slot_totals(new_purchases, SUBSCRIPTION), batch_id, SUBSCRIPTION)
         current = current_expiries(merge_slot_totals(totals, SUBSCRIPTION), SUBSCRIPTION)
         table.upsert(current.drop("first_at").withColumnRenamed("last_at", "last_created_at"), batch_id)
 
-    purchases = first_deliveries(complete_purchases(rows))
-    return follow_keys(purchases, SUBSCRIPTION, state_dir, on_change, lambda new: slot_totals(new, SUBSCRIPTION), every)
+    return start_stream(complete_purchases(rows), state_dir, on_batch, every=every)
 
 
 def watch_hourly_volume(
@@ -54,7 +59,8 @@ def watch_hourly_volume(
 ) -> StreamingQuery:
     """Keep the rows per hour of creation in ``health``, failing the hours for which too few came in time.
 
-    A row is on time if it is received less than ``grace_hours`` after the end of its hour.
+    A row is on time if it is received less than ``grace_hours`` after the end of its hour. The counts are a
+    streaming aggregate, whose state is one row per hour.
     """
     hour = hour_number("created_at")
     late = hour_number("received_at") > hour + grace_hours
@@ -65,6 +71,8 @@ def watch_hourly_volume(
     )
 
     def on_batch(all_counts: DataFrame, batch_id: int) -> None:
-        health.replace(fill_hours(all_counts).withColumn("isFailed", F.col("on_time_rows") < min_rows), batch_id)
+        # Read in full even when the batch is a replay: only that commits the counts to the stream's state.
+        hours = fill_hours(materialize(all_counts))
+        health.replace(hours.withColumn("isFailed", F.col("on_time_rows") < min_rows), batch_id)
 
     return start_stream(counts, state_dir, on_batch, "complete", every)

@@ -1,6 +1,8 @@
 """Starting streams whose results do not depend on how their input is cut, ordered or restarted.
 
 No watermark is used anywhere: purchases arrive weeks late, and a check that drops rows is not a check.
+What must be remembered therefore grows with the data. It is kept in Parquet tables rather than in
+streaming state, which is tied to a fixed number of partitions and holds a key's rows as a single value.
 Every write carries its batch number, so a batch that is replayed after a stop counts once.
 """
 
@@ -11,46 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.plans.joins import salted_join, within_range_of
-from assayer.session import session_settings
+from assayer.plans.skew import join_null_safe
+from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable
 
-# State that is never evicted must live on disk, not on the executors' heaps. A session's own settings win.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_stream(
     stream: DataFrame,
     state_dir: str,
     on_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "update",
+    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``on_batch`` for each micro-batch, keeping the progress under ``state_dir``.
 
     The query takes in what is there and ends, or with ``every`` (such as ``"1 hour"``) keeps running.
     """
-    spark = stream.sparkSession
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(on_batch)
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}):
-        return writer.start()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            on_batch(batch, batch_id)
 
-def append_batch(table: ResultTable, batch: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch once. A replayed one is still read, since only that commits the stream's state."""
-    if batch_id in table.batch_ids():
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, batch_id)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(handle).start()
 
 
 def follow_keys(
@@ -58,42 +44,38 @@ def follow_keys(
     key: Sequence[str],
     state_dir: str,
     on_change: Callable[[DataFrame, int], object],
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``on_change`` with all rows so far of each non-null key that a micro-batch touches.
-
-    The rows are kept in a table instead of streaming state, where a key's rows would be a single value.
-    ``condense`` may shrink a batch before it is stored.
-    """
+    """Call ``on_change`` with all rows so far of each non-null key that a micro-batch touches."""
+    log = ResultTable(stream.sparkSession, f"{state_dir}/rows", stream.schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        condensed = condense(batch)
-        log = ResultTable(stream.sparkSession, f"{state_dir}/rows", condensed.schema)
-        append_batch(log, condensed, batch_id)
-        rows = log.read_batches({batch_id})
-        if earlier_batches := log.batch_ids() - {batch_id}:
-            rows = rows.unionByName(rows_with_keys(log.read_batches(earlier_batches), rows, key))
-        on_change(rows, batch_id)
+        on_change(append_and_recall(log, batch, batch_id, key), batch_id)
 
     return start_stream(stream, state_dir, on_batch, every=every)
 
 
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``wanted``."""
-    return salted_join(within_range_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")
+def append_and_recall(log: ResultTable, batch: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
+    """Add a batch to ``log``, and give it together with the earlier rows of its keys."""
+    rows = log.append(batch, batch_id).read_batches({batch_id})
+    earlier_batches = log.batch_ids() - {batch_id}
+    return rows.unionByName(rows_with_keys(log.read_batches(earlier_batches), rows, key)) if earlier_batches else rows
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first delivers it. Needs update mode.
+def append_unseen(table: ResultTable, batch: DataFrame, batch_id: int, rising: str) -> DataFrame:
+    """Add the distinct rows of a batch that ``table`` does not have yet, and give them.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies before the
-    shuffle, and a row is new exactly when the first and the last batch that brought it are the same.
+    ``rising`` names a column that tends to rise over time, by whose range the older files are skipped.
+    Rows in which it is null are handled apart, so that they land in files of their own.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    stored, is_null = table.read(), F.col(rising).isNull()
+    valued, unvalued = batch.where(~is_null).distinct(), batch.where(is_null).distinct()
+    if table.exists():
+        valued = join_null_safe(valued, rows_with_keys(stored, batch, [rising]), batch.columns, "anti")
+        unvalued = join_null_safe(unvalued, stored.where(is_null), batch.columns, "anti")
+    return table.append(valued.unionByName(unvalued), batch_id).read_batches({batch_id})
+
+
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``wanted``."""
+    return salted_join(within_range_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")

@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 
 from assayer.plans.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
-from assayer.session import build_session, session_settings
+from assayer.session import build_session
 from assayer.sources.schemas import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            # The tests are thousands of tiny queries: keep no history of them, and compile quickly rather than well.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.ui.explainMode": "simple",
             # Half an hour off UTC, with clock changes: any use of the session's zone shows in the results.

@@ -5,8 +5,7 @@ import pytest
 
 from assayer.operators.capped_stacking import CappedStacking
 from assayer.operators.ordered_rules import apply_ordered
-from assayer.session import session_settings
-from tests.support import DAY_MS, assert_rows, frame, nulls_first
+from tests.support import DAY_MS, assert_rows, frame, nulls_first, session_settings
 
 
 def by_loop(rows, rule):

@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 from assayer.plans.joins import repeat_rows, salted_join
 from assayer.plans.lineage import materialize
 from assayer.plans.skew import join_null_safe
-from assayer.session import session_settings
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, session_settings, tuples
 
 
 def largest_task(df) -> int:

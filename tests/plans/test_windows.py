@@ -14,9 +14,8 @@ from assayer.plans.windows import (
     running_min,
     running_sum,
 )
-from assayer.session import session_settings
 from assayer.sources.tables import read_table
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, session_settings, tuples
 
 
 def largest_slice(groups: OrderedGroups) -> int:

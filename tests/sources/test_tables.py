@@ -1,10 +1,17 @@
+import os
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from assayer.sources.files import shared_folder
+from assayer.jobs.expiry.jobs import stack_purchase_expiry
+from assayer.jobs.streams.jobs import stream_distinct_purchases
+from assayer.plans.lineage import materialize
+from assayer.sources.files import scratch_scope, shared_folder
 from assayer.sources.schemas import TABLE_SCHEMAS
 from assayer.sources.tables import read_table
+from tests.support import assert_matches_sql, write_tables
 
 
 @pytest.mark.parametrize("name", TABLE_SCHEMAS)
@@ -18,6 +25,34 @@ def test_an_unknown_table_is_refused(spark, data_root):
         read_table(spark, data_root, "refunds")
 
 
+def test_catalog_tables_serve_batch_and_stream_jobs(spark, odd_dir):
+    spark.sql("CREATE SCHEMA production")
+    read_table(spark, odd_dir, "purchase_summary").write.saveAsTable("production.purchase_summary")
+    for job in (stack_purchase_expiry, stream_distinct_purchases):
+        assert_matches_sql(job(spark, "catalog:production"), job, odd_dir)
+
+
+def test_a_stream_takes_an_old_file_from_an_oddly_named_folder(spark, tmp_path):
+    folder = tmp_path / "in [1] {a}"
+    stream_distinct_purchases(spark, write_tables(folder, purchase_summary=[{"user_id": 1}]), tmp_path / "out")
+    write_tables(folder, "restored", purchase_summary=[{"user_id": 2}])
+    os.utime(folder / "purchase_summary.parquet/restored.parquet", (1e9, 1e9))
+    assert stream_distinct_purchases(spark, folder, tmp_path / "out").count() == 2
+
+
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with scratch_scope(spark):
+            inner = stored_file()
+        assert outer.exists() and not inner.exists()
+    assert outside.exists() and not outer.exists()
+
+
 def test_the_configured_shared_folder_is_used(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

@@ -6,12 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from assayer.jobs.streams import jobs
-from assayer.session import session_settings
 from assayer.sources.results import ResultTable, read_result
 from assayer.sources.tables import FILES_PER_BATCH_SETTING, stream_table
 from assayer.streaming.purchases import DISTINCT_PURCHASES, forward_distinct_purchases
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, day, stop_at_commit, write_tables
+from tests.support import assert_matches_sql, assert_rows, day, session_settings, stop_at_commit, write_tables
 
 # Each job, the table at whose second commit it dies, and whether that commit still goes through.
 STOPS = [

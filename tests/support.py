@@ -1,7 +1,7 @@
 """Helpers that the tests share."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -76,6 +76,22 @@ def assert_rows(df: DataFrame, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings other values for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Iterator[None]:
     """Let the job die just before, or just ``after``, a commit to a table, once ``skip`` of them went through."""
