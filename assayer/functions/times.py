@@ -1,7 +1,8 @@
 """UTC calendar arithmetic on epoch integers, so that clock changes and session zones play no part."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -20,6 +21,14 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def instant(df: DataFrame, column: str) -> Column:
+    """A time column as an instant. A date, or a timestamp without a zone, is taken to be in UTC."""
+    if not isinstance(df.schema[column].dataType, DateType | TimestampNTZType):
+        return F.col(column)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(column).cast("timestamp_ntz")))
+
+
 def hour_number(time: Column | str) -> Column:
     """The hour that holds ``time``, counted from 1970."""
     return floor_div(F.unix_seconds(time), SECONDS_PER_HOUR)

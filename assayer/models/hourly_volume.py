@@ -8,6 +8,8 @@ from assayer.operators.health import fill_hours, hourly_counts
 from assayer.plans.lineage import materialize
 
 EIGHT_WEEKS = 8 * 7 * 24
+# The level follows the last weeks, but not wholly, so that a long outage does not become the norm.
+_RECENT_WEIGHT = 0.9
 
 
 def check_learned_volume(
@@ -25,10 +27,12 @@ def check_learned_volume(
     )
     last_learned = (hours.agg(F.max(hour)).first()[0] or 0) - checked_hours
     learned = hour <= last_learned
-    recent_count = F.when(hour > last_learned - checked_hours, count)
-    mean, recent_mean = hours.where(learned).agg(F.avg(count), F.avg(recent_count)).first()
+    recent_mean = F.avg(F.when(hour > last_learned - checked_hours, count))
+    blended = _RECENT_WEIGHT * recent_mean + (1 - _RECENT_WEIGHT) * F.avg(count)
+    mean, level = hours.where(learned).agg(F.avg(count), blended).first()
 
-    forecast = hours.withColumn("expected_rows", F.lit(recent_mean or mean or 0.0))
+    # The tables joined below have one row per hour of the day or per weekday.
+    forecast = hours.withColumn("expected_rows", F.lit(level or 0.0))
     for season in ("_hour_of_day", "_weekday"):
         factors = hours.where(learned).groupBy(season).agg((F.avg(count) / (mean or 1.0)).alias("_factor"))
         seasoned = forecast.join(F.broadcast(factors), season, "left")

@@ -130,9 +130,11 @@ def dependency_violations(df: DataFrame, keys: Sequence[str], value: str) -> Dat
 
 def rank_mismatches(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that fail ``check_rank_agreement``, with ``<a>_rank`` and ``<b>_rank``."""
-    misplaced = rank_both_ways(df, a, b, by).rows.where(is_misplaced())
-    names = {"a_value": a, "b_value": b, "a_rank": f"{a}_rank", "b_rank": f"{b}_rank"}
-    return repeat_rows(misplaced.select(*by, *names, "copies"), "copies").withColumnsRenamed(names)
+    ranked = rank_both_ways(df, a, b, by)
+    misplaced = ranked.rows.where(is_misplaced())
+    if ranked.ties_were_merged:
+        misplaced = repeat_rows(misplaced, "copies")
+    return misplaced.select(*by, "a_value", "b_value", "a_rank", "b_rank").toDF(*by, a, b, f"{a}_rank", f"{b}_rank")
 
 
 def rank_agreement(df: DataFrame, a: str, b: str, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.times import hour_number, hour_start
+from assayer.functions.times import hour_number, hour_start, instant
 from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import reusable
@@ -66,7 +66,7 @@ def fill_hours(counts: DataFrame, bounds: tuple[datetime, datetime] | None = Non
 def hourly_counts(df: DataFrame, time: str) -> DataFrame:
     """``row_count`` for each numbered UTC ``hour`` that has rows. Null times are left out."""
     timed = df.where(F.col(time).isNotNull())
-    return timed.groupBy(hour_number(time).alias("hour")).agg(F.count("*").alias("row_count"))
+    return timed.groupBy(hour_number(instant(df, time)).alias("hour")).agg(F.count("*").alias("row_count"))
 
 
 def monitor_volume(

@@ -19,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from assayer.plans.lineage import materialize
 from assayer.plans.shipping import runs_on_executors
+from assayer.plans.sizing import min_slice_rows
 from assayer.plans.skew import join_null_safe
 from assayer.plans.windows import SLICE, OrderedGroups
 
 Rule = Callable[..., tuple[Any, tuple]]
 
+# A pass has a fixed cost, so small slices are handed over several at a time.
+_SMALLEST_SLICES_PER_PASS = 40
+
 
 def apply_ordered(
     df: DataFrame,
@@ -146,12 +150,14 @@ def _entry_states(rows: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataF
 
 
 def _hand_over(hot_rows: DataFrame, walker: _Walker) -> DataFrame:
-    """The state after every slice, found by walking the n-th slices of all hot groups in the n-th pass."""
-    # Stored in slice order, so that a pass reads only the files of its own slice.
+    """The state after every slice. Each pass walks the next few slices of all hot groups, one task per group."""
+    # Stored in slice order, so that a pass reads only the files of its own slices.
     stored = materialize(hot_rows.orderBy(SLICE))
-    exits = materialize(walker.exit_states(_from_the_start(stored.where(F.col(SLICE) == 0))))
-    for number in range(1, stored.agg(F.max(SLICE)).first()[0]):
-        rows = stored.where(F.col(SLICE) == number)
+    last_slice, largest = stored.groupBy(*walker.by, SLICE).count().agg(F.max(SLICE), F.max("count")).first()
+    stride = max(1, _SMALLEST_SLICES_PER_PASS * min_slice_rows(stored.sparkSession) // largest)
+    exits = materialize(walker.exit_states(_from_the_start(stored.where(F.col(SLICE) < stride))))
+    for first in range(stride, last_slice, stride):
+        rows = stored.where(F.col(SLICE).between(first, first + stride - 1))
         entered = join_null_safe(rows, _entry_states(rows, exits, walker.by), [*walker.by, SLICE])
         exits = materialize(exits.unionByName(walker.exit_states(entered)))
     return exits

@@ -12,7 +12,8 @@ from assayer.plans.windows import OrderedGroups, running_max, running_rank, runn
 def rank_both_ways(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> OrderedGroups:
     """Rank each group's rows by ``(a, b)`` and by ``(b, a)``, ascending with nulls first.
 
-    The result is ordered by ``(b, a)``. Each of its rows stands for ``copies`` equal input rows, and has:
+    The result is ordered by ``(b, a)``. Each of its rows stands for ``copies`` equal input rows, which is
+    1 unless ties were merged, and has:
 
     * ``by``, ``a_value`` and ``b_value``;
     * ``a_rank`` and ``b_rank``: 1 plus the number of input rows strictly before it;
@@ -26,8 +27,9 @@ def rank_both_ways(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> Ord
 
     by_a = _ranked(OrderedGroups.of(values, by, ["a_value", "b_value"], merge_ties=merge_copies), "a")
     first_of_ties = F.row_number().over(by_a.slice_window) == F.rank().over(by_a.slice_window)
-    once_ranked = replace(by_a, sliced=by_a.sliced.withColumn("new_pair", first_of_ties)).rows
-    return _ranked(OrderedGroups.of(once_ranked, by, ["b_value", "a_value"], totals_from=values), "b")
+    once_ranked = by_a.map_rows(lambda rows: rows.withColumn("new_pair", first_of_ties)).rows
+    by_b = _ranked(OrderedGroups.of(once_ranked, by, ["b_value", "a_value"], totals_from=values), "b")
+    return replace(by_b, ties_were_merged=by_a.ties_were_merged)
 
 
 def _ranked(groups: OrderedGroups, side: str) -> OrderedGroups:
@@ -41,7 +43,7 @@ def _ranked(groups: OrderedGroups, side: str) -> OrderedGroups:
         f"{side}_rank": F.col("_rank") + F.col("_merged_away"),
         f"new_{side}": is_new_value(value, F.col("_previous")),
     }
-    return replace(groups, sliced=groups.sliced.withColumns(added).drop("_rank", "_merged_away", "_previous"))
+    return groups.map_rows(lambda rows: rows.withColumns(added).drop("_rank", "_merged_away", "_previous"))
 
 
 def is_new_value(value: Column, previous: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.times import MS_PER_DAY, US_PER_DAY, floor_div, numbered_date
+from assayer.functions.times import MS_PER_DAY, US_PER_DAY, floor_div, instant, numbered_date
 from assayer.operators.stacking import PERIOD_DAYS
 
 
@@ -22,11 +22,12 @@ def slot_totals(
 
     Slot 0 begins at ``zero_ms``.
     """
-    slot = floor_div(F.unix_millis(start) - zero_ms, period_days * MS_PER_DAY)
+    time = instant(df, start)
+    slot = floor_div(F.unix_millis(time) - zero_ms, period_days * MS_PER_DAY)
     return (
         df.where(F.col(start).isNotNull())
         .groupBy(*by, slot.alias("slot"))
-        .agg(F.min(start).alias("first_at"), F.max(start).alias("last_at"), F.count("*").alias("purchase_count"))
+        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("purchase_count"))
     )
 
 

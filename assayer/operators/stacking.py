@@ -9,13 +9,14 @@ before this row. So stacking is a running count followed by a running maximum, a
 in parallel slices however long a chain is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.times import MS_PER_DAY, US_PER_DAY, utc_date
+from assayer.functions.times import MS_PER_DAY, US_PER_DAY, instant, utc_date
 from assayer.plans.windows import SLICE, OrderedGroups, Running, running_count, running_max, running_sum
 from assayer.sources.schemas import EXPIRY
 
@@ -106,28 +107,28 @@ def stack_rules(
     totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per rule, all from one shuffle. See ``stack_expiry`` for the arguments."""
-    time = F.col(start)
-    memories = {name: f"_memory_{name}" for name in rules}
-    counted, source = (
-        None if rows is None else rows.withColumn("_rows", time.isNotNull().cast("int")) for rows in (df, totals_from)
-    )
-    chains = OrderedGroups.of(counted, by, [*order_by, start], source)
+    time = instant(df, start)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_rows", time.isNotNull().cast("int"))
+
+    chains = OrderedGroups.of(counted(df), by, [*order_by, start], totals_from and counted(totals_from))
     if chains.order_by[0] == start:
-        extras = sorted({name for rule in rules.values() for name in rule.extra_columns} - set(by))
-        chains = chains.condense_hot_rows(lambda rows: _one_row_per_day(rows, [*by, *extras], chains.order_by))
+        kept = dict.fromkeys([*by, *(name for rule in rules.values() for name in rule.extra_columns)])
+        chains = chains.condense_hot_rows(partial(_one_row_per_day, time=time, kept=kept, order_by=chains.order_by))
+
+    memories = {name: f"_memory_{name}" for name in rules}
     chains = chains.running(**{EARLIER_ROWS: running_sum("_rows").before(), LATEST_BEFORE: running_max(time).before()})
     chains = chains.running(**{memories[name]: rule.memory(time) for name, rule in rules.items()})
     results = {name: F.when(time.isNotNull(), rule.result(time, F.col(memories[name]))) for name, rule in rules.items()}
     return chains.rows.withColumns(results).drop("_rows", EARLIER_ROWS, LATEST_BEFORE, *memories.values())
 
 
-def _one_row_per_day(rows: DataFrame, chain: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _one_row_per_day(rows: DataFrame, time: Column, kept: Collection[str], order_by: Sequence[str]) -> DataFrame:
     """In time order only a day's first purchase can lapse, so that row and a count stand in for the whole day."""
-    return (
-        rows.groupBy(*chain, SLICE, utc_date(order_by[0]).alias("_day"))
-        .agg(*(F.min(name).alias(name) for name in order_by), F.sum("_rows").alias("_rows"))
-        .drop("_day")
-    )
+    firsts = (F.min(name).alias(name) for name in order_by if name not in kept)
+    days = rows.groupBy(*kept, SLICE, utc_date(time).alias("_day"))
+    return days.agg(*firsts, F.sum("_rows").alias("_rows")).drop("_day")
 
 
 def stack_expiry(
@@ -163,7 +164,7 @@ def fill_expiry(
     stored value overrules all that came before it, even when it shortens the subscription.
     """
     rule = Stacking(period_days)
-    time, kept = F.col(start), rule.ticks(F.col(stored))
+    time, kept = instant(df, start), rule.ticks(instant(df, stored))
     elapsed = rule.span(F.col(EARLIER_ROWS) + 1)
     origin = F.struct("_segment", F.coalesce(kept - elapsed, rule.origin(time)).alias("origin"))
     chains = (

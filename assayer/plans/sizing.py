@@ -1,11 +1,8 @@
 """Size checks that decide whether a frame needs care at all."""
 
-import math
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.sources.files import file_size
+from assayer.sources.files import input_bytes
 
 SLICE_ROWS_SETTING = "spark.assayer.minSliceRows"
 DEFAULT_SLICE_ROWS = "50000"
@@ -13,8 +10,6 @@ DEFAULT_SLICE_ROWS = "50000"
 SMALL_INPUT_SETTING = "spark.assayer.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = str(10 * 1024 * 1024)
 
-# An input of more files than this is taken to be large without asking for each file's size.
-_MOST_FILES_TO_MEASURE = 64
 # Spark does not split a file into pieces smaller than this.
 _BYTES_PER_SPLIT = 4 * 1024 * 1024
 
@@ -38,11 +33,3 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Share costly work on each row among all cores, if the files are too few to be split that often."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if input_bytes(df) < cores * _BYTES_PER_SPLIT else df
-
-
-def input_bytes(df: DataFrame) -> float:
-    """The size of the files that ``df`` reads, which costs no job; infinite if there are none or very many."""
-    files = df.inputFiles()
-    if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
-        return math.inf
-    return sum(file_size(df.sparkSession, unquote(file)) for file in files)

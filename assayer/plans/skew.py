@@ -21,7 +21,7 @@ _SLICES_PER_TASK = 32
 _SAMPLED_ROWS_PER_SLICE = 20
 _SAMPLE_SEED = 1
 # A value that fills this many slices on its own is too much to leave in one.
-_HOT_VALUE_SLICES = 3
+_HOT_VALUE_SLICES = 6
 
 
 @dataclass(frozen=True)

@@ -104,6 +104,7 @@ class OrderedGroups:
     order_by: tuple[str, ...]
     sliced: DataFrame
     hot_rows: DataFrame | None
+    ties_were_merged: bool = False
 
     @classmethod
     def of(
@@ -127,12 +128,12 @@ class OrderedGroups:
         hot = find_hot_groups(source, by, order_by)
         if hot is None:
             return cls(by, order_by, df.withColumn(SLICE, F.lit(0)), None)
-        if hot.has_hot_ties and merge_ties:
-            df = merge_ties(df)
-        elif hot.has_hot_ties and totals_from is None:
+        if hot.has_hot_ties and merge_ties is None and totals_from is None:
             dealt = materialize(_deal_into_slices(df, hot))
             return cls(by, order_by, dealt, hot.attach(dealt, "inner").drop(CUTS))
-        return cls(by, order_by, _slice(hot.attach(df), hot), _slice(hot.attach(source, "inner"), hot))
+        merged = hot.has_hot_ties and merge_ties is not None
+        sliced = _slice(hot.attach(merge_ties(df) if merged else df), hot)
+        return cls(by, order_by, sliced, _slice(hot.attach(source, "inner"), hot), merged)
 
     @classmethod
     def by_year(cls, calendar: DataFrame, time: str) -> Self:
@@ -150,6 +151,10 @@ class OrderedGroups:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order_by)
 
+    def map_rows(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """Add or drop result columns that no later running column needs."""
+        return replace(self, sliced=change(self.sliced))
+
     def condense_hot_rows(self, condense: Callable[[DataFrame], DataFrame]) -> Self:
         """Compute the carried values from a stored summary of the hot rows that gives the same totals per slice."""
         return self if self.hot_rows is None else replace(self, hot_rows=materialize(condense(self.hot_rows)))
@@ -204,9 +209,9 @@ def _count_cuts(rows: DataFrame, hot: HotGroups, out: str, precedes: Callable[[C
     The search is unrolled into projections. A higher-order function would leave generated code, and the
     join below it would then copy the array of cuts into every row.
     """
-    found = F.col(out)
-    rows = rows.withColumn(out, F.lit(0))
+    found, place = F.col(out), F.col("_place")
+    rows = rows.withColumns({out: F.lit(0), "_place": hot.place})
     for bit in reversed(range(hot.most_cuts.bit_length())):
         further = found + (1 << bit)
-        rows = rows.withColumn(out, F.when(precedes(F.get(CUTS, further - 1), hot.place), further).otherwise(found))
-    return rows
+        rows = rows.withColumn(out, F.when(precedes(F.get(CUTS, further - 1), place), further).otherwise(found))
+    return rows.drop("_place")

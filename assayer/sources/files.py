@@ -1,12 +1,16 @@
 """The few file operations that the library needs, on any file system that Spark can read."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MOST_FILES_TO_MEASURE = 64
 
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
@@ -69,10 +73,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_bytes(df: DataFrame) -> float:
+    """The size of the files that ``df`` reads, which costs no job; infinite if there are none or very many."""
+    # The names stay in the JVM until they are known to be few; ``df.inputFiles()`` would fetch them one by one.
+    files = df._jdf.inputFiles()
+    if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
+        return math.inf
+    located = (_locate(df.sparkSession, unquote(file)) for file in files)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

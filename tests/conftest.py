@@ -9,6 +9,16 @@ from assayer.sources.schemas import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
+# The tests run thousands of tiny queries: keep no history, allocate little, and reuse compiled code.
+MANY_TINY_QUERIES = {
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,11 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            # The tests are thousands of tiny queries: keep no history of them, and compile quickly rather than well.
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.ui.explainMode": "simple",
+            **MANY_TINY_QUERIES,
             # Half an hour off UTC, with clock changes: any use of the session's zone shows in the results.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

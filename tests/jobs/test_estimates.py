@@ -15,7 +15,7 @@ from assayer.operators.cleaning import complete_purchases
 from assayer.operators.estimates import heavy_groups
 from assayer.sources.schemas import PURCHASE
 from assayer.sources.tables import read_table
-from tests.support import DAY_MS, assert_rows, ms, read_rows, records, stack_by_loop, tuples, write_tables
+from tests.support import DAY_MS, assert_rows, day, ms, read_rows, records, stack_by_loop, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,12 @@ def test_distinct_estimates_are_within_two_percent(spark, purchases):
             assert estimate[f"total_{name}"] == pytest.approx(len(so_far), rel=0.02, abs=2 if so_far else 0)
 
 
+def test_a_day_of_nulls_counts_no_distinct_value(spark, tmp_path):
+    rows = [{"received_at": day(-1)}, {"received_at": day(0), "transaction_id": 1}, {"received_at": day(400)}]
+    estimates = jobs.approx_distinct_parity(spark, write_tables(tmp_path, purchase_summary=rows))
+    assert_rows(estimates.drop("received_day", "row_count"), [(0, 0, 0, 0), (1, 0, 1, 0), (0, 0, 1, 0)])
+
+
 def test_lag_quantiles_are_real_lags_of_about_the_right_rank(spark, purchases):
     data_dir, rows = purchases
     lags = defaultdict(list)

@@ -23,7 +23,7 @@ def test_a_rule_that_never_forgets_is_handed_across_slices_and_batches(spark, ti
         digest = (31 * (state or {"digest": 1})["digest"] + (value or 5)) % 1_000_003
         return {"digest": digest}, (digest, None if value is None else str(value))
 
-    keys = [None] * 45 + ["warm"] * 25 + ["a", "b", "b"] if by else [None] * 6
+    keys = [None] * 900 + (["warm"] * 500 + ["a", "b", "b"] if by else [])
     rows = [(key, n, None if n % 7 == 0 else 2**62 + n) for n, key in enumerate(keys)]
     df = frame(spark, rows[::-1], "key string, n bigint, value bigint")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from datetime import UTC
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from assayer.functions.times import time_from_us
 from assayer.operators.mutation import UnevenStacking
 from assayer.operators.spells import count_live_spells, find_spells
 from assayer.operators.stacking import Stacking, fill_expiry, stack_expiry, stack_rules
-from tests.support import DAY_MS, assert_rows, day, frame, ms, stack_by_loop, tuples
+from tests.support import DAY_MS, assert_rows, day, frame, ms, read_rows, stack_by_loop, tuples
 
 
 def chain(spark, *starts):
@@ -50,6 +52,22 @@ def test_long_chains_with_lapses_match_a_loop(spark, any_layout, order_by):
     assert_rows(stacked.select("n", *rules), expected)
 
 
+def test_times_without_a_zone_are_taken_as_utc(spark, data_root, any_layout):
+    chains = defaultdict(list)
+    for order in read_rows(data_root / "sf0.001", "orders"):
+        chains[order["o_orderstatus"]].append((order["o_orderdate"].replace(tzinfo=UTC), order["o_orderkey"]))
+    expected = []
+    for orders in chains.values():
+        starts, keys = zip(*sorted(orders))
+        expected += zip(keys, stack_by_loop(starts, period_days=2))
+
+    df = spark.read.parquet(str(data_root / "sf0.001/orders.parquet"))
+    stacked = stack_expiry(df, ["o_orderstatus"], ["o_orderdate", "o_orderkey"], "o_orderdate", rule=Stacking(2))
+
+    assert stacked.dtypes == [*df.dtypes, ("expire_ms", "bigint")]
+    assert_rows(stacked.select("o_orderkey", "expire_ms"), expected)
+
+
 def test_expiries_beyond_any_timestamp_are_exact_in_milliseconds_and_null_as_times(spark):
     purchases = spark.range(4_000).select("id", F.timestamp_seconds("id").alias("created_at"))
     rules = {"in_ms": Stacking(40_000), "in_us": Stacking(40_000, "us")}
