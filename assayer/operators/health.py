@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.times import hour_number, hour_start, instant
+from assayer.functions.times import floor_div, hour_number, hour_start, instant
 from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import reusable
@@ -70,10 +70,21 @@ def hourly_counts(df: DataFrame, time: str) -> DataFrame:
 
 
 def monitor_volume(
-    df: DataFrame, time: str, min_rows: int = 1, bounds: tuple[datetime, datetime] | None = None
+    df: DataFrame,
+    time: str,
+    min_rows: int = 1,
+    bounds: tuple[datetime, datetime] | None = None,
+    window_hours: int = 1,
 ) -> DataFrame:
-    """``row_count`` and ``isFailed`` for every hour. Only ``bounds`` can reveal silence at either end."""
-    return fill_hours(hourly_counts(df, time), bounds).withColumn("isFailed", F.col("row_count") < min_rows)
+    """``row_count`` and ``isFailed`` for every hour, or every window of ``window_hours``, by its ``hour_start``.
+
+    Silent windows between rows fail by themselves. Only ``bounds`` can reveal silence at either end.
+    """
+    window_start = hour_start(floor_div(hour_number("hour_start"), window_hours) * window_hours)
+    counts = fill_hours(hourly_counts(df, time), bounds)
+    if window_hours > 1:
+        counts = counts.groupBy(window_start.alias("hour_start")).agg(F.sum("row_count").alias("row_count"))
+    return counts.withColumn("isFailed", F.col("row_count") < min_rows)
 
 
 def hourly_guard_runs(df: DataFrame, arrival: str, min_rows: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.times import MS_PER_DAY, US_PER_DAY, floor_div, instant, numbered_date
-from assayer.operators.stacking import PERIOD_DAYS
+from assayer.operators.stacking import PERIOD_DAYS, Stacking
 
 
 def slot_totals(
@@ -38,20 +38,21 @@ def merge_slot_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def stack_slots(totals: DataFrame, by: Sequence[str], period_days: int = PERIOD_DAYS) -> DataFrame:
     """Add ``expire_ms`` after each slot, and ``origin_ms``, which rises by the length of every lapse."""
-    period = period_days * MS_PER_DAY
+    span = Stacking(period_days).span
     so_far = Window.partitionBy(*by).orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_periods = F.col("_bought") - F.col("purchase_count")
+    bought = F.col("_bought")
+    origin = F.unix_millis("first_at") - span(bought - F.col("purchase_count"))
     return (
         totals.withColumn("_bought", F.sum("purchase_count").over(so_far))
-        .withColumn("origin_ms", F.max(F.unix_millis("first_at") - earlier_periods * period).over(so_far))
-        .withColumn("expire_ms", F.col("origin_ms") + F.col("_bought") * period)
+        .withColumn("origin_ms", F.max(origin).over(so_far))
+        .withColumn("expire_ms", F.col("origin_ms") + span(bought))
         .drop("_bought")
     )
 
 
 def current_expiries(totals: DataFrame, by: Sequence[str], period_days: int = PERIOD_DAYS) -> DataFrame:
     """One row per chain: ``first_at``, ``last_at``, ``purchase_count`` and its last ``expire_ms``."""
-    return stack_slots(totals, by, period_days).groupBy(*by).agg(*_summed_up(), F.max("expire_ms").alias("expire_ms"))
+    return stack_slots(totals, by, period_days).groupBy(*by).agg(*_summed_up(), _last_expiry())
 
 
 def find_spells(
@@ -66,7 +67,7 @@ def find_spells(
     return (
         stack_slots(slot_totals(df, by, start, period_days), by, period_days)
         .groupBy(*by, "origin_ms")
-        .agg(*_summed_up(), F.max("expire_ms").alias("expire_ms"))
+        .agg(*_summed_up(), _last_expiry())
         .select(
             *by,
             F.row_number().over(in_turn).cast("bigint").alias("spell_no"),
@@ -100,6 +101,10 @@ def count_live_spells(spells: DataFrame, by: Sequence[str], until: Column) -> Da
     )
 
 
+def _last_expiry() -> Column:
+    return F.max_by("expire_ms", "slot").alias("expire_ms")
+
+
 def _summed_up() -> list[Column]:
     return [
         F.min("first_at").alias("first_at"),

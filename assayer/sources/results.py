@@ -7,7 +7,6 @@ written twice counts once, and no file is ever rewritten or deleted.
 
 import uuid
 from collections.abc import Collection, Sequence
-from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,9 @@ from pyspark.sql.types import StructType
 from assayer.plans.joins import salted_join
 from assayer.sources.files import create_empty_file, fresh_folder, list_names
 
-# A keyed table is written out whole after this many upserts, which bounds the work of reading it.
-_UPSERTS_BEFORE_COMPACTION = 16
-# Marks a stored row that only says that its key's earlier rows are gone.
-_REMOVED = "_removed"
+_FEWEST_UPSERTS_TO_COMPACT = 16
+# Stored with every upserted row: the number of its write, and whether it only says that its key is gone.
+_WRITE, _REMOVED = "_write", "_removed"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -72,7 +70,7 @@ class ResultTable:
         if self._schema is None:
             if not self.exists():
                 raise FileNotFoundError(f"no table was committed at {self.path}")
-            self._schema = self.spark.read.parquet(self._folder(self._writes()[-1])).drop(_REMOVED).schema
+            self._schema = self.spark.read.parquet(self._folder(self._writes()[-1])).drop(_WRITE, _REMOVED).schema
         return self._schema
 
     def exists(self) -> bool:
@@ -157,12 +155,17 @@ class KeyedTable(ResultTable):
     """A table whose rows are replaced by key. Keys must not be null; a key may have many rows.
 
     An upsert writes only its own rows, and reading takes each key from the last write that named it.
+    The table is written out whole each time its number of writes has doubled, so that cost stays linear.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str | None = None):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
+        """The same as ``upsert``, since a key's rows always come from one write."""
+        return self.upsert(rows, batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None, clear: DataFrame | None = None) -> Self:
         """Let ``rows`` take the place of all stored rows with their keys, or with a key listed in ``clear``."""
         if batch_id in self.batch_ids():
@@ -173,8 +176,9 @@ class KeyedTable(ResultTable):
         if clear is not None and self.exists():
             removals = clear.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.commit(self._write(changes, False, batch_id))
-        if len(self._current_writes()) > _UPSERTS_BEFORE_COMPACTION:
+        self.commit(self._write(changes.withColumn(_WRITE, F.lit(len(self._writes()))), False, batch_id))
+        base, *upserts = self._current_writes()
+        if len(upserts) >= max(_FEWEST_UPSERTS_TO_COMPACT, base.number):
             self.replace(self.read())
         return self
 
@@ -183,12 +187,11 @@ class KeyedTable(ResultTable):
         return super()._rows(self._current_writes())
 
     def _rows(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean"))
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_WRITE, "integer").add(_REMOVED, "boolean"))
         rows = reader.parquet(*map(self._folder, writes))
         if len(writes) > 1:
-            oldest, *newer = (reader.parquet(self._folder(w)).withColumn("_write", F.lit(w.number)) for w in writes)
-            changes = reduce(DataFrame.unionByName, newer)
-            last_change = changes.groupBy(*self.key).agg(F.max("_write").alias("_last_write"))
-            joined = salted_join(oldest.unionByName(changes), last_change, self.key, "left", like=rows)
-            rows = joined.where(F.col("_write") >= F.coalesce("_last_write", "_write"))
+            changes = reader.parquet(*map(self._folder, writes[1:]))
+            last_change = changes.groupBy(*self.key).agg(F.max(_WRITE).alias("_last_write"))
+            is_current = F.col("_last_write").isNull() | (F.col(_WRITE) == F.col("_last_write"))
+            rows = salted_join(rows, last_change, self.key, "left").where(is_current)
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)

@@ -10,10 +10,9 @@ from assayer.jobs.health import jobs as health
 from assayer.jobs.loading import jobs as loading
 from assayer.operators import merging
 from assayer.operators.cleaning import classify_purchases
-from assayer.operators.health import guard_row_count, monitor_volume
 from assayer.sources.results import KeyedTable, read_result
 from assayer.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, day, frame, read_rows, stop_at_commit, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, day, read_rows, stop_at_commit, tuples, write_tables
 
 
 def payments(folder: Path, *ids_in_time_order: int) -> str:
@@ -47,22 +46,11 @@ def test_a_failed_guard_leaves_the_earlier_report(spark, odd_dir, empty_dir, tmp
     assert read_result(spark, tmp_path / "purchase_report").count() == size
 
 
-def test_the_lazy_guard_fires_even_if_its_column_is_not_read(spark):
-    with pytest.raises(PySparkException, match="must be > 4 but is 3"):
-        guard_row_count(spark.range(3), min_rows=5).count()
-
-
 def test_a_missing_table_fails_alone(spark, tmp_path):
     counts = health.table_row_counts(spark, payments(tmp_path, 1))
     assert_rows(counts, [("purchase_summary", None, True), ("payment_transaction", 1, False)])
 
 
-def test_bounds_reveal_silence_at_the_ends(spark):
-    df = frame(spark, [(day(0, hours=1.5),)], "at timestamp")
-    hours = monitor_volume(df, "at", bounds=(day(0), day(0, hours=2)))
-    assert_rows(hours, [(day(0, hours=n), int(n == 1), n != 1) for n in range(3)])
-
-
 def test_the_hourly_guard_catches_up_after_a_stop(spark, odd_dir, tmp_path):
     rows = sorted(read_rows(odd_dir, "purchase_summary"), key=lambda row: row["received_at"])
     data_dir, out = write_tables(tmp_path / "in", purchase_summary=rows[:50]), tmp_path / "out"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.times import time_from_us
 from assayer.operators.mutation import UnevenStacking
-from assayer.operators.spells import count_live_spells, find_spells
+from assayer.operators.spells import count_live_spells, current_expiries, find_spells
 from assayer.operators.stacking import Stacking, fill_expiry, stack_expiry, stack_rules
 from tests.support import DAY_MS, assert_rows, day, frame, ms, read_rows, stack_by_loop, tuples
 
@@ -90,3 +90,11 @@ def test_spells_and_the_midnights_they_cover(spark):
     ]
     live = count_live_spells(spells, ["key"], until=F.lit(day(63.9)))
     assert_rows(live, [("k", day(n).date(), 1) for n in [*range(61), 62, 63]])
+
+
+def test_a_chain_too_long_for_64_bits_has_no_expiry_and_stops_no_job(spark):
+    schema = "key string, slot bigint, first_at timestamp, last_at timestamp, purchase_count bigint"
+    totals = frame(spark, [("k", n, day(30 * n), day(30 * n), 10**9) for n in range(5)], schema)
+    still_fits = current_expiries(totals.where("slot < 3"), ["key"])
+    assert_rows(still_fits.select("expire_ms"), [[ms(day(0)) + 90 * 10**9 * DAY_MS]])
+    assert_rows(current_expiries(totals, ["key"]).select("purchase_count", "expire_ms"), [(5 * 10**9, None)])
