@@ -100,7 +100,7 @@ def _slice_rows(df: DataFrame, whole_table: bool) -> int | None:
     total, tasks = df.count(), task_count(df.sparkSession)
     fewest = min_slice_rows(df.sparkSession)
     if whole_table:
-        fewest = min(fewest, total // min(tasks, MAX_SLICES))
+        fewest = min(fewest, total // df.sparkSession.sparkContext.defaultParallelism)
     slice_rows = max(1, fewest, math.ceil(total / min(tasks * _SLICES_PER_TASK, MAX_SLICES)))
     return slice_rows if total >= 2 * slice_rows else None
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.plans.lineage import materialize, with_column_once
+from assayer.plans.sizing import task_count
 from assayer.plans.skew import CUTS, HotGroups, find_hot_groups, join_null_safe
 
 SLICE = "_slice"
@@ -133,6 +134,9 @@ class OrderedGroups:
             return cls(by, order_by, dealt, hot.attach(dealt, "inner").drop(CUTS))
         merged = hot.has_hot_ties and merge_ties is not None
         sliced = _slice(hot.attach(merge_ties(df) if merged else df), hot)
+        if not by:
+            # Slices are equally large, so dealing them to the tasks in turn is more even than hashing them.
+            sliced = sliced.repartitionById(min(task_count(df.sparkSession), hot.most_cuts + 1), SLICE)
         return cls(by, order_by, sliced, _slice(hot.attach(source, "inner"), hot), merged)
 
     @classmethod
