@@ -18,6 +18,7 @@ from assayer.operators.reports import report_json, verdict_lines
 from assayer.operators.rules import run_rules
 from assayer.operators.scorecard import check_scorecard
 from assayer.operators.suites import run_suite
+from assayer.plans.concurrency import side_by_side
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import PRODUCTION_TABLES, PURCHASE
 from assayer.sources.tables import read_table, table_openers
@@ -147,11 +148,10 @@ def production_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_production_tables(spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    results = (
-        check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in PRODUCTION_TABLES
-    )
-    return reduce(DataFrame.unionByName, results)
+    def checked(name: str) -> DataFrame:
+        return check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, (partial(checked, name) for name in PRODUCTION_TABLES)))
 
 
 def _timed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 import traceback
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.plans.concurrency import side_by_side
+
 # A test builds a frame of exactly one row, with ``isFailed`` and any details such as ``violations`` or ``info``.
 Test = Callable[[], DataFrame]
 
@@ -18,7 +18,6 @@ ERROR_FIELDS = ("message", "stack_trace", "statement_text", "formatted_stack_tra
 
 _VERDICT_SCHEMA = "test_id string, isFailed boolean, violations bigint"
 _OUTCOME_SCHEMA = f"{_VERDICT_SCHEMA}, is_error boolean, " + ", ".join(f"{field} string" for field in ERROR_FIELDS)
-_CONCURRENT_TESTS = 8
 
 
 class _Outcome(NamedTuple):
@@ -51,10 +50,8 @@ def _stacked(spark: SparkSession, schema: str, rows: list[DataFrame]) -> DataFra
 
 
 def _run_all(spark: SparkSession, tests: Mapping[str, Test]) -> list[DataFrame]:
-    in_this_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_CONCURRENT_TESTS) as pool:
-        running = [pool.submit(in_this_session(_run_alone), spark, name, test) for name, test in tests.items()]
-    return [future.result().row for future in running]
+    outcomes = side_by_side(spark, (partial(_run_alone, spark, name, test) for name, test in tests.items()))
+    return [outcome.row for outcome in outcomes]
 
 
 def _run_until_error(spark: SparkSession, tests: Mapping[str, Test]) -> list[DataFrame]:
