@@ -24,6 +24,7 @@ def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -
     """Merge the loads that ``table`` has not seen, in ``load_id`` order and in at most so many batches.
 
     A batch is recorded under its last load, so a call after a stop resumes at the first unmerged one.
+    Rows that join a load after it was merged are not noticed; pass those to ``merge_batch``.
     """
     merged = table.batch_ids()
     pending = purchases.where(F.col("load_id") > max(merged)) if merged else purchases

@@ -31,7 +31,7 @@ _REPORT_FIELDS = """tests array<struct<
 
 def verdict_lines(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One line per verdict in ``Test_results``: its label, followed directly by passed or failed."""
-    word = F.when(F.col("isFailed"), "failed").otherwise("passed")
+    word = F.when(~F.col("isFailed"), "passed").otherwise("failed")
     return verdicts.select(*keep, F.concat("test_id", word).alias("Test_results"))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 
 
-def runs_on_executors(function: Callable) -> Callable:
-    """Mark a function whose code must travel with the task instead of being imported there."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+def runs_on_executors(definition: Callable) -> Callable:
+    """Mark a function or class whose module's code must travel with the task instead of being imported there."""
+    cloudpickle.register_pickle_by_value(sys.modules[definition.__module__])
+    return definition
