@@ -174,7 +174,7 @@ class KeyedTable(ResultTable):
             create_empty_file(self.spark, f"{self.path}/key/{','.join(self.key)}")
         changes = self._conform(rows)
         if clear is not None and self.exists():
-            removals = clear.select(*self.key, F.lit(True).alias(_REMOVED))
+            removals = clear.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.commit(self._write(changes.withColumn(_WRITE, F.lit(len(self._writes()))), False, batch_id))
         base, *upserts = self._current_writes()

@@ -84,6 +84,11 @@ def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
     assert_rows(keyed.upsert(rows((2, "back"))).read().where("key = 2"), [(2, "back")])
 
 
+def test_a_key_that_is_cleared_many_times_is_stored_once(keyed, rows):
+    keyed.upsert(rows((1, "a"))).upsert(rows(), clear=rows(*[(1, "a")] * 50))
+    assert (keyed.read().count(), keyed.read_every_version().count()) == (0, 2)
+
+
 def test_a_keyed_table_cannot_be_misread_as_a_plain_one(spark, keyed, rows):
     keyed.upsert(rows((1, "a"))).upsert(rows((1, "b")))
     assert_rows(read_result(spark, keyed.path), [(1, "b")])
