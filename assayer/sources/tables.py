@@ -22,12 +22,13 @@ def declared_schema(name: str) -> str:
     return TABLE_SCHEMAS[name]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
 
     A ``data_dir`` of the form ``catalog:<schema>`` names the catalog table ``<schema>.<name>`` instead.
+    A table that is not declared in ``schemas`` needs its ``schema`` given, as DDL text.
     """
-    schema = declared_schema(name)
+    schema = schema or declared_schema(name)
     if table := _catalog_name(data_dir, name):
         return spark.table(table).to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
