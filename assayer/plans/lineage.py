@@ -1,6 +1,6 @@
 """Ways to compute something once and use it many times, all of which survive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.plans.sizing import is_small
-from assayer.sources.files import scratch_folder
+from assayer.sources.files import scratch_folder, scratch_scope
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,6 +21,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def chain_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the stored result of the one before.
+
+    A step's intermediate copies and its stored input are removed as soon as its own result is written.
+    """
+    if not steps:
+        return df
+    path = scratch_folder(df.sparkSession)
+    with scratch_scope(df.sparkSession):
+        result = steps[-1](chain_steps(df, steps[:-1]))
+        result.write.parquet(path)
+    return df.sparkSession.read.schema(result.schema).parquet(path)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for several readers: materialized, unless computing it again is cheaper."""
     return df if is_small(df) else materialize(df)
