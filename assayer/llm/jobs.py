@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.columns import text_or_empty
+from assayer.llm.byte_pairs import BytePairCodec, round_trip_digests
+from assayer.llm.columns import is_held_out, text_or_empty
 from assayer.llm.decontamination import find_contamination
+from assayer.llm.language import LanguageModel
+from assayer.llm.lm_scoring import CorpusModel
+from assayer.llm.near_duplicates import NearDuplicates
 from assayer.llm.phrase_index import PhraseIndex
 from assayer.llm.quality import BASE_RULES, apply_quality_rules
 from assayer.llm.sharding import assign_shards, equal_text_links
+from assayer.llm.storage import vocabulary_path
 from assayer.llm.tables import read_corpus_table
+from assayer.llm.token_counts import LengthHistogram
+from assayer.llm.token_files import LibraryTokenizer, TokenStore
+from assayer.llm.warc import WarcArchive
+from assayer.sources.files import scratch_folder
 
 SHARDS = 24
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +61,50 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a context-mixing model from four fifths of the documents, and score every document with it."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", is_held_out(5).alias("held_out"), "text")
+    return CorpusModel.fit(docs.where(~F.col("held_out"))).score(docs)
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every text with the byte-level vocabulary and decode it again, giving digests of both results."""
+    codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return codec.round_trip(read_corpus_table(spark, data_dir)).select("doc_id", *round_trip_digests())
+
+
+def token_length_profile(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count the documents of each encoded length, with the quantile and the tokens that a context so long keeps."""
+    codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return LengthHistogram.of(codec.count_tokens(read_corpus_table(spark, data_dir))).profile()
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages to a WARC archive that stores each repeated payload once, and read every record back."""
+    path = f"{out_dir or scratch_folder(spark)}/warc"
+    records = WarcArchive.write(read_corpus_table(spark, data_dir, "pages"), path).read()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def store_token_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token sequences in Arrow files, and read back each document's place and checksum."""
+    tokenizer = LibraryTokenizer(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), by_word=True)
+    path = f"{out_dir or scratch_folder(spark)}/tokens"
+    store = TokenStore.write(read_corpus_table(spark, data_dir), path, tokenizer, END_OF_DOCUMENT_ID)
+    return store.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and keep the first of each group."""
+    return NearDuplicates.find(read_corpus_table(spark, data_dir)).assignments()
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict that of every document."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", is_held_out(3))
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
