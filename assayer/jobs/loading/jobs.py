@@ -9,7 +9,7 @@ from assayer.operators.cleaning import classify_purchases, complete_purchases
 from assayer.operators.ingest import ingest_lines
 from assayer.operators.release import release_if_passing
 from assayer.operators.stacking import stack_expiry
-from assayer.plans.lineage import cached, reusable
+from assayer.plans.lineage import cached, materialize
 from assayer.plans.sizing import spread
 from assayer.sources.results import KeyedTable, ResultTable, output_folder
 from assayer.sources.schemas import PURCHASE_ORDER, SUBSCRIPTION
@@ -25,11 +25,11 @@ def tested_table_release(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = output_folder(spark, out_dir)
     captured = complete_purchases(read_table(spark, data_dir, "payment_transaction").where(has_pay_status("captured")))
-    stacked = stack_expiry(reusable(captured.distinct()), SUBSCRIPTION, PURCHASE_ORDER)
+    stacked = stack_expiry(materialize(captured.distinct()), SUBSCRIPTION, PURCHASE_ORDER)
 
     def test(candidate: DataFrame) -> DataFrame:
-        not_empty = checks.check_min_rows(candidate, name=NOT_EMPTY_LABEL).drop("violations")
-        return not_empty.unionByName(checks.labelled_screenings(checks.screen_ids_against_times(candidate)))
+        screened = checks.screen_ids_against_times(candidate)
+        return checks.labelled_screenings(screened, first={NOT_EMPTY_LABEL: F.col("row_count") == 0})
 
     release = release_if_passing(
         stacked.select("transaction_id", *SUBSCRIPTION, "created_at", "expire_ms"),

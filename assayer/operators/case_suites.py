@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayer.operators.cases import DETAIL_FIELDS, Transform, compare_expected, stack_cases, summarize_comparisons
 from assayer.operators.checks import labelled_screenings, screen_ids_against_times
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import reusable
+from assayer.plans.lineage import materialize
 from assayer.sources.results import ResultTable
 from assayer.sources.schemas import CASE
 
@@ -58,7 +58,7 @@ def run_chained_suites(
     The dataset tests look at the suite's first case. ``max_info`` shortens the row details, which
     otherwise must fit in one value per case.
     """
-    entries = reusable(_runnable_entries(suites, case_rows))
+    entries = materialize(_runnable_entries(suites, case_rows))
     compared = compare_expected(transform(case_rows), null_safe=False)
     nested = entries.join(summarize_comparisons(compared, CASE, ["row_id"], max_info=max_info), list(CASE))
     fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
@@ -66,7 +66,7 @@ def run_chained_suites(
 
     results = ResultTable(suites.sparkSession, results_path, CHAINED_RESULTS).clear()
     results.append(nested.select("suite_id", case_label().alias("test_id"), "isFailed", "info"))
-    results.append(labelled_screenings(screen_ids_against_times(reusable(first_cases), ["suite_id"]), ["suite_id"]))
+    results.append(labelled_screenings(screen_ids_against_times(materialize(first_cases), ["suite_id"]), ["suite_id"]))
     return SuiteCall(results.read(), first_errors(suites, case_rows))
 
 

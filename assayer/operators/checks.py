@@ -106,10 +106,16 @@ def screen_ids_against_times(df: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def labelled_screenings(screenings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The result of ``screen_ids_against_times`` as two rows of ``test_id`` and ``isFailed`` per group."""
-    pairs = (F.lit(PARITY_LABEL), "parity_failed", F.lit(ORDER_LABEL), "order_failed")
-    return screenings.select(*by, F.stack(F.lit(2), *pairs).alias("test_id", "isFailed"))
+def labelled_screenings(
+    screenings: DataFrame, by: Sequence[str] = (), first: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The result of ``screen_ids_against_times`` as a row of ``test_id`` and ``isFailed`` per group and test.
+
+    ``first`` adds labelled tests on the screening's own columns.
+    """
+    tests = {**(first or {}), PARITY_LABEL: F.col("parity_failed"), ORDER_LABEL: F.col("order_failed")}
+    pairs = (column for label, failed in tests.items() for column in (F.lit(label), failed))
+    return screenings.select(*by, F.stack(F.lit(len(tests)), *pairs).alias("test_id", "isFailed"))
 
 
 def dependency_violations(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

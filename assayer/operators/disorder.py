@@ -20,7 +20,7 @@ from assayer.functions.times import floor_div
 from assayer.operators.ranking import rank_both_ways
 from assayer.plans.lineage import materialize
 from assayer.plans.shipping import runs_on_executors
-from assayer.plans.sizing import is_small, min_slice_rows
+from assayer.plans.sizing import min_slice_rows
 from assayer.plans.skew import join_null_safe
 from assayer.plans.windows import SLICE, OrderedGroups, running_count, running_max
 
@@ -29,12 +29,8 @@ _SLICES_PER_LEG = 10
 
 def rows_out_of_order(df: DataFrame, a: str, b: str, by: Sequence[str]) -> DataFrame:
     """Per group: its ``row_count``, and the fewest ``rows_to_remove`` for ``check_rank_agreement`` to pass."""
-    runs = _runs(df, a, b, by)
-    if is_small(df):
-        chains = _extend_chains(runs.withColumns({"batch": F.lit(0), "carried": F.lit(0)}), [*by, "batch"])
-    else:
-        runs = materialize(_assign_legs(materialize(runs), by))
-        chains = _chains_leg_by_leg(runs, [*by, "batch"])
+    runs = materialize(_assign_legs(materialize(_runs(df, a, b, by)), by))
+    chains = _chains_leg_by_leg(runs, [*by, "batch"])
     kept = chains.groupBy(*by, "batch").agg(F.max("kept").alias("kept"))
     return (
         runs.select(*by, "weight")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.plans.lineage import reusable
+from assayer.plans.lineage import materialize
 from assayer.plans.skew import join_null_safe
 from assayer.plans.windows import OrderedGroups, Running
 
@@ -30,7 +30,7 @@ def daily_distinct_estimates(df: DataFrame, day: str, values: Mapping[str, Colum
         *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(f"day_{name}") for name, value in values.items()),
     )
     unions = {f"total_{name}": _running_union(f"day_{name}") for name in values}
-    days = OrderedGroups.by_year(reusable(sketches), day).running(**unions).rows
+    days = OrderedGroups.by_year(materialize(sketches), day).running(**unions).rows
     estimated = [f"{scope}_{name}" for scope in ("day", "total") for name in values]
     return days.select(day, "row_count", *(F.hll_sketch_estimate(name).alias(name) for name in estimated))
 

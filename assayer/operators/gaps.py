@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.times import hour_start
 from assayer.operators.health import hourly_counts
-from assayer.plans.lineage import materialize, reusable
+from assayer.plans.lineage import materialize
 from assayer.plans.windows import OrderedGroups, running_max
 
 _BITS_PER_WORD = 64
@@ -62,7 +62,7 @@ def find_outages(df: DataFrame, upstream: DataFrame, time: str) -> DataFrame:
         .agg(present.alias("present"), present.alias("may_follow_gap"), F.sum("row_count").alias("upstream_count"))
         .withColumn("hour_start", hour_start(F.col("number")))
     )
-    return _gaps_between(OrderedGroups.by_year(reusable(points), "hour_start")).select(
+    return _gaps_between(OrderedGroups.by_year(materialize(points), "hour_start")).select(
         hour_start(F.col("gap_start")).alias("outage_start"),
         hour_start(F.col("gap_end") + 1).alias("outage_end"),
         (F.col("gap_end") - F.col("gap_start") + 1).alias("empty_hours"),

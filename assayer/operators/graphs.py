@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayer.functions.predicates import all_present
 from assayer.operators.ranking import is_new_value
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import materialize, reusable
+from assayer.plans.lineage import materialize
 from assayer.plans.windows import OrderedGroups, running_max, running_min
 
 
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             break
         candidates = edges.select(F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near"))
         leader = F.min_by("near", F.xxhash64(F.lit(attempt), "near")) if attempt else F.min("near")
-        merges.append(reusable(candidates.groupBy("node").agg(leader.alias("component"))))
+        merges.append(materialize(candidates.groupBy("node").agg(leader.alias("component"))))
         for end in ("a", "b"):
             joined = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = joined.drop(end).withColumnRenamed("component", end)
@@ -76,7 +76,7 @@ def one_to_one_conflicts(df: DataFrame, key: str, value: str) -> DataFrame:
     One row per tangle, with ``least_key``, ``least_value``, ``key_count``, ``value_count`` and ``pair_count``.
     Each key is linked only to the least key with the same value, so a crowded value adds no more links than rows.
     """
-    pairs = reusable(
+    pairs = materialize(
         OrderedGroups.of(df.where(all_present(key, value)).select(key, value), [value], [key])
         .running(_least_key=running_min(key), _previous_key=running_max(key).before())
         .rows.where(is_new_value(F.col(key), F.col("_previous_key")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayer.functions.times import floor_div, hour_number, hour_start, instant
 from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
-from assayer.plans.lineage import reusable
+from assayer.plans.lineage import materialize
 from assayer.plans.windows import OrderedGroups, running_sum
 from assayer.sources.results import KeyedTable
 
@@ -52,7 +52,7 @@ def fill_hours(counts: DataFrame, bounds: tuple[datetime, datetime] | None = Non
 
     The result runs from the first counted hour to ``hours_after`` past the last, widened to ``bounds``.
     """
-    counts = reusable(counts)
+    counts = materialize(counts)
     first, last = F.min("hour"), F.max("hour") + hours_after
     if bounds:
         first, last = F.least(first, hour_number(F.lit(bounds[0]))), F.greatest(last, hour_number(F.lit(bounds[1])))

@@ -7,7 +7,7 @@ from assayer.functions.predicates import all_present, any_of
 from assayer.operators.nesting import unnest_rows
 from assayer.operators.stacking import ResumedStacking, stack_expiry
 from assayer.plans.joins import salted_join, within_range_of
-from assayer.plans.lineage import materialize, reusable
+from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import KeyedTable
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
@@ -47,7 +47,7 @@ def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None
     versions = incoming.groupBy("transaction_id").agg(F.max(F.struct(*_VERSION)).alias("new"))
     if not table.exists():
         current = versions.select("transaction_id", "new.*")
-        table.upsert(stack_expiry(reusable(current), SUBSCRIPTION, PURCHASE_ORDER), batch_id)
+        table.upsert(stack_expiry(materialize(current), SUBSCRIPTION, PURCHASE_ORDER), batch_id)
         return
 
     stored = table.read()
@@ -57,7 +57,7 @@ def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None
     arrived = changes.select("transaction_id", "new.*")
     departed = changes.where(F.col("old").isNotNull()).select("transaction_id", "old.*")
 
-    tails = reusable(_chain_tails(stored, arrived, departed, like=table.read_every_version()))
+    tails = materialize(_chain_tails(stored, arrived, departed, like=table.read_every_version()))
     restacked = stack_expiry(tails, SUBSCRIPTION, PURCHASE_ORDER, rule=ResumedStacking(paid_until="_paid_until"))
     corrected = restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_stored_expiry")))
     table.upsert(corrected.drop("_stored_expiry", "_paid_until"), batch_id)

@@ -6,7 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.plans.windows import OrderedGroups, running_max, running_rank, running_sum
+from assayer.plans.lineage import pinned
+from assayer.plans.skew import HotGroups, find_hot_groups_in_orders
+from assayer.plans.windows import SLICE, OrderedGroups, running_max, running_rank, running_sum, slice_hot_rows
+
+_ORDERS = {"a": ("a_value", "b_value"), "b": ("b_value", "a_value")}
 
 
 def rank_both_ways(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> OrderedGroups:
@@ -18,18 +22,35 @@ def rank_both_ways(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> Ord
     * ``by``, ``a_value`` and ``b_value``;
     * ``a_rank`` and ``b_rank``: 1 plus the number of input rows strictly before it;
     * ``new_a``, ``new_b`` and ``new_pair``: true once for every distinct non-null value, and every distinct pair.
+
+    ``df`` is read four times at most: to count it, to sample it, to total the slices of both orders, and to rank it.
     """
-    pair = [*by, "a_value", "b_value"]
     values = df.select(*by, F.col(a).alias("a_value"), F.col(b).alias("b_value"), F.lit(1).alias("copies"))
+    hot = dict(zip(_ORDERS, find_hot_groups_in_orders(values, by, list(_ORDERS.values()))))
+    totals = hot["a"] and _slice_totals(values, hot["a"], hot["b"])
+    merged = bool(hot["a"] and (hot["a"].has_hot_ties or hot["b"].has_hot_ties))
+    if merged:
+        values = values.groupBy(*by, *_ORDERS["a"]).agg(F.sum("copies").alias("copies"))
 
-    def merge_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*pair).agg(F.sum("copies").alias("copies"))
+    def ranked(rows: DataFrame, side: str) -> OrderedGroups:
+        own_totals = totals and totals.where(F.col("_side") == side)
+        return _ranked(OrderedGroups.cut(rows, by, _ORDERS[side], hot[side], own_totals), side)
 
-    by_a = _ranked(OrderedGroups.of(values, by, ["a_value", "b_value"], merge_ties=merge_copies), "a")
+    by_a = ranked(values, "a")
     first_of_ties = F.row_number().over(by_a.slice_window) == F.rank().over(by_a.slice_window)
     once_ranked = by_a.map_rows(lambda rows: rows.withColumn("new_pair", first_of_ties)).rows
-    by_b = _ranked(OrderedGroups.of(once_ranked, by, ["b_value", "a_value"], totals_from=values), "b")
-    return replace(by_b, ties_were_merged=by_a.ties_were_merged)
+    return replace(ranked(once_ranked, "b"), ties_were_merged=merged)
+
+
+def _slice_totals(values: DataFrame, hot_a: HotGroups, hot_b: HotGroups) -> DataFrame:
+    """One row that stands in for each slice of either order, from one read. There are no more of them than cuts."""
+    sliced = slice_hot_rows(slice_hot_rows(values, hot_a).withColumnRenamed(SLICE, "_a_slice"), hot_b)
+    sides = F.stack(F.lit(2), F.lit("a"), "_a_slice", F.lit("b"), SLICE).alias("_side", SLICE)
+    return pinned(
+        sliced.select(*values.columns, sides)
+        .groupBy(*hot_a.by, "_side", SLICE)
+        .agg(F.sum("copies").alias("copies"), F.max("a_value").alias("a_value"), F.max("b_value").alias("b_value"))
+    )
 
 
 def _ranked(groups: OrderedGroups, side: str) -> OrderedGroups:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import is_true
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import reusable
+from assayer.plans.lineage import materialize
 
 # The fields on which a purchase and its payment must agree, by the name of their distinct count.
 _SHARED_FIELDS = {"distinct_times": "created_at", "distinct_users": "user_id", "distinct_products": "product_id"}
@@ -57,7 +57,7 @@ def reconcile_transactions(purchases: DataFrame, payments: DataFrame) -> DataFra
         .when(F.col("payment_rows") == 0, "no_payment")
         .when((F.least(*_SHARED_FIELDS) != 1) | (F.greatest(*_SHARED_FIELDS) != 1), "conflict")
     )
-    findings = reusable(
+    findings = materialize(
         rows.groupBy("transaction_id")
         .agg(
             F.count_if("_purchase").alias("purchase_rows"),

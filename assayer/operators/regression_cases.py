@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assayer.operators.cleaning import complete_purchases
 from assayer.operators.stacking import Numbering, Stacking, stack_rules
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import reusable
+from assayer.plans.lineage import materialize
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
 
 
@@ -26,6 +26,6 @@ def sample_regression_cases(rows: DataFrame, per_product: int = 5) -> DataFrame:
         .where(F.col("_turn") <= per_product)
         .drop("_turn")
     )
-    histories = reusable(salted_join(purchases, reusable(chosen), SUBSCRIPTION).distinct())
+    histories = materialize(salted_join(purchases, materialize(chosen), SUBSCRIPTION).distinct())
     cases = stack_rules(histories, SUBSCRIPTION, PURCHASE_ORDER, {"row_no": Numbering(), "expected_ms": Stacking()})
     return cases.select("case_name", "row_no", *PURCHASE, "expected_ms")

@@ -7,7 +7,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.plans.sizing import is_small
 from assayer.sources.files import scratch_folder, scratch_scope
 
 
@@ -35,9 +34,9 @@ def chain_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]
     return df.sparkSession.read.schema(result.schema).parquet(path)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Prepare ``df`` for several readers: materialized, unless computing it again is cheaper."""
-    return df if is_small(df) else materialize(df)
+def pinned(bounded: DataFrame) -> DataFrame:
+    """Fetch a frame whose size has a fixed bound, so that every later use and every retry sees the same rows."""
+    return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
 
 
 def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -1,18 +1,10 @@
-"""Size checks that decide whether a frame needs care at all."""
+"""How finely work is cut into slices and tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.sources.files import input_bytes
-
 SLICE_ROWS_SETTING = "spark.assayer.minSliceRows"
 DEFAULT_SLICE_ROWS = "50000"
 
-SMALL_INPUT_SETTING = "spark.assayer.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = str(10 * 1024 * 1024)
-
-# Spark does not split a file into pieces smaller than this.
-_BYTES_PER_SPLIT = 4 * 1024 * 1024
-
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The fewest rows that are worth a slice of their own."""
@@ -24,12 +16,7 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` comes from files so small that no group in it can overload a task."""
-    return input_bytes(df) <= int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, DEFAULT_SMALL_INPUT_BYTES))
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share costly work on each row among all cores, if the files are too few to be split that often."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if input_bytes(df) < cores * _BYTES_PER_SPLIT else df
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share costly work on each row among all cores, if Spark would read the table in fewer tasks."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -6,11 +6,12 @@ The sample only steers how rows are spread over tasks. No result depends on it.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.plans.sizing import is_small, min_slice_rows, task_count
+from assayer.plans.sizing import min_slice_rows, task_count
 
 CUTS = "_cuts"
 
@@ -47,52 +48,64 @@ class HotGroups:
 
 
 def find_hot_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> HotGroups | None:
-    """Sample ``df`` for groups that fill several slices. Gives None if there are none."""
-    if by and is_small(df):
-        return None
+    """Count and sample ``df`` for groups that fill several slices. Gives None if there are none."""
+    [hot] = find_hot_groups_in_orders(df, by, [order_by])
+    return hot
+
+
+def find_hot_groups_in_orders(df: DataFrame, by: Sequence[str], orders: Sequence[Sequence[str]]) -> list[HotGroups | None]:
+    """``find_hot_groups`` for several orders of the same groups, from one count and one sample."""
     slice_rows = _slice_rows(df, whole_table=not by)
     if slice_rows is None:
-        return None
+        return [None] * len(orders)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    sampled = F.sort_array(F.collect_list(F.struct(*order_by)))
+    names = {f"{CUTS}_{number}": order_by for number, order_by in enumerate(orders)}
+
+    def cuts(order_by: Sequence[str]) -> Column:
+        return F.filter(F.sort_array(F.collect_list(F.struct(*order_by))), lambda _, index: (index + 1) % stride == 0)
+
     found = (
-        df.select(*dict.fromkeys([*by, *order_by]))
+        df.select(*dict.fromkeys(chain(by, *orders)))
         .sample(stride / slice_rows, _SAMPLE_SEED)
         .groupBy(*by)
-        .agg(F.filter(sampled, lambda _, index: (index + 1) % stride == 0).alias(CUTS))
-        .where(F.size(CUTS) > 1)
-        .withColumns(
-            {
-                "_cut_count": F.size(CUTS),
-                "_hot_leading_value": _has_hot_value(lambda cut: cut[order_by[0]]),
-                "_hot_ties": _has_hot_value(lambda cut: cut),
-            }
-        )
+        .agg(F.count("*").alias("_sampled"), *(cuts(order_by).alias(name) for name, order_by in names.items()))
+        .where(F.col("_sampled") >= 2 * stride)
+        .select(*by, *(_described(name, order_by[0]).alias(name) for name, order_by in names.items()))
     )
     # Fetching the cuts fixes them: every later use, and every retried task, sees the same ones.
     fetched = found.toArrow()
     if fetched.num_rows == 0:
-        return None
-    # Where the leading column is enough to cut on, rows are placed by comparing plain values, not structs.
-    place, cuts = F.col(order_by[0]), F.array_compact(F.col(CUTS)[order_by[0]])
-    if any(fetched["_hot_leading_value"].to_pylist()):
-        place, cuts = F.struct(*order_by), F.col(CUTS)
-    return HotGroups(
-        by=tuple(by),
-        place=place,
-        table=df.sparkSession.createDataFrame(fetched, found.schema).select(*by, cuts.alias(CUTS)),
-        most_cuts=max(fetched["_cut_count"].to_pylist()),
-        has_hot_ties=any(fetched["_hot_ties"].to_pylist()),
-    )
+        return [None] * len(orders)
+    table = df.sparkSession.createDataFrame(fetched, found.schema)
 
+    def hot_groups(name: str, order_by: Sequence[str]) -> HotGroups:
+        def most(field: str) -> int:
+            return max(fetched[name].combine_chunks().field(field).to_pylist())
 
-def _has_hot_value(part: Callable[[Column], Column]) -> Column:
-    """Whether that part of the cuts stays the same across several slices."""
+        # Where the leading column is enough to cut on, rows are placed by comparing plain values, not structs.
+        place, points = F.struct(*order_by), F.col(name)["points"]
+        if not most("hot_leading_value"):
+            place, points = F.col(order_by[0]), F.array_compact(points[order_by[0]])
+        return HotGroups(tuple(by), place, table.select(*by, points.alias(CUTS)), most("count"), bool(most("hot_ties")))
 
-    def same_as_earlier(cut: Column, index: Column) -> Column:
-        return (index >= _HOT_VALUE_SLICES) & part(cut).eqNullSafe(part(F.get(CUTS, index - _HOT_VALUE_SLICES)))
+    return [hot_groups(name, order_by) for name, order_by in names.items()]
 
-    return F.size(F.filter(CUTS, same_as_earlier)) > 0
+
+def _described(cuts: str, leading: str) -> Column:
+    """A group's cuts, with their number and whether a value or a whole row of the order fills several slices."""
+
+    def stays_the_same(part: Callable[[Column], Column]) -> Column:
+        def same_as_earlier(cut: Column, index: Column) -> Column:
+            return (index >= _HOT_VALUE_SLICES) & part(cut).eqNullSafe(part(F.get(cuts, index - _HOT_VALUE_SLICES)))
+
+        return F.size(F.filter(cuts, same_as_earlier)) > 0
+
+    return F.struct(
+        F.col(cuts).alias("points"),
+        F.size(cuts).alias("count"),
+        stays_the_same(lambda cut: cut[leading]).alias("hot_leading_value"),
+        stays_the_same(lambda cut: cut).alias("hot_ties"),
+    )
 
 
 def _slice_rows(df: DataFrame, whole_table: bool) -> int | None:

@@ -108,18 +108,10 @@ class OrderedGroups:
     ties_were_merged: bool = False
 
     @classmethod
-    def of(
-        cls,
-        df: DataFrame,
-        by: Sequence[str],
-        order_by: Sequence[str],
-        totals_from: DataFrame | None = None,
-        merge_ties: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Self:
+    def of(cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], totals_from: DataFrame | None = None) -> Self:
         """Look for hot groups in ``df`` and slice them. ``df`` must give the same rows each time it is read.
 
-        If very many rows tie in the order, they are dealt over several slices, or else reduced by
-        ``merge_ties``, which must leave all totals as they are.
+        If very many rows tie in the order, they are dealt over several slices.
 
         ``totals_from`` spares computing a costly ``df`` twice. It is a cheaper frame in which every stretch of
         the order has the same totals. With it, ties are never dealt out, so ``df`` should have few.
@@ -127,17 +119,23 @@ class OrderedGroups:
         by, order_by = tuple(by), tuple(dict.fromkeys(order_by))
         source = df if totals_from is None else totals_from
         hot = find_hot_groups(source, by, order_by)
-        if hot is None:
-            return cls(by, order_by, df.withColumn(SLICE, F.lit(0)), None)
-        if hot.has_hot_ties and merge_ties is None and totals_from is None:
+        if hot and hot.has_hot_ties and totals_from is None:
             dealt = materialize(_deal_into_slices(df, hot))
             return cls(by, order_by, dealt, hot.attach(dealt, "inner").drop(CUTS))
-        merged = hot.has_hot_ties and merge_ties is not None
-        sliced = _slice(hot.attach(merge_ties(df) if merged else df), hot)
+        return cls.cut(df, by, order_by, hot, hot and slice_hot_rows(source, hot))
+
+    @classmethod
+    def cut(
+        cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], hot: HotGroups | None, hot_rows: DataFrame | None
+    ) -> Self:
+        """Slice ``df`` at cuts that are known already, with the carried values taken from ``hot_rows``."""
+        if hot is None:
+            return cls(tuple(by), tuple(order_by), df.withColumn(SLICE, F.lit(0)), None)
+        sliced = _slice(hot.attach(df), hot)
         if not by:
             # Slices are equally large, so dealing them to the tasks in turn is more even than hashing them.
             sliced = sliced.repartitionById(min(task_count(df.sparkSession), hot.most_cuts + 1), SLICE)
-        return cls(by, order_by, sliced, _slice(hot.attach(source, "inner"), hot), merged)
+        return cls(tuple(by), tuple(order_by), sliced, hot_rows)
 
     @classmethod
     def by_year(cls, calendar: DataFrame, time: str) -> Self:
@@ -189,6 +187,11 @@ class OrderedGroups:
         return self.hot_rows.groupBy(*self.by, SLICE).agg(*totals).select(*self.by, SLICE, *carried)
 
 
+def slice_hot_rows(df: DataFrame, hot: HotGroups) -> DataFrame:
+    """The rows of the hot groups, each with its ``_slice``."""
+    return _slice(hot.attach(df, "inner"), hot)
+
+
 def _slice(rows: DataFrame, hot: HotGroups) -> DataFrame:
     searched = _count_cuts(rows, hot, "_cuts_passed", operator.lt).drop(CUTS)
     # Optimizer rules that trace a join key would inline the search, which triples in size with every step.

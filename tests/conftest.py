@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from assayer.plans.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
+from assayer.plans.sizing import SLICE_ROWS_SETTING
 from assayer.session import build_session
 from assayer.sources.schemas import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
@@ -41,6 +41,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +59,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Make a few dozen rows count as a hot group, so that small inputs take the paths meant for huge ones."""
-    with session_settings(spark, {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: "10"}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "10"}):
         yield
 
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from assayer.jobs.catalog import all_jobs
+from assayer.operators.checks import check_ids_against_times
+from assayer.operators.health import hourly_counts, monitor_volume
 from assayer.operators.stacking import stack_expiry
 from assayer.sources.schemas import PURCHASE_ORDER, SUBSCRIPTION
 from assayer.sources.tables import read_table
@@ -24,7 +26,7 @@ def plan_of_job(spark, data_root, plan_of):
     return lambda name: plan_of(all_jobs()[name](spark, str(data_root / "sf0.001")))
 
 
-def test_stacking_reads_and_shuffles_the_table_once_and_stays_in_the_jvm(spark, data_root, any_layout, plan_of):
+def test_stacking_shuffles_whole_rows_once_and_stays_in_the_jvm(spark, data_root, any_layout, plan_of):
     purchases = read_table(spark, data_root / "sf0.01", "purchase_summary")
     plan = plan_of(stack_expiry(purchases, SUBSCRIPTION, PURCHASE_ORDER))
     above_the_table, *scans = re.split(r"FileScan parquet \[[^]]*load_id", plan)
@@ -33,6 +35,27 @@ def test_stacking_reads_and_shuffles_the_table_once_and_stays_in_the_jvm(spark,
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("operator", "most_reads"),
+    [
+        pytest.param(check_ids_against_times, 4, id="dataset tests"),
+        pytest.param(lambda rows: stack_expiry(rows, SUBSCRIPTION, PURCHASE_ORDER), 4, id="stacking"),
+        pytest.param(lambda rows: monitor_volume(rows, "created_at"), 1, id="hourly volume"),
+    ],
+)
+def test_all_reads_of_the_table_counts_and_samples_included(spark, data_root, tiny_slices, operator, most_reads):
+    purchases = read_table(spark, data_root / "sf0.01", "purchase_summary")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    operator(purchases.mapInArrow(tally, purchases.schema)).write.format("noop").mode("overwrite").save()
+    assert 1 <= rows_read.value / purchases.count() <= most_reads
+
+
 @pytest.mark.parametrize("name", ["stack_single_chain", "rank_mismatch_rows"])
 def test_a_whole_table_is_never_sorted_in_one_task(plan_of_job, name):
     above_the_table = plan_of_job(name).split("FileScan")[0]
@@ -44,8 +67,8 @@ def test_work_on_lists_needs_no_shuffle(plan_of_job, name):
     assert "Exchange" not in plan_of_job(name)
 
 
-def test_hourly_volume_reads_one_column_and_pushes_its_filter(plan_of_job):
-    plan = plan_of_job("hourly_volume_health")
+def test_hourly_volume_reads_one_column_and_pushes_its_filter(spark, data_root, plan_of):
+    plan = plan_of(hourly_counts(read_table(spark, data_root / "sf0.001", "purchase_summary"), "created_at"))
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<created_at:timestamp>"}
     assert "PushedFilters: [IsNotNull(created_at)]" in plan
 

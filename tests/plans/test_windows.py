@@ -70,11 +70,17 @@ def test_the_cuts_stay_bounded_on_a_very_wide_cluster(spark, tiny_slices):
     assert numbered.where("before * 2 + key <> id").count() == 0
 
 
-def test_small_files_are_not_sampled(spark, data_root):
-    purchases = read_table(spark, data_root / "sf0.01", "purchase_summary")
+def test_a_table_of_small_groups_is_left_whole(spark, data_root):
+    purchases = read_table(spark, data_root / "sf0.1", "purchase_summary")
     assert OrderedGroups.of(purchases, ["user_id"], ["created_at"]).hot_rows is None
 
 
+def test_a_tiny_file_with_one_huge_chain_is_sliced(spark, tmp_path):
+    spark.range(1_000_000, numPartitions=1).selectExpr("7 AS key", "id div 5000 AS t").write.parquet(f"{tmp_path}/t")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+    assert largest_slice(OrderedGroups.of(spark.read.parquet(f"{tmp_path}/t"), ["key"], ["t"])) < 150_000
+
+
 def test_a_whole_table_is_sliced_whatever_its_size(spark, data_root):
     purchases = read_table(spark, data_root / "sf0.01", "purchase_summary")
     assert largest_slice(OrderedGroups.of(purchases, [], ["created_at"])) < purchases.count() / 3

@@ -57,7 +57,6 @@ def test_the_configured_shared_folder_is_used(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_the_setting_the_warehouse_is_used_and_no_local_folder():
+    settings, context = {"spark.sql.warehouse.dir": "hdfs://tables/"}, SimpleNamespace(getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs://tables/_checkpoints"
