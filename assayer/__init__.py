@@ -16,6 +16,7 @@ from assayer.operators.checks import (
     rank_mismatches,
 )
 from assayer.operators.health import guard_row_count, monitor_volume, require_rows, row_counts
+from assayer.operators.installed_functions import check_installed_function
 from assayer.operators.mutation import check_mutant
 from assayer.operators.nesting import nest_rows, unnest_rows
 from assayer.operators.ordered_rules import apply_ordered
@@ -25,7 +26,7 @@ from assayer.operators.stacking import Stacking, fill_expiry, stack_expiry
 from assayer.operators.suites import run_suite
 from assayer.session import build_session
 from assayer.sources.files import scratch_scope
-from assayer.sources.results import KeyedTable, ResultTable, read_result
+from assayer.sources.results import KeyedTable, ResultTable, open_result, read_result
 from assayer.streaming.loads import monitor_loads
 
 __version__ = "0.1.0"
@@ -39,6 +40,7 @@ __all__ = [
     "check_array_sorted",
     "check_dependency",
     "check_distinct_parity",
+    "check_installed_function",
     "check_min_rows",
     "check_mutant",
     "check_rank_agreement",
@@ -50,6 +52,7 @@ __all__ = [
     "monitor_loads",
     "monitor_volume",
     "nest_rows",
+    "open_result",
     "rank_mismatches",
     "read_result",
     "register_stack_function",

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.jobs.catalog import FAMILIES, Job, all_jobs, family_jobs
+from assayer.jobs.suites import jobs as suites
 from assayer.session import build_session
 from assayer.sources.files import scratch_scope
-from assayer.sources.results import ResultTable, output_folder
+from assayer.sources.results import ResultTable, open_result, output_folder
+
+_JOBS_THAT_SKIP_BROKEN_SUITES = (suites.flat_case_suite, suites.chained_test_suite, suites.sql_current_verdicts)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -20,16 +23,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(_job_list())
         return 0
     spark = SparkSession.getActiveSession() or build_session()
-    result = run_job(spark, all_jobs()[options.job], options.data_dir, output_folder(spark, options.out))
+    if options.command == "expose":
+        open_result(spark, options.table).expose(options.name)
+        return 0
+    job = all_jobs()[options.job]
+    result = run_job(spark, job, options.data_dir, output_folder(spark, options.out))
     result.show(options.show, truncate=100)
     if not options.gate:
         return 0
-    if "isFailed" not in result.columns:
-        print(f"{options.job} gives no isFailed column to gate on")
+    errors = suites.suite_call_errors(spark, options.data_dir).count() if job in _JOBS_THAT_SKIP_BROKEN_SUITES else 0
+    return _gate(result, errors)
+
+
+def _gate(result: DataFrame, errors: int) -> int:
+    """0 only if there are verdicts, every one is a pass, and nothing ended in an error."""
+    if "published" in result.columns:
+        passed = F.col("published")
+    elif "isFailed" in result.columns:
+        passed = ~F.col("isFailed")
+    else:
+        print("the result has neither isFailed nor published to gate on")
         return 2
-    failed = result.where(F.col("isFailed")).count()
-    print(f"{failed} failed")
-    return 1 if failed else 0
+    verdicts, passes = result.agg(F.count("*"), F.count_if(passed)).first()
+    print(f"{verdicts - passes} of {verdicts} rows failed, {errors} errors")
+    return 0 if 0 < passes == verdicts and not errors else 1
 
 
 def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataFrame:
@@ -49,7 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds each input table as <name>.parquet, or catalog:<schema>")
     run.add_argument("--out", help="the folder for written tables (default: a new one under spark.checkpoint.dir)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    run.add_argument("--gate", action="store_true", help="exit with status 1 if any result row has isFailed")
+    run.add_argument("--gate", action="store_true", help="exit with status 1 on any failure or error, or on no verdict")
+    expose = commands.add_parser("expose", help="let plain SQL read a written table by name")
+    expose.add_argument("table", help="the folder of a table that a job wrote")
+    expose.add_argument("name", help="the view to keep current in the catalog, as <schema>.<name>")
     return parser
 
 

@@ -18,6 +18,14 @@ ISO_TIME = rf"{_DATE}T{_CLOCK}Z"
 SQL_TIME = rf"{_DATE} {_CLOCK}(?: UTC)?"
 
 
+def shorten_numbers(text: Column) -> Column:
+    """Cut runs of digits to 40, since Spark's parser refuses a whole document for one very long number.
+
+    Valid JSON stays valid and invalid JSON invalid, and what was too long for an id or a time still is.
+    """
+    return F.regexp_replace(text, r"(\d{40})\d+", "$1")
+
+
 def is_json_document(text: Column, opening: str) -> Column:
     """Whether ``text`` is exactly one standard JSON value that begins with ``opening``, white space aside.
 

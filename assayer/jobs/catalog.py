@@ -33,8 +33,9 @@ def stated_sql(job: Job) -> str | None:
 
     A line ``-- include: <file>`` stands for the table expressions in that file of this package.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return _with_includes(file) if file.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    file = package and resources.files(package) / f"{job.__name__}.sql"
+    return _with_includes(file) if file and file.is_file() else None
 
 
 def _with_includes(file: Traversable) -> str:

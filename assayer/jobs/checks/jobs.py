@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 from assayer.functions.predicates import all_present, has_pay_status
 from assayer.functions.times import utc_date
 from assayer.operators import checks
-from assayer.operators.cases import check_transform, stack_cases
+from assayer.operators.cases import DETAIL_FIELDS, compare_expected, stack_cases
 from assayer.operators.disorder import rows_out_of_order
 from assayer.operators.gaps import find_id_gaps
 from assayer.operators.graphs import one_to_one_conflicts
 from assayer.operators.reconciliation import reconcile_transactions
 from assayer.operators.reports import report_json, verdict_lines
+from assayer.operators.rule_discovery import as_check_rules, measure_candidate_rules
 from assayer.operators.rules import run_rules
 from assayer.operators.scorecard import check_scorecard
 from assayer.operators.suites import run_suite
 from assayer.plans.concurrency import side_by_side
+from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
-from assayer.sources.schemas import PRODUCTION_TABLES, PURCHASE
+from assayer.sources.schemas import CASE, PRODUCTION_TABLES, PURCHASE
 from assayer.sources.tables import read_table, table_openers
 
 # The tables that a configured rule may name.
 CHECKABLE_TABLES = (*PRODUCTION_TABLES, "load_log", "subscription_products")
+FAILING_ROWS_TABLE = "failing_case_rows"
 
 
 def dataset_test_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +122,7 @@ def payment_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return reconcile_transactions(purchases, payments.where(~has_pay_status("declined")))
 
 
+@stores_its_result
 def rule_driven_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the checks configured in ``check_rules`` as one suite; a broken rule becomes an error row.
 
@@ -128,23 +132,45 @@ def rule_driven_checks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ResultTable(spark, f"{output_folder(spark, out_dir)}/rule_verdicts").replace(verdicts).read()
 
 
-def production_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+@stores_its_result
+def suggest_check_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure which uniqueness, dependency and order rules hold, or all but 5%, in the production tables.
+
+    Those that do replace the table ``suggested_rules``, which has the columns of ``check_rules``. All measurements
+    replace ``candidate_rules``.
+    """
+    folder = output_folder(spark, out_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in (*PRODUCTION_TABLES, "load_log")}
+    measured = ResultTable(spark, f"{folder}/candidate_rules").replace(measure_candidate_rules(tables)).read()
+    ResultTable(spark, f"{folder}/suggested_rules").replace(as_check_rules(measured))
+    return measured.drop("rule_id")
+
+
+@stores_its_result
+def production_health_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chain health checks, dataset checks and the stacking test over several tables into one JSON document.
 
-    A scheduler or a CI step gets the state of everything from one call, with the failing rows of the
-    stacking test in its ``info``.
+    A scheduler or a CI step gets the state of everything from one call, with complete counts. Every row that fails
+    the stacking test goes with its suite, case and row id to the table ``failing_case_rows``, which is replaced.
     """
     purchases, payments = (read_table(spark, data_dir, name) for name in PRODUCTION_TABLES)
     histories, case_rows = (read_table(spark, data_dir, name) for name in ("purchase_history", "test_case_rows"))
+    failing = ResultTable(spark, f"{output_folder(spark, out_dir)}/{FAILING_ROWS_TABLE}")
+    failing.replace(compare_expected(stack_cases(case_rows)).where("isFailed").select(*CASE, "row_id", *DETAIL_FIELDS))
+
+    def stacking_verdict() -> DataFrame:
+        verdict = checks.verdicts(failing.read(), {"stacking": F.count("*")})
+        return verdict.withColumn("rows_in", F.lit(FAILING_ROWS_TABLE))
+
     tests = {
         "purchases exist": partial(checks.check_min_rows, purchases),
         "payments exist": partial(checks.check_min_rows, payments),
         "no purchase twice": partial(checks.check_unique, purchases, PURCHASE),
         "one time per id": partial(checks.check_dependency, purchases, ["transaction_id"], "created_at"),
         "lists are sorted": partial(checks.check_array_sorted, histories, "purchases", "created_at"),
-        "stacking is as expected": partial(check_transform, case_rows, stack_cases, ["row_id"]),
+        "stacking is as expected": stacking_verdict,
     }
-    return report_json(run_suite(spark, tests).select("test_id", "isFailed", "violations", "info"))
+    return report_json(run_suite(spark, tests).select("test_id", "isFailed", "violations", "rows_in"))
 
 
 def _for_production_tables(spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from assayer.operators import health
 from assayer.operators.gaps import find_outages
 from assayer.operators.graphs import nearest_marked_ancestor
 from assayer.operators.reconciliation import reconcile_load_counts
+from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import PRODUCTION_TABLES
 from assayer.sources.tables import read_table, table_openers
@@ -17,6 +18,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.row_counts(spark, table_openers(spark, data_dir, PRODUCTION_TABLES))
 
 
+@stores_its_result
 def row_count_guard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise if the purchase table is empty, and only otherwise copy it to the table ``purchase_report``."""
     purchases = read_table(spark, data_dir, "purchase_summary")
@@ -25,6 +27,7 @@ def row_count_guard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return report.read().agg(F.lit(row_count).cast("bigint").alias("row_count"), F.count("*").alias("reported_rows"))
 
 
+@stores_its_result
 def hourly_guard_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the row-count guard's result for every full hour, catching up on the runs that were missed.
 

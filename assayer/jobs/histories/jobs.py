@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.lists import final_expiry_ms, register_stack_function, stack_expiry_array
+from assayer.functions.lists import final_expiry_ms, register_stack_function
 from assayer.functions.times import utc_month
+from assayer.operators.cases import stack_cases
 from assayer.operators.checks import array_order_report
 from assayer.operators.nesting import nest_rows, unnest_rows
 from assayer.plans.sizing import spread
-from assayer.sources.files import shared_folder
 from assayer.sources.schemas import CASE, EXPIRY, PURCHASE_ORDER
-from assayer.sources.tables import read_table
+from assayer.sources.tables import library_name, read_table
 
-FUNCTION_SCHEMA = "assayer"
 STACK_FUNCTION = "stack_purchases"
 
 
@@ -60,8 +59,13 @@ def stack_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each test case into one list, and show it before and after stacking, side by side."""
     case_rows = read_table(spark, data_dir, "test_case_rows").withColumnRenamed("product_id", "product")
     fields = ["user_id", "product", EXPIRY, "transaction_id", "created_at"]
-    cases = nest_rows(case_rows, CASE, ["row_id"], fields, out="original")
-    return cases.withColumn("processed", stack_expiry_array("original"))
+    stacked = stack_cases(case_rows.select(*CASE, "row_id", *fields).withColumn("_given", F.col(EXPIRY)))
+    cases = nest_rows(stacked, CASE, ["row_id"], [*fields, "_given"])
+    return cases.select(
+        *CASE,
+        F.transform("rows", lambda row: row.withField(EXPIRY, row["_given"]).dropFields("_given")).alias("original"),
+        F.transform("rows", lambda row: row.dropFields("_given")).alias("processed"),
+    )
 
 
 def stored_stack_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +75,10 @@ def stored_stack_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     histories = spread(_histories(spark, data_dir), "history_id")
     element = histories.schema["purchases"].dataType.elementType
-    location = f"{shared_folder(spark)}/assayer/catalog"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {FUNCTION_SCHEMA} LOCATION {{location}}", location=location)
     register_stack_function(spark, STACK_FUNCTION, element)
-    register_stack_function(spark, f"{FUNCTION_SCHEMA}.{STACK_FUNCTION}", element, persistent=True)
-    query = f"SELECT history_id, {FUNCTION_SCHEMA}.{STACK_FUNCTION}(purchases) AS processed FROM {{histories}}"
-    return spark.sql(query, histories=histories)
+    name = library_name(spark, STACK_FUNCTION)
+    register_stack_function(spark, name, element, persistent=True)
+    return spark.sql(f"SELECT history_id, {name}(purchases) AS processed FROM {{histories}}", histories=histories)
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:

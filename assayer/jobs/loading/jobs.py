@@ -9,8 +9,9 @@ from assayer.operators.cleaning import classify_purchases, complete_purchases
 from assayer.operators.ingest import ingest_lines
 from assayer.operators.release import release_if_passing
 from assayer.operators.stacking import stack_expiry
-from assayer.plans.lineage import cached, materialize
+from assayer.plans.lineage import materialize, split_once
 from assayer.plans.sizing import spread
+from assayer.sources.files import stores_its_result
 from assayer.sources.results import KeyedTable, ResultTable, output_folder
 from assayer.sources.schemas import PURCHASE_ORDER, SUBSCRIPTION
 from assayer.sources.tables import read_table
@@ -18,6 +19,7 @@ from assayer.sources.tables import read_table
 NOT_EMPTY_LABEL = "The table has at least one row: "
 
 
+@stores_its_result
 def tested_table_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a new purchase table from the captured payments, and publish it only if every test passes.
 
@@ -40,6 +42,7 @@ def tested_table_release(spark: SparkSession, data_dir: str, out_dir: str | None
     return release.candidate.withColumn("published", F.lit(release.published))
 
 
+@stores_its_result
 def ingest_purchase_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the resellers' raw JSON lines into the purchase schema, and set aside those that do not fit.
 
@@ -50,6 +53,7 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_lines(lines, f"{folder}/feed_purchases", f"{folder}/feed_quarantine")
 
 
+@stores_its_result
 def quarantine_bad_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the purchases into one clean row per transaction, and a quarantine that says what is wrong with the rest.
 
@@ -59,16 +63,18 @@ def quarantine_bad_purchases(spark: SparkSession, data_dir: str, out_dir: str |
     clean = ResultTable(spark, f"{folder}/clean_purchases")
     quarantine = ResultTable(spark, f"{folder}/quarantined_purchases")
     purchases = read_table(spark, data_dir, "purchase_summary")
-    with cached(classify_purchases(purchases, read_table(spark, data_dir, "subscription_products"))) as classified:
-        clean.replace(classified.where(F.col("outcome") == "kept").drop("outcome"))
-        quarantine.replace(classified.where(F.col("outcome") != "kept"))
+    classified = classify_purchases(purchases, read_table(spark, data_dir, "subscription_products"))
+    kept, removed = split_once(classified, F.col("outcome") == "kept")
+    clean.replace(kept.drop("outcome"))
+    quarantine.replace(removed)
     return clean.read().withColumn("outcome", F.lit("kept")).unionByName(quarantine.read())
 
 
+@stores_its_result
 def incremental_expiry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new loads into a stacked purchase table, correcting later expiries when a late purchase lands.
 
-    Keeps the table ``current_purchases``, and resumes after the last load that it has merged.
+    Keeps the table ``current_purchases``, and merges every load that is new or has changed since the last call.
     """
     path = f"{output_folder(spark, out_dir)}/current_purchases"
     table = KeyedTable(spark, path, ["transaction_id"], merging.STACKED_PURCHASES)
@@ -76,6 +82,7 @@ def incremental_expiry_merge(spark: SparkSession, data_dir: str, out_dir: str |
     return table.read().drop("received_at")
 
 
+@stores_its_result
 def merge_history_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore lost purchases and missing fields by merging the store's purchase lists into the purchase table.
 

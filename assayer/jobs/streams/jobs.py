@@ -7,12 +7,15 @@ returns the table that it keeps. A call after a stop loses no row and counts non
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.sources.files import stores_its_result
 from assayer.sources.results import KeyedTable, ResultTable, output_folder
 from assayer.sources.schemas import SUBSCRIPTION
 from assayer.sources.tables import stream_table
 from assayer.streaming import alerts, loads, purchases
+from assayer.streaming.runner import LOOKUP_PAGE_ROWS
 
 
+@stores_its_result
 def stream_load_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every load as it arrives, keeping verdicts in ``load_verdicts`` and sound loads in ``healthy_loads``."""
     folder = output_folder(spark, out_dir)
@@ -20,11 +23,12 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     verdicts = KeyedTable(spark, f"{folder}/load_verdicts", loads.LOAD, loads.LOAD_VERDICTS)
     downstream = KeyedTable(spark, f"{folder}/healthy_loads", loads.LOAD, rows.schema)
     log = stream_table(spark, data_dir, "load_log")
-    loads.monitor_loads(rows, log, verdicts, downstream, _state_dir(verdicts)).awaitTermination()
+    loads.monitor_loads(rows, log, verdicts, downstream, _state_dir(verdicts))
     forwarded = downstream.read().groupBy("load_id").agg(F.count("*").alias("forwarded_rows"))
     return verdicts.read().join(forwarded, "load_id", "left").fillna({"forwarded_rows": 0})
 
 
+@stores_its_result
 def stream_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the purchases per hour in ``hourly_volume``, failing the hours for which nothing arrived in time."""
     table = ResultTable(spark, f"{output_folder(spark, out_dir)}/hourly_volume", purchases.HOURLY_VOLUME)
@@ -32,6 +36,20 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
+@stores_its_result
+def stream_guard_on_silence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the hourly row-count guard by the scheduler's heartbeat, so that it fails even when no purchase comes at all.
+
+    Every run is kept in ``silence_runs``, and the failed ones in ``silence_alerts``.
+    """
+    folder = output_folder(spark, out_dir)
+    runs, failed = (ResultTable(spark, f"{folder}/silence_{name}", purchases.GUARD_RUNS) for name in ("runs", "alerts"))
+    rows, beats = _purchase_stream(spark, data_dir), stream_table(spark, data_dir, "scheduler_heartbeat")
+    purchases.guard_against_silence(rows, beats, runs, failed, _state_dir(runs)).awaitTermination()
+    return runs.read()
+
+
+@stores_its_result
 def stream_current_expiry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every subscription's current expiry in ``current_expiries``, despite late and repeated purchases."""
     path = f"{output_folder(spark, out_dir)}/current_expiries"
@@ -40,13 +58,16 @@ def stream_current_expiry(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read()
 
 
+@stores_its_result
 def stream_distinct_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward each purchase to ``distinct_purchases`` exactly once, so that this table gets no duplicates."""
-    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/distinct_purchases", purchases.DISTINCT_PURCHASES)
+    path = f"{output_folder(spark, out_dir)}/distinct_purchases"
+    table = ResultTable(spark, path, purchases.DISTINCT_PURCHASES, LOOKUP_PAGE_ROWS)
     purchases.forward_distinct_purchases(_purchase_stream(spark, data_dir), table, _state_dir(table)).awaitTermination()
     return table.read()
 
 
+@stores_its_result
 def stream_time_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert in ``time_conflicts`` whenever a transaction turns up with a second creation time."""
     path = f"{output_folder(spark, out_dir)}/time_conflicts"
@@ -55,6 +76,7 @@ def stream_time_conflicts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read()
 
 
+@stores_its_result
 def stream_undelivered_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert in ``undelivered_payments`` for each captured payment without a purchase within an hour."""
     path = f"{output_folder(spark, out_dir)}/undelivered_payments"
@@ -64,6 +86,7 @@ def stream_undelivered_payments(spark: SparkSession, data_dir: str, out_dir: str
     return table.read()
 
 
+@stores_its_result
 def stream_suite_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every suite's latest run on the status board ``suite_status``, from a stream of test verdicts."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/suite_status", ["suite_id"], alerts.SUITE_STATUS)

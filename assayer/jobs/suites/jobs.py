@@ -1,21 +1,32 @@
 """Jobs that test the stacking rule against stored cases, and that judge those tests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from assayer.functions.lists import register_stack_function
 from assayer.operators import case_suites
 from assayer.operators.cases import compare_expected, diagnose_failures, stack_cases, summarize_comparisons
+from assayer.operators.installed_functions import CASE_ELEMENT, check_installed_function
 from assayer.operators.mutation import branch_coverage, kill_matrix
 from assayer.operators.regression_cases import sample_regression_cases
 from assayer.operators.reports import parse_reports, report_json, report_rows
-from assayer.operators.run_history import find_flaky_tests, verdict_trends
+from assayer.operators.run_history import find_flaky_tests, latest_run_verdicts, verdict_trends
+from assayer.operators.shrinking import shrink_failing_cases
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import spread
-from assayer.sources.results import ResultTable, output_folder
+from assayer.sources.files import stores_its_result
+from assayer.sources.results import KeyedTable, ResultTable, output_folder
 from assayer.sources.schemas import CASE, EXPIRY
-from assayer.sources.tables import read_table
+from assayer.sources.tables import library_name, read_table
+
+CASE_FUNCTION = "stack_case"
+CURRENT_VERDICTS = "suite_id bigint, test_id string, isFailed boolean, run_id bigint"
 
 
+@stores_its_result
 def flat_case_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every suite's listed cases through stacking, and compare each row with its expected expiry.
 
@@ -25,6 +36,7 @@ def flat_case_suite(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return case_suites.run_flat_suites(_suites(spark, data_dir), _case_rows(spark, data_dir), path).verdicts
 
 
+@stores_its_result
 def chained_test_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chain each suite's stacking cases and both dataset tests into one table of verdicts with nested details.
 
@@ -34,9 +46,15 @@ def chained_test_suite(spark: SparkSession, data_dir: str, out_dir: str | None =
     return case_suites.run_chained_suites(_suites(spark, data_dir), _case_rows(spark, data_dir), path).verdicts
 
 
+@stores_its_result
 def suite_json_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the chained suites, and give each one's whole result as one JSON document for a calling program."""
-    return report_json(chained_test_suite(spark, data_dir, out_dir), by=["suite_id"])
+    """Run the chained suites, and give each one's whole result as one JSON document for a calling program.
+
+    Starts the table ``reported_results`` afresh, in which each row's details are JSON text already.
+    """
+    path = f"{output_folder(spark, out_dir)}/reported_results"
+    call = case_suites.run_chained_suites(_suites(spark, data_dir), _case_rows(spark, data_dir), path, as_json=True)
+    return report_json(call.verdicts, by=["suite_id"], serialized="info")
 
 
 def suite_call_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +62,16 @@ def suite_call_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_suites.first_errors(_suites(spark, data_dir), _case_rows(spark, data_dir))
 
 
+@stores_its_result
 def isolated_suite_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run each listed test on its own, so that an error hides no verdict, and give one go or no-go row per suite.
 
-    Replaces the table ``entry_errors``, which has a message for every entry that could not run.
+    Replaces the tables ``suite_outcomes`` and ``entry_errors``, which has a message for every entry that could not run.
     """
+    folder = output_folder(spark, out_dir)
     call = case_suites.run_isolated_suites(_suites(spark, data_dir), _case_rows(spark, data_dir))
-    ResultTable(spark, f"{output_folder(spark, out_dir)}/entry_errors").replace(call.errors)
-    return call.verdicts
+    ResultTable(spark, f"{folder}/entry_errors").replace(call.errors)
+    return ResultTable(spark, f"{folder}/suite_outcomes").replace(call.verdicts).read()
 
 
 def compare_expected_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +91,30 @@ def case_failure_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose_failures(stack_cases(_case_rows(spark, data_dir)), CASE, "row_id")
 
 
+def minimal_failing_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink each failing case to the fewest rows that, stacked alone, still show one of its failures."""
+    return shrink_failing_cases(_case_rows(spark, data_dir))
+
+
+@stores_its_result
+def installed_function_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test the catalog function ``assayer.stack_case`` on every case, and then a version that extends by 31 days.
+
+    Starts the table ``function_verdicts`` afresh. The sound version is installed again in the end, whatever happens.
+    """
+    name = library_name(spark, CASE_FUNCTION)
+    install = partial(register_stack_function, spark, name, StructType.fromDDL(CASE_ELEMENT), persistent=True)
+    results = ResultTable(spark, f"{output_folder(spark, out_dir)}/function_verdicts").clear()
+    try:
+        for days in (30, 31):
+            install(extension_days=days)
+            verdicts = check_installed_function(_case_rows(spark, data_dir), name)
+            results.append(verdicts.select(F.lit(days).cast("bigint").alias("extension_days"), "*"))
+    finally:
+        install()
+    return results.read()
+
+
 def mutation_kill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which deliberate faults in the stacking rule each suite's passing cases would catch."""
     return kill_matrix(_case_rows(spark, data_dir))
@@ -81,6 +125,7 @@ def suite_branch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return branch_coverage(_case_rows(spark, data_dir))
 
 
+@stores_its_result
 def record_regression_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record five whole purchase histories per product, with today's expiries, as regression cases.
 
@@ -90,6 +135,7 @@ def record_regression_cases(spark: SparkSession, data_dir: str, out_dir: str | N
     return ResultTable(spark, f"{output_folder(spark, out_dir)}/regression_cases").replace(cases).read()
 
 
+@stores_its_result
 def append_test_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append one verdict per case to a fresh copy of the run history, and read the whole table back.
 
@@ -103,6 +149,21 @@ def append_test_results(spark: SparkSession, data_dir: str, out_dir: str | None
     return results.replace(read_table(spark, data_dir, "test_run_history")).append(verdicts).read()
 
 
+@stores_its_result
+def sql_current_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each suite's current verdicts where plain SQL reads them by name, as ``assayer.current_verdicts``.
+
+    The table ``current_verdicts`` starts from each suite's latest recorded run. Every suite that can run now then
+    replaces all of its verdicts.
+    """
+    name = library_name(spark, "current_verdicts")
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_verdicts", ["suite_id"], CURRENT_VERDICTS)
+    recorded = latest_run_verdicts(read_table(spark, data_dir, "test_run_history"))
+    table.replace(recorded.drop("run_at").withColumnRenamed("is_failed", "isFailed")).expose(name)
+    table.upsert(case_suites.listed_case_verdicts(_suites(spark, data_dir), _case_rows(spark, data_dir)))
+    return spark.sql(f"SELECT suite_id, test_id, isFailed, run_id FROM {name}")
+
+
 def test_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each test's latest verdict with the one before, and say since when it has been failing."""
     return verdict_trends(read_table(spark, data_dir, "test_run_history"))
@@ -113,17 +174,18 @@ def flaky_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_flaky_tests(read_table(spark, data_dir, "test_run_history"))
 
 
+@stores_its_result
 def parse_archived_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read saved JSON reports back into typed verdict and detail rows, and flag the unreadable ones.
 
-    Replaces the table ``unreadable_reports``, which keeps their text.
+    Replaces the tables ``report_rows`` and ``unreadable_reports``, which keeps their text.
     """
     unreadable = F.col("tests").isNull()
     reports = parse_reports(spread(read_table(spark, data_dir, "report_archive"), "report_id"), "report_text")
     parsed = materialize(reports.withColumn("report_text", F.when(unreadable, F.col("report_text"))))
-    set_aside = ResultTable(spark, f"{output_folder(spark, out_dir)}/unreadable_reports")
-    set_aside.replace(parsed.where(unreadable).drop("tests"))
-    return report_rows(parsed, "report_id")
+    folder = output_folder(spark, out_dir)
+    ResultTable(spark, f"{folder}/unreadable_reports").replace(parsed.where(unreadable).drop("tests"))
+    return ResultTable(spark, f"{folder}/report_rows").replace(report_rows(parsed, "report_id")).read()
 
 
 def _suites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,12 @@ from assayer.plans.lineage import materialize
 from assayer.sources.schemas import SUBSCRIPTION
 
 _PERIOD_MS = PERIOD_DAYS * MS_PER_DAY
-# The model learns from the expiries of this many periods before the cutoff.
-_TRAINING_PERIODS = 5
 
 
 def score_lapse_risk(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     """The subscriptions due within a period of ``cutoff``: ``expire_ms``, whether they ``lapsed``, and ``lapse_risk``.
 
-    The same question is put at earlier cutoffs, one period apart. Those answers were all known before
+    The same question is put at all earlier cutoffs, one period apart. Those answers were all known before
     ``cutoff``, so the model that learns from them sees nothing of the time that it predicts.
     """
     due = materialize(_due_subscriptions(purchases, round(cutoff.timestamp() * 1_000)))
@@ -51,7 +49,7 @@ def _due_subscriptions(purchases: DataFrame, cutoff_ms: int) -> DataFrame:
             ((asked_at - F.unix_millis("last_at")) / MS_PER_DAY).alias("days_quiet"),
             ((origin - F.min(origin).over(in_turn)) / MS_PER_DAY).alias("days_lapsed"),
         )
-        .where(~F.col("_extended_earlier") & F.col("due_slot").between(-_TRAINING_PERIODS, 0))
+        .where(~F.col("_extended_earlier") & (F.col("due_slot") <= 0))
         .drop("_extended_earlier")
     )
 

@@ -9,10 +9,16 @@ from assayer.plans.joins import salted_join
 from assayer.plans.windows import OrderedGroups, running_min
 
 
+def first_deliveries(purchases: DataFrame) -> DataFrame:
+    """Each creation time of each transaction, with the first load that had it."""
+    timed = purchases.where(all_present("transaction_id", "created_at"))
+    return timed.groupBy("transaction_id", "created_at").agg(F.min("load_id").alias("load_id"))
+
+
 def time_conflicts(purchases: DataFrame) -> DataFrame:
     """Every further creation time of a transaction, with its first load, beside the original time and load."""
     timed = purchases.where(all_present("transaction_id", "created_at"))
-    versions = timed.groupBy("transaction_id", "created_at").agg(F.min("load_id").alias("load_id"))
+    versions = first_deliveries(purchases)
     seniority = ("load_id", "created_at")
     return (
         OrderedGroups.of(versions, ["transaction_id"], seniority, totals_from=timed)

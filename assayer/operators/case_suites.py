@@ -23,6 +23,7 @@ _DETAILS = """transaction_id bigint, created_at timestamp, expire_time_after_pur
               expected timestamp, isFailed boolean"""
 FLAT_RESULTS = f"suite_id bigint, test_no bigint, test_id string, row_id bigint, {_DETAILS}"
 CHAINED_RESULTS = f"suite_id bigint, test_id string, isFailed boolean, info array<struct<{_DETAILS}>>"
+SERIALIZED_RESULTS = "suite_id bigint, test_id string, isFailed boolean, info array<string>"
 
 
 class SuiteCall(NamedTuple):
@@ -52,19 +53,21 @@ def run_chained_suites(
     results_path: str,
     transform: Transform = stack_cases,
     max_info: int | None = None,
+    as_json: bool = False,
 ) -> SuiteCall:
     """Like ``run_flat_suites``, but with one nested verdict per entry, then both dataset tests.
 
     The dataset tests look at the suite's first case. ``max_info`` shortens the row details, which
-    otherwise must fit in one value per case.
+    otherwise must fit in one value per case, and ``as_json`` stores each of them as JSON text.
     """
     entries = materialize(_runnable_entries(suites, case_rows))
     compared = compare_expected(transform(case_rows), null_safe=False)
-    nested = entries.join(summarize_comparisons(compared, CASE, ["row_id"], max_info=max_info), list(CASE))
+    cases = summarize_comparisons(compared, CASE, ["row_id"], max_info=max_info, as_json=as_json)
+    nested = entries.join(cases, list(CASE))
     fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
     first_cases = salted_join(fixtures, entries.where(F.col("test_no") == 1), CASE, "semi")
 
-    results = ResultTable(suites.sparkSession, results_path, CHAINED_RESULTS).clear()
+    results = ResultTable(suites.sparkSession, results_path, SERIALIZED_RESULTS if as_json else CHAINED_RESULTS).clear()
     results.append(nested.select("suite_id", case_label().alias("test_id"), "isFailed", "info"))
     results.append(labelled_screenings(screen_ids_against_times(materialize(first_cases), ["suite_id"]), ["suite_id"]))
     return SuiteCall(results.read(), first_errors(suites, case_rows))
@@ -88,6 +91,13 @@ def run_isolated_suites(suites: DataFrame, case_rows: DataFrame, transform: Tran
     return SuiteCall(outcomes, _error_rows(_broken_entries(suites, case_rows)))
 
 
+def listed_case_verdicts(suites: DataFrame, case_rows: DataFrame, transform: Transform = stack_cases) -> DataFrame:
+    """One verdict per distinct entry of each suite that can run. A null on either side passes the comparison."""
+    cases = case_verdicts(compare_expected(transform(case_rows), null_safe=False))
+    listed = cases.join(_runnable_entries(suites, case_rows), list(CASE), "semi")
+    return listed.select("suite_id", case_label().alias("test_id"), "isFailed")
+
+
 def first_errors(suites: DataFrame, case_rows: DataFrame) -> DataFrame:
     """One diagnostic row for each suite that lists a null or unknown case, about the first such entry."""
     first = F.min(F.struct("test_no", "case_name")).alias("_first")

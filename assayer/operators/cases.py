@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.functions.json_text import to_report_json
 from assayer.functions.predicates import is_true
 from assayer.functions.times import END_OF_TIMESTAMPS_MS, time_from_ms
 from assayer.operators.nesting import ordered_list
@@ -56,13 +57,16 @@ def summarize_comparisons(
     order_by: Sequence[str],
     fields: Sequence[str] = DETAIL_FIELDS,
     max_info: int | None = 100,
+    as_json: bool = False,
 ) -> DataFrame:
     """One verdict per case: ``isFailed``, ``row_count``, ``violations`` and the row details in ``info``.
 
     The counts cover all rows. ``info`` lists in order the ``max_info`` most telling ones, failures
     before passes, or with None all of them. With an empty ``by``, a case without rows fails.
+    ``as_json`` turns each detail into JSON text before the rows of a case meet in one task.
     """
-    detail = F.struct(*fields).alias("_detail")
+    detail = F.struct(*fields)
+    detail = (to_report_json(detail, compared.select(*fields).schema) if as_json else detail).alias("_detail")
     if max_info is None:
         parts = compared.select("*", detail, F.lit(1).alias("_rows"), F.col("isFailed").cast("int").alias("_failures"))
     else:
@@ -86,9 +90,10 @@ def check_transform(
     actual: str = EXPIRY,
     expected: str = "expected",
     fields: Sequence[str] = DETAIL_FIELDS,
+    max_info: int | None = 100,
 ) -> DataFrame:
-    """A transform's one-row verdict on one case, ready to be chained with dataset checks by ``run_suite``."""
-    return summarize_comparisons(compare_expected(transform(case), actual, expected), [], order_by, fields)
+    """A transform's one-row verdict on one case, as ``summarize_comparisons`` gives it, for ``run_suite`` to chain."""
+    return summarize_comparisons(compare_expected(transform(case), actual, expected), [], order_by, fields, max_info)
 
 
 def diagnose_failures(

@@ -1,5 +1,6 @@
 """Cheap estimates for screening tables that are too large to check exactly every time."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,9 @@ from assayer.plans.windows import OrderedGroups, Running
 # 2^17 registers give a standard error of 0.3%, so that 2% is about seven of them.
 _SKETCH_BITS = 17
 
+# A KLL sketch of size k misses a rank by less than 3 / k in 99% of cases.
+_SKETCH_ITEMS_PER_ERROR = 4
+
 # A group that just reaches the share asked for is expected this often in the sample. Half as many hits
 # make it a candidate, which it misses with a chance below e^-50.
 _EXPECTED_HITS = 400
@@ -47,18 +51,15 @@ def _running_union(sketch: str) -> Running:
 def quantile_estimates(
     df: DataFrame, by: Sequence[str], value: Column, quantiles: Mapping[str, float], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per group: the exact ``row_count`` and ``greatest`` value, and each named quantile to within ``rank_error``."""
-    sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
-    summary = df.groupBy(*by).agg(
-        F.count(value).alias("row_count"),
-        sketch.alias("_quantiles"),
-        F.min(value).alias("_least"),
-        F.max(value).alias("greatest"),
-    )
-    # The sketch holds doubles, in which a huge integer can come back just outside the true range.
+    """Per group: the exact ``row_count`` and ``greatest`` of an integer, and each named quantile within ``rank_error``.
+
+    The sketch keeps 64-bit integers, so every estimate is a value that some row has.
+    """
+    sketch = F.kll_sketch_agg_bigint(value, math.ceil(_SKETCH_ITEMS_PER_ERROR / rank_error)).alias("_sketch")
+    summary = df.groupBy(*by).agg(F.count(value).alias("row_count"), sketch, F.max(value).alias("greatest"))
     estimates = (
-        F.least(F.greatest(F.col("_quantiles")[index], "_least"), "greatest").alias(name)
-        for index, name in enumerate(quantiles)
+        F.when(F.col("row_count") > 0, F.kll_sketch_get_quantile_bigint("_sketch", F.lit(share))).alias(name)
+        for name, share in quantiles.items()
     )
     return summary.select(*by, "row_count", *estimates, "greatest")
 

@@ -11,7 +11,7 @@ from assayer.functions.times import floor_div, hour_number, hour_start, instant
 from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import materialize
-from assayer.plans.windows import OrderedGroups, running_sum
+from assayer.plans.windows import OrderedGroups, running_max, running_sum
 from assayer.sources.results import KeyedTable
 
 
@@ -100,6 +100,31 @@ def hourly_guard_runs(df: DataFrame, arrival: str, min_rows: int = 1) -> DataFra
     )
 
 
+def silence_guard_runs(arrivals: DataFrame, first_run: int, last_run: int) -> DataFrame:
+    """What the guard finds at each numbered hour from ``first_run`` to ``last_run`` about the hour that ends there.
+
+    ``arrivals`` has the ``row_count`` and ``last_received_at`` of each ``hour`` with rows, numbered by its end.
+    ``silent_runs`` counts the failed runs in a row that end with this one.
+    """
+    runs = arrivals.sparkSession.range(first_run, last_run + 1).toDF("hour")
+    hours = (
+        arrivals.where(F.col("hour") <= last_run)
+        .unionByName(runs, allowMissingColumns=True)
+        .groupBy("hour", hour_start(F.col("hour")).alias("checked_at"))
+        .agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), F.max("last_received_at").alias("_latest"))
+    )
+    so_far = OrderedGroups.by_year(hours, "checked_at").running(last_received_at=running_max("_latest")).rows
+    count, last_pass = F.col("row_count"), hour_number("last_received_at") + 1
+    return so_far.where(F.col("hour") >= first_run).select(
+        "checked_at",
+        count,
+        (count == 0).alias("isFailed"),
+        F.when(count == 0, guard_message(count)).alias("error_message"),
+        (F.col("hour") - F.greatest(last_pass, F.lit(first_run - 1))).alias("silent_runs"),
+        "last_received_at",
+    )
+
+
 def record_guard_runs(runs: DataFrame, health_path: str, alerts_path: str) -> DataFrame:
     """Bring the health table up to date with ``runs``, write an alert for each failed run, and read it back.
 

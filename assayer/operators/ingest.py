@@ -11,10 +11,11 @@ from assayer.functions.json_text import (
     is_json_document,
     parse_object,
     parse_utc_time,
+    shorten_numbers,
     typed_value,
 )
 from assayer.functions.predicates import all_present, any_of
-from assayer.plans.lineage import cached
+from assayer.plans.lineage import split_once, with_column_once
 from assayer.sources.results import ResultTable
 from assayer.sources.schemas import EXPIRY, PURCHASE
 
@@ -34,17 +35,21 @@ def parse_purchase_lines(lines: DataFrame, text: str = "raw_text") -> DataFrame:
     required field is absent or null), ``bad_type`` (an id is no 64-bit integer, or a time is invalid) and ``ok``.
     """
     fields = ", ".join([*(f"{name} variant" for name in _IDS), *(f"{name} string" for name in _TIMES)])
-    given = F.col("_given")
-    typed = lines.withColumn(
-        "_given", F.when(is_json_document(F.col(text), "{"), parse_object(F.col(text), fields))
-    ).withColumns(
+    given, document = F.col("_given"), F.col("_document")
+    shortened = with_column_once(lines, "_document", shorten_numbers(F.col(text)))
+    parsed = shortened.withColumn("_given", F.when(is_json_document(document, "{"), parse_object(document, fields)))
+    typed = parsed.withColumns(
         {name: typed_value(given[name], "BIGINT") for name in _IDS}
         | {name: parse_utc_time(given[name], ISO_TIME, SQL_TIME) for name in _TIMES}
     )
-    lacks_field = any_of(given["created_at"].isNull(), *(is_absent(given[name]) for name in _IDS))
+    # A value that cannot be read as a variant looks absent, so such lines are read again with every field as text.
+    as_text = parse_object(document, ", ".join(f"{name} string" for name in PURCHASE))
+    lacks_field = F.when(
+        given[MISFIT].isNull(), any_of(given["created_at"].isNull(), *(is_absent(given[name]) for name in _IDS))
+    ).otherwise(any_of(*(as_text[name].isNull() for name in PURCHASE)))
     outcome = (
         F.when(given.isNull(), "malformed")
-        .when(lacks_field & given[MISFIT].isNull(), "missing")
+        .when(lacks_field, "missing")
         .when(~all_present(*PURCHASE) | (given[EXPIRY].isNotNull() & F.col(EXPIRY).isNull()), "bad_type")
         .otherwise("ok")
     )
@@ -60,8 +65,9 @@ def ingest_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) ->
         if table.exists():
             lines = lines.join(table.read(), "line_id", "anti")
     is_ok = F.col("outcome") == "ok"
-    with cached(parse_purchase_lines(lines).withColumn("raw_text", F.when(~is_ok, F.col("raw_text")))) as parsed:
-        accepted.append(parsed.where(is_ok).select(*accepted.schema.names))
-        quarantine.append(parsed.where(~is_ok).select(*quarantine.schema.names))
+    parsed = parse_purchase_lines(lines).withColumn("raw_text", F.when(~is_ok, F.col("raw_text")))
+    sound, rejected = split_once(parsed, is_ok)
+    accepted.append(sound.select(*accepted.schema.names))
+    quarantine.append(rejected.select(*quarantine.schema.names))
     stored = accepted.read().withColumn("outcome", F.lit("ok")).unionByName(quarantine.read(), allowMissingColumns=True)
     return stored.select("line_id", "file_name", "outcome", *_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assayer.functions.predicates import all_present, any_of
 from assayer.operators.nesting import unnest_rows
 from assayer.operators.stacking import ResumedStacking, stack_expiry
-from assayer.plans.joins import salted_join, within_range_of
+from assayer.plans.joins import salted_join, near_values_of
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import KeyedTable
@@ -17,25 +17,33 @@ STACKED_PURCHASES = """transaction_id bigint, user_id bigint, product_id bigint,
 
 # Of a transaction's rows, the greatest in this order is its current one.
 _VERSION = ("load_id", "received_at", "created_at", "user_id", "product_id")
+_LOAD_FINGERPRINTS = "load_id bigint, row_count bigint, content decimal(38, 0)"
 _REPAIRABLE = ("user_id", "product_id", "created_at")
 
 
 def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -> None:
-    """Merge the loads that ``table`` has not seen, in ``load_id`` order and in at most so many batches.
+    """Merge the loads that are new or have changed, in ``load_id`` order and in at most so many batches.
 
-    A batch is recorded under its last load, so a call after a stop resumes at the first unmerged one.
-    Rows that join a load after it was merged are not noticed; pass those to ``merge_batch``.
+    A ledger beside ``table`` holds the row count and an order-free hash of each load as it was merged. So a load
+    that lands after a higher one, a row that joins an old load and a batch cut short by a stop are all caught up.
     """
-    merged = table.batch_ids()
-    pending = purchases.where(F.col("load_id") > max(merged)) if merged else purchases
-    first, last = pending.agg(F.min("load_id"), F.max("load_id")).first()
-    if first is None:
-        return
-    width = (last - first) // batches + 1
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        with scratch_scope(table.spark):
-            merge_batch(purchases.where(F.col("load_id").between(start, end)), table, batch_id=end)
+    ledger = KeyedTable(table.spark, f"{table.path}/merged_loads", ["load_id"], _LOAD_FINGERPRINTS)
+    content = F.sum(F.xxhash64("transaction_id", *_VERSION).cast("decimal(38, 0)"))
+    fingerprints = purchases.groupBy("load_id").agg(F.count("*").alias("row_count"), content.alias("content"))
+    with scratch_scope(table.spark):
+        pending = materialize(fingerprints.subtract(ledger.read()) if ledger.exists() else fingerprints)
+        first, last = pending.agg(F.min("load_id"), F.max("load_id")).first()
+        if first is None:
+            return
+        width = (last - first) // batches + 1
+        for start in range(first, last + 1, width):
+            in_range = F.col("load_id").between(start, min(start + width - 1, last))
+            loads, rows = pending.where(in_range), purchases.where(in_range)
+            if loads.isEmpty():
+                continue
+            with scratch_scope(table.spark):
+                merge_batch(salted_join(rows, loads, ["load_id"], "semi"), table, max(table.batch_ids(), default=0) + 1)
+            ledger.upsert(loads)
 
 
 def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None) -> None:
@@ -51,7 +59,7 @@ def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None
         return
 
     stored = table.read()
-    nearby = within_range_of(stored, incoming, "transaction_id")
+    nearby = near_values_of(stored, incoming, "transaction_id")
     matched = versions.join(nearby.select("transaction_id", F.struct(*_VERSION).alias("old")), "transaction_id", "left")
     changes = materialize(matched.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
     arrived = changes.select("transaction_id", "new.*")

@@ -19,7 +19,7 @@ def nest_rows(
     df: DataFrame,
     by: Sequence[str],
     order_by: Sequence[str],
-    fields: Sequence[Column | str],
+    fields: Sequence[str],
     out: str = "rows",
     page_size: int | None = None,
 ) -> DataFrame:
@@ -34,7 +34,10 @@ def nest_rows(
         numbered = OrderedGroups.of(df, by, order_by).running(_rows_before=running_count(F.lit(1)).before())
         df = numbered.rows.withColumn("page_no", floor_div(F.col("_rows_before"), page_size) + 1)
         by = [*by, "page_no"]
-    return df.groupBy(*by).agg(ordered_list(F.struct(*fields), order_by).alias(out))
+    # A field that is also a sort key is buffered once, and put in its place only after the sort.
+    ordered = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order_by, *fields]))))
+    elements = F.transform(ordered, lambda row: F.struct(*(row[name].alias(name) for name in fields)))
+    return df.groupBy(*by).agg(elements.alias(out))
 
 
 def unnest_rows(df: DataFrame, array: str, position: str = "element_no", outer: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ from assayer.plans.shipping import runs_on_executors
 from assayer.plans.sizing import min_slice_rows
 from assayer.plans.skew import join_null_safe
 from assayer.plans.windows import SLICE, OrderedGroups
+from assayer.sources.files import scratch_folder
 
 Rule = Callable[..., tuple[Any, tuple]]
 
@@ -55,8 +56,11 @@ def apply_ordered(
     keys = [*by, SLICE]
     hot_rows = groups.hot_rows.select(*dict.fromkeys([*keys, *groups.order_by]))
     if decisive_rows is None:
+        # Stored in slice order, so that a pass reads only the files of its own slices.
+        hot_rows = materialize(hot_rows.orderBy(SLICE))
         states = _hand_over(hot_rows, walker)
     else:
+        hot_rows = materialize(hot_rows)
         states = walker.exit_states(_from_the_start(decisive_rows(hot_rows, by, [SLICE, *groups.order_by])))
     entries = materialize(_entry_states(hot_rows, states, by))
     return walker.apply(join_null_safe(groups.sliced, entries, keys, "left")).select(*df.columns, *outputs.names)
@@ -149,15 +153,19 @@ def _entry_states(rows: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataF
     )
 
 
-def _hand_over(hot_rows: DataFrame, walker: _Walker) -> DataFrame:
-    """The state after every slice. Each pass walks the next few slices of all hot groups, one task per group."""
-    # Stored in slice order, so that a pass reads only the files of its own slices.
-    stored = materialize(hot_rows.orderBy(SLICE))
+def _hand_over(stored: DataFrame, walker: _Walker) -> DataFrame:
+    """The state after every slice. Each pass walks the next few slices of all hot groups, and appends their states."""
+    spark, path = stored.sparkSession, scratch_folder(stored.sparkSession)
+
+    def with_earlier(new_exits: DataFrame) -> DataFrame:
+        new_exits.write.parquet(path, mode="append")
+        return spark.read.schema(new_exits.schema).parquet(path)
+
     last_slice, largest = stored.groupBy(*walker.by, SLICE).count().agg(F.max(SLICE), F.max("count")).first()
-    stride = max(1, _SMALLEST_SLICES_PER_PASS * min_slice_rows(stored.sparkSession) // largest)
-    exits = materialize(walker.exit_states(_from_the_start(stored.where(F.col(SLICE) < stride))))
+    stride = max(1, _SMALLEST_SLICES_PER_PASS * min_slice_rows(spark) // largest)
+    exits = with_earlier(walker.exit_states(_from_the_start(stored.where(F.col(SLICE) < stride))))
     for first in range(stride, last_slice, stride):
         rows = stored.where(F.col(SLICE).between(first, first + stride - 1))
         entered = join_null_safe(rows, _entry_states(rows, exits, walker.by), [*walker.by, SLICE])
-        exits = materialize(exits.unionByName(walker.exit_states(entered)))
+        exits = with_earlier(walker.exit_states(entered))
     return exits

@@ -1,5 +1,6 @@
 """Verdicts as text lines and JSON documents, and JSON documents back as rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,13 +36,18 @@ def verdict_lines(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return verdicts.select(*keep, F.concat("test_id", word).alias("Test_results"))
 
 
-def report_json(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def report_json(results: DataFrame, by: Sequence[str] = (), serialized: str | None = None) -> DataFrame:
     """A suite's result table as one JSON array in column ``data``; with ``by``, one per suite.
 
-    The objects are sorted by their text, so equal results give equal documents.
+    The objects are sorted by their text, so equal results give equal documents. ``serialized`` names a list column
+    whose elements are JSON text already. It becomes the last field, and a long list is then only joined here.
     """
-    shown = results.drop(*by).schema
-    objects = results.select(*by, to_report_json(F.struct(*shown.names), shown).alias("_object"))
+    shown = results.drop(*by, *filter(None, [serialized])).schema
+    text = to_report_json(F.struct(*shown.names), shown)
+    if serialized:
+        opened = F.regexp_replace(text, r"\}\z", "")
+        text = F.concat(opened, F.lit(f",{json.dumps(serialized)}:["), F.concat_ws(",", serialized), F.lit("]}"))
+    objects = results.select(*by, text.alias("_object"))
     listed = F.array_join(F.sort_array(F.collect_list("_object")), ",")
     return objects.groupBy(*by).agg(F.concat(F.lit("["), listed, F.lit("]")).alias("data"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present, is_true
+from assayer.plans.joins import salted_join
 from assayer.plans.windows import OrderedGroups, running_max
 
 _TEST = ("suite_id", "test_id")
@@ -60,6 +61,13 @@ def find_flaky_tests(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_run_verdicts(history: DataFrame) -> DataFrame:
+    """One row per test of each suite's latest run. ``is_failed`` if any of its rows is, and null if all are."""
+    latest = history.groupBy("suite_id").agg(F.max(F.struct(*RUN_ORDER)).alias("_run")).select("suite_id", "_run.*")
+    rows = salted_join(history, latest, ["suite_id", *RUN_ORDER], "semi")
+    return rows.groupBy(*_TEST, *RUN_ORDER).agg(F.bool_or("is_failed").alias("is_failed"))
+
+
 def latest_run_status(history: DataFrame) -> DataFrame:
     """Per suite: its latest run, with the numbers of tests that ran, failed and were aborted."""
     failed, aborted = F.col("failed"), F.col("failed").isNull()

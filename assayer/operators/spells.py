@@ -38,14 +38,14 @@ def merge_slot_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def stack_slots(totals: DataFrame, by: Sequence[str], period_days: int = PERIOD_DAYS) -> DataFrame:
     """Add ``expire_ms`` after each slot, and ``origin_ms``, which rises by the length of every lapse."""
-    span = Stacking(period_days).span
+    shifted = Stacking(period_days).shifted
     so_far = Window.partitionBy(*by).orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bought = F.col("_bought")
-    origin = F.unix_millis("first_at") - span(bought - F.col("purchase_count"))
+    origin = shifted(F.unix_millis("first_at"), F.col("purchase_count") - bought)
     return (
         totals.withColumn("_bought", F.sum("purchase_count").over(so_far))
         .withColumn("origin_ms", F.max(origin).over(so_far))
-        .withColumn("expire_ms", F.col("origin_ms") + span(bought))
+        .withColumn("expire_ms", shifted(F.col("origin_ms"), bought))
         .drop("_bought")
     )
 

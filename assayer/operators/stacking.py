@@ -26,8 +26,6 @@ PERIOD_DAYS = 30
 EARLIER_ROWS = "_earlier_rows"
 LATEST_BEFORE = "_latest_before"
 
-# The longest span that can be added to any calendar time without overflowing 64 bits.
-_LONGEST_SPAN = 2**63 - 2**59
 _TICKS_PER_DAY = {"ms": MS_PER_DAY, "us": US_PER_DAY}
 
 
@@ -53,28 +51,35 @@ class Stacking:
         """The input columns that the rule reads besides the start."""
         return {self.period_days} if isinstance(self.period_days, str) else set()
 
+    def prepare(self, chains: OrderedGroups, start: Column) -> OrderedGroups:
+        """Add any columns that ``memory`` needs beyond ``EARLIER_ROWS`` and ``LATEST_BEFORE``."""
+        return chains
+
     def memory(self, start: Column) -> Running:
         """What a row must know about its chain: here, the greatest origin before it."""
         return running_max(self.origin(start)).before()
 
     def result(self, start: Column, memory: Column) -> Column:
         """The value for a timed row."""
-        return F.greatest(memory, self.origin(start)) + self.span(F.col(EARLIER_ROWS) + 1)
+        return self.shifted(F.greatest(memory, self.origin(start)), F.col(EARLIER_ROWS) + 1)
 
     def origin(self, start: Column) -> Column:
         """The start, moved back by the periods of all earlier rows."""
-        return self.ticks(start) - self.span(F.col(EARLIER_ROWS))
+        return self.shifted(self.ticks(start), -F.col(EARLIER_ROWS))
 
     def ticks(self, time: Column) -> Column:
         """A time as an epoch integer."""
         return F.unix_millis(time) if self.precision == "ms" else F.unix_micros(time)
 
-    def span(self, periods: Column) -> Column:
-        """The length of so many periods."""
-        day = _TICKS_PER_DAY[self.precision]
-        days = F.col(self.period_days) if isinstance(self.period_days, str) else F.lit(self.period_days)
-        most_periods = F.call_function("div", F.lit(_LONGEST_SPAN // day), days)
-        return F.when(periods <= most_periods, periods.cast("bigint") * days * day)
+    def shifted(self, ticks: Column, periods: Column | int) -> Column:
+        """An epoch integer moved by so many periods; null only if the result does not fit in 64 bits.
+
+        It moves in two halves, since the distance alone may overflow where the result does not.
+        """
+        period = F.col(self.period_days) if isinstance(self.period_days, str) else F.lit(self.period_days)
+        days, day = F.try_multiply(F.lit(periods).cast("bigint"), period), F.lit(_TICKS_PER_DAY[self.precision])
+        half = F.shiftright(days, 1)
+        return F.try_add(F.try_add(ticks, F.try_multiply(half, day)), F.try_multiply(days - half, day))
 
 
 @dataclass(frozen=True)
@@ -119,9 +124,11 @@ def stack_rules(
 
     memories = {name: f"_memory_{name}" for name in rules}
     chains = chains.running(**{EARLIER_ROWS: running_sum("_rows").before(), LATEST_BEFORE: running_max(time).before()})
+    for rule in dict.fromkeys(rules.values()):
+        chains = rule.prepare(chains, time)
     chains = chains.running(**{memories[name]: rule.memory(time) for name, rule in rules.items()})
     results = {name: F.when(time.isNotNull(), rule.result(time, F.col(memories[name]))) for name, rule in rules.items()}
-    return chains.rows.withColumns(results).drop("_rows", EARLIER_ROWS, LATEST_BEFORE, *memories.values())
+    return chains.rows.withColumns(results).drop(*set(chains.rows.columns) - {*df.columns, *rules})
 
 
 def _one_row_per_day(rows: DataFrame, time: Column, kept: Collection[str], order_by: Sequence[str]) -> DataFrame:
@@ -165,12 +172,12 @@ def fill_expiry(
     """
     rule = Stacking(period_days)
     time, kept = instant(df, start), rule.ticks(instant(df, stored))
-    elapsed = rule.span(F.col(EARLIER_ROWS) + 1)
-    origin = F.struct("_segment", F.coalesce(kept - elapsed, rule.origin(time)).alias("origin"))
+    bought = F.col(EARLIER_ROWS) + 1
+    origin = F.struct("_segment", F.coalesce(rule.shifted(kept, -bought), rule.origin(time)).alias("origin"))
     chains = (
         OrderedGroups.of(df, by, [*order_by, start, stored])
         .running(**{EARLIER_ROWS: running_count(time).before()}, _segment=running_count(F.when(time.isNotNull(), kept)))
         .running(_latest=running_max(F.when(time.isNotNull(), origin)))
     )
-    expiry = F.coalesce(kept, F.when(time.isNotNull(), F.col("_latest.origin") + elapsed))
+    expiry = F.coalesce(kept, F.when(time.isNotNull(), rule.shifted(F.col("_latest.origin"), bought)))
     return chains.rows.withColumn(out, expiry).drop(EARLIER_ROWS, "_segment", "_latest")

@@ -1,13 +1,20 @@
 """Joins and expansions that stay evenly spread when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.predicates import any_of
 from assayer.plans.sizing import min_slice_rows, task_count
 from assayer.plans.skew import CUTS, find_hot_groups
 
+# Wanted values are summed up in so many equally wide cells, which are fetched and joined into so many ranges.
+_CELLS = 4096
+_MOST_RANGES = 32
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
@@ -29,10 +36,21 @@ def salted_join(
     return salted.drop(CUTS).join(copied.drop(CUTS), [*on, "_salt"], how).drop("_salt")
 
 
-def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow a large table to the range that ``column`` has in ``wanted``, so that other files are skipped unread."""
-    [bounds] = wanted.agg(F.min(column), F.max(column)).toArrow().to_pylist()
-    return stored.where(F.col(column).between(*bounds.values()))
+def near_values_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow a large table to a few ranges around the values that an integer ``column`` has in ``wanted``.
+
+    The ranges are split at the widest gaps and reach the scan, so that the files and pages between them are
+    skipped unread: one old id in a batch of new ones costs one page, not all that lies between.
+    """
+    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    if least is None:
+        return stored.limit(0)
+    cell = F.floor((F.col(column).cast("double") - least) / ((greatest - least + 1) / _CELLS))
+    cells = wanted.dropna(subset=column).groupBy(cell).agg(F.min(column), F.max(column))
+    gaps = [(before[1], after[0]) for before, after in pairwise(sorted(row[1:] for row in cells.collect()))]
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [least, *(edge for gap in widest if gap[1] - gap[0] > 1 for edge in gap), greatest]
+    return stored.where(any_of(*map(F.col(column).between, edges[::2], edges[1::2])))
 
 
 def repeat_rows(df: DataFrame, copies: str, index: str | None = None) -> DataFrame:

@@ -1,9 +1,7 @@
 """Ways to compute something once and use it many times, all of which survive the loss of an executor."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +42,9 @@ def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(costly)))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the actions of a ``with`` block. Lost blocks are recomputed."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def split_once(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition and all others, from one write that is partitioned by it."""
+    path, marked = scratch_folder(df.sparkSession), df.withColumn("meets_condition", condition.eqNullSafe(True))
+    marked.write.partitionBy("meets_condition").parquet(path)
+    stored = df.sparkSession.read.schema(marked.schema).parquet(path)
+    return tuple(stored.where(F.col("meets_condition") == meets).drop("meets_condition") for meets in (True, False))

@@ -53,7 +53,9 @@ def find_hot_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -
     return hot
 
 
-def find_hot_groups_in_orders(df: DataFrame, by: Sequence[str], orders: Sequence[Sequence[str]]) -> list[HotGroups | None]:
+def find_hot_groups_in_orders(
+    df: DataFrame, by: Sequence[str], orders: Sequence[Sequence[str]]
+) -> list[HotGroups | None]:
     """``find_hot_groups`` for several orders of the same groups, from one count and one sample."""
     slice_rows = _slice_rows(df, whole_table=not by)
     if slice_rows is None:

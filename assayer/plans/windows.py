@@ -75,15 +75,6 @@ def running_min(value: Column | str) -> Running:
     return Running(F.min(value), _carry_by(F.min), lambda *parts: reduce(F.least, parts))
 
 
-def running_list(value: Column | str) -> Running:
-    """The non-null values so far. They must rise with the order, and a group must have few of them."""
-    return Running(
-        F.collect_list(value),
-        carry=lambda totals, earlier: F.sort_array(F.flatten(F.collect_list(totals).over(earlier))),
-        combine=lambda *parts: F.concat(*(F.coalesce(part, F.array()) for part in parts)),
-    )
-
-
 def _carry_by(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
     return lambda totals, earlier: aggregate(totals).over(earlier)
 
@@ -108,7 +99,9 @@ class OrderedGroups:
     ties_were_merged: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], totals_from: DataFrame | None = None) -> Self:
+    def of(
+        cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], totals_from: DataFrame | None = None
+    ) -> Self:
         """Look for hot groups in ``df`` and slice them. ``df`` must give the same rows each time it is read.
 
         If very many rows tie in the order, they are dealt over several slices.
@@ -126,7 +119,12 @@ class OrderedGroups:
 
     @classmethod
     def cut(
-        cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str], hot: HotGroups | None, hot_rows: DataFrame | None
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order_by: Sequence[str],
+        hot: HotGroups | None,
+        hot_rows: DataFrame | None,
     ) -> Self:
         """Slice ``df`` at cuts that are known already, with the carried values taken from ``hot_rows``."""
         if hot is None:
@@ -157,6 +155,14 @@ class OrderedGroups:
         """Add or drop result columns that no later running column needs."""
         return replace(self, sliced=change(self.sliced))
 
+    def look_up(self, values: DataFrame, on: Sequence[str]) -> Self:
+        """Add the columns of a stored table with at most one row per key, for later running columns to use."""
+
+        def extend(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, values, on, "left")
+
+        return replace(self, sliced=extend(self.sliced), hot_rows=self.hot_rows and extend(self.hot_rows))
+
     def condense_hot_rows(self, condense: Callable[[DataFrame], DataFrame]) -> Self:
         """Compute the carried values from a stored summary of the hot rows that gives the same totals per slice."""
         return self if self.hot_rows is None else replace(self, hot_rows=materialize(condense(self.hot_rows)))

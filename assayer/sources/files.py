@@ -1,11 +1,12 @@
 """The few file operations that the library needs, on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
@@ -48,6 +49,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a scratch scope of its own. What it returns must read only its inputs and the tables it wrote."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,21 +2,23 @@
 
 Each write goes to a new folder under ``data/`` and counts only once an empty file of the same name
 exists under ``commits/``. A job that stops halfway therefore leaves the table as it was, a batch that is
-written twice counts once, and no file is ever rewritten or deleted.
+written twice counts once, and no file is ever rewritten or deleted. ``expose`` lets plain SQL read one.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple, Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayer.functions.names import qualified, quoted
 from assayer.plans.joins import salted_join
 from assayer.sources.files import create_empty_file, fresh_folder, list_names
 
-_FEWEST_UPSERTS_TO_COMPACT = 16
+_FEWEST_WRITES_TO_COMPACT = 16
 # Stored with every upserted row: the number of its write, and whether it only says that its key is gone.
 _WRITE, _REMOVED = "_write", "_removed"
 
@@ -26,11 +28,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else fresh_folder(spark, "results")
 
 
+def open_result(spark: SparkSession, path: str) -> "ResultTable":
+    """Any table that a job has written."""
+    keys = list_names(spark, f"{path}/key")
+    return KeyedTable(spark, path, keys[0].split(",")) if keys else ResultTable(spark, path)
+
+
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
-    if keys := list_names(spark, f"{path}/key"):
-        return KeyedTable(spark, path, keys[0].split(",")).read()
-    return ResultTable(spark, path).read()
+    return open_result(spark, path).read()
 
 
 class Write(NamedTuple):
@@ -56,10 +62,14 @@ class Write(NamedTuple):
 
 
 class ResultTable:
-    """A table at ``path`` with one writer at a time. Without ``schema``, each replacement sets it."""
+    """A table at ``path`` with one writer at a time. Without ``schema``, each replacement sets it.
+
+    ``page_rows`` is the size of a Parquet page, the least that looking up one key in sorted rows must read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, page_rows: int = 20_000):
         self.spark = spark
+        self.page_rows = page_rows
         self.path = str(path)
         self._is_declared = schema is not None
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,6 +99,25 @@ class ResultTable:
         """The rows that those batches wrote, whatever became of them later."""
         return self._rows([write for write in self._writes() if write.batch_id in batch_ids])
 
+    def read_without(self, batch_id: int) -> DataFrame:
+        """The current rows, apart from those of one batch that has not been compacted yet."""
+        return self._rows([write for write in self._current_writes() if write.batch_id != batch_id])
+
+    def expose(self, name: str) -> Self:
+        """Let plain SQL read the current rows as the view ``schema.name``. Every later commit renews the view."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table was committed at {self.path}")
+        self._create_view(name)
+        if name not in list_names(self.spark, f"{self.path}/views"):
+            create_empty_file(self.spark, f"{self.path}/views/{name}")
+        return self
+
+    def compact_if_due(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the table out whole each time its number of writes has doubled, so that this cost stays linear."""
+        writes = self._current_writes()
+        if writes and len(writes) > max(_FEWEST_WRITES_TO_COMPACT, writes[0].number):
+            self.replace(condense(self.read()))
+
     def clear(self) -> Self:
         """Start over with no rows."""
         return self.replace(self._rows([])) if self.exists() else self
@@ -118,12 +147,34 @@ class ResultTable:
     def commit(self, write: Write) -> None:
         """Publish a staged write in one step."""
         create_empty_file(self.spark, f"{self.path}/commits/{write.name}")
+        for name in list_names(self.spark, f"{self.path}/views"):
+            if self._owns_view(name):
+                self._create_view(name)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current rows do not need, for a retention policy to act on."""
         stored = (f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data"))
         return sorted(set(stored) - set(map(self._folder, self._current_writes())))
 
+    def _create_view(self, name: str) -> None:
+        query = self._view_query(self._current_writes())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} COMMENT '{self._view_comment}' AS {query}")
+
+    def _owns_view(self, name: str) -> bool:
+        """Whether the view is still there, and has not been pointed at another table since."""
+        catalog, view = self.spark.catalog, qualified(name)
+        return catalog.tableExists(view) and catalog.getTable(view).description == self._view_comment
+
+    @property
+    def _view_comment(self) -> str:
+        return f"The current rows of {quote(self.path, safe='/:')}"
+
+    def _view_query(self, writes: Sequence[Write]) -> str:
+        return f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {self._files_in_sql(writes)}"
+
+    def _files_in_sql(self, writes: Sequence[Write]) -> str:
+        return "parquet." + quoted(f"{self.path}/data/{{{','.join(write.name for write in writes)}}}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not self.exists():
             self._schema = rows.schema
@@ -134,7 +185,7 @@ class ResultTable:
 
     def _write(self, rows: DataFrame, replaces: bool, batch_id: int | None) -> Write:
         write = Write(len(self._writes()), replaces, batch_id, uuid.uuid4().hex[:12])
-        rows.write.parquet(self._folder(write))
+        rows.write.option("parquet.page.row.count.limit", self.page_rows).parquet(self._folder(write))
         return write
 
     def _writes(self) -> list[Write]:
@@ -155,7 +206,6 @@ class KeyedTable(ResultTable):
     """A table whose rows are replaced by key. Keys must not be null; a key may have many rows.
 
     An upsert writes only its own rows, and reading takes each key from the last write that named it.
-    The table is written out whole each time its number of writes has doubled, so that cost stays linear.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str | None = None):
@@ -172,14 +222,12 @@ class KeyedTable(ResultTable):
             return self
         if not list_names(self.spark, f"{self.path}/key"):
             create_empty_file(self.spark, f"{self.path}/key/{','.join(self.key)}")
-        changes = self._conform(rows)
+        changes = self._conform(rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if clear is not None and self.exists():
             removals = clear.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.commit(self._write(changes.withColumn(_WRITE, F.lit(len(self._writes()))), False, batch_id))
-        base, *upserts = self._current_writes()
-        if len(upserts) >= max(_FEWEST_UPSERTS_TO_COMPACT, base.number):
-            self.replace(self.read())
+        self.compact_if_due()
         return self
 
     def read_every_version(self) -> DataFrame:
@@ -195,3 +243,13 @@ class KeyedTable(ResultTable):
             is_current = F.col("_last_write").isNull() | (F.col(_WRITE) == F.col("_last_write"))
             rows = salted_join(rows, last_change, self.key, "left").where(is_current)
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
+
+    def _view_query(self, writes: Sequence[Write]) -> str:
+        if len(writes) == 1:
+            return super()._view_query(writes)
+        key = ", ".join(map(quoted, self.key))
+        return f"""
+            WITH changed AS (SELECT {key}, max({_WRITE}) AS {_WRITE} FROM {self._files_in_sql(writes[1:])} GROUP BY ALL)
+            {super()._view_query(writes[:1])} ANTI JOIN changed USING ({key})
+            UNION ALL
+            {super()._view_query(writes[1:])} SEMI JOIN changed USING ({key}, {_WRITE}) WHERE {_REMOVED} IS NULL"""

@@ -31,6 +31,8 @@ TABLE_SCHEMAS = {
         run_id bigint, suite_id bigint, run_at timestamp, code_revision string, test_id string, is_failed boolean""",
     # JSON reports saved from past runs.
     "report_archive": "report_id bigint, suite_id bigint, saved_at timestamp, report_text string",
+    # The scheduler's signs of life, which come whether or not purchases do.
+    "scheduler_heartbeat": "beat_id bigint, beat_at timestamp",
     # The catalogue of plans.
     "subscription_products": "product_id bigint, product_name string, period_days bigint, price_cents bigint",
     # Dataset checks kept as configuration.

@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from assayer.sources.files import shared_folder
 from assayer.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+LIBRARY_SCHEMA = "assayer"
 
 FILES_PER_BATCH_SETTING = "spark.assayer.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "10000"
@@ -52,6 +54,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def library_name(spark: SparkSession, name: str) -> str:
+    """The qualified name of a function or view in the library's own catalog schema, which is created if need be."""
+    location = f"{shared_folder(spark)}/assayer/catalog"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {LIBRARY_SCHEMA} LOCATION {{location}}", location=location)
+    return f"{LIBRARY_SCHEMA}.{name}"
+
+
 def _catalog_name(data_dir: str, name: str) -> str | None:
     location = str(data_dir)
     return f"{location.removeprefix(CATALOG_PREFIX)}.{name}" if location.startswith(CATALOG_PREFIX) else None

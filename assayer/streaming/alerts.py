@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.functions.predicates import all_present, has_pay_status
-from assayer.operators.alerts import time_conflicts, undelivered_payments
-from assayer.operators.run_history import RUN_ORDER, latest_run_status
+from assayer.operators.alerts import first_deliveries, time_conflicts, undelivered_payments
+from assayer.operators.run_history import latest_run_status, latest_run_verdicts
 from assayer.sources.results import KeyedTable
-from assayer.streaming.runner import follow_keys, rows_with_keys
+from assayer.streaming.runner import Condense, History, rows_with_keys, start_stream
 
 TRANSACTION = ("transaction_id",)
 
@@ -25,8 +25,7 @@ def watch_time_conflicts(
     rows: DataFrame, alerts: KeyedTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep an alert for every further creation time of a transaction, however far apart they arrive."""
-    versions = rows.where(all_present("transaction_id", "created_at")).select("transaction_id", "created_at", "load_id")
-    return _keep_alerts(versions, time_conflicts, alerts, state_dir, every)
+    return _keep_alerts(rows, first_deliveries, time_conflicts, alerts, state_dir, every)
 
 
 def watch_undelivered_payments(
@@ -44,27 +43,34 @@ def watch_undelivered_payments(
         return undelivered_payments(events.where(all_present("paid_at")), events.where(all_present("received_at")))
 
     events = paid.dropna().unionByName(received.dropna(), allowMissingColumns=True)
-    return _keep_alerts(events, find, alerts, state_dir, every)
+    return _keep_alerts(events, lambda rows: rows.distinct(), find, alerts, state_dir, every)
 
 
 def _keep_alerts(
-    events: DataFrame, find: Callable[[DataFrame], DataFrame], alerts: KeyedTable, state_dir: str, every: str | None
+    events: DataFrame,
+    condense: Condense,
+    find: Callable[[DataFrame], DataFrame],
+    alerts: KeyedTable,
+    state_dir: str,
+    every: str | None,
 ) -> StreamingQuery:
-    def on_change(rows: DataFrame, batch_id: int) -> None:
-        outdated = rows_with_keys(alerts.read(), rows, TRANSACTION) if alerts.exists() else None
+    history = History(events.sparkSession, f"{state_dir}/rows", TRANSACTION, condense)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = history.add(batch, batch_id)
+        outdated = rows_with_keys(alerts.read_every_version(), rows, TRANSACTION) if alerts.exists() else None
         alerts.upsert(find(rows), batch_id, clear=outdated)
 
-    return follow_keys(events, TRANSACTION, state_dir, on_change, every=every)
+    return start_stream(events, state_dir, on_batch, every=every)
 
 
 def keep_suite_status(
     verdicts: DataFrame, board: KeyedTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each suite's latest run on ``board``. An older run that arrives late never replaces a newer one."""
+    history = History(verdicts.sparkSession, f"{state_dir}/rows", ["suite_id"], latest_run_verdicts)
 
-    def on_change(runs: DataFrame, batch_id: int) -> None:
-        shown = board.read().select("suite_id", F.struct(*RUN_ORDER).alias("_shown"))
-        is_latest = F.col("_shown").isNull() | (F.struct(*RUN_ORDER) >= F.col("_shown"))
-        board.upsert(latest_run_status(runs).join(shown, "suite_id", "left").where(is_latest).drop("_shown"), batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        board.upsert(latest_run_status(history.add(batch, batch_id)), batch_id)
 
-    return follow_keys(verdicts.drop("code_revision"), [*RUN_ORDER, "suite_id"], state_dir, on_change, every=every)
+    return start_stream(verdicts, state_dir, on_batch, every=every)

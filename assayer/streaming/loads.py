@@ -4,13 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from assayer.functions.predicates import any_of
 from assayer.operators.checks import screen_ids_against_times
-from assayer.plans.joins import salted_join
-from assayer.sources.results import KeyedTable
-from assayer.streaming.runner import follow_keys
+from assayer.plans.lineage import materialize
+from assayer.sources.results import KeyedTable, ResultTable
+from assayer.streaming.runner import History, rows_with_keys, start_stream
 
 LOAD = ("load_id",)
 LOAD_VERDICTS = "load_id bigint, row_count bigint, empty_failed boolean, parity_failed boolean, order_failed boolean"
@@ -23,27 +22,47 @@ def monitor_loads(
     downstream: KeyedTable,
     state_dir: str,
     screen: Callable[[DataFrame, Sequence[str]], DataFrame] = screen_ids_against_times,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep one verdict per load, and in ``downstream`` the rows of the loads that pass every check.
+) -> None:
+    """Take in what has arrived, keep one verdict per load, and then put the sound loads into ``downstream``.
 
     ``announcements`` is a stream of the loads that should arrive, by which an empty load is noticed.
     ``screen(rows, by)`` gives each load's ``row_count`` and a boolean ``<check>_failed`` per check.
-    A load may span micro-batches. It is then checked again as a whole, and admitted or withdrawn as a whole.
+
+    A load may span micro-batches, so rows are only staged while the stream runs. They are published once it has
+    drained and every load has been judged whole; after a stop, the next call publishes them. Only a load that gets
+    more rows in a later call is judged again, and then admitted or withdrawn as a whole.
     """
+    staged = History(rows.sparkSession, f"{state_dir}/rows", LOAD)
 
-    def on_change(loads: DataFrame, batch_id: int) -> None:
-        delivered = loads.where(F.col("_announced").isNull()).drop("_announced")
-        screened = screen(delivered, LOAD)
-        flags = [name for name in screened.columns if name.endswith("_failed")]
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        loads = staged.add(batch, batch_id)
+        screened = screen(_delivered(loads), LOAD)
         verdicts.upsert(
             screened.join(loads.where("_announced").select(*LOAD).distinct(), list(LOAD), "full")
-            .fillna({"row_count": 0} | dict.fromkeys(flags, False))
+            .fillna({"row_count": 0} | dict.fromkeys(_flags(screened), False))
             .withColumn("empty_failed", F.col("row_count") == 0),
             batch_id,
         )
-        failed = verdicts.read_batches({batch_id}).where(any_of(*map(F.col, ["empty_failed", *flags]))).select(*LOAD)
-        downstream.upsert(salted_join(delivered, failed, LOAD, "anti"), batch_id, clear=failed)
 
     announced = announcements.select(*LOAD, F.lit(True).alias("_announced"))
-    return follow_keys(rows.unionByName(announced, allowMissingColumns=True), LOAD, state_dir, on_change, every=every)
+    start_stream(rows.unionByName(announced, allowMissingColumns=True), state_dir, judge).awaitTermination()
+    _publish(staged.table, verdicts, downstream)
+
+
+def _publish(staged: ResultTable, verdicts: KeyedTable, downstream: KeyedTable) -> None:
+    """In one commit, admit or withdraw each load that was judged since the last one."""
+    published = max(downstream.batch_ids(), default=-1)
+    waiting = {batch_id for batch_id in verdicts.batch_ids() if batch_id > published}
+    if waiting:
+        judged = materialize(verdicts.read_batches(waiting))
+        failed = any_of(*map(F.col, _flags(judged)))
+        healthy = rows_with_keys(_delivered(staged.read()), judged.where(~failed), LOAD)
+        downstream.upsert(healthy, max(waiting), clear=judged.where(failed))
+
+
+def _delivered(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_announced").isNull()).drop("_announced")
+
+
+def _flags(verdicts: DataFrame) -> list[str]:
+    return [name for name in verdicts.columns if name.endswith("_failed")]

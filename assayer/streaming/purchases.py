@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.functions.times import hour_number
+from assayer.functions.times import US_PER_HOUR, floor_div, hour_number
 from assayer.operators.cleaning import complete_purchases
-from assayer.operators.health import fill_hours
+from assayer.operators.health import fill_hours, silence_guard_runs
 from assayer.operators.spells import current_expiries, merge_slot_totals, slot_totals
 from assayer.plans.lineage import materialize
 from assayer.sources.results import KeyedTable, ResultTable
 from assayer.sources.schemas import PURCHASE, SUBSCRIPTION
-from assayer.streaming.runner import append_and_recall, append_unseen, start_stream
+from assayer.streaming.runner import LOOKUP_PAGE_ROWS, History, append_unseen, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
 CURRENT_EXPIRIES = """user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp,
                       expire_ms bigint"""
 HOURLY_VOLUME = "hour_start timestamp, on_time_rows bigint, late_rows bigint, isFailed boolean"
+GUARD_RUNS = """checked_at timestamp, row_count bigint, isFailed boolean, error_message string, silent_runs bigint,
+                last_received_at timestamp"""
 
 
 def forward_distinct_purchases(
@@ -37,12 +39,12 @@ def track_current_expiry(
     New purchases are summed up per 30-day slot, and a chain is restacked from those totals alone. A late
     purchase therefore costs no more in the longest chain than in any other.
     """
-    seen = ResultTable(rows.sparkSession, f"{state_dir}/purchases", DISTINCT_PURCHASES)
-    slots = ResultTable(rows.sparkSession, f"{state_dir}/slots")
+    seen = ResultTable(rows.sparkSession, f"{state_dir}/purchases", DISTINCT_PURCHASES, LOOKUP_PAGE_ROWS)
+    slots = History(rows.sparkSession, f"{state_dir}/slots", SUBSCRIPTION, partial(merge_slot_totals, by=SUBSCRIPTION))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new_purchases = append_unseen(seen, batch, batch_id, rising="transaction_id")
-        totals = append_and_recall(slots, slot_totals(new_purchases, SUBSCRIPTION), batch_id, SUBSCRIPTION)
+        totals = slots.add(slot_totals(new_purchases, SUBSCRIPTION), batch_id)
         current = current_expiries(merge_slot_totals(totals, SUBSCRIPTION), SUBSCRIPTION)
         table.upsert(current.drop("first_at").withColumnRenamed("last_at", "last_created_at"), batch_id)
 
@@ -76,3 +78,34 @@ def watch_hourly_volume(
         health.replace(hours.withColumn("isFailed", F.col("on_time_rows") < min_rows), batch_id)
 
     return start_stream(counts, state_dir, on_batch, "complete", every)
+
+
+def guard_against_silence(
+    rows: DataFrame, beats: DataFrame, runs: ResultTable, alerts: ResultTable, state_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Run the row-count guard at every whole hour that the heartbeats span, and keep the failed runs in ``alerts``.
+
+    The heartbeat is the only clock, so an alert needs no purchase to set it off. A purchase that is read late
+    withdraws the alert for its hour. The state is one row per hour.
+    """
+    arrived = rows.select((hour_number("received_at") + 1).alias("hour"), "received_at")
+    ticks = beats.where(F.col("beat_at").isNotNull()).select(hour_number("beat_at").alias("hour"), "beat_at")
+    hours = (
+        arrived.unionByName(ticks, allowMissingColumns=True)
+        .groupBy("hour")
+        .agg(
+            F.count("received_at").alias("row_count"),
+            F.max("received_at").alias("last_received_at"),
+            F.min("beat_at").alias("beat_at"),
+        )
+    )
+
+    def on_batch(all_hours: DataFrame, batch_id: int) -> None:
+        known = materialize(all_hours)
+        next_full_hour = -floor_div(-F.unix_micros(F.min("beat_at")), US_PER_HOUR)
+        first_run, last_run = known.agg(next_full_hour, hour_number(F.max("beat_at"))).first()
+        if first_run is not None:
+            runs.replace(silence_guard_runs(known.drop("beat_at"), first_run, last_run), batch_id)
+            alerts.replace(runs.read().where("isFailed"), batch_id)
+
+    return start_stream(hours, state_dir, on_batch, "complete", every)

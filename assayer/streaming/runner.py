@@ -3,20 +3,26 @@
 No watermark is used anywhere: purchases arrive weeks late, and a check that drops rows is not a check.
 What must be remembered therefore grows with the data. It is kept in Parquet tables rather than in
 streaming state, which is tied to a fixed number of partitions and holds a key's rows as a single value.
+Those tables hold reduced rows, sorted by key, and a micro-batch reads only the pages around the keys that it touches.
 Every write carries its batch number, so a batch that is replayed after a stop counts once.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.plans.joins import salted_join, within_range_of
+from assayer.plans.joins import near_values_of, salted_join
+from assayer.plans.lineage import materialize
 from assayer.plans.skew import join_null_safe
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable
 
+LOOKUP_PAGE_ROWS = 500
+
+Condense = Callable[[DataFrame], DataFrame]
+
 
 def start_stream(
     stream: DataFrame,
@@ -39,43 +45,50 @@ def start_stream(
     return writer.foreachBatch(handle).start()
 
 
-def follow_keys(
-    stream: DataFrame,
-    key: Sequence[str],
-    state_dir: str,
-    on_change: Callable[[DataFrame, int], object],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Call ``on_change`` with all rows so far of each non-null key that a micro-batch touches."""
-    log = ResultTable(stream.sparkSession, f"{state_dir}/rows", stream.schema)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        on_change(append_and_recall(log, batch, batch_id, key), batch_id)
+class History:
+    """What a stream remembers of each non-null key, whose first column is an integer.
 
-    return start_stream(stream, state_dir, on_batch, every=every)
+    ``condense`` shrinks any rows to what later batches need of them. It is applied to each batch, and to the whole
+    history whenever that is compacted.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], condense: Condense = lambda rows: rows):
+        self.table = ResultTable(spark, path, page_rows=LOOKUP_PAGE_ROWS)
+        self._key, self._condense = list(key), condense
 
-def append_and_recall(log: ResultTable, batch: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-    """Add a batch to ``log``, and give it together with the earlier rows of its keys."""
-    rows = log.append(batch, batch_id).read_batches({batch_id})
-    earlier_batches = log.batch_ids() - {batch_id}
-    return rows.unionByName(rows_with_keys(log.read_batches(earlier_batches), rows, key)) if earlier_batches else rows
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember a batch, and give its condensed rows together with the earlier ones of the same keys."""
+        if batch_id not in self.table.batch_ids():
+            self.table.compact_if_due(lambda rows: _in_key_order(self._condense(rows), self._key))
+            self.table.append(self._condense(batch).sortWithinPartitions(*self._key), batch_id)
+        rows = self.table.read_batches({batch_id})
+        if self.table.batch_ids() == {batch_id}:
+            return rows
+        return materialize(rows.unionByName(rows_with_keys(self.table.read_without(batch_id), rows, self._key)))
 
 
 def append_unseen(table: ResultTable, batch: DataFrame, batch_id: int, rising: str) -> DataFrame:
     """Add the distinct rows of a batch that ``table`` does not have yet, and give them.
 
-    ``rising`` names a column that tends to rise over time, by whose range the older files are skipped.
+    ``rising`` names an integer column that tends to rise over time, by which the rows are sorted and looked up.
     Rows in which it is null are handled apart, so that they land in files of their own.
     """
-    stored, is_null = table.read(), F.col(rising).isNull()
-    valued, unvalued = batch.where(~is_null).distinct(), batch.where(is_null).distinct()
-    if table.exists():
-        valued = join_null_safe(valued, rows_with_keys(stored, batch, [rising]), batch.columns, "anti")
-        unvalued = join_null_safe(unvalued, stored.where(is_null), batch.columns, "anti")
-    return table.append(valued.unionByName(unvalued), batch_id).read_batches({batch_id})
+    if batch_id not in table.batch_ids():
+        table.compact_if_due(lambda rows: _in_key_order(rows, [rising]))
+        stored, is_null = table.read(), F.col(rising).isNull()
+        valued, unvalued = batch.where(~is_null).distinct(), batch.where(is_null).distinct()
+        if table.exists():
+            valued = join_null_safe(valued, near_values_of(stored, batch, rising), batch.columns, "anti")
+            unvalued = join_null_safe(unvalued, stored.where(is_null), batch.columns, "anti")
+        table.append(valued.unionByName(unvalued).sortWithinPartitions(rising), batch_id)
+    return table.read_batches({batch_id})
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in ``wanted``."""
-    return salted_join(within_range_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")
+    return salted_join(near_values_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")
+
+
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sorted by key; the hash lets the rows of a hot key run on over many files."""
+    return rows.orderBy(*key, F.xxhash64(*rows.columns))

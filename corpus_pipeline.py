@@ -43,13 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which passages of the benchmark make up 5 percent of the words. Those without words stay."""
+    """Drop the documents with 5 percent or more of their words in benchmark passages. Those without words stay."""
     judged = find_contamination(PhraseIndex.build(_packed(docs)), read_corpus_table(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id`` and ``token_ids``, with digests of the ids and of what they decode to. Null is empty."""
+    """Give each row's ``doc_id`` and ``token_ids``, with digests of the ids and of their decoding. Null is empty."""
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY))
     return codec.round_trip(docs).select("doc_id", *round_trip_digests(), "token_ids")
 

@@ -77,6 +77,12 @@ def test_lag_quantiles_are_real_lags_of_about_the_right_rank(spark, purchases):
             assert value in ordered[max(lowest - 1, 0) : highest]
 
 
+def test_lags_too_large_for_a_double_come_back_exactly(spark, tmp_path):
+    rows = [(1, 1, None, n, day(-700_000), day(0, microseconds=2 * n + 1), 1) for n in range(10)]
+    lags = [700_000 * DAY_MS * 1_000 + microseconds for microseconds in (9, 17, 19, 19)]
+    assert_rows(jobs.approx_arrival_lag(spark, write_tables(tmp_path, purchase_summary=rows)), [(1, 10, *lags)])
+
+
 def test_heavy_chains_are_found_and_counted(spark, purchases):
     data_dir, rows = purchases
     sizes = Counter((row["user_id"], row["product_id"]) for row in rows)

@@ -18,9 +18,9 @@ from assayer.jobs.suites.jobs import (
     parse_archived_reports,
     suite_json_report,
 )
-from assayer.sources.results import ResultTable
+from assayer.sources.results import ResultTable, read_result
 from assayer.sources.schemas import EXPIRY, PURCHASE
-from tests.support import assert_rows, duckdb_over, read_rows, records, stop_at_commit, write_tables
+from tests.support import assert_rows, duckdb_over, read_rows, records, stop_at_commit, tuples, write_tables
 
 CLOCK = r"(\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?"
 ISO_FORM = rf"(\d{{4}})-(\d\d)-(\d\d)T{CLOCK}Z"
@@ -189,7 +189,7 @@ def test_each_json_report_holds_its_suites_result_rows(spark, odd_dir):
     assert Counter((r["suite_id"], json.dumps(test)) for r in reports for test in json.loads(r["data"])) == expected
 
 
-def test_the_health_report_agrees_with_the_single_checks(spark, odd_dir):
+def test_the_health_report_agrees_with_the_single_checks(spark, odd_dir, tmp_path):
     by_purchase = "table_name = 'purchase_summary' AND test_id = 'purchase'"
     sources = {
         "no purchase twice": (checks.duplicate_key_check, "sum(violations)", by_purchase),
@@ -202,12 +202,29 @@ def test_the_health_report_agrees_with_the_single_checks(spark, odd_dir):
             name: connection.sql(f"SELECT {count} FROM ({stated_sql(job)}) WHERE {condition}").fetchall()[0][0]
             for name, (job, count, condition) in sources.items()
         }
-    [[document]] = checks.production_health_report(spark, odd_dir).collect()
+    [[document]] = checks.production_health_report(spark, odd_dir, tmp_path).collect()
     report = {test["test_id"]: test for test in json.loads(document)}
 
     expected = counts | {"purchases exist": 0, "payments exist": 0}
     assert {name: test["violations"] for name, test in report.items()} == expected
-    assert [row["isFailed"] for row in report["stacking is as expected"]["info"]] == [True] * 100
+    failing = read_result(spark, tmp_path / report["stacking is as expected"]["rows_in"])
+    assert failing.count() > 100
+    shown = ["suite_id", "case_name", "row_id", EXPIRY, "expected"]
+    compared = compare_expected_null_safe(spark, odd_dir)
+    assert_rows(failing.select(shown), tuples(compared.where("isFailed").select(shown)))
+
+
+def test_presence_is_decided_before_types_and_long_numbers_are_still_json(spark, tmp_path):
+    without_id = {name: value for name, value in LINE.items() if name != "transaction_id"}
+    outcomes = {
+        as_object(without_id | {"user_id": '{"a":1,"a":2}'}): "missing",
+        as_object(LINE | {"user_id": '{"a":1,"a":2}'}): "bad_type",
+        as_object(LINE | {"user_id": "7" * 1_200}): "bad_type",
+        as_object(LINE | {"memo": "7" * 1_200}): "ok",
+        as_object(LINE | {"memo": "0" * 1_200}): "malformed",
+    }
+    data_dir = write_tables(tmp_path, purchase_feed=[(n, "file", text) for n, text in enumerate(outcomes)])
+    assert_rows(ingest_purchase_feed(spark, data_dir).select("line_id", "outcome"), enumerate(outcomes.values()))
 
 
 @pytest.mark.parametrize("job", [ingest_purchase_feed, parse_archived_reports, suite_json_report])

@@ -10,6 +10,7 @@ from assayer.jobs.health import jobs as health
 from assayer.jobs.loading import jobs as loading
 from assayer.operators import merging
 from assayer.operators.cleaning import classify_purchases
+from assayer.sources.files import shared_folder
 from assayer.sources.results import KeyedTable, read_result
 from assayer.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, day, read_rows, stop_at_commit, tuples, write_tables
@@ -84,6 +85,27 @@ def test_the_incremental_merge_resumes_and_ignores_what_it_has_merged(spark, odd
     assert table.read_batches({1_000}).count() == 0
 
 
+def test_a_lower_load_and_a_row_added_to_a_merged_load_are_caught_up(spark, tmp_path):
+    def deliver(name: str, *rows: tuple) -> str:
+        purchases = [(1, 1, None, number, day(number), day(9), load) for load, number in rows]
+        return write_tables(tmp_path / "in", name, purchase_summary=purchases)
+
+    job, out = loading.incremental_expiry_merge, tmp_path / "out"
+    job(spark, deliver("first", (1, 1), (3, 3)), out)
+    data_dir = deliver("late", (2, 2), (3, 4))
+    assert_rows(job(spark, data_dir, out).selectExpr("timestamp_millis(expire_ms)"), [[day(n)] for n in (31, 61, 91, 121)])
+    assert_matches_sql(job(spark, data_dir, out), job, data_dir)
+    assert len(KeyedTable(spark, out / "current_purchases", ["transaction_id"]).batch_ids()) == 4
+
+
+@pytest.mark.parametrize("job", [expiry.stack_purchase_expiry, loading.quarantine_bad_purchases])
+def test_a_job_that_stores_its_result_leaves_no_scratch(spark, odd_dir, tiny_slices, job):
+    scratch = Path(shared_folder(spark), "assayer/scratch")
+    before = set(scratch.glob("*"))
+    assert job(spark, odd_dir).count() > 0
+    assert set(scratch.glob("*")) == before
+
+
 def test_a_purchase_that_changes_hands_corrects_both_chains(spark, tmp_path):
     rows = [(1, 1, None, 1, day(0), day(0), 1), (1, 1, None, 2, day(1), day(1), 1), (2, 1, None, 3, day(2), day(2), 1)]
     data_dir = write_tables(tmp_path, purchase_summary=[*rows, (2, 1, None, 1, day(0), day(9), 2)])

@@ -27,6 +27,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "test_suites": _suites(rng),
         "test_case_rows": _case_rows(rng),
         "test_run_history": _run_history(rng),
+        "scheduler_heartbeat": [(beat, _sometimes_null(rng, _time(rng))) for beat in range(30)] * 2,
     }
 
 

@@ -98,3 +98,19 @@ def test_a_chain_too_long_for_64_bits_has_no_expiry_and_stops_no_job(spark):
     still_fits = current_expiries(totals.where("slot < 3"), ["key"])
     assert_rows(still_fits.select("expire_ms"), [[ms(day(0)) + 90 * 10**9 * DAY_MS]])
     assert_rows(current_expiries(totals, ["key"]).select("purchase_count", "expire_ms"), [(5 * 10**9, None)])
+
+
+def test_every_expiry_that_fits_in_64_bits_is_exact(spark):
+    period = 30 * DAY_MS
+    starts = (ms(day(0)), -9 * 10**15, (2**63 - 1) % period)
+    rows = [(start, (2**63 - 1 - start) // period + beyond) for start in starts for beyond in (0, 1, 10**12)]
+    moved = frame(spark, rows, "start bigint, n bigint").select("*", Stacking().shifted(F.col("start"), F.col("n")))
+    assert_rows(moved, [(start, n, start + n * period if start + n * period < 2**63 else None) for start, n in rows])
+
+
+def test_a_long_chain_of_lapses_gives_no_row_a_list(spark, capsys):
+    purchases = spark.range(16_000).select(F.lit(1).alias("key"), "id", F.timestamp_millis(F.col("id") * 40 * DAY_MS).alias("at"))
+    stacked = stack_expiry(purchases, ["key"], ["id"], "at", rule=UnevenStacking())
+    stacked.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert stacked.where(F.col("expire_ms") == F.unix_millis("at") + 30 * DAY_MS).count() == 16_000

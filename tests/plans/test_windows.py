@@ -9,7 +9,6 @@ from assayer.plans.windows import (
     SLICE,
     OrderedGroups,
     running_count,
-    running_list,
     running_max,
     running_min,
     running_sum,
@@ -34,7 +33,7 @@ def test_running_values_equal_those_of_a_plain_window(spark, tiny_slices, by, le
     groups = OrderedGroups.of(df, by, ["lead", "n"])
     computed = groups.running(
         total=running_sum("value"), seen=running_count("n"), low=running_min("value").before()
-    ).running(peak=running_max("total"), marks=running_list(mark))
+    ).running(peak=running_max("total"), last_mark=running_max(mark))
 
     order = Window.partitionBy(*by).orderBy("lead", "n")
     expected = df.select(
@@ -42,9 +41,9 @@ def test_running_values_equal_those_of_a_plain_window(spark, tiny_slices, by, le
         F.coalesce(F.sum("value").over(order), F.lit(0)).alias("total"),
         F.count("n").over(order).alias("seen"),
         F.min("value").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("*", F.max("total").over(order), F.collect_list(mark).over(order).cast("string"))
+    ).select("*", F.max("total").over(order), F.max(mark).over(order))
     assert groups.hot_rows is not None
-    assert_rows(computed.rows.withColumn("marks", F.col("marks").cast("string")), tuples(expected))
+    assert_rows(computed.rows, tuples(expected))
 
 
 @pytest.mark.parametrize(

@@ -1,0 +1,38 @@
+"""What a micro-batch reads of the stream's past."""
+
+from unittest.mock import patch
+
+from assayer.plans.joins import near_values_of
+from assayer.streaming.runner import LOOKUP_PAGE_ROWS, History
+from tests.support import assert_rows, frame
+
+BATCH_ROWS = 20_000
+
+
+def rows_scanned(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_one_old_key_in_each_batch_costs_pages_and_not_the_whole_past(spark, tmp_path):
+    def batch(number: int):
+        ids = spark.range(number * BATCH_ROWS, (number + 1) * BATCH_ROWS, numPartitions=1)
+        return ids.selectExpr(f"if(id % {BATCH_ROWS} = 0, 7, id) AS key")
+
+    history = History(spark, str(tmp_path), ["key"], condense=lambda rows: rows.distinct())
+    with patch("assayer.streaming.runner.rows_with_keys", lambda stored, *_: stored.limit(0)):
+        for number in range(29):
+            history.add(batch(number), number)
+    recalled = history.add(batch(29), 29)
+
+    uncompacted_batches = 12
+    assert recalled.count() == BATCH_ROWS + 1 + uncompacted_batches
+    scanned = rows_scanned(near_values_of(history.table.read_without(29), batch(29), "key"))
+    assert scanned <= 2 * LOOKUP_PAGE_ROWS * (1 + uncompacted_batches) < BATCH_ROWS
+
+
+def test_narrowing_keeps_every_wanted_value_however_scattered(spark):
+    values = [[value] for value in (-(2**63), 2**63 - 1, *(n * 2**56 for n in range(-60, 60)))]
+    table = frame(spark, [*values, [None]], "key bigint")
+    assert_rows(near_values_of(table, table, "key"), values)
+    assert_rows(near_values_of(table, table.where("key IS NULL"), "key"), [])

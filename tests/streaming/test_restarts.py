@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, day, session_settings
 
 # Each job, the table at whose second commit it dies, and whether that commit still goes through.
 STOPS = [
-    (jobs.stream_load_monitor, "healthy_loads", False),
+    (jobs.stream_load_monitor, "load_verdicts", False),
     (jobs.stream_hourly_volume, "hourly_volume", True),
     (jobs.stream_current_expiry, "current_expiries", False),
     (jobs.stream_distinct_purchases, "distinct_purchases", False),
@@ -43,7 +43,21 @@ def test_shuffled_files_with_a_stop_and_a_later_arrival(spark, tmp_path, job, ta
         assert_matches_sql(job(spark, data_dir, out_dir), job, data_dir)
 
 
-def test_a_load_is_admitted_and_withdrawn_as_a_whole(spark, tmp_path):
+@pytest.mark.parametrize(("table", "skip"), [("load_verdicts", 1), ("healthy_loads", 0)])
+def test_no_part_of_a_bad_load_is_ever_written_downstream(spark, tmp_path, table, skip):
+    for name, rows in {"first": [(1, 10, 1), (2, 20, 1)], "rest": [(1, 11, 0), (2, 21, 2)]}.items():
+        purchases = [(1, 1, None, number, day(days), day(9), load) for load, number, days in rows]
+        data_dir = write_tables(tmp_path / "in", name, purchase_summary=purchases, load_log=[])
+    with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        with stop_at_commit(table, skip), pytest.raises((StreamingQueryException, InterruptedError), match="stopped by"):
+            jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
+        jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
+    every_file = spark.read.parquet(f"{tmp_path}/out/healthy_loads/data/*")
+    assert_rows(every_file.select("transaction_id").distinct(), [[20], [21]])
+    assert read_result(spark, tmp_path / "out/healthy_loads").count() == 2
+
+
+def test_a_load_reopened_by_a_later_call_is_admitted_or_withdrawn_as_a_whole(spark, tmp_path):
     def deliver(name: str, *rows: tuple) -> None:
         purchases = [(1, 1, None, number, day(days), day(9), load) for load, number, days in rows]
         data_dir = write_tables(tmp_path / "in", name, purchase_summary=purchases, load_log=[])
@@ -83,3 +97,14 @@ def test_a_stream_can_keep_running(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(table.read().select("transaction_id"), [[1], [2]])
+
+
+def test_heartbeats_alone_raise_alerts_and_a_restart_repeats_none(spark, tmp_path):
+    beats = [(1, day(0)), (2, day(0, minutes=61))]
+    data_dir, out_dir = write_tables(tmp_path / "in", purchase_summary=[], scheduler_heartbeat=beats), tmp_path / "out"
+    with stop_at_commit("silence_alerts"), pytest.raises(StreamingQueryException, match="stopped by"):
+        jobs.stream_guard_on_silence(spark, data_dir, out_dir)
+    write_tables(tmp_path / "in", "later", scheduler_heartbeat=[(3, day(0, hours=2))])
+    jobs.stream_guard_on_silence(spark, data_dir, out_dir)
+    alerts = read_result(spark, out_dir / "silence_alerts").select("checked_at", "silent_runs")
+    assert_rows(alerts, [(day(0, hours=hour), hour + 1) for hour in range(3)])

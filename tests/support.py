@@ -127,10 +127,8 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which each input table is a view."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'Asia/Kathmandu'")
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
