@@ -34,7 +34,9 @@ class Words(NamedTuple):
         return as_lists(taken.values, taken.offsets.to_numpy()[self.bounds])
 
 
-def map_texts(convert: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], result_type: str, block_bytes: int) -> Column:
+def map_texts(
+    convert: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], result_type: str, block_bytes: int
+) -> Column:
     """A column computed from ``text`` (null: empty) by a function that gets a task's texts in bounded blocks."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -94,7 +94,7 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixer:
-    """``table`` holds both packed counts of each slot in 32 bits; ``parameters`` are laid out as ``first_parameters``."""
+    """``table`` holds both packed counts of each slot in 32 bits; ``parameters`` are as in ``first_parameters``."""
 
     table: np.ndarray
     parameters: np.ndarray
@@ -108,7 +108,9 @@ class Mixer:
             lengths[first : first + events_at_once] = surprise.sum(axis=1) / np.log(2)
         return lengths
 
-    def learn(self, events: np.ndarray, counts: np.ndarray, rate: float = 0.08, events_at_once: int = 512) -> np.ndarray:
+    def learn(
+        self, events: np.ndarray, counts: np.ndarray, rate: float = 0.08, events_at_once: int = 512
+    ) -> np.ndarray:
         """Adapt the parameters online: predict a few events, then step against the error. Gives each one's use.
 
         An event is predicted from counts that leave out one occurrence of it, as if it were new. Otherwise the mixer
@@ -121,7 +123,8 @@ class Mixer:
             weight = np.broadcast_to(counts[first : first + events_at_once, None], seen.bits.shape)
             mix_error, map_error = (weight * (seen.bits - _squash(odds)) for odds in (seen.mixed, seen.refined))
             places = np.concatenate([_weight_places(seen.gates), [seen.map_point, seen.map_point + 1]])
-            pulls = np.concatenate([seen.inputs * mix_error, [map_error * (1 - seen.map_share), map_error * seen.map_share]])
+            map_pulls = [map_error * (1 - seen.map_share), map_error * seen.map_share]
+            pulls = np.concatenate([seen.inputs * mix_error, map_pulls])
             gradient = np.bincount(places.ravel(), pulls.ravel(), size)
             squares += gradient**2
             self.parameters[:] += rate * gradient / np.sqrt(squares)

@@ -77,7 +77,7 @@ class LanguageModel:
         return cls(languages, logits / np.float32(_temperature(logits, calibration)))
 
     def identify(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-        """Add the likeliest language ``lang_pred`` of each ``text``, its calibrated probability ``score``, and ``rejected``.
+        """Add each text's likeliest language ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
         A text is rejected if its score is below ``min_confidence``: by default, if the prediction is more likely
         wrong than right. Subwords that were never seen carry no evidence, so an unknown script scores low.
@@ -137,7 +137,8 @@ def _subwords(words: pa.Array) -> pa.ListArray:
 def _subword_shares(texts: pa.Array) -> pa.StructArray:
     """Each text as its distinct subword buckets and the share of its subwords that falls into each."""
     words = words_of(texts)
-    counted = [np.unique(text.values.to_numpy(), return_counts=True) for text in words.spell_out(_subwords(words.distinct))]
+    per_text = words.spell_out(_subwords(words.distinct))
+    counted = [np.unique(subwords.values.to_numpy(), return_counts=True) for subwords in per_text]
     return as_structs(
         buckets=pa.array([buckets for buckets, _ in counted], pa.list_(pa.int32())),
         shares=pa.array([np.float32(counts / counts.sum()) for _, counts in counted], pa.list_(pa.float32())),
@@ -182,7 +183,11 @@ def _temperature(logits: np.ndarray, examples: list[_Example]) -> float:
     averages = np.array([shares @ logits[buckets] for _, buckets, shares in examples], np.float64)
     languages, doubt = logits.shape[1], 1 / (len(examples) + 2)
     targets = np.eye(languages)[[example.label for example in examples]] * (1 - doubt) + doubt / languages
-    return min(np.geomspace(0.05, 20, 121), key=lambda tried: -(targets * np.log(_softmax(averages / tried) + 1e-300)).sum())
+
+    def log_loss(temperature: float) -> float:
+        return -(targets * np.log(_softmax(averages / temperature) + 1e-300)).sum()
+
+    return min(np.geomspace(0.05, 20, 121), key=log_loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -233,7 +233,9 @@ def _merge(tallies: list[Tally], sort: str = "stable") -> Tally:
     return keys[firsts], np.add.reduceat(counts, firsts)
 
 
-def _measure(table: Broadcast, parameters: np.ndarray, frequent: Broadcast, blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _measure(
+    table: Broadcast, parameters: np.ndarray, frequent: Broadcast, blocks: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
     coder = _RememberingCoder(Mixer(table.value, parameters))
     for block in blocks:
         bits, n_bytes = map(np.concatenate, zip(*map(coder.measure, text_blocks(block, MEGABYTE // 2))))

@@ -106,7 +106,8 @@ class _Replay:
         urgent = np.minimum(left_ranks, right_ranks) < rank
         if urgent.any():
             now = self._defer_after(at[urgent], standing, rank)[standing.searchsorted(at)]
-            at, before, after, left_ranks, right_ranks = (part[now] for part in (at, before, after, left_ranks, right_ranks))
+            at, before, after = at[now], before[now], after[now]
+            left_ranks, right_ranks = left_ranks[now], right_ranks[now]
 
         gone = self.next[at]
         self.tokens[at], self.tokens[gone], self.pair_ranks[gone] = rank, _MERGED_AWAY, _NO_MERGE

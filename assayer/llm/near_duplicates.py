@@ -10,10 +10,12 @@ Comparisons run in tiles of bounded size: first on sketches, and for the pairs t
 Step 4 is quadratic only among texts that share over half of their shingles and still are not near copies.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +125,10 @@ def _followers(suspects: DataFrame, tile_documents: int) -> DataFrame:
     """
     weight = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1)) / tile_documents
     members = suspects.select(
-        "node", weight.alias("weight"), F.size("lists").alias("n_lists"), F.posexplode("lists").alias("position", "list")
+        "node",
+        weight.alias("weight"),
+        F.size("lists").alias("n_lists"),
+        F.posexplode("lists").alias("position", "list"),
     ).select("node", "weight", "n_lists", "position", "list.*")
     leaders = members.groupBy("value").agg(
         F.max_by("node", F.struct("n_lists", -F.col("node"))).alias("leader"), F.ceil(F.sum("weight")).alias("blocks")
@@ -184,21 +189,26 @@ def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
 
 def _compare(method: BottomK, suspects: DataFrame, tiles: DataFrame) -> DataFrame:
     """The links found in the tiles. A text is sent only to tiles in which its sketch left a pair to check."""
-    tasks = task_count(suspects.sparkSession)
     sketched = tiles.join(suspects, "node").select(
         *("tile", "node", "probes", "component", "mirrored", "n_shingles", "sketch", "required"),
         F.slice("lists.value", 1, F.col("position")).alias("earlier"),
     )
-    screened = sketched.repartition(tasks, "tile").groupBy("tile").applyInArrow(lambda tile: method.screen(tile), SCREENED_TYPE)
-    with_texts = screened.join(suspects.select("node", "text"), "node")
-    return with_texts.repartition(tasks, "tile").groupBy("tile").applyInArrow(lambda tile: method.verify(tile), LINK_TYPE)
+    screened = _tile_by_tile(sketched, method.screen, SCREENED_TYPE)
+    return _tile_by_tile(screened.join(suspects.select("node", "text"), "node"), method.verify, LINK_TYPE)
+
+
+def _tile_by_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], result_type: str) -> DataFrame:
+    """A tile's work far outweighs its bytes, so Spark must not merge tasks by their size."""
+    tiles = rows.repartition(task_count(rows.sparkSession), "tile").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: work(tile), result_type)
 
 
 def _with_winners(texts: DataFrame, components: DataFrame) -> DataFrame:
     """For each text in a group of several rows: the group's least id, and whether this text ``wins`` it."""
     grouped = texts.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(grouped.select("digest", "first_id", F.coalesce("component", "node").alias("component")))
-    winners = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("winner"))
-    return salted_join(grouped, winners, ["component"]).select(
-        "digest", F.col("winner.first_id").alias("component_id"), (F.col("winner.digest") == F.col("digest")).alias("wins")
+    precedence = F.struct(F.isnull("first_id"), "first_id", "digest")
+    winners = grouped.groupBy("component").agg(F.min(precedence).alias("winner"))
+    return salted_join(grouped, winners, ["component"]).selectExpr(
+        "digest", "winner.first_id AS component_id", "winner.digest = digest AS wins"
     )

@@ -138,6 +138,9 @@ def _with_equal_neighbour(entries: Column, key: Callable[[Column], Column]) -> C
     """The entries whose ``key``, which must lead their sort order, occurs more than once."""
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bind(F.sort_array(entries), repeated)

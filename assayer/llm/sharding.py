@@ -7,7 +7,6 @@ first. Documents without links cut no link wherever they go, so they fill the pl
 Only counts per shard and per pair of shards are fetched, and no task sorts a whole shard.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -75,7 +74,7 @@ def move_quotas(wishes: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane, i
 
     Opposite wishes are swapped, which needs no room. Other wishes take free places, and so free places behind them.
     """
-    quotas = {(source, target): min(count, wishes.get((target, source), 0)) for (source, target), count in wishes.items()}
+    quotas = {lane: min(count, wishes.get(lane[::-1], 0)) for lane, count in wishes.items()}
     room = list(room)
     for lane in sorted(wishes):
         source, target = lane
@@ -93,7 +92,7 @@ def _propagate(nodes: DataFrame, arcs: DataFrame, capacities: list[int], passes:
     loads, idle_passes = _even_counts(labels.count(), shards), 0
     for number in range(passes):
         wishes = materialize(_wishes(labels, arcs, follow_smaller=number % 2 == 0))
-        lanes = Counter({(source, target): n for source, target, n in wishes.groupBy("shard", "target").count().collect()})
+        lanes = {(source, target): n for source, target, n in wishes.groupBy("shard", "target").count().collect()}
         quotas = move_quotas(lanes, [capacity - load for capacity, load in zip(capacities, loads)])
         idle_passes = 0 if quotas else idle_passes + 1
         if idle_passes == 2:

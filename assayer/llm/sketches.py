@@ -40,7 +40,7 @@ class BottomK:
             raise ValueError("shingle_words and k must be positive, and percent from 1 to 100")
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's number of shingles, its sketch, and how many of its values a linked text is ``required`` to have."""
+        """Each text's number of shingles, its sketch, and how many of its values are ``required`` for a link."""
         sets = list(self._hashed_sets(texts))
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
         kept, share = np.minimum(sizes, self.k), self.percent / 100
@@ -71,7 +71,8 @@ class BottomK:
         left, right = np.nonzero(is_open)
         rows = pa.concat_tables([probes, targets]).combine_chunks()
         right, required = right + len(probes), rows["required"].to_numpy()
-        likely = self._shared_in_union(rows["sketch"].chunk(0), left, right) >= np.maximum(required[left], required[right])
+        shared = self._shared_in_union(rows["sketch"].chunk(0), left, right)
+        likely = shared >= np.maximum(required[left], required[right])
         left, right, nodes = left[likely], right[likely], rows["node"].to_numpy()
 
         involved = np.union1d(left, right)
@@ -140,10 +141,12 @@ class BottomK:
 
 def _share_a_value(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """For each left and each right list, whether they have a value in common."""
-    sides = [(lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy(), len(lists)) for lists in (left, right)]
-    common, marks = np.intersect1d(sides[0][0], sides[1][0]), []
-    for values, owners, count in sides:
-        is_common = np.isin(values, common)
-        marks.append(np.zeros((count, len(common)), np.float32))
-        marks[-1][owners[is_common], common.searchsorted(values[is_common])] = 1
-    return marks[0] @ marks[1].T > 0
+    common = np.intersect1d(left.flatten(), right.flatten())
+
+    def marks(lists: pa.ListArray) -> np.ndarray:
+        values, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        has_value, is_common = np.zeros((len(lists), len(common)), np.float32), np.isin(values, common)
+        has_value[owners[is_common], common.searchsorted(values[is_common])] = 1
+        return has_value
+
+    return marks(left) @ marks(right).T > 0

@@ -20,7 +20,7 @@ _LENGTHS_PER_BUCKET = 256
 
 @dataclass(frozen=True)
 class LengthHistogram:
-    """``table`` has a row per length ``n_tokens``: its ``n_docs``, and the ``longer_docs`` with their ``longer_tokens``."""
+    """``table`` has a row per length ``n_tokens``: its ``n_docs``, the ``longer_docs`` and their ``longer_tokens``."""
 
     table: DataFrame
 
@@ -35,11 +35,13 @@ class LengthHistogram:
         lengths = counted.select(F.coalesce(length, F.lit(0)).cast("bigint").alias("n_tokens"))
         histogram = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
         suffixes = {"longer_docs": docs, "longer_tokens": docs * length}
-        return cls(materialize(totals_before(histogram, [], -F.floor(length / _LENGTHS_PER_BUCKET), [-length], suffixes)))
+        longest_first = -F.floor(length / _LENGTHS_PER_BUCKET)
+        return cls(materialize(totals_before(histogram, [], longest_first, [-length], suffixes)))
 
     def totals(self) -> tuple[int, int]:
         """The numbers of documents and of tokens, which are the suffix sums from the shortest length on."""
-        docs, tokens = self.table.selectExpr("max(longer_docs + n_docs)", "max(longer_tokens + n_docs * n_tokens)").first()
+        sums = self.table.selectExpr("max(longer_docs + n_docs)", "max(longer_tokens + n_docs * n_tokens)")
+        docs, tokens = sums.first()
         return docs or 0, tokens or 0
 
     def profile(self) -> DataFrame:
@@ -83,5 +85,6 @@ class LengthHistogram:
                 for suffix, total in (("longer_docs", docs), ("longer_tokens", tokens))
             )
             remaining = (tokens - longer_tokens + limit * longer_docs).alias("truncated_tokens")
-            answers.append(F.struct(F.lit(limit).cast("bigint").alias("limit"), longer_docs.alias("longer_docs"), remaining))
+            asked = F.lit(limit).cast("bigint").alias("limit")
+            answers.append(F.struct(asked, longer_docs.alias("longer_docs"), remaining))
         return self.table.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))

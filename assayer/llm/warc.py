@@ -76,8 +76,9 @@ class WarcArchive:
             F.sha2(payload, 256).alias("payload_digest"),
         )
         revisits = _revisits(described, min_revisit_bytes).toDF("revisit_id", "revisit_digest", "refers_to")
-        is_revisit = [F.col("page_id").eqNullSafe(F.col("revisit_id")), F.col("payload_digest") == F.col("revisit_digest")]
-        records = described.join(broadcast_if_small(revisits, 120), is_revisit, "left").select(*described.columns, "refers_to")
+        is_revisit = F.expr("page_id <=> revisit_id AND payload_digest = revisit_digest")
+        joined = described.join(broadcast_if_small(revisits, 120), is_revisit, "left")
+        records = joined.select(*described.columns, "refers_to")
         write = partial(_write_records, full_uri(spark, f"{path}/records"), uuid.uuid4(), datetime.now(UTC))
         records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
         return cls(spark, path)
@@ -94,12 +95,12 @@ class WarcArchive:
         """
         places = (self.index() if selected is None else selected).select("file", "offset", "length")
         # The index rows are tiny beside their records, so Spark must not merge tasks by their size.
-        ordered = places.repartitionByRange(task_count(self.spark), "file", "offset").sortWithinPartitions("file", "offset")
+        dealt = places.repartitionByRange(task_count(self.spark), "file", "offset")
         read = partial(_read_records, full_uri(self.spark, f"{self.path}/records"))
-        return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
+        return dealt.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
     def pages(self, selected: DataFrame | None = None) -> DataFrame:
-        """The ``page_id``, ``url`` and ``html`` of some index rows, with revisits resolved. Each payload is read once."""
+        """The ``page_id``, ``url`` and ``html`` of some index rows, revisits included. Each payload is read once."""
         wanted = (self.index() if selected is None else selected).select("page_id", "url", "payload_digest")
         responses = self.index().where(F.col("record_type") == "response").dropDuplicates(["payload_digest"])
         needed = materialize(responses.join(wanted.select("payload_digest").distinct(), "payload_digest"))
@@ -110,7 +111,7 @@ class WarcArchive:
 def coalesce_ranges(
     ranges: Iterable[tuple[int, int]], max_gap: int = 64 * 1024, max_read: int = 2 * MEGABYTE
 ) -> Iterator[list[tuple[int, int]]]:
-    """Group sorted ranges ``(start, end)`` into reads that skip no gap over ``max_gap`` and stay within ``max_read``."""
+    """Group sorted ranges ``(start, end)`` into reads of up to ``max_read`` that skip no gap over ``max_gap``."""
     group: list[tuple[int, int]] = []
     for start, end in ranges:
         if group and (start - group[-1][1] > max_gap or end - group[0][0] > max_read):
@@ -165,12 +166,12 @@ def _format_record(page: dict, archive_id: uuid.UUID, stamp: str) -> bytes:
         "WARC-Target-URI": quote(page["url"] or "about:blank", safe=punctuation),
         "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "Page-ID": page["page_id"],
+        "Refers-To-Page-ID": page["refers_to"],
     }
     if page["record_type"] == "response":
         block += page["payload"]
     else:
-        original = page["refers_to"]
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["refers_to"])}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     return _format_head("WARC/1.1", fields) + block + _BLANK_LINE
 
