@@ -52,7 +52,8 @@ def test_a_view_follows_every_commit_until_another_table_takes_its_name(spark, t
 def test_sql_never_sees_a_release_that_failed(spark, tmp_path):
     def attempt(*ids_in_time_order: int) -> None:
         charges = [(number, 1, 1, day(n), 499, "USD", "captured", None) for n, number in enumerate(ids_in_time_order)]
-        release(spark, write_tables(tmp_path / str(ids_in_time_order[0]), payment_transaction=charges), tmp_path / "out")
+        folder = tmp_path / str(ids_in_time_order[0])
+        release(spark, write_tables(folder, payment_transaction=charges), tmp_path / "out")
 
     attempt(1, 2)
     assert main(["expose", f"{tmp_path}/out/released_purchases", "default.released"]) == 0

@@ -93,7 +93,8 @@ def test_a_lower_load_and_a_row_added_to_a_merged_load_are_caught_up(spark, tmp_
     job, out = loading.incremental_expiry_merge, tmp_path / "out"
     job(spark, deliver("first", (1, 1), (3, 3)), out)
     data_dir = deliver("late", (2, 2), (3, 4))
-    assert_rows(job(spark, data_dir, out).selectExpr("timestamp_millis(expire_ms)"), [[day(n)] for n in (31, 61, 91, 121)])
+    expiries = job(spark, data_dir, out).selectExpr("timestamp_millis(expire_ms)")
+    assert_rows(expiries, [[day(n)] for n in (31, 61, 91, 121)])
     assert_matches_sql(job(spark, data_dir, out), job, data_dir)
     assert len(KeyedTable(spark, out / "current_purchases", ["transaction_id"]).batch_ids()) == 4
 

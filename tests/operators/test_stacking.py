@@ -109,7 +109,7 @@ def test_every_expiry_that_fits_in_64_bits_is_exact(spark):
 
 
 def test_a_long_chain_of_lapses_gives_no_row_a_list(spark, capsys):
-    purchases = spark.range(16_000).select(F.lit(1).alias("key"), "id", F.timestamp_millis(F.col("id") * 40 * DAY_MS).alias("at"))
+    purchases = spark.range(16_000).selectExpr("1 AS key", "id", f"timestamp_millis(id * {40 * DAY_MS}) AS at")
     stacked = stack_expiry(purchases, ["key"], ["id"], "at", rule=UnevenStacking())
     stacked.explain()
     assert "collect_list" not in capsys.readouterr().out

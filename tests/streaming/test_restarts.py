@@ -49,7 +49,8 @@ def test_no_part_of_a_bad_load_is_ever_written_downstream(spark, tmp_path, table
         purchases = [(1, 1, None, number, day(days), day(9), load) for load, number, days in rows]
         data_dir = write_tables(tmp_path / "in", name, purchase_summary=purchases, load_log=[])
     with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
-        with stop_at_commit(table, skip), pytest.raises((StreamingQueryException, InterruptedError), match="stopped by"):
+        stopped = pytest.raises((StreamingQueryException, InterruptedError), match="stopped by")
+        with stop_at_commit(table, skip), stopped:
             jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
         jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
     every_file = spark.read.parquet(f"{tmp_path}/out/healthy_loads/data/*")
