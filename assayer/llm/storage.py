@@ -1,12 +1,13 @@
 """Reaching files that are not tables: vocabularies where the job is submitted, and shared files from tasks."""
 
 import os
+import pickle
 import uuid
 from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,16 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def once_per_worker(spark: SparkSession, loaded: object) -> Broadcast:
+    """Broadcast a loaded vocabulary with its code. Each Python worker then keeps one copy for all of its tasks."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(loaded),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark would give it, so that no task mistakes it for one on its own disk."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -8,6 +8,7 @@ Each task writes one range of ``doc_id`` to its own file, whose last sequence is
 therefore shuffled once and the ids never. Spark commits a manifest that lists the files of successful attempts.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,18 +18,20 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assayer.llm.batches import MEGABYTE, as_binaries, as_lists, as_structs, bounds_of, text_blocks, words_of
 from assayer.llm.columns import text_or_empty
-from assayer.llm.storage import attempt_file_name, create_file, full_uri, open_file
+from assayer.llm.storage import attempt_file_name, create_file, full_uri, once_per_worker, open_file
 from assayer.plans.sizing import task_count
 
 SEQUENCES_PER_BATCH = 256
 
+_REMEMBERED_WORD_BYTES = 16 * MEGABYTE
 _MANIFEST = "part bigint, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 # A document is listed with the sequence in which it starts; ``start`` counts ids from the beginning of the file.
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
@@ -47,8 +50,8 @@ class Encoder(Protocol):
 class LibraryTokenizer:
     """A tokenizer file of the ``tokenizers`` library, applied without added special tokens, padding or truncation.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word of a block
-    is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
+    encoded alone and a bounded number of them remembered, which gives the same ids many times faster.
     """
 
     block_bytes = 24 * MEGABYTE
@@ -58,25 +61,34 @@ class LibraryTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode_texts(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of a block of texts, in order and in several parts."""
         parts = text_blocks(texts, 2 * MEGABYTE)
         if not self._by_word:
-            return map(self._encode_whole, parts)
+            return map(self._encode_each, parts)
         split = list(map(words_of, parts))
         shared = pa.chunked_array([words.distinct for words in split]).dictionary_encode().chunks
-        tokens = pa.concat_arrays(list(map(self._encode_words, text_blocks(shared[-1].dictionary, 64 * 1024))))
+        tokens = self._encode_words(shared[-1].dictionary)
         return (words.spell_out(tokens.take(places.indices)) for words, places in zip(split, shared))
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array(encoded, pa.list_(pa.int32()))
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoded.ids, np.int32), bounds_of(lengths))
+        """Frequent words turn up early, so the memory just stops growing when it is full."""
+        places = pc.index_in(words, value_set=self._known_words)
+        new = words.filter(places.is_null())
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        new_places = pa.array(np.arange(len(self._known_ids), len(ids), dtype=np.int32))
+        if self._known_words.nbytes < _REMEMBERED_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        # Spark's tasks use every core already, and the library is quickest on calls that fit in a core's cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (each.ids for few in text_blocks(texts, 2048) for each in encode(few.to_pylist()))
+        return pa.array(encoded, pa.list_(pa.int32()), size=len(texts))
 
 
 @dataclass(frozen=True)
@@ -98,15 +110,17 @@ class TokenStore:
             raise ValueError("sequence_length must be positive, and end_id not negative")
         spark, order = docs.sparkSession, ["doc_id", "tiebreak"]
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        ordered = texts.withColumn("tiebreak", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-        write = partial(_write_file, full_uri(spark, f"{path}/sequences"), encoder, end_id, sequence_length)
-        ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
+        dealt = texts.withColumn("tiebreak", F.xxhash64("text")).repartitionByRange(*order)
+        folder = full_uri(spark, f"{path}/sequences")
+        write = partial(_write_file, folder, once_per_worker(spark, encoder), end_id, sequence_length)
+        dealt.sortWithinPartitions(*order).mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
         return cls(spark, path)
 
     def manifest(self) -> DataFrame:
-        """One row per file, with its counts and the numbers of its ``first_token`` and ``first_sequence`` in the store."""
+        """One row per file, with its counts and the store-wide numbers ``first_token`` and ``first_sequence``."""
         earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        firsts = {f"first_{unit}": F.coalesce(F.sum(f"n_{unit}s").over(earlier), F.lit(0)) for unit in ("token", "sequence")}
+        before = {unit: F.sum(f"n_{unit}s").over(earlier) for unit in ("token", "sequence")}
+        firsts = {f"first_{unit}": F.coalesce(total, F.lit(0)) for unit, total in before.items()}
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest").withColumns(firsts)
 
     def documents(self, packed: bool = False) -> DataFrame:
@@ -196,13 +210,13 @@ class _Packer:
 
 
 def _write_file(
-    folder: str, encoder: Encoder, end_id: int, length: int, batches: Iterator[pa.RecordBatch]
+    folder: str, shipped: Broadcast, end_id: int, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Encode a task's sorted documents into one file, and give its row of the manifest."""
     first = next(batches, None)
     if first is None:
         return
-    name = attempt_file_name(".arrow")
+    name, encoder = attempt_file_name(".arrow"), shipped.value
     packer = _Packer(np.uint16 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else np.uint32, end_id, length)
     encoded = (part for batch in chain([first], batches) for part in _encode_batch(encoder, batch))
     with create_file(folder, name) as file, pa.ipc.new_file(file, packer.schema) as writer:
@@ -226,6 +240,9 @@ def _read_files(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) ->
             for docs, ids in file.documents():
                 doc_ids, starts, lengths = docs.flatten()
                 bounds = bounds_of(lengths.to_numpy())
-                lists = as_binaries(ids.astype("<u4", copy=False), 4 * bounds) if packed else as_lists(ids.view(np.int32), bounds)
+                if packed:
+                    lists = as_binaries(ids.astype("<u4", copy=False), 4 * bounds)
+                else:
+                    lists = as_lists(ids.view(np.int32), bounds)
                 start = listed["first_token"] + starts.to_numpy()
                 yield pa.record_batch({"doc_id": doc_ids, "start": start, "n_tokens": lengths, "token_ids": lists})
