@@ -10,10 +10,15 @@ from assayer.plans.sizing import task_count
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark a stored table for broadcast if its rows are measured to fit; otherwise a join with it shuffles."""
+def fits_broadcast(df: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure a stored table, given the size of a row, and say whether every executor can hold it."""
     [size] = df.agg(F.sum(F.lit(row_bytes))).first()
-    return F.broadcast(df) if (size or 0) <= MAX_BROADCAST_BYTES else df
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to fit; otherwise a join with it shuffles."""
+    return F.broadcast(df) if fits_broadcast(df, row_bytes) else df
 
 
 def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import MEGABYTE, map_texts
 from assayer.llm.columns import text_digest, with_fields
-from assayer.llm.layout import broadcast_if_small
+from assayer.llm.layout import broadcast_if_small, fits_broadcast
 from assayer.llm.sketches import LINK_TYPE, SCREENED_TYPE, SKETCH_TYPE, BottomK
 from assayer.operators.graphs import connected_components
 from assayer.plans.joins import salted_join
@@ -57,16 +57,15 @@ class NearDuplicates:
             .groupBy("digest")
             .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         )
-        spare = materialize(rows.select("node").join(texts, "node", "anti"))
-        suspects = _suspects(docs, rows.join(broadcast_if_small(spare, 16), "node", "anti"))
+        copied = texts.where(F.col("copies") > 1).select("digest", F.col("node").alias("first_node"))
+        is_first = F.coalesce("first_node", "node") == F.col("node")
+        suspects = _suspects(docs, _join_by_digest(rows, copied, "left").where(is_first).drop("first_node"))
 
         compare = partial(_compare, method, suspects)
         followers = materialize(_followers(suspects, tile_documents))
         components = materialize(connected_components(compare(_leader_tiles(followers)), "a", "b"))
-        further = materialize(compare(_remaining_tiles(followers, components)))
-        if not further.isEmpty():
-            components = connected_components(further.union(components), "a", "b")
-        return cls(docs, rows, materialize(_with_winners(texts, components)))
+        merged = connected_components(compare(_remaining_tiles(followers, components)), "a", "b")
+        return cls(docs, rows, materialize(_with_winners(texts, _relabel(components, merged))))
 
     def assignments(self) -> DataFrame:
         """A row per document: ``doc_id``, ``n_shingles``, the least id of its group as ``component_id``, and ``kept``.
@@ -75,7 +74,7 @@ class NearDuplicates:
         in a group without any other.
         """
         groups = self._grouped_texts.select("digest", "component_id")
-        rows = salted_join(self._rows.select("doc_id", "digest", "n_shingles"), groups, ["digest"], "left")
+        rows = _join_by_digest(self._rows.select("doc_id", "digest", "n_shingles"), groups, "left")
         component_id = F.coalesce("component_id", "doc_id")
         kept = component_id.eqNullSafe(F.col("doc_id"))
         return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -83,7 +82,7 @@ class NearDuplicates:
     def survivors(self) -> DataFrame:
         """The documents with all their columns, with exactly one row left of each group: one with its least id."""
         keyed = self.docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-        alone = keyed.join(broadcast_if_small(self._grouped_texts.select("digest"), 64), "digest", "anti")
+        alone = _join_by_digest(keyed, self._grouped_texts.select("digest"), "anti")
         winners = self._grouped_texts.where("wins").select(F.col("digest").alias("winning_digest"), "component_id")
         is_winner = [F.col("digest") == F.col("winning_digest"), F.col("row.doc_id").eqNullSafe(F.col("component_id"))]
         first = keyed.join(broadcast_if_small(winners, 72), is_winner, "semi").dropDuplicates(["digest"])
@@ -95,6 +94,13 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _join_by_digest(rows: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+    """Broadcast a narrow table of texts if it is measured to fit, or else salt the join against much-copied texts."""
+    if fits_broadcast(texts, 72):
+        return rows.join(F.broadcast(texts), "digest", how)
+    return salted_join(rows, texts, ["digest"], how)
+
+
 def _suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The nodes that share enough values to have a link, with their text and the ``lists`` that they belong in.
 
@@ -109,9 +115,9 @@ def _suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         .where(F.size("shared") >= F.col("required"))
         .select("node", F.slice(F.sort_array("shared"), 1, F.size("shared") - F.col("required") + 1).alias("lists"))
     )
-    described = materialize(_among(sketches, listed, "node").join(listed, "node"))
+    described = _among(sketches, listed, "node")
     texts = _among(docs.select(_row_key(), "text"), described, "row_key").select(text_digest().alias("digest"), "text")
-    return materialize(described.join(texts.dropDuplicates(["digest"]), "digest"))
+    return materialize(described.join(listed, "node").join(texts.dropDuplicates(["digest"]), "digest"))
 
 
 def _among(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -188,7 +194,7 @@ def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _compare(method: BottomK, suspects: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The links found in the tiles. A text is sent only to tiles in which its sketch left a pair to check."""
+    """The links between components. A text is sent only to tiles in which its sketch left a pair to check."""
     sketched = tiles.join(suspects, "node").select(
         *("tile", "node", "probes", "component", "mirrored", "n_shingles", "sketch", "required"),
         F.slice("lists.value", 1, F.col("position")).alias("earlier"),
@@ -203,6 +209,13 @@ def _tile_by_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], result_
     return tiles.applyInArrow(lambda tile: work(tile), result_type)
 
 
+def _relabel(components: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each node's final ``component``, after some components and some lone nodes were ``merged``."""
+    moved = salted_join(components, merged.toDF("component", "final"), ["component"], "left")
+    relabelled = moved.select("node", F.coalesce("final", "component").alias("component"))
+    return relabelled.union(merged.join(components, "node", "anti"))
+
+
 def _with_winners(texts: DataFrame, components: DataFrame) -> DataFrame:
     """For each text in a group of several rows: the group's least id, and whether this text ``wins`` it."""
     grouped = texts.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))

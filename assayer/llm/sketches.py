@@ -81,14 +81,15 @@ class BottomK:
         return rows.select(["tile", "node", "component"]).append_column("partners", partners).take(involved)
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """Check screened pairs on their full sets, and give just enough links ``(a, b)`` to connect what is linked.
+        """Check screened pairs on their full sets, and link each component ``b`` to the least one ``a`` it joins.
 
         The sets of hashes rule out most pairs quickly; a link is confirmed on the words themselves.
         """
         nodes, texts = tile["node"].to_pylist(), tile["text"].combine_chunks()
         hashes = [hashed for block in text_blocks(texts, MEGABYTE) for hashed in self._hashed_sets(block)]
         spelled = lru_cache(maxsize=2)(lambda row: self._spelled_set(texts[row].as_py()))
-        row_of, groups, links = {node: row for row, node in enumerate(nodes)}, tile["component"].to_numpy().copy(), []
+        row_of, components = {node: row for row, node in enumerate(nodes)}, tile["component"].to_numpy()
+        groups = components.copy()
         for one, partners in enumerate(tile["partners"]):
             for other in map(row_of.get, partners.as_py()):
                 if groups[one] == groups[other]:
@@ -97,9 +98,8 @@ class BottomK:
                 if self._is_linked(common, hashes[one], hashes[other]):
                     words, other_words = spelled(one), spelled(other)
                     if self._is_linked(words & other_words, words, other_words):
-                        groups[groups == groups[other]] = groups[one]
-                        links.append({"a": nodes[one], "b": nodes[other]})
-        return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+                        groups[groups == max(groups[one], groups[other])] = min(groups[one], groups[other])
+        return pa.table({"a": groups, "b": components}).filter(groups != components)
 
     def _is_linked(self, common: set | np.ndarray, one: set | np.ndarray, other: set | np.ndarray) -> bool:
         return 100 * len(common) >= self.percent * (len(one) + len(other) - len(common))

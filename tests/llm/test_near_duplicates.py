@@ -29,7 +29,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_rows(survivors, [(doc_id, "mine", "mine", "mine") for doc_id in [*range(11), 3, None, 20, 22, None]])
 
 
-def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark, tiny_slices):
+def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("assayer.llm.layout.MAX_BROADCAST_BYTES", -1)
     base, passage, chain = prose(300, seed=1), prose(90, seed=2), [prose(200, seed=3)]
     for step in range(15):
         chain.append(edited(chain[-1], 4, step))
