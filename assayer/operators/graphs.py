@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             break
         candidates = edges.select(F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near"))
         leader = F.min_by("near", F.xxhash64(F.lit(attempt), "near")) if attempt else F.min("near")
-        merges.append(materialize(candidates.groupBy("node").agg(leader.alias("component"))))
+        merges.append(candidates.groupBy("node").agg(leader.alias("component")))
         for end in ("a", "b"):
             joined = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = joined.drop(end).withColumnRenamed("component", end)
