@@ -25,9 +25,10 @@ def find_contamination(
     ``item_ids`` (sorted, each once), ``n_words``, and ``contaminated``: some words are hit, and they make up at
     least ``min_percent`` of the document. With ``slop``, a window also matches with so many words put into it.
 
-    A null or empty text has no words, as a document or as an item. Rows are judged by their own text, also if
-    their id is null or repeated. Items with one id count as one item; a null ``item_id`` hits words but is not
-    listed. An empty benchmark hits nothing. Input columns with a result's name are replaced.
+    A null or empty text has no words, as a document or as an item, and a long one is searched whole. Rows are judged
+    by their own text, also if their id is null or repeated. Items with one id count as one item; a null ``item_id``
+    hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows. Input columns with
+    a result's name are replaced.
     """
     matched = index.search(benchmark_windows(benchmark, window), slop)
     hit = F.flatten(F.transform("matches", lambda match: F.sequence(match["start"], match["end"] - 1)))

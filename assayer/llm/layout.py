@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.plans.lineage import materialize
 from assayer.plans.sizing import task_count
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -22,9 +23,9 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column | int) -> DataFrame:
 
 
 def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join stored ``rows``, whose ``key`` may be hot, to a ``lookup`` with one row per key.
+    """Join stored ``rows``, whose ``key`` may be hot, to a ``lookup`` with few rows per key.
 
-    The rows of a key are dealt to many tasks by the column ``spread_by``. Its lookup row is copied only to the
+    The rows of a key are dealt to many tasks by the column ``spread_by``. Its lookup rows are copied only to the
     tasks that got some, so a rare key costs one copy. ``how`` is inner or left.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
@@ -32,6 +33,21 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def sized_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, row_bytes: Column | int, how: str = "inner"
+) -> DataFrame:
+    """Join by broadcasting a stored ``lookup`` if it is measured to fit, and else by ``spread_lookup``."""
+    if fits_broadcast(lookup, row_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
+    return spread_lookup(thinned(rows, lookup, key) if how == "inner" else rows, lookup, key, spread_by, how)
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a shuffle, drop the rows whose integer ``key`` is not wanted, if the wanted keys fit in a broadcast."""
+    keys = materialize(wanted.select(key).distinct())
+    return rows.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys, 16) else rows
+
+
 def totals_before(
     rows: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.columns import bind, lower_ascii, split_words, text_or_empty, with_fields
-from assayer.llm.layout import broadcast_if_small
+from assayer.llm.layout import broadcast_if_small, sized_lookup, thinned
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_folder
 
@@ -69,10 +69,10 @@ class PhraseIndex:
             raise ValueError("slop must not be negative, and rarest must be from 1 to 30")
         phrases = phrases.where(F.size("words") > 0).select("label", "words").distinct()
         phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
-        spelled = broadcast_if_small(phrases, 64 + 16 * F.size("words") + F.octet_length(F.concat_ws("", "words")))
+        starts = self._intersect(self._anchors(phrases, rarest), slop)
+        phrase_bytes = 64 + 16 * F.size("words") + F.octet_length(F.concat_ws("", "words"))
         candidates = materialize(
-            self._intersect(self._anchors(phrases, rarest), slop)
-            .join(spelled, "phrase")
+            sized_lookup(starts, phrases, "phrase", "doc", phrase_bytes)
             .groupBy("doc")
             .agg(F.collect_list(F.struct("start", "label", "words")).alias("candidates"))
         )
@@ -82,11 +82,10 @@ class PhraseIndex:
         """The rarest terms of each phrase with their offsets. Each has a ``bit``, and ``all_bits`` is their sum."""
         terms = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
         terms = terms.select("phrase", "offset", F.xxhash64("word").alias("term"))
-        wanted = broadcast_if_small(materialize(terms.select("term").distinct()), 16)
-        lengths = materialize(self.postings.join(wanted, "term", "semi").groupBy("term").count())
+        lengths = materialize(thinned(self.postings, terms, "term").groupBy("term").count())
         of_phrase = Window.partitionBy("phrase")
         return materialize(
-            terms.join(broadcast_if_small(lengths, 24), "term", "left")
+            sized_lookup(terms, lengths, "term", "phrase", 24, "left")
             .withColumn("rank", F.row_number().over(of_phrase.orderBy("count", "offset")))
             .where(F.col("rank") <= rarest)
             .withColumn("bit", F.expr("shiftleft(1, rank - 1)"))
@@ -100,7 +99,7 @@ class PhraseIndex:
         """The ``(doc, phrase, start)`` on which all anchors agree, once each posting is moved back by its offset."""
         latest_start = F.col("position") - F.col("offset")
         return (
-            self.postings.join(broadcast_if_small(anchors, 48), "term")
+            sized_lookup(self.postings, anchors, "term", "doc", 48)
             .withColumn("start", F.explode(F.array(*(latest_start - gap for gap in range(slop + 1)))))
             .where(F.col("start") >= 0)
             .groupBy("doc", "phrase", "start", "all_bits")

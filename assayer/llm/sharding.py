@@ -25,7 +25,10 @@ Lane = tuple[int, int]
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` from the first document of each text to its copies: one per copy, not one per pair."""
+    """Links ``(a, b)`` from the first document of each text to its copies: one per copy, not one per pair.
+
+    Texts of any length are compared by their digest, and a null text equals an empty one.
+    """
     digests = materialize(docs.select("doc_id", text_digest().alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies"))
     linked = spread_lookup(digests, firsts.where(F.col("copies") > 1), "digest", "doc_id")
