@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import any_of
 from assayer.operators.checks import screen_ids_against_times
-from assayer.plans.lineage import materialize
 from assayer.sources.results import KeyedTable, ResultTable
 from assayer.streaming.runner import History, rows_with_keys, start_stream
 
@@ -54,7 +53,7 @@ def _publish(staged: ResultTable, verdicts: KeyedTable, downstream: KeyedTable)
     published = max(downstream.batch_ids(), default=-1)
     waiting = {batch_id for batch_id in verdicts.batch_ids() if batch_id > published}
     if waiting:
-        judged = materialize(verdicts.read_batches(waiting))
+        judged = verdicts.read_batches(waiting)
         failed = any_of(*map(F.col, _flags(judged)))
         healthy = rows_with_keys(_delivered(staged.read()), judged.where(~failed), LOAD)
         downstream.upsert(healthy, max(waiting), clear=judged.where(failed))
