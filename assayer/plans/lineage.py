@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.sources.files import scratch_folder, scratch_scope
@@ -18,18 +18,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_scope(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` gives, and remove the intermediate copies that it took."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def chain_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps in turn, each to the stored result of the one before.
 
     A step's intermediate copies and its stored input are removed as soon as its own result is written.
     """
-    if not steps:
-        return df
-    path = scratch_folder(df.sparkSession)
-    with scratch_scope(df.sparkSession):
-        result = steps[-1](chain_steps(df, steps[:-1]))
-        result.write.parquet(path)
-    return df.sparkSession.read.schema(result.schema).parquet(path)
+    return materialize_in_scope(df.sparkSession, lambda: steps[-1](chain_steps(df, steps[:-1]))) if steps else df
 
 
 def pinned(bounded: DataFrame) -> DataFrame:
