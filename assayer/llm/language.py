@@ -28,6 +28,7 @@ from assayer.llm.batches import (
 )
 from assayer.llm.columns import with_fields
 from assayer.plans.lineage import materialize
+from assayer.sources.files import scratch_scope
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 2000
@@ -65,7 +66,8 @@ class LanguageModel:
         sets the temperature. Allow some hundreds of examples per language.
         """
         features = map_texts(partial(map, _subword_shares), "buckets array<int>, shares array<float>", MEGABYTE)
-        sample = with_fields(_draw(labelled, max_examples), features).drop("text").toArrow().sort_by("draw")
+        with scratch_scope(labelled.sparkSession):
+            sample = with_fields(_draw(labelled, max_examples), features).drop("text").toArrow().sort_by("draw")
         names = sample["lang"].to_pylist()
         languages = tuple(sorted(set(names)))
         examples = [

@@ -25,7 +25,7 @@ from assayer.llm.layout import broadcast_if_small, fits_broadcast
 from assayer.llm.sketches import LINK_TYPE, SCREENED_TYPE, SKETCH_TYPE, BottomK
 from assayer.operators.graphs import connected_components
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import materialize
+from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.plans.sizing import task_count
 
 # One side of a tile holds about this many documents, or fewer if they are longer than _USUAL_SHINGLES.
@@ -52,20 +52,8 @@ class NearDuplicates:
         keyed = docs.select("doc_id", "text", text_digest().alias("digest"), _row_key())
         sketched = with_fields(keyed, map_texts(partial(map, method.sketch), SKETCH_TYPE, 4 * MEGABYTE))
         rows = materialize(sketched.drop("text").withColumn("node", F.monotonically_increasing_id()))
-        texts = materialize(
-            rows.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
-            .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        )
-        copied = texts.where(F.col("copies") > 1).select("digest", F.col("node").alias("first_node"))
-        is_first = F.coalesce("first_node", "node") == F.col("node")
-        suspects = _suspects(docs, _join_by_digest(rows, copied, "left").where(is_first).drop("first_node"))
-
-        compare = partial(_compare, method, suspects)
-        followers = materialize(_followers(suspects, tile_documents))
-        components = materialize(connected_components(compare(_leader_tiles(followers)), "a", "b"))
-        merged = connected_components(compare(_remaining_tiles(followers, components)), "a", "b")
-        return cls(docs, rows, materialize(_with_winners(texts, _relabel(components, merged))))
+        grouped = materialize_in_scope(docs.sparkSession, partial(_group_texts, docs, rows, method, tile_documents))
+        return cls(docs, rows, grouped)
 
     def assignments(self) -> DataFrame:
         """A row per document: ``doc_id``, ``n_shingles``, the least id of its group as ``component_id``, and ``kept``.
@@ -82,11 +70,33 @@ class NearDuplicates:
     def survivors(self) -> DataFrame:
         """The documents with all their columns, with exactly one row left of each group: one with its least id."""
         keyed = self.docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-        alone = _join_by_digest(keyed, self._grouped_texts.select("digest"), "anti")
-        winners = self._grouped_texts.where("wins").select(F.col("digest").alias("winning_digest"), "component_id")
-        is_winner = [F.col("digest") == F.col("winning_digest"), F.col("row.doc_id").eqNullSafe(F.col("component_id"))]
-        first = keyed.join(broadcast_if_small(winners, 72), is_winner, "semi").dropDuplicates(["digest"])
-        return alone.unionByName(first).select("row.*")
+        stays = F.col("wins").isNull() | (F.col("wins") & F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+        kept = _join_by_digest(keyed, self._grouped_texts, "left").where(stays)
+        # Rows that are equal in id and text all pass that test, so only they are shuffled to leave one.
+        copies = self._rows.where(F.col("n_shingles") > 0).groupBy("digest", "doc_id").count()
+        repeated = materialize(copies.where(F.col("count") > 1).select("digest").distinct())
+        if not repeated.isEmpty():
+            once = _join_by_digest(kept, repeated, "semi").dropDuplicates(["digest"])
+            kept = _join_by_digest(kept, repeated, "anti").unionByName(once)
+        return kept.select("row.*")
+
+
+def _group_texts(docs: DataFrame, rows: DataFrame, method: BottomK, tile_documents: int) -> DataFrame:
+    """Take the sketched ``rows`` through the steps that the module describes."""
+    texts = materialize(
+        rows.where(F.col("n_shingles") > 0)
+        .groupBy("digest")
+        .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    )
+    copied = texts.where(F.col("copies") > 1).select("digest", F.col("node").alias("first_node"))
+    is_first = F.coalesce("first_node", "node") == F.col("node")
+    suspects = _suspects(docs, _join_by_digest(rows, copied, "left").where(is_first).drop("first_node"))
+
+    compare = partial(_compare, method, suspects)
+    followers = materialize(_followers(suspects, tile_documents))
+    components = materialize(connected_components(compare(_leader_tiles(followers)), "a", "b"))
+    merged = connected_components(compare(_remaining_tiles(followers, components)), "a", "b")
+    return _with_winners(texts, _relabel(components, merged))
 
 
 def _row_key() -> Column:

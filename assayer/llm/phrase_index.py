@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.columns import bind, lower_ascii, split_words, text_or_empty, with_fields
 from assayer.llm.layout import broadcast_if_small, sized_lookup, thinned
-from assayer.plans.lineage import materialize
+from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.sources.files import scratch_folder
 
 # Every ASCII character but the digits and the lower-case letters.
@@ -67,16 +67,20 @@ class PhraseIndex:
         """
         if slop < 0 or not 1 <= rarest <= 30:
             raise ValueError("slop must not be negative, and rarest must be from 1 to 30")
+        candidates = materialize_in_scope(phrases.sparkSession, lambda: self._candidates(phrases, slop, rarest))
+        return self._confirm(candidates, slop)
+
+    def _candidates(self, phrases: DataFrame, slop: int, rarest: int) -> DataFrame:
+        """For each ``doc`` that has any, the places at which a phrase may start."""
         phrases = phrases.where(F.size("words") > 0).select("label", "words").distinct()
         phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
         starts = self._intersect(self._anchors(phrases, rarest), slop)
         phrase_bytes = 64 + 16 * F.size("words") + F.octet_length(F.concat_ws("", "words"))
-        candidates = materialize(
+        return (
             sized_lookup(starts, phrases, "phrase", "doc", phrase_bytes)
             .groupBy("doc")
             .agg(F.collect_list(F.struct("start", "label", "words")).alias("candidates"))
         )
-        return self._confirm(candidates, slop)
 
     def _anchors(self, phrases: DataFrame, rarest: int) -> DataFrame:
         """The rarest terms of each phrase with their offsets. Each has a ``bit``, and ``all_bits`` is their sum."""

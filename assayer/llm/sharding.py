@@ -7,6 +7,7 @@ first. Documents without links cut no link wherever they go, so they fill the pl
 Only counts per shard and per pair of shards are fetched, and no task sorts a whole shard.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.columns import text_digest
 from assayer.llm.layout import spread_lookup, totals_before
-from assayer.plans.lineage import materialize
+from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.plans.sizing import task_count
 
 # The table of quotas has a row per pair of shards, and is fetched and broadcast.
@@ -49,20 +50,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, passes: int =
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
-    rows = materialize(docs.drop("shard", "slot").select(F.col("doc_id").alias("node"), F.struct("*").alias("row")))
-    capacities = _even_counts(rows.count(), shards)
-    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    arcs = materialize(both_ways.where(F.col("node") != F.col("neighbour")).distinct())
-    unique = rows.groupBy("node").count().where(F.col("count") == 1)
-    linked = materialize(unique.join(arcs.select("node").distinct(), "node").select("node"))
-    labels, loads = _propagate(linked, arcs, capacities, passes)
-
-    labelled = materialize(rows.join(labels, "node", "left"))
-    ends = F.lit(list(accumulate(capacity - load for capacity, load in zip(capacities, loads))))
-    fillers = _numbered(labelled.where(F.col("shard").isNull()), []).select(
-        "node", "row", F.size(F.filter(ends, lambda end: end <= F.col("number"))).alias("shard")
-    )
-    placed = labelled.where(F.col("shard").isNotNull()).unionByName(materialize(fillers))
+    rows = docs.drop("shard", "slot").select(F.col("doc_id").alias("node"), F.struct("*").alias("row"))
+    placed = materialize_in_scope(docs.sparkSession, lambda: _place(materialize(rows), links, shards, passes))
     return _numbered(placed, ["shard"]).select("row.*", "shard", F.col("number").alias("slot"))
 
 
@@ -88,6 +77,23 @@ def move_quotas(wishes: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane, i
     return {lane: quota for lane, quota in quotas.items() if quota}
 
 
+def _place(rows: DataFrame, links: DataFrame, shards: int, passes: int) -> DataFrame:
+    """Give the linked rows their ``shard`` by propagation, and pour the others into the places that are left."""
+    capacities = _even_counts(rows.count(), shards)
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    arcs = materialize(both_ways.where(F.col("node") != F.col("neighbour")).distinct())
+    unique = rows.groupBy("node").count().where(F.col("count") == 1)
+    linked = materialize(unique.join(arcs.select("node").distinct(), "node").select("node"))
+    labels, loads = _propagate(linked, arcs, capacities, passes)
+
+    labelled = materialize(rows.join(labels, "node", "left"))
+    ends = F.lit(list(accumulate(capacity - load for capacity, load in zip(capacities, loads))))
+    fillers = _numbered(labelled.where(F.col("shard").isNull()), []).select(
+        "node", "row", F.size(F.filter(ends, lambda end: end <= F.col("number"))).alias("shard")
+    )
+    return labelled.where(F.col("shard").isNotNull()).unionByName(fillers)
+
+
 def _propagate(nodes: DataFrame, arcs: DataFrame, capacities: list[int], passes: int) -> tuple[DataFrame, list[int]]:
     """The ``shard`` of each linked ``node``, and how many of them each shard holds."""
     shards = len(capacities)
@@ -138,8 +144,9 @@ def _wishes(labels: DataFrame, arcs: DataFrame, follow_smaller: bool) -> DataFra
 
 def _granted(wishes: DataFrame, quotas: Mapping[Lane, int]) -> DataFrame:
     """The ``node`` and ``target`` of the wishes within their lane's quota, taken by falling powers of two of gain."""
-    lanes = ", ".join(f"({source}, {target}, {quota}L)" for (source, target), quota in quotas.items())
-    allowed = wishes.sparkSession.sql(f"VALUES {lanes} AS quotas(shard, target, quota)")
+    lanes = json.dumps([{"shard": lane[0], "target": lane[1], "quota": quota} for lane, quota in quotas.items()])
+    parsed = F.from_json(F.lit(lanes), "array<struct<shard: int, target: int, quota: bigint>>")
+    allowed = wishes.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
     queued = _numbered(wishes, ["shard", "target"], -F.floor(F.log2("gain")))
     within_quota = queued.join(F.broadcast(allowed), ["shard", "target"]).where(F.col("number") < F.col("quota"))
     return within_quota.select("node", "target")
