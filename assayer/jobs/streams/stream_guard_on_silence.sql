@@ -1,6 +1,9 @@
-WITH clock AS (SELECT timezone('UTC', min(beat_at)) AS first, timezone('UTC', max(beat_at)) AS last FROM scheduler_heartbeat),
+WITH clock AS (
+    SELECT timezone('UTC', min(beat_at)) AS first, timezone('UTC', max(beat_at)) AS last FROM scheduler_heartbeat
+),
 runs AS (
-    SELECT hour FROM (SELECT first, unnest(generate_series(date_trunc('hour', first), last, INTERVAL 1 HOUR)) AS hour FROM clock)
+    SELECT hour
+    FROM (SELECT first, unnest(generate_series(date_trunc('hour', first), last, INTERVAL 1 HOUR)) AS hour FROM clock)
     WHERE hour >= first
 ),
 arrivals AS (

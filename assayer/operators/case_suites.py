@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.operators.cases import DETAIL_FIELDS, Transform, compare_expected, stack_cases, summarize_comparisons
 from assayer.operators.checks import labelled_screenings, screen_ids_against_times
+from assayer.plans.concurrency import side_by_side
 from assayer.plans.joins import salted_join
 from assayer.plans.lineage import materialize
 from assayer.sources.results import ResultTable
@@ -61,15 +62,21 @@ def run_chained_suites(
     otherwise must fit in one value per case, and ``as_json`` stores each of them as JSON text.
     """
     entries = materialize(_runnable_entries(suites, case_rows))
-    compared = compare_expected(transform(case_rows), null_safe=False)
-    cases = summarize_comparisons(compared, CASE, ["row_id"], max_info=max_info, as_json=as_json)
-    nested = entries.join(cases, list(CASE))
-    fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
-    first_cases = salted_join(fixtures, entries.where(F.col("test_no") == 1), CASE, "semi")
-
     results = ResultTable(suites.sparkSession, results_path, SERIALIZED_RESULTS if as_json else CHAINED_RESULTS).clear()
-    results.append(nested.select("suite_id", case_label().alias("test_id"), "isFailed", "info"))
-    results.append(labelled_screenings(screen_ids_against_times(materialize(first_cases), ["suite_id"]), ["suite_id"]))
+
+    def append_cases() -> None:
+        compared = compare_expected(transform(case_rows), null_safe=False)
+        cases = summarize_comparisons(compared, CASE, ["row_id"], max_info=max_info, as_json=as_json)
+        nested = entries.join(cases, list(CASE))
+        results.append(nested.select("suite_id", case_label().alias("test_id"), "isFailed", "info"))
+
+    def screen_first_cases() -> DataFrame:
+        fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
+        first_cases = salted_join(fixtures, entries.where(F.col("test_no") == 1), CASE, "semi")
+        return screen_ids_against_times(materialize(first_cases), ["suite_id"])
+
+    _, screenings = side_by_side(suites.sparkSession, [append_cases, screen_first_cases])
+    results.append(labelled_screenings(screenings, ["suite_id"]))
     return SuiteCall(results.read(), first_errors(suites, case_rows))
 
 
