@@ -2,10 +2,13 @@ WITH split AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id, text)
+    FROM (SELECT false, doc_id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id, text)
 ),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM split WHERE is_item AND len(words) > 0),
-placed AS (SELECT is_item, id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+placed AS (
+    SELECT is_item, id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 windows AS (
     SELECT is_item, id, place, width, string_agg(word, ' ') OVER (
         PARTITION BY is_item, id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS phrase

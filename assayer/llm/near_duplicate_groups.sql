@@ -14,7 +14,8 @@ shingles AS MATERIALIZED (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes of_a ON of_a.doc_id = a
     JOIN sizes of_b ON of_b.doc_id = b
     WHERE 100 * common >= 75 * (of_a.n_shingles + of_b.n_shingles - common)
