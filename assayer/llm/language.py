@@ -67,16 +67,11 @@ class LanguageModel:
         """
         features = map_texts(partial(map, _subword_shares), "buckets array<int>, shares array<float>", MEGABYTE)
         with scratch_scope(labelled.sparkSession):
-            sample = with_fields(_draw(labelled, max_examples), features).drop("text").toArrow().sort_by("draw")
-        names = sample["lang"].to_pylist()
-        languages = tuple(sorted(set(names)))
-        examples = [
-            _Example(languages.index(name), buckets.values.to_numpy(), shares.values.to_numpy())
-            for name, buckets, shares in zip(names, sample["buckets"], sample["shares"])
-        ]
-        training, calibration = _split(examples)
-        logits = _descend(training, len(languages), dimensions, epochs)
-        return cls(languages, logits / np.float32(_temperature(logits, calibration)))
+            sample = with_fields(_draw(labelled, max_examples), features).drop("text")
+            model = cls(*_train(sample.toArrow(), dimensions, epochs))
+        # Arrow's pool would otherwise hold several times the sample's size for as long as the application runs.
+        pa.default_memory_pool().release_unused()
+        return model
 
     def identify(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """Add each text's likeliest language ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
@@ -147,6 +142,19 @@ def _subword_shares(texts: pa.Array) -> pa.StructArray:
     )
 
 
+def _train(sample: pa.Table, dimensions: int, epochs: int) -> tuple[tuple[str, ...], np.ndarray]:
+    """The languages of a sample and their calibrated logits. Examples are views of it, in the order of their draw."""
+    names, buckets, shares = sample["lang"].to_pylist(), sample["buckets"], sample["shares"]
+    languages = tuple(sorted(set(names)))
+    examples = [
+        _Example(languages.index(names[row]), buckets[row].values.to_numpy(), shares[row].values.to_numpy())
+        for row in pc.sort_indices(sample["draw"]).to_pylist()
+    ]
+    training, calibration = _split(examples)
+    logits = _descend(training, len(languages), dimensions, epochs)
+    return languages, logits / np.float32(_temperature(logits, calibration))
+
+
 def _split(examples: list[_Example]) -> tuple[list[_Example], list[_Example]]:
     """Set aside every fifth example of each language, so that even the rarest language is trained on."""
     training, calibration, seen = [], [], {}
