@@ -14,6 +14,7 @@ from assayer.llm.byte_pairs import BytePairCodec, round_trip_digests
 from assayer.llm.decontamination import find_contamination
 from assayer.llm.jobs import BYTE_VOCABULARY
 from assayer.llm.language import LanguageModel
+from assayer.llm.memory import trim_native_memory
 from assayer.llm.near_duplicates import NearDuplicates
 from assayer.llm.phrase_index import PhraseIndex
 from assayer.llm.quality import apply_quality_rules
@@ -39,17 +40,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact or near copies, that with the least id. Texts without words all stay."""
+    trim_native_memory(spark)
     return NearDuplicates.find(docs).survivors()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with 5 percent or more of their words in benchmark passages. Those without words stay."""
+    trim_native_memory(spark)
     judged = find_contamination(PhraseIndex.build(_packed(docs)), read_corpus_table(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id`` and ``token_ids``, with digests of the ids and of their decoding. Null is empty."""
+    trim_native_memory(spark)
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY))
     return codec.round_trip(docs).select("doc_id", *round_trip_digests(), "token_ids")
 
