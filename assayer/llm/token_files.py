@@ -8,11 +8,11 @@ Each task writes one range of ``doc_id`` to its own file, whose last sequence is
 therefore shuffled once and the ids never. Spark commits a manifest that lists the files of successful attempts.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 from typing import Protocol, Self
 
@@ -32,6 +32,9 @@ from assayer.plans.sizing import task_count
 SEQUENCES_PER_BATCH = 256
 
 _REMEMBERED_WORD_BYTES = 16 * MEGABYTE
+# The library has a high cost for each text, and slows down again on long ones, so it gets words by the hundred.
+_BYTES_PER_CALL = 1024
+
 _MANIFEST = "part bigint, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 # A document is listed with the sequence in which it starts; ``start`` counts ids from the beginning of the file.
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
@@ -51,7 +54,7 @@ class LibraryTokenizer:
     """A tokenizer file of the ``tokenizers`` library, applied without added special tokens, padding or truncation.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded alone and a bounded number of them remembered, which gives the same ids many times faster.
+    encoded once and a bounded number of them remembered, which gives the same ids many times faster.
     """
 
     block_bytes = 24 * MEGABYTE
@@ -67,7 +70,7 @@ class LibraryTokenizer:
         """The ids of a block of texts, in order and in several parts."""
         parts = text_blocks(texts, 2 * MEGABYTE)
         if not self._by_word:
-            return map(self._encode_each, parts)
+            return map(self._encode_whole, parts)
         split = list(map(words_of, parts))
         shared = pa.chunked_array([words.distinct for words in split]).dictionary_encode().chunks
         tokens = self._encode_words(shared[-1].dictionary)
@@ -77,18 +80,22 @@ class LibraryTokenizer:
         """Frequent words turn up early, so the memory just stops growing when it is full."""
         places = pc.index_in(words, value_set=self._known_words)
         new = words.filter(places.is_null())
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, text_blocks(new, _BYTES_PER_CALL))])
         new_places = pa.array(np.arange(len(self._known_ids), len(ids), dtype=np.int32))
         if self._known_words.nbytes < _REMEMBERED_WORD_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        # Spark's tasks use every core already, and the library is quickest on calls that fit in a core's cache.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        encoded = (each.ids for few in text_blocks(texts, 2048) for each in encode(few.to_pylist()))
-        return pa.array(encoded, pa.list_(pa.int32()), size=len(texts))
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode a few words as one text, and hand each token back to the word in which it starts."""
+        encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        return as_lists(np.array(encoded.ids, np.int32), token_starts.searchsorted(word_starts))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(encoded, pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
