@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayer.llm.columns import text_or_empty
+from assayer.llm.memory import release_freed_memory
 
 MEGABYTE = 1 << 20
 # 2**64 divided by the golden ratio, the usual multiplier for hashing whole numbers.
@@ -39,8 +40,15 @@ def map_texts(
 ) -> Column:
     """A column computed from ``text`` (null: empty) by a function that gets a task's texts in bounded blocks."""
 
+    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for block in text_blocks(batch, block_bytes):
+                yield block
+                release_freed_memory()
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from convert(block for batch in batches for block in text_blocks(batch, block_bytes))
+        yield from convert(blocks(batches))
+        release_freed_memory()
 
     return F.arrow_udf(run, result_type)(text_or_empty())
 

@@ -45,7 +45,7 @@ class BytePairCodec:
     replaced.
     """
 
-    block_bytes = 16 * MEGABYTE
+    block_bytes = 8 * MEGABYTE
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -27,6 +27,7 @@ from assayer.llm.batches import (
     words_of,
 )
 from assayer.llm.columns import with_fields
+from assayer.llm.memory import release_freed_memory
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
 
@@ -70,7 +71,7 @@ class LanguageModel:
             sample = with_fields(_draw(labelled, max_examples), features).drop("text")
             model = cls(*_train(sample.toArrow(), dimensions, epochs))
         # Arrow's pool would otherwise hold several times the sample's size for as long as the application runs.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
         return model
 
     def identify(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

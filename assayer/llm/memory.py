@@ -1,9 +1,20 @@
-"""Keeping the submitting process of a long run of jobs within a small container."""
+"""Keeping the processes of a long run of jobs within small containers."""
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
+def release_freed_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system. Workers are reused, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def trim_native_memory(spark: SparkSession) -> bool:
     """Have the session's JVM hand freed native memory back to the system, as ``jcmd System.trim_native_heap`` does.
 
