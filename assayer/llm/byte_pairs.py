@@ -7,7 +7,6 @@ depend on other words, so this takes no shuffle and the ids are the same however
 
 import base64
 from collections.abc import Iterator, Mapping
-from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -36,6 +35,9 @@ from assayer.llm.merge_replay import MergeTable, replay_merges
 # The pattern that cuts a text into the words that the published 50k byte-level vocabularies were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that Unicode will never assign.
+_UNASSIGNED = 0x10FFFF
+
 
 class BytePairCodec:
     """Encodes and decodes by a vocabulary of byte strings, whose ranks are their ids. It has no special tokens.
@@ -112,9 +114,15 @@ class BytePairCodec:
         return chain.from_iterable(map(self.encode_texts, blocks))
 
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        words = list(map(partial(self._pattern.findall, concurrent=False), texts.to_pylist()))
-        flat = pa.array(list(chain.from_iterable(words)), pa.string())
-        return flat.dictionary_encode(), bounds_of(np.array([len(of_text) for of_text in words]))
+        """The words of all texts and each text's bounds. A block with too new a character is split again."""
+        plain = texts.to_pylist()
+        words, bounds = _flattened([self._pattern.findall(text, concurrent=False) for text in plain])
+        if masks := dict.fromkeys(map(ord, _too_new(words.dictionary)), _UNASSIGNED):
+            return _flattened([self._split_masked(text, masks) for text in plain])
+        return words, bounds
+
+    def _split_masked(self, text: str, masks: Mapping[int, int]) -> list[str]:
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(masks))]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is in the vocabulary is that one token; the others are merged from their bytes."""
@@ -132,3 +140,17 @@ def round_trip_digests() -> list[Column]:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def _flattened(words: list[list[str]]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    flat = pa.array(list(chain.from_iterable(words)), pa.string())
+    return flat.dictionary_encode(), bounds_of(np.array([len(of_text) for of_text in words]))
+
+
+def _too_new(words: pa.Array) -> set[str]:
+    """The characters that are letters or digits to ``regex``, but unassigned in the Unicode of Arrow and tiktoken."""
+
+    def unprintable(strings: pa.Array) -> str:
+        return "".join(strings.filter(pc.invert(pc.utf8_is_printable(strings))).to_pylist())
+
+    return set(unprintable(pa.array(regex.findall(r"[\p{L}\p{N}]", unprintable(words)), pa.string())))

@@ -51,6 +51,13 @@ def test_a_block_that_is_split_in_parts(codec, library_ids):
     assert ids_of(codec, texts) == list(map(library_ids, texts))
 
 
+def test_every_character_is_split_as_by_the_library(codec, library_ids):
+    # After a letter or digit, "'s" is one token. After any other character, its apostrophe goes with that one.
+    planes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(point)}'s" for point in planes[at : at + 500]) for at in range(0, len(planes), 500)]
+    assert [text[0] for text, ids in zip(texts, ids_of(codec, texts)) if ids != library_ids(text)] == []
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, codec):
     lists = [None, [], [64, 65], [64, None], [-1], [10**6, 64], [127]]
     decoded = codec.decode(frame(spark, enumerate(lists), "n int, token_ids array<int>").coalesce(1))
