@@ -11,7 +11,7 @@ therefore shuffled once and the ids never. Spark commits a manifest that lists t
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 from typing import Protocol, Self
@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from assayer.llm.batches import MEGABYTE, as_binaries, as_lists, as_structs, bounds_of, text_blocks, words_of
@@ -34,10 +35,15 @@ SEQUENCES_PER_BATCH = 256
 _REMEMBERED_WORD_BYTES = 16 * MEGABYTE
 # The library has a high cost for each text, and slows down again on long ones, so it gets words by the hundred.
 _BYTES_PER_CALL = 1024
+# Sequence numbers find their file by an equi-join on all but so many of their lowest bits.
+_STRETCH_BITS = 16
 
 _MANIFEST = "part bigint, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 # A document is listed with the sequence in which it starts; ``start`` counts ids from the beginning of the file.
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
+_SEQUENCES = pa.schema(
+    {"sequence": pa.int64(), "input_ids": pa.list_(pa.int32()), "attention_mask": pa.list_(pa.bool_())}
+)
 
 
 class Encoder(Protocol):
@@ -140,6 +146,21 @@ class TokenStore:
         ids_type = "binary" if packed else "array<int>"
         return files.mapInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type}")
 
+    def sequences(self, wanted: DataFrame) -> DataFrame:
+        """Fetch ``input_ids`` and ``attention_mask`` by the store-wide numbers, from 0, in the column ``sequence``.
+
+        Only the batches that hold them are read. A repeated number gives one row, a null or unknown one none.
+        """
+        number, first = F.col("sequence"), F.col("first_sequence")
+        last, stretch = first + F.col("n_sequences") - 1, partial(F.shiftright, numBits=_STRETCH_BITS)
+        files = self.manifest().withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(last))))
+        numbers = wanted.select(number.cast("bigint")).distinct().withColumn("stretch", stretch(number))
+        places = numbers.join(files, "stretch").where(number.between(first, last))
+        places = places.select("sequence", "file", (number - first).alias("in_file"))
+        dealt = places.repartitionByRange(task_count(self.spark), "sequence").sortWithinPartitions("sequence")
+        fetch = partial(_fetch_sequences, full_uri(self.spark, f"{self.path}/sequences"))
+        return dealt.mapInArrow(fetch, from_arrow_schema(_SEQUENCES))
+
 
 class SequenceFile:
     """Random access to one file of a store, as a training loader needs it. Use it in a ``with`` block."""
@@ -157,11 +178,15 @@ class SequenceFile:
     def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids of a sequence, and the mask that is false on its padding. Both are views of the file."""
         batch_number, row = divmod(number, SEQUENCES_PER_BATCH)
-        if not 0 <= batch_number < self._reader.num_record_batches:
-            raise IndexError(number)
-        batch = self._reader.get_batch(batch_number)
+        batch = self.batch(batch_number)
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
+    def batch(self, number: int) -> pa.RecordBatch:
+        """One batch of the file. All but the last hold ``SEQUENCES_PER_BATCH`` sequences."""
+        if not 0 <= number < self._reader.num_record_batches:
+            raise IndexError(f"the file has no batch {number}")
+        return self._reader.get_batch(number)
+
     def documents(self) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
         """For each batch, the documents that end in it, and all of their ids."""
         docs, ids = pa.array([], _DOCUMENT), np.empty(0, np.uint32)
@@ -253,3 +278,14 @@ def _read_files(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) ->
                     lists = as_lists(ids.view(np.int32), bounds)
                 start = listed["first_token"] + starts.to_numpy()
                 yield pa.record_batch({"doc_id": doc_ids, "start": start, "n_tokens": lengths, "token_ids": lists})
+
+
+def _fetch_sequences(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read sorted places, opening each file once and reading each of its batches at most once."""
+    places = (place for batch in batches for place in batch.to_pylist())
+    for name, in_file in groupby(places, itemgetter("file")):
+        with SequenceFile(folder, name) as file:
+            for number, in_batch in groupby(in_file, lambda place: place["in_file"] // SEQUENCES_PER_BATCH):
+                sequences, rows = np.array(list(map(itemgetter("sequence", "in_file"), in_batch))).T
+                taken = file.batch(number).take(rows % SEQUENCES_PER_BATCH)
+                yield pa.record_batch([sequences, taken["input_ids"], taken["attention_mask"]], schema=_SEQUENCES)

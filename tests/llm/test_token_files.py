@@ -10,10 +10,12 @@ from tokenizers import Tokenizer
 
 from assayer.llm import jobs
 from assayer.llm.storage import vocabulary_path
-from assayer.llm.token_files import LibraryTokenizer, SequenceFile, TokenStore
-from tests.llm.corpus import DOCS, ODD_ROWS, no_docs, odd_docs
+from assayer.llm.token_files import SEQUENCES_PER_BATCH, LibraryTokenizer, SequenceFile, TokenStore
+from tests.llm.corpus import DOCS, ODD_ROWS, no_docs, odd_docs, prose
 from tests.support import assert_rows, frame, nulls_first, read_rows, records, session_settings
 
+THREE_FILES = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def by_word():
@@ -36,8 +38,7 @@ def test_the_job_matches_the_library(spark, data_root, whole_text_ids):
 
 
 def test_odd_rows_over_several_files_by_document_and_by_sequence(spark, tmp_path, by_word, whole_text_ids):
-    three_files = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, three_files):
+    with session_settings(spark, THREE_FILES):
         store = TokenStore.write(odd_docs(spark, "tiebreak", "start"), str(tmp_path), by_word, 1, sequence_length=7)
     docs = records(store.documents().orderBy("start"))
     found = [nulls_first((doc["doc_id"], doc["token_ids"])) for doc in docs]
@@ -57,6 +58,24 @@ def test_odd_rows_over_several_files_by_document_and_by_sequence(spark, tmp_path
     assert unmasked == [token for doc in docs for token in doc["token_ids"]]
 
 
+def test_sequences_are_fetched_by_number_past_the_file_of_a_lost_attempt(spark, tmp_path, by_word, monkeypatch):
+    monkeypatch.setattr("assayer.llm.token_files._STRETCH_BITS", 7)
+    with session_settings(spark, THREE_FILES):
+        docs = frame(spark, [(n, prose(300, seed=n)) for n in range(6)], DOCS)
+        store = TokenStore.write(docs, str(tmp_path), by_word, 1, sequence_length=5)
+    (tmp_path / "sequences" / "part-000001-lost.arrow").write_bytes(b"ARROW1")
+
+    stored = []
+    for listed in records(store.manifest().orderBy("part")):
+        with SequenceFile(f"{tmp_path}/sequences", listed["file"]) as file:
+            stored += [(ids.tolist(), mask.to_pylist()) for ids, mask in file]
+    assert len(stored) > 3 * SEQUENCES_PER_BATCH
+    numbers = [number for number, (_, mask) in enumerate(stored) if number % 3 == 0 or not all(mask)]
+    wanted = frame(spark, [[number] for number in [*numbers, 0, None, -1, len(stored)]], "sequence int")
+    fetched = records(store.sequences(wanted))
+    assert sorted(tuple(row.values()) for row in fetched) == [(number, *stored[number]) for number in numbers]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text(" \n\x1c\xa0'śΣe1."), min_size=1))
 def test_encoding_by_word_changes_no_id(by_word, whole_text_ids, texts):
@@ -71,4 +90,6 @@ def test_a_tokenizer_that_keeps_spaces_and_an_id_beyond_16_bits(spark, tmp_path,
 
 
 def test_no_rows(spark, tmp_path, codec):
-    assert_rows(TokenStore.write(no_docs(spark), str(tmp_path), codec, 1).documents(), [])
+    store = TokenStore.write(no_docs(spark), str(tmp_path), codec, 1)
+    assert_rows(store.documents(), [])
+    assert_rows(store.sequences(spark.range(3).toDF("sequence")), [])
