@@ -3,8 +3,10 @@ import pytest
 from assayer.llm import jobs
 from tests.support import assert_matches_sql
 
+STATED = [jobs.quality_verdicts, jobs.benchmark_overlap, jobs.archive_pages, jobs.near_duplicate_groups]
 
-@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.archive_pages, jobs.near_duplicate_groups])
+
+@pytest.mark.parametrize("job", STATED)
 def test_on_the_sample_tables(spark, data_root, job):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(job(spark, data_dir), job, data_dir)
