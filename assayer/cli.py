@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +57,26 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataF
         return ResultTable(spark, f"{out_dir}/results/{job.__name__}", result.schema).replace(result).read()
 
 
+def add_job_arguments(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    """Add the arguments that choose one of ``jobs``, its input and its output."""
+    parser.add_argument("job", choices=jobs, metavar="job", help="a name that 'list' shows")
+    parser.add_argument("data_dir", help="the folder with each input table as <name>.parquet, or catalog:<schema>")
+    parser.add_argument("--out", help="the folder for written tables (default: a new one under spark.checkpoint.dir)")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+
+
+def describe_jobs(jobs: Mapping[str, Job]) -> str:
+    """A line per job, with its name and what it does."""
+    lines = (f"  {name:<33}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    return "\n".join(lines).replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayer", description="Check tables and test transforms on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", help="run one job and store its result")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
-    run.add_argument("data_dir", help="the folder that holds each input table as <name>.parquet, or catalog:<schema>")
-    run.add_argument("--out", help="the folder for written tables (default: a new one under spark.checkpoint.dir)")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    add_job_arguments(run, all_jobs())
     run.add_argument("--gate", action="store_true", help="exit with status 1 on any failure or error, or on no verdict")
     expose = commands.add_parser("expose", help="let plain SQL read a written table by name")
     expose.add_argument("table", help="the folder of a table that a job wrote")
@@ -74,8 +85,4 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_list() -> str:
-    lines = []
-    for family in FAMILIES:
-        lines.append(f"{family}:")
-        lines += [f"  {name:<33}{inspect.getdoc(job).splitlines()[0]}" for name, job in family_jobs(family).items()]
-    return "\n".join(lines).replace("``", "")
+    return "\n".join(f"{family}:\n{describe_jobs(family_jobs(family))}" for family in FAMILIES)

@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module, resources
 from importlib.resources.abc import Traversable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +15,12 @@ FAMILIES = ("checks", "expiry", "histories", "suites", "health", "loading", "str
 
 
 def family_jobs(family: str) -> dict[str, Job]:
-    """The jobs of one family by name, in the order in which they are written."""
-    module = import_module(f"assayer.jobs.{family}.jobs")
+    """The jobs of one family by name."""
+    return jobs_in(import_module(f"assayer.jobs.{family}.jobs"))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module of jobs by name, in the order in which they are written."""
     return {
         name: value
         for name, value in vars(module).items()
