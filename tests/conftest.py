@@ -9,14 +9,12 @@ from assayer.sources.schemas import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
-# The tests run thousands of tiny queries: keep no history, allocate little, and reuse compiled code.
+# The tests run thousands of tiny queries: keep no history and allocate little.
 MANY_TINY_QUERIES = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
