@@ -1,31 +1,36 @@
 """The arithmetic of the context-mixing model, on arrays of events.
 
 A text is read as its words in lower case, each followed by a space, and then an end byte. An *event* is one of
-those bytes with all that the model may know when predicting it, packed into 64 bits: the four bytes before it
-(bits 0 to 31), the byte itself (32 to 39) and a hash of its word so far (40 to 63).
-
-A byte is predicted bit by bit. For each bit, six predictors look up how often their hashed context was followed by
-a 0 and by a 1. Their log odds are mixed with weights that a gate picks by how well the longest contexts are known,
-and an adaptive probability map refines the result.
+those bytes with all that the model may know when predicting it, as two 64-bit numbers. The first, its *window*, has
+the four bytes before it (bits 0 to 31) and the byte itself (32 to 39). The second is a hash of the bytes that its word
+has before the window, 0 if none. The first three events of a word, and the end byte, are *openings*: the window says
+all about them. A word's other events are its *tail*, which depends on that word alone.
+
+A byte is predicted bit by bit. For each bit, six predictors look up how often their context was followed by a 0 and
+by a 1. Their log odds are mixed with weights that a gate picks by how well the longest contexts are known, and an
+adaptive probability map refines the result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cache, cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from assayer.llm.batches import byte_windows, flat_bytes, scramble
-
-PAGE_SLOTS = 1 << 15
+from assayer.llm.batches import bounds_of, byte_windows, flat_bytes, scramble
 
-# The bits of an event that each predictor sees: the last 0, 1, 2, 3 and 4 bytes, and the word so far.
-_CONTEXTS = np.array([0, 0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00FF000000], np.uint64)
+# The bits of a window that hold its last 0, 1, 2, 3 and 4 bytes. One predictor sees each, and one the word so far.
+_LAST_BYTES = np.array([0, 0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF], np.uint64)
+_PREDICTORS = len(_LAST_BYTES) + 1
+_WINDOW = np.uint64((1 << 40) - 1)
+_EVENTS_PER_LOOKUP = 1 << 17
 _FIRST_WEIGHTS = np.array([0.0, 0.1, 0.15, 0.2, 0.25, 0.3], np.float32)
 _START, _END = "\n\n\n ", "\n"
 
-# A count n is stored in 16 bits as _SCALE * ln(1 + n / _PRIOR), so the difference of two is their smoothed log odds.
+# A count n is packed into 16 bits as _SCALE * ln(1 + n / _PRIOR), so the difference of two is their smoothed log odds.
 _SCALE, _PRIOR = 1024, 0.1
 # The gate tells apart contexts whose commoner bit was seen at least this often.
 _CONFIDENCE_COUNTS = np.array([0.5, 1.5, 3.5, 10, 40, 300, 5000])
@@ -34,44 +39,144 @@ _GATES = 5 * _CONFIDENCE_LEVELS**2
 # The probability map has a point at each whole log odds up to this size, for each partly known byte.
 _MAP_REACH = 12
 _MAP_POINTS = 2 * _MAP_REACH + 2
-_WEIGHTS = _GATES * len(_CONTEXTS)
+_WEIGHTS = _GATES * _PREDICTORS
 
 
 def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The events of all texts, and each text's bounds among them."""
-    joined = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts))), " ")
-    ending = pc.if_else(pc.equal(joined, ""), _END, " " + _END)
-    data, bounds = flat_bytes(pc.binary_join_element_wise(_START, joined, ending, ""))
-    # A word so far is hashed as a sum over its pairs of bytes, which is a difference of one running sum.
-    pair_hashes = (scramble(np.arange(1, (1 << 16) + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-    running = np.zeros(len(data), np.uint32)
-    np.cumsum(pair_hashes.take(byte_windows(data, "<u2")[:-1]), out=running[1:])
-    spaces = np.concatenate([[0], np.flatnonzero(data == ord(" "))])
-    running -= np.repeat(running[spaces], np.diff(spaces, append=len(data)))
+    """The events of all texts, one in each row, and each text's bounds among them."""
+    data, bounds, is_event = _read(texts)
+    # Each byte is hashed with its place in its word, so the hash of a word's start is a difference of one running sum.
+    places = np.arange(len(data))
+    last_space = np.maximum.accumulate(np.where(data == ord(" "), places, 0))
+    running = np.cumsum(scramble(scramble(((places - last_space) << 8 | data).view(np.uint64))))
+    firsts = np.flatnonzero(is_event[4:])
+    spaces = last_space[firsts + 3]
+    earlier = running[np.maximum(firsts - 1, spaces)] - running[spaces]
+    return np.column_stack([byte_windows(data, "<u8")[firsts] & _WINDOW, earlier]), firsts.searchsorted(bounds)
+
+
+def text_openings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of the openings of all texts, each text's bounds among them, and how many events it has in all."""
+    data, bounds, is_event = _read(texts)
+    is_space = data == ord(" ")
+    firsts = np.flatnonzero(is_event[4:] & (is_space[3:-1] | is_space[2:-2] | is_space[1:-3]))
+    return byte_windows(data, "<u8")[firsts] & _WINDOW, firsts.searchsorted(bounds), np.diff(bounds) - len(_START)
 
-    halves = np.empty((len(data) - 4, 2), "<u4")
-    halves[:, 0] = byte_windows(data, "<u4")[:-4]
-    halves[:, 1] = running[3:-1] << np.uint32(8) | data[4:]
-    start_marks = (bounds[1:-1, None] - np.arange(1, 5)).ravel()
-    return np.delete(halves.view("<u8").ravel(), start_marks), bounds - 4 * np.arange(len(bounds))
+
+def opening_events(windows: np.ndarray) -> np.ndarray:
+    """The events of the openings with these windows."""
+    return np.column_stack([windows, np.zeros_like(windows)])
+
+
+def tail_events(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The events of the tails of all words, and each word's bounds among them."""
+    events, bounds = text_events(words)
+    in_tail = np.flatnonzero(_bytes_into_word(events) >= 3)
+    return events.take(in_tail, axis=0), in_tail.searchsorted(bounds)
 
 
 def context_cells(events: np.ndarray) -> np.ndarray:
-    """For each predictor and event, its context's first slot times 256 plus the byte that followed, before wrapping."""
-    numbers = np.arange(1, len(_CONTEXTS) + 1, dtype=np.uint64)[:, None] << np.uint64(32)
-    hashed = (scramble(events & _CONTEXTS[:, None] | numbers) >> np.uint64(24)).view(np.int64)
-    return hashed & ~0xFF | _bytes_of(events)
+    """For each predictor and event, its *cell*: its context, a multiple of 256, plus the byte that followed.
 
+    The last bytes stand in a context as they are. The word so far is a negative number with 55 bits of hash.
+    """
+    windows, earlier = events.T
+    by_bytes = windows & _LAST_BYTES[:, None] | np.arange(len(_LAST_BYTES), dtype=np.uint64)[:, None] << np.uint64(32)
+    in_window = by_bytes[_bytes_into_word(events), np.arange(len(events))]
+    by_word = scramble(scramble(in_window) + earlier) >> np.uint64(8) | np.uint64(1 << 55)
+    return (np.vstack([by_bytes, by_word]) << np.uint64(8)).view(np.int64) | _bytes_of(events)
 
-def count_page(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each slot of one page saw a 0 and a 1, given how often its cells occurred."""
-    nodes, bits = _bit_paths(cells & 0xFF)
-    places = 2 * (((cells >> 8)[:, None] ^ nodes) % PAGE_SLOTS) + bits
-    return np.bincount(places.ravel(), np.repeat(counts, 8), 2 * PAGE_SLOTS)
+
+def contexts_of(cells: np.ndarray) -> np.ndarray:
+    """The distinct contexts of some cells, in order."""
+    contexts = np.sort(cells & ~0xFF, axis=None)
+    return contexts[np.diff(contexts, prepend=1) != 0]
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """All that followed some contexts: their ``cells`` in order, and the sum of the counts ``before`` each place."""
+
+    cells: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, counts: np.ndarray) -> Self:
+        """From distinct cells in any order, and how often each occurred."""
+        order = cells.argsort()
+        return cls(cells[order], bounds_of(counts[order]))
+
+    def holds(self, cells: np.ndarray) -> np.ndarray:
+        """Whether each cell's context is here."""
+        if not len(self.cells):
+            return np.zeros(cells.shape, bool)
+        return self.cells.take(self.cells.searchsorted(cells & ~0xFF), mode="clip") >> 8 == cells >> 8
+
+    def lacking(self, events: np.ndarray) -> np.ndarray:
+        """The distinct contexts of these events that are not here."""
+        parts = np.array_split(events, len(events) // _EVENTS_PER_LOOKUP + 1)
+        contexts = contexts_of(np.concatenate([contexts_of(context_cells(part)) for part in parts]))
+        return contexts[~self.holds(contexts)]
+
+    def following(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells of these contexts one after another, their counts, and how many cells each context has."""
+        firsts, ends = self._ranges(contexts)
+        sizes = ends - firsts
+        places = np.arange(sizes.sum()) + np.repeat(firsts - bounds_of(sizes)[:-1], sizes)
+        return self.cells[places], self.before[places + 1] - self.before[places], sizes
+
+    def bit_counts(self, cells: np.ndarray) -> np.ndarray:
+        """For each bit of each cell, how often a 0 and a 1 followed its context and earlier bits, packed in 32 bits.
+
+        The cells that agree up to a bit lie side by side, so each bit splits the range that the one before has left.
+        """
+        firsts, ends = self._ranges(cells)
+        held, packed = np.flatnonzero(firsts < ends), np.zeros((len(cells), 8), "<u4")
+        # Most rare contexts were only ever followed by this very byte, which leaves nothing to split.
+        is_alone = (ends[held] - firsts[held] == 1) & (self.cells[firsts[held]] == cells[held])
+        alone, held = held[is_alone], held[~is_alone]
+        shifts = 16 * _bit_paths(np.arange(256))[1].astype(np.uint32)
+        counts = pack_counts(self.before[ends[alone]] - self.before[firsts[alone]])
+        packed[alone] = counts[:, None] << shifts.take(cells[alone] & 0xFF, axis=0)
+
+        cells, firsts, ends = cells[held], firsts[held], ends[held]
+        pairs = np.empty((8, len(held), 2), "<u2")
+        for pair, shift in zip(pairs, range(7, -1, -1)):
+            first_one = (cells >> shift | 1) << shift
+            has_zero = self.cells.take(firsts, mode="clip") < first_one
+            splits = np.where(has_zero, ends, firsts)
+            has_both = np.flatnonzero(has_zero & (self.cells.take(ends - 1, mode="clip") >= first_one))
+            splits[has_both] = self.cells.searchsorted(first_one[has_both])
+            before = self.before.take(splits)
+            pair[:, 0] = pack_counts(before - self.before.take(firsts))
+            pair[:, 1] = pack_counts(self.before.take(ends) - before)
+            is_one = cells >= first_one
+            firsts, ends = np.where(is_one, splits, firsts), np.where(is_one, ends, splits)
+        packed[held] = pairs.view("<u4")[:, :, 0].T
+        return packed
+
+    def remembered_bit_counts(self, cells: np.ndarray) -> np.ndarray:
+        """The same as ``bit_counts``, but worked out only once for each stored cell."""
+        if not len(self.cells):
+            return self.bit_counts(cells)
+        places = np.minimum(self.cells.searchsorted(cells), len(self.cells) - 1)
+        packed, is_stored = self._remembered.take(places, axis=0), self.cells.take(places) == cells
+        new = np.flatnonzero(~is_stored | (packed[:, 0] == 0))
+        packed[new] = self.bit_counts(cells[new])
+        new = new[is_stored[new]]
+        self._remembered[places[new]] = packed.take(new, axis=0)
+        return packed
+
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        return np.zeros((len(self.cells), 8), "<u4")
+
+    def _ranges(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.cells.searchsorted(cells & ~0xFF), self.cells.searchsorted(cells | 0xFF, "right")
 
 
 def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Counts on the logarithmic scale of the table."""
+    """Counts on the logarithmic scale that the mixer reads."""
     return np.rint(_SCALE * np.log1p(counts / _PRIOR)).astype("<u2")
 
 
@@ -94,19 +199,24 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixer:
-    """``table`` holds both packed counts of each slot in 32 bits; ``parameters`` are as in ``first_parameters``."""
+    """Reads each context from ``table`` or ``fetched``, which share none; one that is in neither was never seen.
+
+    ``parameters`` are as in ``first_parameters``.
+    """
 
-    table: np.ndarray
+    table: ContextCounts
     parameters: np.ndarray
+    fetched: ContextCounts | None = None
 
-    def code_lengths(self, events: np.ndarray, events_at_once: int = 4096) -> np.ndarray:
+    def code_lengths(self, events: np.ndarray, events_at_once: int = 1024) -> np.ndarray:
         """The bits that each event costs: minus the binary logarithm of its probability."""
         lengths = np.empty(len(events), np.float32)
-        for first in range(0, len(events), events_at_once):
-            seen = self._predict(events[first : first + events_at_once])
+        for part, packed in self._look_up(events, events_at_once):
+            seen = self._predict(events[part], packed)
             surprise = np.log1p(np.exp(np.clip(np.where(seen.bits, -seen.refined, seen.refined), -30, 30)))
-            lengths[first : first + events_at_once] = surprise.sum(axis=1) / np.log(2)
-        return lengths
+            lengths[part] = surprise.sum(axis=1) / np.log(2)
+        # Multiples of one power of two add up to the same double in any order.
+        return np.ceil(lengths * np.float32(1 << 24)) / np.float32(1 << 24)
 
     def learn(
         self, events: np.ndarray, counts: np.ndarray, rate: float = 0.08, events_at_once: int = 512
@@ -118,9 +228,9 @@ class Mixer:
         """
         size, squares = len(self.parameters), np.ones(len(self.parameters))
         use = np.zeros(size)
-        for first in range(0, len(events), events_at_once):
-            seen = self._predict(events[first : first + events_at_once], leave_one_out=True)
-            weight = np.broadcast_to(counts[first : first + events_at_once, None], seen.bits.shape)
+        for part, packed in self._look_up(events, events_at_once):
+            seen = self._predict(events[part], packed, leave_one_out=True)
+            weight = np.broadcast_to(counts[part, None], seen.bits.shape)
             mix_error, map_error = (weight * (seen.bits - _squash(odds)) for odds in (seen.mixed, seen.refined))
             places = np.concatenate([_weight_places(seen.gates), [seen.map_point, seen.map_point + 1]])
             map_pulls = [map_error * (1 - seen.map_share), map_error * seen.map_share]
@@ -131,12 +241,24 @@ class Mixer:
             use += np.bincount(places.ravel(), minlength=size)
         return use
 
-    def _predict(self, events: np.ndarray, leave_one_out: bool = False) -> _Prediction:
+    def _look_up(self, events: np.ndarray, events_at_once: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Consecutive parts of the events with their ``bit_counts``, worked out once for a cell that many share."""
+        for start in range(0, len(events), _EVENTS_PER_LOOKUP):
+            cells = context_cells(events[start : start + _EVENTS_PER_LOOKUP])
+            distinct, which = _distinct(cells.ravel())
+            packed = self.table.remembered_bit_counts(distinct)
+            if self.fetched is not None:
+                lacking = np.flatnonzero(packed[:, 0] == 0)
+                packed[lacking] = self.fetched.bit_counts(distinct[lacking])
+            for first in range(0, cells.shape[1], events_at_once):
+                part = which.reshape(cells.shape)[:, first : first + events_at_once]
+                yield slice(start + first, start + first + part.shape[1]), packed.take(part, axis=0)
+
+    def _predict(self, events: np.ndarray, packed: np.ndarray, leave_one_out: bool = False) -> _Prediction:
         nodes, bits = _bit_paths(_bytes_of(events))
-        packed = self.table.take((context_cells(events) >> 8 & len(self.table) - 1)[:, :, None] ^ nodes)
         zeros, ones = (packed & 0xFFFF).view(np.int32), (packed >> 16).view(np.int32)
         if leave_one_out:
-            fewer = pack_counts(np.maximum(np.rint(_PRIOR * np.expm1(np.where(bits, ones, zeros) / _SCALE)) - 1, 0))
+            fewer = _one_fewer().take(np.where(bits, ones, zeros))
             zeros, ones = np.where(bits, zeros, fewer), np.where(bits, fewer, ones)
         inputs = (ones - zeros).astype(np.float32) / _SCALE
 
@@ -151,8 +273,27 @@ class Mixer:
         return _Prediction(bits, inputs, gates, mixed, point, share, refined)
 
 
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts as the model reads them, their bounds, and which of them are not part of a start mark."""
+    joined = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts))), " ")
+    ending = pc.if_else(pc.equal(joined, ""), _END, " " + _END)
+    data, bounds = flat_bytes(pc.binary_join_element_wise(_START, joined, ending, ""))
+    is_event = np.ones(len(data), bool)
+    is_event[bounds[:-1, None] + np.arange(len(_START))] = False
+    return data, bounds, is_event
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them. Hashing first leaves fewer to sort."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, places = distinct.argsort(), np.empty(len(distinct), np.intp)
+    places[order] = np.arange(len(order))
+    return distinct[order], places.take(encoded.indices.to_numpy())
+
+
 def _bytes_of(events: np.ndarray) -> np.ndarray:
-    return (events >> np.uint64(32)).view(np.int64) & 0xFF
+    return (events[:, 0] >> np.uint64(32)).view(np.int64)
 
 
 def _bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +302,12 @@ def _bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return known >> 1, (known & 1).astype(bool)
 
 
+@cache
+def _one_fewer() -> np.ndarray:
+    """Every packed count with one occurrence left out."""
+    return pack_counts(np.maximum(np.rint(_PRIOR * np.expm1(np.arange(1 << 16) / _SCALE)) - 1, 0)).astype(np.int32)
+
+
 def _confidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """How often a context was seen, in a few levels, and whether it was always followed by the same bit."""
     levels = 2 * pack_counts(_CONFIDENCE_COUNTS).searchsorted(np.arange(0, 1 << 16, 64))
@@ -169,12 +316,14 @@ def _confidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _bytes_into_word(events: np.ndarray) -> np.ndarray:
     """How many bytes of its word come before each event, counted up to 4."""
-    earlier = events >> np.array([[24], [16], [8], [0]], np.uint64) & np.uint64(0xFF)
-    return np.logical_and.accumulate(earlier != ord(" ")).sum(axis=0)
+    count = np.zeros(len(events), np.uint8)
+    for shift in range(0, 32, 8):
+        count = (count + 1) * ((events[:, 0] >> np.uint64(shift)).astype(np.uint8) != ord(" "))
+    return count.astype(np.intp)
 
 
 def _weight_places(gates: np.ndarray) -> np.ndarray:
-    return gates + _GATES * np.arange(len(_CONTEXTS))[:, None, None]
+    return gates + _GATES * np.arange(_PREDICTORS)[:, None, None]
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

@@ -3,17 +3,18 @@
 Every byte of every training text is counted. Equal events (see ``context_mixing``) are summed up within each task
 and then across the cluster, so all later work is done once per distinct event, weighted by its count:
 
-1. The events are hashed into the predictors' table, whose pages are built by different tasks.
-2. They are dealt into streams. A mixer learns online along each stream, and the mixers are averaged.
-3. The table and the mixer, both of fixed size, are broadcast to score the texts. They no longer adapt then, so a
-   text's score does not depend on which texts were scored before it.
+1. What followed each context is counted in a Spark table, which grows with the corpus.
+2. The events are dealt into streams. A mixer learns online along each stream, and the mixers are averaged.
+3. The counts and the mixer score the texts. They no longer adapt then, so a text's score does not depend on which
+   texts were scored before it: it is a sum over the text's openings and the tails of its words.
 
-The baseline's vocabulary has no bound, so only its most frequent words are broadcast and the rest is joined.
+Neither the contexts nor the baseline's vocabulary have a bound, so only the most frequent of each are broadcast and
+the rest is joined.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import (
@@ -37,36 +38,52 @@ from assayer.llm.batches import (
 )
 from assayer.llm.columns import text_or_empty
 from assayer.llm.context_mixing import (
-    PAGE_SLOTS,
+    ContextCounts,
     Mixer,
     context_cells,
-    count_page,
+    contexts_of,
     first_parameters,
-    pack_counts,
-    text_events,
+    opening_events,
+    tail_events,
+    text_openings,
 )
+from assayer.llm.memory import release_freed_memory
 from assayer.plans.joins import salted_join
-from assayer.plans.lineage import materialize
+from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.plans.sizing import task_count
-from assayer.sources.files import scratch_scope
+from assayer.sources.files import scratch_folder, scratch_scope
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 # No word holds white space, so this stands for the end of a text in the vocabulary.
 _END_TOKEN = "\n"
+# Likewise, this and the digits of its window stand for an opening among words, so that one join serves both.
+_OPENING_MARK = " "
 _LONGEST_BROADCAST_WORD = 32
+_BYTES_PER_CELL = 16
 _EVENTS_PER_STREAM = 100_000
+_PIECE_BYTES_PER_STREAM = 500_000
+_CELLS_PER_PAGE = 200_000
 _KEYS_HELD = 2_000_000
 _REMEMBERED_EVENT_BITS = 22
+_EVENT_LISTS = "stream bigint, window array<bigint>, earlier array<bigint>, count array<bigint>"
+_CODED_PIECES = "word string, count bigint, bits double"
+_CELL_LISTS = "cells array<bigint>, counts array<bigint>"
 
 Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """A context-mixing model and the word counts of the same training texts."""
+    """A context-mixing model and the word counts of the same training texts.
 
+    ``cells`` has the ``count`` of every ``cell``, and how often its context was ``seen``. ``table`` repeats the
+    contexts that were seen at least ``least_broadcast`` times.
+    """
+
+    cells: DataFrame
     table: Broadcast
+    least_broadcast: int
     parameters: np.ndarray
     vocabulary: DataFrame
 
@@ -74,20 +91,28 @@ class CorpusModel:
     def fit(cls, docs: DataFrame, table_bits: int = 23) -> Self:
         """Learn from the ``text`` of all rows, repeated ones included; null is empty.
 
-        The table has ``2 ** table_bits`` slots of four bytes, which every Python worker holds. Contexts that share a
-        slot add up, so more slots pay off on a larger corpus. Without any rows, every byte costs eight bits.
+        Every context keeps its own counts. The most frequent are broadcast in ``4 * 2 ** table_bits`` bytes, to which
+        a Python worker adds up to twice as many; the number changes the cost but not the result. Without any rows,
+        every byte costs eight bits.
         """
         if not 15 <= table_bits <= 28:
             raise ValueError("table_bits must be from 15 to 28")
         texts = docs.select(text_or_empty().alias("text"))
-        words = texts.mapInArrow(_count_words, "word string, count bigint")
+        # Tasks have summed up their words already, which Spark need not try again before the shuffle.
+        words = texts.mapInArrow(_count_words, "word string, count bigint").repartition("word")
         vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
-        with scratch_scope(docs.sparkSession):
-            # Tasks have summed up their events already, which Spark need not try again before the shuffle.
-            events = texts.mapInArrow(_count_events, "event bigint, count bigint").repartition("event")
-            events = materialize(events.groupBy("event").agg(F.sum("count").alias("count")))
-            table = docs.sparkSession.sparkContext.broadcast(_build_table(events, 1 << table_bits))
-            return cls(table, _train_mixer(events, table), vocabulary)
+        spark = docs.sparkSession
+        cells_path = scratch_folder(spark)
+        with scratch_scope(spark):
+            events = materialize(_count_events(texts, vocabulary))
+            cells = _count_cells(events)
+            cells.write.parquet(cells_path)
+            cells = spark.read.schema(cells.schema).parquet(cells_path)
+            least = _least_frequent(cells, "seen", (4 << table_bits) // _BYTES_PER_CELL)
+            frequent = cells.where(F.col("seen") >= least).select("cell", "count").toArrow()
+            table = ContextCounts.of(frequent["cell"].to_numpy(), frequent["count"].to_numpy())
+            counted = cls(cells, spark.sparkContext.broadcast(table), least, first_parameters(), vocabulary)
+            return replace(counted, parameters=counted._train_mixer(events))
 
     def score(self, docs: DataFrame, broadcast_words: int = 1 << 18) -> DataFrame:
         """Replace each row's ``text`` by its scores. Its tokens are its words, with A to Z in lower case, and one end.
@@ -106,7 +131,8 @@ class CorpusModel:
         frequent = docs.sparkSession.sparkContext.broadcast(self._frequent_words(broadcast_words))
         measure = map_texts(
             partial(_measure, self.table, self.parameters, frequent),
-            "bits double, n_bytes bigint, n_words bigint, n_frequent bigint, frequent_gain double, rare array<string>",
+            "opening_bits double, n_bytes bigint, rare_openings array<string>, n_words bigint, n_frequent bigint, "
+            "frequent_gain double, tail_bits double, rare array<string>",
             4 * MEGABYTE,
         )
         others = docs.drop("text", *SCORE_COLUMNS).columns
@@ -114,12 +140,19 @@ class CorpusModel:
         measured = docs.select(*carried, F.inline(F.array(measure)))
         measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
 
+        wanted = measured.select("row", F.explode(F.concat("rare", "rare_openings")).alias("word"))
+        coded = materialize_in_scope(docs.sparkSession, lambda: self._code_pieces(wanted.select("word")))
         # Every token starts out as unknown; a count c multiplies its probability by 2c + 1.
         rare = (
-            salted_join(measured.select("row", F.explode("rare").alias("word")), self.vocabulary, ["word"])
+            salted_join(wanted, coded, ["word"])
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
+            .agg(
+                F.count("count").alias("n_rare"),
+                F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"),
+                F.sum("bits").alias("rare_bits"),
+            )
         )
+        bits = F.col("opening_bits") + F.col("tail_bits") + F.coalesce("rare_bits", F.lit(0))
         n_tokens = F.col("n_words") + 1
         gain = F.col("frequent_gain") + F.coalesce("rare_gain", F.lit(0)) + math.log10(2 * ends + 1)
         scores = (
@@ -127,63 +160,192 @@ class CorpusModel:
             F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0),
             F.lit(tokens).cast("bigint"),
             gain - n_tokens * math.log10(2 * tokens + distinct + 1),
-            -F.col("bits") * math.log10(2),
-            F.col("bits") / F.col("n_bytes"),
+            -bits * math.log10(2),
+            bits / F.col("n_bytes"),
         )
         kept = measured.columns[: len(others)]
         return measured.join(rare, "row", "left").select(*kept, *scores).toDF(*others, *SCORE_COLUMNS)
 
     def _frequent_words(self, most: int) -> pa.Table:
-        """The short words whose counts reach the least power of two that leaves no more than ``most`` of them."""
-        short = self.vocabulary.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-        level, least_level = F.length(F.bin("count")), 65
-        for bit_length, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-            most -= words
-            if most >= 0:
-                least_level = bit_length
-        fetched = short.where(level >= least_level).toArrow()
-        return fetched.cast(pa.schema({"word": pa.string(), "count": pa.int64()})).combine_chunks()
-
-
-def _build_table(events: DataFrame, slots: int) -> np.ndarray:
-    """Count the bits that followed each context, page by page on the executors, and fetch the packed pages."""
-    cells = events.mapInArrow(partial(_deal_cells, slots), "page bigint, cells array<bigint>, counts array<bigint>")
-    by_page = cells.repartition(task_count(events.sparkSession), "page").groupBy("page")
-    table = np.zeros((slots // PAGE_SLOTS, PAGE_SLOTS), "<u4")
-    for page, packed in by_page.applyInArrow(_pack_page, "page bigint, packed binary").collect():
-        table[page] = np.frombuffer(packed, "<u4")
-    return table.ravel()
-
-
-def _train_mixer(events: DataFrame, table: Broadcast) -> np.ndarray:
-    """Average the parameters that the streams learn, each weighted by how often its stream used it."""
-
-    def learn(stream: pa.Table) -> pa.Table:
-        keys = stream["event"].to_numpy().view(np.uint64)
-        order, mixer = np.argsort(scramble(keys)), Mixer(table.value, first_parameters())
-        use = mixer.learn(keys[order], stream["count"].to_numpy()[order])
-        used = np.flatnonzero(use)
-        return pa.table({"place": used, "value": mixer.parameters[used], "use": use[used]})
-
-    streams = events.count() // _EVENTS_PER_STREAM + 1
-    averaged = (
-        events.withColumn("stream", F.pmod(F.xxhash64("event"), F.lit(streams)))
-        .repartition(task_count(events.sparkSession), "stream")
-        .groupBy("stream")
-        .applyInArrow(learn, "place bigint, value float, use double")
-        .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("use")) / F.sum("use")).alias("value"))
-        .toArrow()
-    )
-    parameters = first_parameters()
-    parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return parameters
-
-
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At most ``most`` short words, each with its count and the bits of its tail."""
+        # A tail's contexts are at least as frequent as its word, so the broadcast table has all that these need.
+        is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
+        short = self.vocabulary.where(is_short & (F.col("count") >= self.least_broadcast))
+        frequent = short.where(F.col("count") >= _least_frequent(short, "count", most))
+        table, parameters = self.table, self.parameters
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _with_bits(pa.table(batch), Mixer(table.value, parameters)).to_batches()
+
+        fetched = frequent.mapInArrow(code, _CODED_PIECES).toArrow()
+        return fetched.cast(pa.schema({"word": "string", "count": "int64", "bits": "double"})).combine_chunks()
+
+    def _code_pieces(self, pieces: DataFrame) -> DataFrame:
+        """Each distinct word or marked opening with the bits that it adds to a text, and its count if it is known."""
+        distinct = materialize(pieces.repartition("word").distinct().join(self.vocabulary, "word", "left"))
+        streams = (distinct.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _PIECE_BYTES_PER_STREAM + 1
+        dealt = distinct.withColumn("stream", F.pmod(F.xxhash64("word"), F.lit(streams)))
+        return self._map_streams(dealt, streams, lambda stream: _piece_events(stream)[0], _with_bits, _CODED_PIECES)
+
+    def _train_mixer(self, events: DataFrame) -> np.ndarray:
+        """Average the parameters that the streams learn, each weighted by how often its stream used it."""
+        streams = events.count() // _EVENTS_PER_STREAM + 1
+        dealt = events.mapInArrow(partial(_deal_events, _stored_events, streams), _EVENT_LISTS)
+        averaged = (
+            self._map_streams(dealt, streams, _events_in, _learn, "place bigint, value float, use double")
+            .groupBy("place")
+            .agg((F.sum(F.col("value") * F.col("use")) / F.sum("use")).alias("value"))
+            .toArrow()
+        )
+        parameters = first_parameters()
+        parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
+        return parameters
+
+    def _map_streams(
+        self,
+        rows: DataFrame,
+        streams: int,
+        events_in: Callable[[pa.Table], np.ndarray],
+        work: Callable[[pa.Table, Mixer], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """``work`` on the rows of each ``stream`` with a mixer that has every context of their events.
+
+        A stream asks once for each context that is not broadcast. The requests meet the stored cells in pages, whose
+        number grows with both, so that neither a stream nor a page grows with the corpus.
+        """
+        table, parameters = self.table, self.parameters
+        rare = self.cells.where(F.col("seen") < self.least_broadcast).select("cell", "count")
+        pages = max(streams, rare.count() // _CELLS_PER_PAGE)
+
+        def ask(stream: pa.Table) -> pa.Table:
+            contexts = table.value.lacking(events_in(stream))
+            asked = _bundle("page", _pages_of(contexts, pages), contexts=contexts)
+            return asked.append_column("stream", pa.repeat(stream["stream"][0], len(asked)))
+
+        def run(stream: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(stream, Mixer(table.value, parameters.copy(), ContextCounts.of(*_tally_in(answers))))
+
+        dealt = _grouped(rows, "stream")
+        requests = dealt.applyInArrow(ask, "page bigint, contexts array<bigint>, stream bigint")
+        stored = rare.mapInArrow(partial(_deal_cells, _stored_tally, pages), f"page bigint, {_CELL_LISTS}")
+        met = _grouped(requests, "page").cogroup(_grouped(stored, "page"))
+        fetched = met.applyInArrow(_answer, f"stream bigint, {_CELL_LISTS}")
+        return dealt.cogroup(_grouped(fetched, "stream")).applyInArrow(run, schema)
+
+
+def _least_frequent(rows: DataFrame, count: str, most: int) -> int:
+    """The least power of two that no more than ``most`` rows reach in their column ``count``."""
+    for bit_length, size in sorted(rows.groupBy(F.length(F.bin(count))).count().collect(), reverse=True):
+        most -= size
+        if most < 0:
+            return 1 << bit_length
+    return 1
+
+
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+
+
+def _count_events(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The distinct events with their counts: the openings from the texts, and the tails from their counted words."""
+    word_bytes = vocabulary.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    streams = max(word_bytes // _EVENTS_PER_STREAM, task_count(texts.sparkSession))
+    openings = texts.mapInArrow(partial(_deal_events, _count_openings, streams), _EVENT_LISTS)
+    tails = vocabulary.mapInArrow(partial(_deal_events, _count_tails, streams), _EVENT_LISTS)
+    dealt = _grouped(openings.union(tails), "stream")
+    return dealt.applyInArrow(_sum_stream, "window bigint, earlier bigint, count bigint")
+
+
+def _count_cells(events: DataFrame) -> DataFrame:
+    """Count the bytes that followed each context, page by page on the executors."""
+    pages = events.count() // _EVENTS_PER_STREAM + 1
+    dealt = events.mapInArrow(partial(_deal_cells, _event_tally, pages), f"page bigint, {_CELL_LISTS}")
+    return _grouped(dealt, "page").applyInArrow(_sum_page, "cell bigint, count bigint, seen bigint")
+
+
+def _count_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
     blocks = (block for batch in batches for block in text_blocks(batch["text"], MEGABYTE))
-    for events, counts in _add_up(np.unique(text_events(block)[0], return_counts=True) for block in blocks):
-        yield from pa.table({"event": events.view(np.int64), "count": counts}).to_batches(100_000)
+    for windows, counts in _add_up(np.unique(text_openings(block)[0], return_counts=True) for block in blocks):
+        yield opening_events(windows), counts
+
+
+def _count_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+    for batch in batches:
+        remaining = batch["count"].to_numpy()
+        for words in text_blocks(batch["word"], MEGABYTE):
+            counts, remaining = np.split(remaining, [len(words)])
+            events, bounds = tail_events(words)
+            yield events, np.repeat(counts, np.diff(bounds))
+
+
+def _stored_events(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+    return ((_events_in(batch), _values(batch, "count")) for batch in batches)
+
+
+def _deal_events(
+    tally: Callable[[Iterator[pa.RecordBatch]], Iterator[Tally]], streams: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows into counted events, bundled by stream."""
+    for events, counts in _add_up(tally(batches), _merge_events, _KEYS_HELD // 4):
+        places = (scramble(_event_hashes(events)) >> np.uint64(24)).view(np.int64) % streams
+        windows, earlier = events.view(np.int64).T
+        yield from _bundle("stream", places, window=windows, earlier=earlier, count=counts).to_batches()
+    release_freed_memory()
+
+
+def _sum_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    events, counts = _merge_events(list(_add_up(_stored_events(batches), _merge_events)))
+    windows, earlier = events.view(np.int64).T
+    yield pa.record_batch({"window": windows, "earlier": earlier, "count": counts})
+
+
+def _merge_events(tallies: list[Tally]) -> Tally:
+    """One tally of distinct events from several."""
+    events, counts = map(np.concatenate, zip(*tallies))
+    order = _event_hashes(events).argsort()
+    events, is_first = events.take(order, axis=0), np.ones(len(events), bool)
+    is_first[1:] = (events[1:, 0] != events[:-1, 0]) | (events[1:, 1] != events[:-1, 1])
+    firsts = np.flatnonzero(is_first)
+    return events.take(firsts, axis=0), np.add.reduceat(counts[order], firsts)
+
+
+def _values(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """All numbers in a column, whether they are bundled in lists or not."""
+    return (rows[name] if pa.types.is_integer(rows[name].type) else pc.list_flatten(rows[name])).to_numpy()
+
+
+def _events_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([_values(rows, "window"), _values(rows, "earlier")]).view(np.uint64)
+
+
+def _event_hashes(events: np.ndarray) -> np.ndarray:
+    return scramble(events[:, 0] ^ events[:, 1])
+
+
+def _learn(stream: pa.Table, mixer: Mixer) -> pa.Table:
+    events = _events_in(stream)
+    order = _event_hashes(events).argsort()
+    use = mixer.learn(events.take(order, axis=0), _values(stream, "count")[order])
+    used = np.flatnonzero(use)
+    return pa.table({"place": used, "value": mixer.parameters[used], "use": use[used]})
+
+
+def _piece_events(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The events of marked openings and of the tails of words, and the number of the row that each belongs to."""
+    names = pieces["word"].combine_chunks().cast(pa.string())
+    is_opening = pc.starts_with(names, _OPENING_MARK).to_numpy(zero_copy_only=False)
+    windows = pc.ascii_ltrim(names.filter(is_opening), _OPENING_MARK).cast(pa.uint64()).to_numpy()
+    tails, bounds = tail_events(pc.if_else(is_opening, "", names))
+    rows = np.concatenate([np.flatnonzero(is_opening), np.repeat(np.arange(len(names)), np.diff(bounds))])
+    return np.concatenate([opening_events(windows), tails]), rows
+
+
+def _with_bits(pieces: pa.Table, mixer: Mixer) -> pa.Table:
+    events, rows = _piece_events(pieces)
+    bits = np.bincount(rows, mixer.code_lengths(events), len(pieces))
+    return pieces.select(["word", "count"]).append_column("bits", pa.array(bits, pa.float64()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,35 +357,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.distinct, "count": counts}).filter(counts > 0)
 
 
-def _deal_cells(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn counted events into counted cells of the table, bundled by page."""
+def _event_tally(events: pa.RecordBatch) -> Tally:
+    cells = context_cells(_events_in(events))
+    return _merge([(cells.ravel(), np.tile(events["count"].to_numpy(), len(cells)))], "quicksort")
+
+
+def _stored_tally(cells: pa.RecordBatch) -> Tally:
+    return cells["cell"].to_numpy(), cells["count"].to_numpy()
+
 
-    def tally(batch: pa.RecordBatch) -> Tally:
-        cells = context_cells(batch["event"].to_numpy().view(np.uint64)) % (256 * slots)
-        return _merge([(cells.ravel(), np.tile(batch["count"].to_numpy(), len(cells)))], "quicksort")
+def _tally_in(bundles: pa.Table) -> Tally:
+    return _values(bundles, "cells"), _values(bundles, "counts")
 
+
+def _deal_cells(
+    tally: Callable[[pa.RecordBatch], Tally], pages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows into counted cells, bundled by page."""
     for cells, counts in _add_up(map(tally, batches)):
-        pages, firsts = np.unique(cells // (256 * PAGE_SLOTS), return_index=True)
-        bounds = np.append(firsts, len(cells))
-        yield pa.record_batch({"page": pages, "cells": as_lists(cells, bounds), "counts": as_lists(counts, bounds)})
+        yield from _bundle("page", _pages_of(cells, pages), cells=cells, counts=counts).to_batches()
+    release_freed_memory()
 
 
-def _pack_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = sum(count_page(*(batch[name].flatten().to_numpy() for name in ("cells", "counts"))) for batch in batches)
-    yield pa.record_batch({"page": [key[0].as_py()], "packed": [pack_counts(counts).tobytes()]})
+def _pages_of(cells: np.ndarray, pages: int) -> np.ndarray:
+    """The page of each cell, which is the same for all cells of a context."""
+    return (scramble((cells >> 8).view(np.uint64)) >> np.uint64(24)).view(np.int64) % pages
 
 
-def _add_up(tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """Merge sorted keys with their counts, passing them on whenever too many distinct keys are held."""
-    held: list[Tally] = []
-    for tally in tallies:
-        held.append(tally)
-        if sum(len(keys) for keys, _ in held) > _KEYS_HELD:
-            held = [_merge(held)]
-            if len(held[0][0]) > 0.7 * _KEYS_HELD:
-                yield held.pop()
-    if held:
-        yield _merge(held)
+def _bundle(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per key with lists of its values, which Spark shuffles far more cheaply than a row per value."""
+    order = keys.astype(np.min_scalar_type(keys.max(initial=0))).argsort(kind="stable")
+    keys = keys[order]
+    bounds = np.append(np.flatnonzero(np.diff(keys, prepend=-1)), len(keys))
+    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
+    return pa.table({key: keys[bounds[:-1]], **lists})
+
+
+def _sum_page(bundles: pa.Table) -> pa.Table:
+    cells, counts = _merge([_tally_in(bundles)])
+    bounds = np.append(cells.searchsorted(contexts_of(cells)), len(cells))
+    return pa.table({"cell": cells, "count": counts, "seen": np.repeat(sum_lists(counts, bounds), np.diff(bounds))})
+
+
+def _answer(requests: pa.Table, page: pa.Table) -> pa.Table:
+    """For each stream, the page's cells of the contexts that it asked for."""
+    asked = requests["contexts"].combine_chunks()
+    cells, counts, sizes = ContextCounts.of(*_tally_in(page)).following(asked.flatten().to_numpy())
+    streams = np.repeat(requests["stream"].to_numpy(), asked.value_lengths().to_numpy())
+    return _bundle("stream", np.repeat(streams, sizes), cells=cells, counts=counts)
 
 
 def _merge(tallies: list[Tally], sort: str = "stable") -> Tally:
@@ -235,49 +416,78 @@ def _merge(tallies: list[Tally], sort: str = "stable") -> Tally:
     return keys[firsts], np.add.reduceat(counts, firsts)
 
 
+def _add_up(
+    tallies: Iterable[Tally], merge: Callable[[list[Tally]], Tally] = _merge, most: int = _KEYS_HELD
+) -> Iterator[Tally]:
+    """Merge keys with their counts, passing them on whenever too many distinct keys are held."""
+    held: list[Tally] = []
+    for tally in tallies:
+        held.append(tally)
+        if sum(len(keys) for keys, _ in held) > most:
+            held = [merge(held)]
+            if len(held[0][0]) > 0.7 * most:
+                yield held.pop()
+    if held:
+        yield merge(held)
+
+
 def _measure(
     table: Broadcast, parameters: np.ndarray, frequent: Broadcast, blocks: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
     coder = _RememberingCoder(Mixer(table.value, parameters))
     for block in blocks:
-        bits, n_bytes = map(np.concatenate, zip(*map(coder.measure, text_blocks(block, MEGABYTE // 2))))
-        yield as_structs(bits=bits, n_bytes=n_bytes, **_look_up_words(block, frequent.value))
+        openings = pa.concat_arrays([coder.measure(part) for part in text_blocks(block, MEGABYTE)])
+        fields = {field.name: openings.field(field.name) for field in openings.type}
+        yield as_structs(**fields, **_look_up_words(block, frequent.value))
 
 
 class _RememberingCoder:
-    """Measures texts, and keeps the code lengths of recent events, since most events occur again and again."""
+    """Measures openings, and keeps the code lengths of recent ones, since most occur again and again."""
 
     def __init__(self, mixer: Mixer) -> None:
         self._mixer = mixer
-        # No event is all ones, because UTF-8 has no such byte.
-        self._events = np.full(1 << _REMEMBERED_EVENT_BITS, np.iinfo(np.uint64).max)
-        self._lengths = np.zeros(len(self._events), np.float32)
-
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's code length in bits, and the number of bytes coded."""
-        events, bounds = text_events(texts)
-        places = self._places(events)
-        lengths, missing = self._lengths.take(places), np.flatnonzero(self._events.take(places) != events)
-        new, which = np.unique(events[missing], return_inverse=True)
-        new_lengths, new_places = self._mixer.code_lengths(new), self._places(new)
+        # No window is all ones, because it has only five bytes.
+        self._windows = np.full(1 << _REMEMBERED_EVENT_BITS, np.iinfo(np.uint64).max)
+        self._lengths = np.zeros(len(self._windows), np.float32)
+
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """For each text: the bits of the openings whose contexts are all at hand, its bytes, and its other openings."""
+        windows, bounds, n_bytes = text_openings(texts)
+        places = self._places(windows)
+        lengths, missing = self._lengths.take(places), np.flatnonzero(self._windows.take(places) != windows)
+        new, which = np.unique(windows[missing], return_inverse=True)
+        events, new_lengths, new_places = opening_events(new), np.full(len(new), np.nan, np.float32), self._places(new)
+        # An opening's other contexts are ends of its last four bytes, and so at least as frequent.
+        at_hand = self._mixer.table.holds(context_cells(events)[4])
+        new_lengths[at_hand] = self._mixer.code_lengths(events[at_hand])
         lengths[missing] = new_lengths[which]
-        self._events[new_places], self._lengths[new_places] = new, new_lengths
-        return sum_lists(lengths, bounds, np.float64), np.diff(bounds)
+        self._windows[new_places], self._lengths[new_places] = new, new_lengths
+
+        rare = np.flatnonzero(np.isnan(lengths))
+        lengths[rare] = 0
+        marked = pc.binary_join_element_wise(_OPENING_MARK, pa.array(windows[rare]).cast(pa.string()), "")
+        return as_structs(
+            opening_bits=sum_lists(lengths, bounds, np.float64),
+            n_bytes=n_bytes,
+            rare_openings=as_lists(marked, rare.searchsorted(bounds)),
+        )
 
     @staticmethod
-    def _places(events: np.ndarray) -> np.ndarray:
-        return (events * GOLDEN >> np.uint64(64 - _REMEMBERED_EVENT_BITS)).view(np.int64)
+    def _places(windows: np.ndarray) -> np.ndarray:
+        return (windows * GOLDEN >> np.uint64(64 - _REMEMBERED_EVENT_BITS)).view(np.int64)
 
 
 def _look_up_words(texts: pa.Array, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """What the frequent words add to each text's baseline, and the text's other words."""
+    """What the frequent words add to each text's baseline and code length, and the text's other words."""
     words = words_of(pc.ascii_lower(texts))
-    counts = frequent["count"].take(pc.index_in(words.distinct, value_set=frequent["word"])).fill_null(0).to_numpy()
+    places = pc.index_in(words.distinct, value_set=frequent["word"])
+    counts, bits = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("count", "bits"))
     rare = np.flatnonzero((counts == 0).take(words.codes))
     rare_bounds, n_words = rare.searchsorted(words.bounds), np.diff(words.bounds)
     return {
         "n_words": n_words,
         "n_frequent": n_words - np.diff(rare_bounds),
         "frequent_gain": sum_lists(np.log10(2 * counts + 1).take(words.codes), words.bounds),
+        "tail_bits": sum_lists(bits.take(words.codes), words.bounds),
         "rare": as_lists(words.distinct.take(words.codes[rare]), rare_bounds),
     }

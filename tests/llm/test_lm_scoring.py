@@ -2,13 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from assayer.llm import jobs
-from assayer.llm.context_mixing import Mixer, first_parameters, text_events
+from assayer.llm import jobs, lm_scoring
+from assayer.llm.context_mixing import Mixer, context_cells, first_parameters, text_events
 from assayer.llm.lm_scoring import CorpusModel
 from tests.llm.corpus import DOCS, ODD_ROWS, lowered, no_docs, odd_docs, words_in
 from tests.support import assert_rows, frame, read_rows, records
@@ -26,6 +28,31 @@ def assert_baseline(scored: dict, text: str | None, counts: Counter) -> None:
     assert scored["base_score"] == pytest.approx(math.fsum(map(math.log10, chances)), rel=1e-10)
 
 
+def bits_in_context(text: str | None) -> Iterator[tuple[list[tuple], str]]:
+    """Each bit of a text, with what the six predictors know before it spelled out."""
+    data = ("\n\n\n " + "".join(word + " " for word in words_in(lowered(text))) + "\n").encode()
+    for at in range(4, len(data)):
+        contexts = [*(data[at - order : at] for order in range(5)), data[data.rfind(b" ", 0, at) : at]]
+        bits = f"{data[at]:08b}"
+        for known, bit in enumerate(bits):
+            yield [(predictor, context, bits[:known]) for predictor, context in enumerate(contexts)], bit
+
+
+def fixed_weight_score(text: str | None, counts: Counter) -> float:
+    score = 0.0
+    for contexts, bit in bits_in_context(text):
+        odds = [(counts[context, bit] + 0.1) / (counts[context, "10"[int(bit)]] + 0.1) for context in contexts]
+        score -= math.log10(1 + 1 / math.prod(map(pow, odds, [0, 0.1, 0.15, 0.2, 0.25, 0.3])))
+    return score
+
+
+@pytest.fixture(scope="module")
+def noise():
+    # Random letters, made up for the test: they have far more contexts than the smallest broadcast takes.
+    letters = random.Random(7)
+    return ["".join(letters.choices("abcdefgHé語\0  \t", k=200)) for _ in range(60)]
+
+
 @pytest.fixture(scope="module")
 def texts(data_root):
     return list(dict.fromkeys(doc["text"] for doc in read_rows(data_root / "sf0.001", "documents")))
@@ -75,8 +102,9 @@ def test_the_learned_mixer_beats_fixed_weights_on_unseen_text(model, texts):
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     mixer, every_byte = Mixer(model.table.value, model.parameters), np.arange(256, dtype=np.uint64) << np.uint64(32)
-    for event in text_events(pa.array(["the qz"]))[0]:
-        lengths = mixer.code_lengths(event & ~np.uint64(0xFF << 32) | every_byte)
+    for window, earlier in text_events(pa.array(["the qz"]))[0]:
+        windows = window & ~np.uint64(0xFF << 32) | every_byte
+        lengths = mixer.code_lengths(np.column_stack([windows, np.full(256, earlier)]))
         assert (2.0**-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -84,7 +112,30 @@ def test_an_event_sees_neither_later_bytes_nor_other_texts():
     events, bounds = text_events(pa.array(["before", " Abc  de", "abc dx"]))
     one, other = events[bounds[1] : bounds[2]], events[bounds[2] :]
     assert one.tolist() == text_events(pa.array(["abc de"]))[0].tolist()
-    assert (one[:6] ^ other[:6]).tolist() == [0] * 5 + [(ord("e") ^ ord("x")) << 32]
+    assert (one[:6] ^ other[:6]).tolist() == [[0, 0]] * 5 + [[(ord("e") ^ ord("x")) << 32, 0]]
+
+
+def test_rare_and_unseen_contexts_read_only_their_own_counts(spark, noise):
+    learned, scored = noise[:50], [*noise[45:], None, "a b c", "unheard of"]
+    counts = Counter((context, bit) for text in learned for seen, bit in bits_in_context(text) for context in seen)
+    model = CorpusModel.fit(frame(spark, enumerate(learned), DOCS), table_bits=15)
+    rows = records(replace(model, parameters=first_parameters()).score(frame(spark, enumerate(scored), DOCS)))
+    expected = {doc_id: fixed_weight_score(text, counts) for doc_id, text in enumerate(scored)}
+    assert {row["doc_id"]: row["score"] for row in rows} == pytest.approx(expected, rel=1e-3)
+
+
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark, noise, monkeypatch):
+    for size in ("_EVENTS_PER_STREAM", "_PIECE_BYTES_PER_STREAM", "_CELLS_PER_PAGE"):
+        monkeypatch.setattr(lm_scoring, size, 2000, raising=False)
+    docs = frame(spark, enumerate(noise), DOCS)
+    few, every = (CorpusModel.fit(docs.where("doc_id < 50"), table_bits).score(docs) for table_bits in (15, 23))
+    assert dict(few.select("doc_id", "score").collect()) == dict(every.select("doc_id", "score").collect())
+
+
+def test_different_words_with_one_ending_have_different_contexts():
+    words = ["abacadation", "acabadation", *(f"{number}ation" for number in range(50_000))]
+    events, bounds = text_events(pa.array(words))
+    assert len(set(context_cells(events[bounds[1:] - 2])[-1])) == len(words)
 
 
 def test_no_rows_to_learn_from_or_to_score(spark):
