@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from assayer.functions.lists import register_stack_function
 from assayer.operators import case_suites
 from assayer.operators.cases import compare_expected, diagnose_failures, stack_cases, summarize_comparisons
-from assayer.operators.installed_functions import CASE_ELEMENT, check_installed_function
+from assayer.operators.installed_functions import CASE_ELEMENT, check_packed_cases, pack_cases
 from assayer.operators.mutation import branch_coverage, kill_matrix
 from assayer.operators.regression_cases import sample_regression_cases
 from assayer.operators.reports import parse_reports, report_json, report_rows
@@ -105,10 +105,11 @@ def installed_function_test(spark: SparkSession, data_dir: str, out_dir: str | N
     name = library_name(spark, CASE_FUNCTION)
     install = partial(register_stack_function, spark, name, StructType.fromDDL(CASE_ELEMENT), persistent=True)
     results = ResultTable(spark, f"{output_folder(spark, out_dir)}/function_verdicts").clear()
+    cases = materialize(pack_cases(_case_rows(spark, data_dir)))
     try:
         for days in (30, 31):
             install(extension_days=days)
-            verdicts = check_installed_function(_case_rows(spark, data_dir), name)
+            verdicts = check_packed_cases(cases, name)
             results.append(verdicts.select(F.lit(days).cast("bigint").alias("extension_days"), "*"))
     finally:
         install()

@@ -21,8 +21,17 @@ def check_installed_function(case_rows: DataFrame, name: str) -> DataFrame:
     Both the expiry and ``expected`` are taken from the returned list; a null on either side passes. A case is one
     argument of the function, so it must fit in one value.
     """
+    return check_packed_cases(pack_cases(case_rows), name)
+
+
+def pack_cases(case_rows: DataFrame) -> DataFrame:
+    """One row per case, with the list that the function gets in ``items``."""
     fields = StructType.fromDDL(CASE_ELEMENT).names
-    cases = nest_rows(case_rows.withColumnRenamed("product_id", "product"), CASE, ["row_id"], fields, out="items")
+    return nest_rows(case_rows.withColumnRenamed("product_id", "product"), CASE, ["row_id"], fields, out="items")
+
+
+def check_packed_cases(cases: DataFrame, name: str) -> DataFrame:
+    """``check_installed_function`` on the result of ``pack_cases``, which several versions of a function can share."""
     called = cases.selectExpr(*CASE, f"{qualified(name)}(items) AS returned")
     wrong = F.filter("returned", lambda row: differs(row[EXPIRY], row["expected"], null_safe=False))
     violations = F.coalesce(F.array_size(wrong), F.lit(0)).cast("bigint")

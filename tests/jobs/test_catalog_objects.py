@@ -1,11 +1,14 @@
 """Functions and result tables as plain SQL finds them in the catalog."""
 
+from unittest.mock import patch
+
 from pyspark.sql.types import StructType
 
 from assayer.cli import main
 from assayer.functions.lists import register_stack_function
 from assayer.jobs.loading.jobs import tested_table_release as release
 from assayer.jobs.suites import jobs as suites
+from assayer.operators import installed_functions
 from assayer.operators.installed_functions import CASE_ELEMENT, check_installed_function
 from assayer.sources.results import KeyedTable, ResultTable
 from assayer.sources.tables import library_name, read_table
@@ -26,6 +29,13 @@ def test_a_faulty_installed_function_is_reported_and_not_left_behind(spark, tmp_
     assert_rows(check_installed_function(rows, name), [faulty])
 
 
+def test_both_versions_of_the_function_get_cases_that_were_packed_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, test_case_rows=CASE_ROWS)
+    with patch.object(installed_functions, "nest_rows", wraps=installed_functions.nest_rows) as pack:
+        assert suites.installed_function_test(spark, data_dir).count() == 2
+    assert pack.call_count == 1
+
+
 def test_a_new_run_replaces_all_verdicts_of_its_suite_and_no_others(spark, tmp_path):
     history = [(7, suite, day(0), None, "old", True) for suite in (1, 2)]
     listed = [(1, None, ["stacks", "stacks"]), (2, None, ["gone"])]
