@@ -1,14 +1,16 @@
 """Each corpus operator applied to its whole table, with a compact result that can be compared between runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.byte_pairs import BytePairCodec, round_trip_digests
-from assayer.llm.columns import is_held_out, text_or_empty
+from assayer.llm.columns import is_held_out, lower_ascii, text_or_empty
 from assayer.llm.decontamination import find_contamination
 from assayer.llm.language import LanguageModel
 from assayer.llm.lm_scoring import CorpusModel
+from assayer.llm.manifest import DOCUMENT_FIELDS, MerkleManifest, leaf_digest, proof_digest
 from assayer.llm.near_duplicates import NearDuplicates
+from assayer.llm.neighbours import PartitionIndex
 from assayer.llm.phrase_index import PhraseIndex
 from assayer.llm.quality import BASE_RULES, apply_quality_rules
 from assayer.llm.sharding import assign_shards, equal_text_links
@@ -16,13 +18,19 @@ from assayer.llm.storage import vocabulary_path
 from assayer.llm.tables import read_corpus_table
 from assayer.llm.token_counts import LengthHistogram
 from assayer.llm.token_files import LibraryTokenizer, TokenStore
+from assayer.llm.vectors import is_finite
 from assayer.llm.warc import WarcArchive
-from assayer.sources.files import scratch_folder
+from assayer.llm.whitening import Whitening
+from assayer.plans.lineage import materialize
+from assayer.sources.files import scratch_folder, scratch_scope
 
 SHARDS = 24
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+NEIGHBOURS, QUERY_EVERY = 5, 50
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +116,50 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", is_held_out(3))
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the embeddings on a grid of whole numbers, and whiten them to 16 components fitted on the distinct ones.
+
+    ``deviation`` is the exact squared distance from the mean, times ``n`` squared; null if that exceeds 64 bits.
+    Unusable vectors give no rows, nor do those with an entry too large for the grid.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    points = finite.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
+    with scratch_scope(spark):
+        distinct = materialize(points.select("point").distinct())
+        model = Whitening.fit(distinct, "point", WHITENED_COMPONENTS)
+        error = model.identity_error(distinct, "point")
+    count, sums = F.lit(model.count).cast("bigint"), F.lit(list(map(str, model.sums))).cast("array<decimal(38, 0)>")
+    gaps = F.zip_with("point", sums, lambda entry, total: (entry.cast("decimal(19, 0)") * count - total).try_cast("bigint"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = model.transform(points, "point").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the Merkle manifest of the documents, and try each proof; for a third of them with a lower-cased text."""
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    tampered = leaf_digest([lower_ascii(F.col(name)) if name == "text" else name for name in DOCUMENT_FIELDS])
+    docs = read_corpus_table(spark, data_dir).withColumn("tampered_leaf", F.when(chosen, tampered))
+    checked = MerkleManifest.build(docs, keep=["tampered_leaf"]).verify(F.coalesce("tampered_leaf", "leaf"))
+    proof = proof_digest().alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings over learned partitions, and find the five nearest to each whose id is divisible by 50."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return PartitionIndex.build(rows, NEIGHBOURS).search(rows.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def _on_grid(entry: Column) -> Column:
+    return F.when(F.abs(entry * GRID_STEPS) < 2.0**62, F.floor(entry * GRID_STEPS) + GRID_OFFSET)

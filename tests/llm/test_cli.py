@@ -7,7 +7,7 @@ from tests.support import read_rows
 def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert len(described) == 10 and all(description.endswith(".") for description in described.values())
+    assert len(described) == 13 and all(description.endswith(".") for description in described.values())
 
 
 def test_a_run_keeps_its_result_and_its_files(spark, data_root, tmp_path):
