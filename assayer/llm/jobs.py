@@ -130,14 +130,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct = materialize(points.select("point").distinct())
         model = Whitening.fit(distinct, "point", WHITENED_COMPONENTS)
         error = model.identity_error(distinct, "point")
-    count, sums = F.lit(model.count).cast("bigint"), F.lit(list(map(str, model.sums))).cast("array<decimal(38, 0)>")
-    gaps = F.zip_with("point", sums, lambda entry, total: (entry.cast("decimal(19, 0)") * count - total).try_cast("bigint"))
-    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    whitened = model.transform(points, "point").select("vec_id", deviation.alias("deviation"), "whitened")
+    whitened = model.transform(points, "point").select("vec_id", _deviation(model).alias("deviation"), "whitened")
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        count.alias("n"),
+        F.lit(model.count).cast("bigint").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
@@ -163,3 +160,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_grid(entry: Column) -> Column:
     return F.when(F.abs(entry * GRID_STEPS) < 2.0**62, F.floor(entry * GRID_STEPS) + GRID_OFFSET)
+
+
+def _deviation(model: Whitening) -> Column:
+    def gap(entry: Column, total: Column) -> Column:
+        return (entry.cast("decimal(19, 0)") * model.count - total).try_cast("bigint")
+
+    gaps = F.zip_with("point", F.lit(list(map(str, model.sums))).cast("array<decimal(38, 0)>"), gap)
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))

@@ -106,7 +106,7 @@ class MerkleManifest:
         return first and first["root"]
 
     def verify(self, leaf: Column | str = "leaf") -> DataFrame:
-        """The entries with ``folded_root``, to which their proofs take a claimed leaf, and whether it is ``verified``."""
+        """The entries with ``folded_root``, to which their proofs take a claimed leaf, and ``verified``."""
         folded = self.entries.withColumn("folded_root", fold_proof(leaf))
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
@@ -141,13 +141,14 @@ class _Forest:
         return partitions.drop("node").join(tops, ["tree", "partition"])
 
     def leaves(self, partitions: DataFrame, *shared: str) -> DataFrame:
-        """Unpack grown partitions into each ``row`` with its ``leaf``, its ``proof`` and the ``node`` that it proves."""
+        """Unpack partitions into each ``row`` with its ``leaf``, its ``proof`` and the ``node`` that it proves."""
 
         def entry(row: Column, place: Column) -> Column:
             def step(level: Column, height: Column) -> Column:
                 own = F.floor(place / F.lit([self.fanout**up for up in range(self.local_levels)])[height]).cast("int")
                 before = own % self.fanout
-                return _step(F.slice(level, own - before + 1, before), F.slice(level, own + 2, self.fanout - 1 - before))
+                after = self.fanout - 1 - before
+                return _step(F.slice(level, own - before + 1, before), F.slice(level, own + 2, after))
 
             lower = F.transform(F.slice("levels", 1, F.size("levels") - 1), step)
             return F.struct(row.alias("row"), F.col("levels")[0][place].alias("leaf"), lower.alias("lower"))
@@ -164,7 +165,7 @@ class _Forest:
             .repartition(task_count(numbered.sparkSession), "tree", "partition")
             .groupBy("tree", "partition", "size")
             .agg(members.alias("members"))
-            .select("tree", "partition", size, F.col("members.row").alias("rows"), F.col("members.leaf").alias("level0"))
+            .selectExpr("tree", "partition", "size", "members.row AS rows", "members.leaf AS level0")
         )
         for height in range(self.local_levels):
             parents = F.when(size > self.fanout**height, self._parents(F.col(f"level{height}")))

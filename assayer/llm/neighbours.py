@@ -71,7 +71,8 @@ class PartitionIndex:
         parts = max(1, min(max_parts, len(examples) // _FEWEST_EXAMPLES_PER_PART))
         router = Router.fit(examples, halvings=parts.bit_length() - 1)
         schema = f"part int, ids array<bigint>, vector {usable.schema['vector'].dataType.simpleString()}"
-        index = cls(materialize(usable.mapInArrow(partial(map, partial(_place, router, length)), schema)), length, router)
+        entries = usable.mapInArrow(partial(map, partial(_place, router, length)), schema)
+        index = cls(materialize(entries), length, router)
         return replace(index, recall_by_probes=index._measure(sample[:held_out], k)) if router.parts > 1 else index
 
     def probes_for(self, recall: float) -> int:

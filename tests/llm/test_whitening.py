@@ -18,8 +18,14 @@ def with_singular_values(values, seed: int = 0) -> np.ndarray:
 
 @pytest.mark.parametrize(
     "values",
-    [[2], np.linspace(1, 2, 64), [1] * 20, [3] * 7 + [1] * 7 + [0] * 3, 1 + 1e-14 * np.arange(9), np.logspace(0, -9, 12)],
-    ids=["single", "even", "all tied", "ties and zeros", "almost tied", "graded"],
+    [
+        pytest.param([2], id="single"),
+        pytest.param(np.linspace(1, 2, 64), id="even"),
+        pytest.param([1] * 20, id="all tied"),
+        pytest.param([3] * 7 + [1] * 7 + [0] * 3, id="ties and zeros"),
+        pytest.param(1 + 1e-14 * np.arange(9), id="almost tied"),
+        pytest.param(np.logspace(0, -9, 12), id="graded"),
+    ],
 )
 @pytest.mark.parametrize("seed", range(5))
 def test_the_decomposition_holds_to_double_precision(values, seed):
@@ -46,7 +52,8 @@ def test_the_job_equals_a_dense_eigendecomposition(spark, data_root):
     variances, directions = (part[..., ::-1] for part in np.linalg.eigh(np.cov(fitted.T, bias=True)))
     directions = directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(variances))])
     found = records(whitened_embeddings(spark, str(data_root / "sf0.01")))
-    assert sorted((row["vec_id"], row["component"]) for row in found) == [(n, c + 1) for n in sorted(points) for c in range(16)]
+    listed = sorted((row["vec_id"], row["component"]) for row in found)
+    assert listed == [(n, c + 1) for n in sorted(points) for c in range(16)]
     mean, sums = fitted.mean(axis=0), fitted.sum(axis=0)
     for row in found:
         point, at = points[row["vec_id"]], row["component"] - 1
@@ -79,5 +86,6 @@ def test_unusable_vectors_repeats_ties_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.7]] * 3, [[1e30, 1.0], [1.0, 2.0]]])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
-    frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    table = frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(whitened_embeddings(spark, str(tmp_path)), [])
