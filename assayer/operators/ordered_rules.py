@@ -1,15 +1,17 @@
 """Running a caller's row-after-row rule over ordered groups, for logic that SQL cannot state.
 
 Rows stream through Python in Arrow batches, so no group is ever held in memory. A hot group is cut into
-slices that run in parallel once the state at the start of each is known. Those states come from the few
-rows that can change the state, if the caller can name them, or else from handing the state from slice to
-slice, one bounded task after another.
+slices that run in parallel once the state at the start of each is known. There are three ways to those states:
+
+* a prefix scan, if the caller can compose the rule's ``Transitions``;
+* a walk over the few rows that can change the state, if the caller can name them;
+* or else handing the state from slice to slice, one bounded task after another.
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,6 +32,29 @@ Rule = Callable[..., tuple[Any, tuple]]
 _SMALLEST_SLICES_PER_PASS = 40
 
 
+@dataclass(frozen=True)
+class Transitions:
+    """What a run of rows does to a rule's state, as a value of bounded size that is found without knowing the state.
+
+    ``of_row(*inputs)`` gives it for one row, and ``compose(first, then)`` for two runs that follow each other.
+    ``apply(transition, state)`` gives the state that the rule would reach; ``state`` is None at the start of a group.
+    """
+
+    of_row: Callable[..., Any]
+    compose: Callable[[Any, Any], Any]
+    apply: Callable[[Any, Any], Any]
+
+    @classmethod
+    def between(cls, states: Iterable[Hashable], rule: Rule) -> Self:
+        """Those of any rule that has only a few ``states``, found by trying it on each of them."""
+        starts = (None, *states)
+        return cls(
+            of_row=lambda *inputs: {start: rule(start, *inputs)[0] for start in starts},
+            compose=lambda first, then: {start: then[reached] for start, reached in first.items()},
+            apply=lambda transition, state: transition[state],
+        )
+
+
 def apply_ordered(
     df: DataFrame,
     by: Sequence[str],
@@ -38,15 +63,19 @@ def apply_ordered(
     inputs: Sequence[str],
     schema: StructType | str,
     decisive_rows: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] | None = None,
+    transitions: Transitions | None = None,
 ) -> DataFrame:
     """Add the columns of ``schema`` by calling ``rule`` on each group's rows in order.
 
     ``rule(state, *inputs)`` returns the next state and a tuple of output values. A group's first row gets
     the state None. Rows that tie in ``order_by`` are taken in the order of their inputs.
 
-    ``decisive_rows(rows, by, order_by)`` is an optional shortcut for hot groups. It must keep every row that
-    changes the state, with all its columns, and few enough others that a group of them fits in one task.
+    With ``transitions``, a hot group of any size takes two parallel passes. ``decisive_rows(rows, by, order_by)`` is
+    another shortcut. It must keep every row that changes the state, with all its columns, and few enough others that
+    a group of them fits in one task.
     """
+    if transitions and decisive_rows:
+        raise ValueError("give either transitions or decisive_rows")
     outputs = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     groups = OrderedGroups.of(df, by, [*order_by, *inputs])
     walker = _Walker(groups.by, groups.order_by, rule, tuple(inputs), outputs)
@@ -55,7 +84,10 @@ def apply_ordered(
 
     keys = [*by, SLICE]
     hot_rows = groups.hot_rows.select(*dict.fromkeys([*keys, *groups.order_by]))
-    if decisive_rows is None:
+    if transitions is not None:
+        hot_rows = materialize(_slice_transitions(hot_rows, walker, transitions))
+        states = _scan(hot_rows, walker, transitions)
+    elif decisive_rows is None:
         # Stored in slice order, so that a pass reads only the files of its own slices.
         hot_rows = materialize(hot_rows.orderBy(SLICE))
         states = _hand_over(hot_rows, walker)
@@ -82,11 +114,11 @@ class _Walker:
         marked = _in_order(rows, [*self.by, SLICE], self.order_by)
         return marked.mapInArrow(self._with_outputs, StructType([*marked.schema, *self.outputs]))
 
-    def exit_states(self, rows: DataFrame) -> DataFrame:
-        """The ``_exit_state`` of each slice. The given rows of a group are walked together."""
-        order = [SLICE, *self.order_by]
-        next_slice = F.lead(SLICE).over(Window.partitionBy(*self.by).orderBy(*order))
-        marked = _in_order(rows.withColumn("_closes", ~next_slice.eqNullSafe(F.col(SLICE))), self.by, order)
+    def exit_states(self, rows: DataFrame, apart: bool = False) -> DataFrame:
+        """The ``_exit_state`` of each slice. The given rows of a group are walked together, or each slice ``apart``."""
+        together, order = [*self.by, SLICE] if apart else self.by, [SLICE, *self.order_by]
+        next_slice = F.lead(SLICE).over(Window.partitionBy(*together).orderBy(*order))
+        marked = _in_order(rows.withColumn("_closes", ~next_slice.eqNullSafe(F.col(SLICE))), together, order)
         schema = StructType(list(marked.select(*self.by, SLICE).schema)).add("_exit_state", "binary")
         return marked.mapInArrow(self._closing_states, schema)
 
@@ -153,6 +185,26 @@ def _entry_states(rows: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataF
     )
 
 
+def _slice_transitions(rows: DataFrame, walker: _Walker, transitions: Transitions) -> DataFrame:
+    """Each slice folded into one pickled ``_transition``, all of them in parallel."""
+
+    def extend(so_far: tuple | None, *inputs: Any) -> tuple[tuple, tuple]:
+        step = transitions.of_row(*inputs)
+        return (transitions.compose(*so_far, step) if so_far else step,), ()
+
+    folded = replace(walker, rule=extend).exit_states(_from_the_start(rows), apart=True)
+    return folded.withColumnRenamed("_exit_state", "_transition")
+
+
+def _scan(slices: DataFrame, walker: _Walker, transitions: Transitions) -> DataFrame:
+    """The state after every slice, from a walk over their transitions. The number of slices has a fixed bound."""
+
+    def advance(state: Any, pickled: bytes) -> tuple[Any, tuple]:
+        return transitions.apply(*pickle.loads(pickled), state), ()
+
+    return replace(walker, order_by=(), rule=advance, inputs=("_transition",)).exit_states(_from_the_start(slices))
+
+
 def _hand_over(stored: DataFrame, walker: _Walker) -> DataFrame:
     """The state after every slice. Each pass walks the next few slices of all hot groups, and appends their states."""
     spark, path = stored.sparkSession, scratch_folder(stored.sparkSession)

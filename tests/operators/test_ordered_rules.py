@@ -4,7 +4,8 @@ from itertools import groupby
 import pytest
 
 from assayer.operators.capped_stacking import CappedStacking
-from assayer.operators.ordered_rules import apply_ordered
+from assayer.operators.ceiling_stacking import CeilingStacking
+from assayer.operators.ordered_rules import Transitions, apply_ordered
 from tests.support import DAY_MS, assert_rows, frame, nulls_first, session_settings
 
 
@@ -47,6 +48,35 @@ def test_the_shortcut_for_capped_stacking_misses_no_accepted_row(spark, tiny_sli
     assert_rows(result, by_loop(rows, capped.rule))
 
 
+@pytest.mark.parametrize("by", [["key"], []])
+def test_a_prefix_scan_equals_a_loop_on_a_group_with_a_third_of_the_rows(spark, tiny_slices, by):
+    rng, days, rows = random.Random(1), -500, []
+    for n in range(1500):
+        days += rng.choice([0, 0, 1, 2, 5, 5, 60])
+        rows.append((None if n % 3 == 0 or not by else f"user {n % 100}", n, days * DAY_MS))
+    df, ceiling = frame(spark, rows[::-1], "key string, n bigint, start bigint"), CeilingStacking()
+    stacked = apply_ordered(df, by, ["n"], ceiling.rule, ["start"], ceiling.schema, transitions=ceiling.transitions)
+    assert_rows(stacked, by_loop(rows, ceiling.rule))
+
+
+def test_a_state_machine_takes_no_more_jobs_on_a_group_ten_times_as_large(spark, tiny_slices):
+    def remainder(state, digit):
+        reached = (10 * (state or 0) + digit) % 7
+        return reached, (reached,)
+
+    def jobs_for(size: int) -> int:
+        rows = [("hot", n, n * n % 10) for n in range(size)]
+        df = frame(spark, rows, "key string, n bigint, digit int")
+        transitions = Transitions.between(range(7), remainder)
+        spark.sparkContext.setJobGroup(f"scan of {size}", "")
+        scanned = apply_ordered(df, ["key"], ["n"], remainder, ["digit"], "remainder int", transitions=transitions)
+        assert_rows(scanned, by_loop(rows, remainder))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"scan of {size}"))
+
+    assert 0 < jobs_for(3000) <= jobs_for(300)
+
+
 def test_few_rows_of_a_dense_chain_are_decisive(spark):
     one_year = spark.range(100_000).selectExpr("id * 315360 AS start")
     assert CappedStacking("start").decisive_rows(one_year, [], ["start"]).count() <= 4 * 13
