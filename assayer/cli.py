@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from assayer.jobs.catalog import FAMILIES, Job, all_jobs, family_jobs
 from assayer.jobs.suites import jobs as suites
 from assayer.session import build_session
-from assayer.sources.files import scratch_scope
-from assayer.sources.results import ResultTable, open_result, output_folder
+from assayer.sources.catalog import name_result
+from assayer.sources.files import list_names, scratch_scope
+from assayer.sources.results import ResultTable, output_folder
 
 _JOBS_THAT_SKIP_BROKEN_SUITES = (suites.flat_case_suite, suites.chained_test_suite, suites.sql_current_verdicts)
 
@@ -24,10 +25,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "expose":
-        open_result(spark, options.table).expose(options.name)
+        name_result(ResultTable(spark, options.table), options.name)
         return 0
-    job = all_jobs()[options.job]
-    result = run_job(spark, job, options.data_dir, output_folder(spark, options.out))
+    job, folder = all_jobs()[options.job], output_folder(spark, options.out)
+    result = run_job(spark, job, options.data_dir, folder)
+    if options.schema:
+        _name_tables(spark, folder, options.schema)
     result.show(options.show, truncate=100)
     if not options.gate:
         return 0
@@ -35,6 +38,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _gate(result, errors)
 
 
+def _name_tables(spark: SparkSession, folder: str, schema: str) -> None:
+    for name in list_names(spark, folder):
+        if (table := ResultTable(spark, f"{folder}/{name}")).exists():
+            name_result(table, f"{schema}.{name}")
+
+
 def _gate(result: DataFrame, errors: int) -> int:
     """0 only if there are verdicts, every one is a pass, and nothing ended in an error."""
     if "published" in result.columns:
@@ -78,9 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and store its result")
     add_job_arguments(run, all_jobs())
     run.add_argument("--gate", action="store_true", help="exit with status 1 on any failure or error, or on no verdict")
+    run.add_argument("--schema", help="a catalog schema in which every table of the output folder then gets its name")
     expose = commands.add_parser("expose", help="let plain SQL read a written table by name")
     expose.add_argument("table", help="the folder of a table that a job wrote")
-    expose.add_argument("name", help="the view to keep current in the catalog, as <schema>.<name>")
+    expose.add_argument("name", help="the catalog table to point at its current rows, as <schema>.<name>")
     return parser
 
 

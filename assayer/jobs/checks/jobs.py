@@ -1,6 +1,7 @@
 """Jobs that check the production tables."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import CASE, PRODUCTION_TABLES, PURCHASE
 from assayer.sources.tables import read_table, table_openers
+from assayer.sql.bursts import BURST_ROWS, REPEATED_CHARGES, burst_rule
+from assayer.sql.table_functions import register_table_function
 
 # The tables that a configured rule may name.
 CHECKABLE_TABLES = (*PRODUCTION_TABLES, "load_log", "subscription_products")
@@ -122,6 +125,12 @@ def payment_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return reconcile_transactions(purchases, payments.where(~has_pay_status("declined")))
 
 
+def sql_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find charges repeated within an hour under other ids, by a row-after-row function that SQL calls on the table."""
+    register_table_function(spark, "rows_in_bursts", burst_rule(timedelta(hours=1)), BURST_ROWS)
+    return spark.sql(REPEATED_CHARGES, payments=read_table(spark, data_dir, "payment_transaction"))
+
+
 @stores_its_result
 def rule_driven_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the checks configured in ``check_rules`` as one suite; a broken rule becomes an error row.

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.predicates import has_pay_status
+from assayer.functions.predicates import has_pay_status, is_true
 from assayer.operators import checks, merging
 from assayer.operators.cleaning import classify_purchases, complete_purchases
+from assayer.operators.guarded_writes import write_guarded
 from assayer.operators.ingest import ingest_lines
 from assayer.operators.release import release_if_passing
 from assayer.operators.stacking import stack_expiry
 from assayer.plans.lineage import materialize, split_once
 from assayer.plans.sizing import spread
 from assayer.sources.files import stores_its_result
-from assayer.sources.results import KeyedTable, ResultTable, output_folder
+from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import PURCHASE_ORDER, SUBSCRIPTION
 from assayer.sources.tables import read_table
 
@@ -42,6 +43,21 @@ def tested_table_release(spark: SparkSession, data_dir: str, out_dir: str | None
     return release.candidate.withColumn("published", F.lit(release.published))
 
 
+@stores_its_result
+def guarded_payment_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the captured payments, guarding their count and content in the same scan, and give the verdicts.
+
+    Replaces the table ``captured_payments``, unless there are none or one of them is impossible.
+    """
+    captured = read_table(spark, data_dir, "payment_transaction").where(has_pay_status("captured"))
+    conditions = {
+        "no amount is negative": ~is_true(F.col("amount_cents") < 0),
+        "every payment can be traced": F.coalesce("transaction_id", "user_id").isNotNull(),
+    }
+    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/captured_payments")
+    return write_guarded(captured, table, conditions=conditions).verdicts(spark)
+
+
 @stores_its_result
 def ingest_purchase_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the resellers' raw JSON lines into the purchase schema, and set aside those that do not fit.
@@ -77,7 +93,7 @@ def incremental_expiry_merge(spark: SparkSession, data_dir: str, out_dir: str |
     Keeps the table ``current_purchases``, and merges every load that is new or has changed since the last call.
     """
     path = f"{output_folder(spark, out_dir)}/current_purchases"
-    table = KeyedTable(spark, path, ["transaction_id"], merging.STACKED_PURCHASES)
+    table = ResultTable(spark, path, merging.STACKED_PURCHASES)
     merging.merge_new_loads(read_table(spark, data_dir, "purchase_summary"), table)
     return table.read().drop("received_at")
 
@@ -89,7 +105,7 @@ def merge_history_purchases(spark: SparkSession, data_dir: str, out_dir: str | N
     Rebuilds the table ``restored_purchases``, with one row per transaction.
     """
     target = merging.one_row_per_transaction(read_table(spark, data_dir, "purchase_summary"))
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/restored_purchases", ["transaction_id"])
+    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/restored_purchases")
     table.replace(target.withColumn("outcome", F.lit("unchanged")))
     merging.repair_from(merging.latest_history_purchases(read_table(spark, data_dir, "purchase_history")), table)
     return table.read()

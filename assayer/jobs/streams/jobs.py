@@ -4,28 +4,86 @@ Each takes in the files that have arrived since its last call with the same ``ou
 returns the table that it keeps. A call after a stop loses no row and counts none twice.
 """
 
+from datetime import timedelta
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.operators.rules import GROUP_VERDICT, run_rules_by
+from assayer.operators.time_windows import TimeWindows
+from assayer.plans.concurrency import side_by_side
 from assayer.sources.files import stores_its_result
-from assayer.sources.results import KeyedTable, ResultTable, output_folder
-from assayer.sources.schemas import SUBSCRIPTION
-from assayer.sources.tables import stream_table
+from assayer.sources.results import ResultTable, output_folder
+from assayer.sources.tables import read_table, stream_table
 from assayer.streaming import alerts, loads, purchases
+from assayer.streaming.load_monitor import LoadTables, monitor_loads
 from assayer.streaming.runner import LOOKUP_PAGE_ROWS
+from assayer.streaming.volume import WINDOW_VERDICTS, monitor_windows, with_late_rows
+
+WINDOW_MINUTES = (60, 15)
 
 
 @stores_its_result
 def stream_load_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every load as it arrives, keeping verdicts in ``load_verdicts`` and sound loads in ``healthy_loads``."""
+    """Check every load that has arrived, keeping verdicts in ``load_verdicts`` and sound loads in ``healthy_loads``."""
     folder = output_folder(spark, out_dir)
-    rows = _purchase_stream(spark, data_dir)
-    verdicts = KeyedTable(spark, f"{folder}/load_verdicts", loads.LOAD, loads.LOAD_VERDICTS)
-    downstream = KeyedTable(spark, f"{folder}/healthy_loads", loads.LOAD, rows.schema)
-    log = stream_table(spark, data_dir, "load_log")
-    loads.monitor_loads(rows, log, verdicts, downstream, _state_dir(verdicts))
+    rows, log = _purchase_stream(spark, data_dir), stream_table(spark, data_dir, "load_log")
+    verdicts = ResultTable(spark, f"{folder}/load_verdicts", loads.LOAD_VERDICTS)
+    downstream = ResultTable(spark, f"{folder}/healthy_loads", rows.schema)
+    loads.forward_healthy_loads(rows, log, verdicts, downstream, _state_dir(verdicts))
     forwarded = downstream.read().groupBy("load_id").agg(F.count("*").alias("forwarded_rows"))
-    return verdicts.read().join(forwarded, "load_id", "left").fillna({"forwarded_rows": 0})
+    return verdicts.read().drop("forwarded").join(forwarded, "load_id", "left").fillna({"forwarded_rows": 0})
+
+
+@stores_its_result
+def stream_rule_driven_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the checks configured in ``check_rules`` on each new load, and forward the loads that violate none.
+
+    Keeps ``load_rule_verdicts``, in which a broken rule has a message, and the forwarded rows in ``checked_loads``.
+    """
+    folder = output_folder(spark, out_dir)
+    rows, log = _purchase_stream(spark, data_dir), stream_table(spark, data_dir, "load_log")
+    verdicts = ResultTable(spark, f"{folder}/load_rule_verdicts", f"load_id bigint, {GROUP_VERDICT}, forwarded boolean")
+    downstream = ResultTable(spark, f"{folder}/checked_loads", rows.schema)
+
+    def judge(delivered: DataFrame, load_ids: DataFrame) -> DataFrame:
+        judged = run_rules_by(read_table(spark, data_dir, "check_rules"), "purchase_summary", delivered, load_ids)
+        return judged.withColumnRenamed("group_passed", "forwarded")
+
+    loads.forward_healthy_loads(rows, log, verdicts, downstream, _state_dir(verdicts), judge)
+    return verdicts.read().drop("message")
+
+
+@stores_its_result
+def stream_load_closing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close each load at its logged finish or after an hour of silence, and publish it at once if it is healthy.
+
+    Appends to ``closed_loads`` and ``published_loads``. Rows too late for their load go to ``late_load_rows``.
+    """
+    rows, log = (stream_table(spark, data_dir, name, all_at_once=True) for name in ("purchase_summary", "load_log"))
+    tables = LoadTables.under(spark, output_folder(spark, out_dir), rows.schema)
+    monitor_loads(rows, log, tables, timeout=timedelta(hours=1)).awaitTermination()
+    return tables.overview()
+
+
+@stores_its_result
+def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each hour and quarter of an hour one final row-count verdict, once the stream is an hour past it.
+
+    Appends to ``closed_windows_<minutes>``. Rows that come after their window closed go to ``late_rows_<minutes>``.
+    """
+    folder, rows = output_folder(spark, out_dir), stream_table(spark, data_dir, "purchase_summary", all_at_once=True)
+
+    def watch(minutes: int) -> DataFrame:
+        windows = TimeWindows(timedelta(minutes=minutes), lateness=timedelta(hours=1))
+        verdicts = ResultTable(spark, f"{folder}/closed_windows_{minutes}", WINDOW_VERDICTS)
+        late = ResultTable(spark, f"{folder}/late_rows_{minutes}", rows.schema)
+        monitor_windows(rows, verdicts, late, windows).wait()
+        counted = with_late_rows(verdicts.read(), late.read(), windows)
+        return counted.select(F.lit(minutes).cast("bigint").alias("window_minutes"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, (partial(watch, minutes) for minutes in WINDOW_MINUTES)))
 
 
 @stores_its_result
@@ -53,9 +111,9 @@ def stream_guard_on_silence(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_current_expiry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every subscription's current expiry in ``current_expiries``, despite late and repeated purchases."""
     path = f"{output_folder(spark, out_dir)}/current_expiries"
-    table = KeyedTable(spark, path, SUBSCRIPTION, purchases.CURRENT_EXPIRIES)
+    table = ResultTable(spark, path, purchases.CURRENT_EXPIRIES)
     purchases.track_current_expiry(_purchase_stream(spark, data_dir), table, _state_dir(table)).awaitTermination()
-    return table.read()
+    return table.read().drop("slots")
 
 
 @stores_its_result
@@ -71,7 +129,7 @@ def stream_distinct_purchases(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_time_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert in ``time_conflicts`` whenever a transaction turns up with a second creation time."""
     path = f"{output_folder(spark, out_dir)}/time_conflicts"
-    table = KeyedTable(spark, path, alerts.TRANSACTION, alerts.TIME_CONFLICTS)
+    table = ResultTable(spark, path, alerts.TIME_CONFLICTS)
     alerts.watch_time_conflicts(_purchase_stream(spark, data_dir), table, _state_dir(table)).awaitTermination()
     return table.read()
 
@@ -80,7 +138,7 @@ def stream_time_conflicts(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_undelivered_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert in ``undelivered_payments`` for each captured payment without a purchase within an hour."""
     path = f"{output_folder(spark, out_dir)}/undelivered_payments"
-    table = KeyedTable(spark, path, alerts.TRANSACTION, alerts.UNDELIVERED_PAYMENTS)
+    table = ResultTable(spark, path, alerts.UNDELIVERED_PAYMENTS)
     payments, rows = stream_table(spark, data_dir, "payment_transaction"), _purchase_stream(spark, data_dir)
     alerts.watch_undelivered_payments(payments, rows, table, _state_dir(table)).awaitTermination()
     return table.read()
@@ -89,7 +147,7 @@ def stream_undelivered_payments(spark: SparkSession, data_dir: str, out_dir: str
 @stores_its_result
 def stream_suite_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every suite's latest run on the status board ``suite_status``, from a stream of test verdicts."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/suite_status", ["suite_id"], alerts.SUITE_STATUS)
+    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/suite_status", alerts.SUITE_STATUS)
     verdicts = stream_table(spark, data_dir, "test_run_history")
     alerts.keep_suite_status(verdicts, table, _state_dir(table)).awaitTermination()
     return table.read()
@@ -101,4 +159,4 @@ def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _state_dir(table: ResultTable) -> str:
     """A stream's progress lives inside its table's folder, since neither is valid without the other."""
-    return f"{table.path}/state"
+    return f"{table.path}/_state"

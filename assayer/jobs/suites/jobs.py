@@ -12,15 +12,19 @@ from assayer.operators.cases import compare_expected, diagnose_failures, stack_c
 from assayer.operators.installed_functions import CASE_ELEMENT, check_packed_cases, pack_cases
 from assayer.operators.mutation import branch_coverage, kill_matrix
 from assayer.operators.regression_cases import sample_regression_cases
+from assayer.operators.report_parts import report_parts, write_report_text
 from assayer.operators.reports import parse_reports, report_json, report_rows
 from assayer.operators.run_history import find_flaky_tests, latest_run_verdicts, verdict_trends
 from assayer.operators.shrinking import shrink_failing_cases
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import spread
+from assayer.sources.catalog import name_result, write_results
 from assayer.sources.files import stores_its_result
-from assayer.sources.results import KeyedTable, ResultTable, output_folder
+from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import CASE, EXPIRY
 from assayer.sources.tables import library_name, read_table
+from assayer.sql.stacking import STACKING_TEMPLATE, case_chains, history_chains, subscription_chains
+from assayer.sql.templates import run_sql_tests
 
 CASE_FUNCTION = "stack_case"
 CURRENT_VERDICTS = "suite_id bigint, test_id string, isFailed boolean, run_id bigint"
@@ -57,6 +61,40 @@ def suite_json_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report_json(call.verdicts, by=["suite_id"], serialized="info")
 
 
+@stores_its_result
+def suite_report_parts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each chained suite's JSON document in numbered parts, so that no suite is too large to report.
+
+    Replaces the table ``report_parts``. Its folder also holds the documents as ordered text files, under ``_json``.
+    """
+    verdicts, details = case_suites.chained_rows(_suites(spark, data_dir), _case_rows(spark, data_dir))
+    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/report_parts")
+    table.replace(report_parts(verdicts, details, test=["turn"], order_by=["row_id"], by=["suite_id"]))
+    write_report_text(table.read(), f"{table.folder}/_json")
+    return table.read()
+
+
+@stores_its_result
+def sql_template_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test stacking, written once as SQL text, against inputs picked by name; a broken one gives the real error.
+
+    Replaces the tables ``template_verdicts`` and ``template_failures``. The load log lacks the query's columns and the
+    last input is not defined, so these two show what an error looks like.
+    """
+    folder, table = output_folder(spark, out_dir), partial(read_table, spark, data_dir)
+    inputs = {
+        "cases": lambda: case_chains(table("test_case_rows")),
+        "histories": lambda: history_chains(table("purchase_history")),
+        "purchases": lambda: subscription_chains(table("purchase_summary")),
+        "loads": lambda: table("load_log"),
+        "missing": library_name(spark, "missing"),
+    }
+    paths = f"{folder}/template_verdicts", f"{folder}/template_failures"
+    verdicts = run_sql_tests(spark, STACKING_TEMPLATE, inputs, *paths, "expire_ms", "expected_ms", null_safe=False)
+    last_expiry = F.col("greatest_actual").cast("bigint").alias("last_expire_ms")
+    return verdicts.select("test_id", "isFailed", "row_count", "violations", last_expiry, "message", "statement_text")
+
+
 def suite_call_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a diagnostic row, instead of an exception, for each suite whose call ends at an entry that cannot run."""
     return case_suites.first_errors(_suites(spark, data_dir), _case_rows(spark, data_dir))
@@ -140,14 +178,17 @@ def record_regression_cases(spark: SparkSession, data_dir: str, out_dir: str | N
 def append_test_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append one verdict per case to a fresh copy of the run history, and read the whole table back.
 
-    The table is ``test_results``. The columns that a verdict omits are null.
+    The table is ``test_results``, in the catalog as ``assayer.test_results``. Columns that a verdict omits are null.
     """
     compared = compare_expected(stack_cases(_case_rows(spark, data_dir)), null_safe=False)
     verdicts = case_suites.case_verdicts(compared).select(
         "suite_id", case_suites.case_label().alias("test_id"), F.col("isFailed").alias("is_failed")
     )
+    name = library_name(spark, "test_results")
     results = ResultTable(spark, f"{output_folder(spark, out_dir)}/test_results")
-    return results.replace(read_table(spark, data_dir, "test_run_history")).append(verdicts).read()
+    name_result(results.replace(read_table(spark, data_dir, "test_run_history")), name)
+    write_results(verdicts, name)
+    return spark.table(name)
 
 
 @stores_its_result
@@ -158,10 +199,11 @@ def sql_current_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None
     replaces all of its verdicts.
     """
     name = library_name(spark, "current_verdicts")
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_verdicts", ["suite_id"], CURRENT_VERDICTS)
+    table = ResultTable(spark, f"{output_folder(spark, out_dir)}/current_verdicts", CURRENT_VERDICTS)
     recorded = latest_run_verdicts(read_table(spark, data_dir, "test_run_history"))
-    table.replace(recorded.drop("run_at").withColumnRenamed("is_failed", "isFailed")).expose(name)
-    table.upsert(case_suites.listed_case_verdicts(_suites(spark, data_dir), _case_rows(spark, data_dir)))
+    name_result(table.replace(recorded.drop("run_at").withColumnRenamed("is_failed", "isFailed")), name)
+    fresh = case_suites.listed_case_verdicts(_suites(spark, data_dir), _case_rows(spark, data_dir))
+    name_result(table.upsert(fresh, ["suite_id"]), name)
     return spark.sql(f"SELECT suite_id, test_id, isFailed, run_id FROM {name}")
 
 

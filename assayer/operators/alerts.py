@@ -1,6 +1,6 @@
 """Findings about single transactions that someone should act on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present
@@ -32,23 +32,29 @@ def time_conflicts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def undelivered_payments(payments: DataFrame, receipts: DataFrame, within_hours: int = 1) -> DataFrame:
-    """The distinct payments (``paid_at``) without a receipt (``received_at``) close enough on either side.
+def nearest_receipts(payments: DataFrame, receipts: DataFrame, within_hours: int = 1) -> DataFrame:
+    """All that decides whether a payment (``paid_at``) has a receipt (``received_at``) close enough on either side.
 
     Time is cut into buckets as wide as a payment's window, which then covers the end of one bucket and the
     start of the next. The last receipt of the one and the first of the other decide, so no payment is
-    ever paired with all the receipts of its transaction.
+    ever paired with all the receipts of its transaction. Every payment's bucket gets a row, so that a streaming
+    aggregate gives it again whenever a payment asks for it.
     """
-    reach = within_hours * US_PER_HOUR
-    paid, received = F.unix_micros("paid_at"), F.unix_micros("received_at")
+    reach, received = within_hours * US_PER_HOUR, F.unix_micros("received_at")
     bucket, neither = floor_div(received, 2 * reach), F.lit(None).cast("bigint")
     in_two_windows = F.stack(F.lit(2), bucket, received, neither, bucket - 1, neither, received)
-    nearest = (
+    return (
         receipts.select("transaction_id", in_two_windows.alias("_bucket", "_in", "_after"))
+        .unionByName(payments.select("transaction_id", _payment_bucket(reach)), allowMissingColumns=True)
         .groupBy("transaction_id", "_bucket")
         .agg(F.max("_in").alias("_last_in"), F.min("_after").alias("_first_after"))
     )
-    windows = payments.select("transaction_id", "paid_at", floor_div(paid - reach, 2 * reach).alias("_bucket"))
+
+
+def undelivered_payments(payments: DataFrame, nearest: DataFrame, within_hours: int = 1) -> DataFrame:
+    """The distinct payments for which ``nearest_receipts`` shows none close enough, each with its ``due_at``."""
+    reach, paid = within_hours * US_PER_HOUR, F.unix_micros("paid_at")
+    windows = payments.select("transaction_id", "paid_at", _payment_bucket(reach))
     delivered = (F.col("_last_in") >= paid - reach) | (F.col("_first_after") <= paid + reach)
     return (
         salted_join(windows, nearest, ["transaction_id", "_bucket"], "left")
@@ -56,3 +62,7 @@ def undelivered_payments(payments: DataFrame, receipts: DataFrame, within_hours:
         .select("transaction_id", "paid_at", F.timestamp_micros(paid + reach).alias("due_at"))
         .distinct()
     )
+
+
+def _payment_bucket(reach: int) -> Column:
+    return floor_div(F.unix_micros("paid_at") - reach, 2 * reach).alias("_bucket")

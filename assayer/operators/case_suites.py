@@ -4,13 +4,14 @@ All suites run together as joins. A case is stacked once however often it is lis
 cannot run is a row rather than an exception, so one suite's error never stops another suite.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.operators.cases import DETAIL_FIELDS, Transform, compare_expected, stack_cases, summarize_comparisons
-from assayer.operators.checks import labelled_screenings, screen_ids_against_times
+from assayer.operators.checks import ORDER_LABEL, labelled_screenings, screen_ids_against_times
 from assayer.plans.concurrency import side_by_side
 from assayer.plans.joins import salted_join
 from assayer.plans.lineage import materialize
@@ -70,16 +71,34 @@ def run_chained_suites(
         nested = entries.join(cases, list(CASE))
         results.append(nested.select("suite_id", case_label().alias("test_id"), "isFailed", "info"))
 
-    def screen_first_cases() -> DataFrame:
-        fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
-        first_cases = salted_join(fixtures, entries.where(F.col("test_no") == 1), CASE, "semi")
-        return screen_ids_against_times(materialize(first_cases), ["suite_id"])
-
-    _, screenings = side_by_side(suites.sparkSession, [append_cases, screen_first_cases])
+    _, screenings = side_by_side(suites.sparkSession, [append_cases, partial(_screen_first_cases, entries, case_rows)])
     results.append(labelled_screenings(screenings, ["suite_id"]))
     return SuiteCall(results.read(), first_errors(suites, case_rows))
 
 
+def chained_rows(
+    suites: DataFrame, case_rows: DataFrame, transform: Transform = stack_cases
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts of ``run_chained_suites``, and their details as flat rows, so that a case may be of any size.
+
+    Both have ``suite_id`` and a ``turn`` that sorts the entries as listed, followed by the dataset tests.
+    """
+    entries = materialize(_runnable_entries(suites, case_rows))
+    compared = materialize(compare_expected(transform(case_rows), null_safe=False)[*CASE, "row_id", *DETAIL_FIELDS])
+
+    def turn(is_dataset_test: bool, number: Column) -> Column:
+        return F.struct(F.lit(is_dataset_test).alias("last"), number.cast("bigint").alias("number")).alias("turn")
+
+    listed = turn(False, F.col("test_no"))
+    cases = entries.join(case_verdicts(compared), list(CASE))
+    screened = labelled_screenings(_screen_first_cases(entries, case_rows), ["suite_id"])
+    verdicts = cases.select("suite_id", listed, case_label().alias("test_id"), "isFailed").union(
+        screened.select("suite_id", turn(True, F.col("test_id") == ORDER_LABEL), "test_id", "isFailed")
+    )
+    details = salted_join(compared, entries, CASE).select("suite_id", listed, "row_id", *DETAIL_FIELDS)
+    return materialize(verdicts), details
+
+
 def run_isolated_suites(suites: DataFrame, case_rows: DataFrame, transform: Transform = stack_cases) -> SuiteCall:
     """Run every entry on its own, comparing null-safely, and count each suite's passes, failures and errors."""
     cases = case_verdicts(compare_expected(transform(case_rows)))
@@ -121,6 +140,12 @@ def case_label() -> Column:
     return F.concat(F.lit(CASE_LABEL_PREFIX), "case_name")
 
 
+def _screen_first_cases(entries: DataFrame, case_rows: DataFrame) -> DataFrame:
+    fixtures = case_rows.select(*CASE, "transaction_id", "created_at")
+    first_cases = salted_join(fixtures, entries.where(F.col("test_no") == 1), CASE, "semi")
+    return screen_ids_against_times(materialize(first_cases), ["suite_id"])
+
+
 def _entries(suites: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     listed = suites.select("suite_id", explode("tests").alias("_index", "case_name"))

@@ -12,7 +12,7 @@ from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import materialize
 from assayer.plans.windows import OrderedGroups, running_max, running_sum
-from assayer.sources.results import KeyedTable
+from assayer.sources.results import ResultTable
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], min_rows: int = 1) -> DataFrame:
@@ -132,8 +132,8 @@ def record_guard_runs(runs: DataFrame, health_path: str, alerts_path: str) -> Da
     """
 
     def catch_up(path: str, rows: DataFrame) -> DataFrame:
-        table = KeyedTable(rows.sparkSession, path, ["checked_at"], rows.schema)
-        return table.upsert(rows.subtract(table.read()) if table.exists() else rows).read()
+        table = ResultTable(rows.sparkSession, path, rows.schema)
+        return table.upsert(rows.subtract(table.read()) if table.exists() else rows, ["checked_at"]).read()
 
     health = catch_up(health_path, runs)
     catch_up(alerts_path, health.where("isFailed").select("checked_at", "error_message"))

@@ -6,28 +6,29 @@ from pyspark.sql import functions as F
 from assayer.functions.predicates import all_present, any_of
 from assayer.operators.nesting import unnest_rows
 from assayer.operators.stacking import ResumedStacking, stack_expiry
-from assayer.plans.joins import salted_join, near_values_of
+from assayer.plans.joins import near_values_of, salted_join
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
-from assayer.sources.results import KeyedTable
+from assayer.sources.results import ResultTable
 from assayer.sources.schemas import PURCHASE, PURCHASE_ORDER, SUBSCRIPTION
 
 STACKED_PURCHASES = """transaction_id bigint, user_id bigint, product_id bigint, created_at timestamp,
                        load_id bigint, expire_ms bigint, received_at timestamp"""
 
+_TRANSACTION = ("transaction_id",)
 # Of a transaction's rows, the greatest in this order is its current one.
 _VERSION = ("load_id", "received_at", "created_at", "user_id", "product_id")
 _LOAD_FINGERPRINTS = "load_id bigint, row_count bigint, content decimal(38, 0)"
 _REPAIRABLE = ("user_id", "product_id", "created_at")
 
 
-def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -> None:
+def merge_new_loads(purchases: DataFrame, table: ResultTable, batches: int = 3) -> None:
     """Merge the loads that are new or have changed, in ``load_id`` order and in at most so many batches.
 
     A ledger beside ``table`` holds the row count and an order-free hash of each load as it was merged. So a load
     that lands after a higher one, a row that joins an old load and a batch cut short by a stop are all caught up.
     """
-    ledger = KeyedTable(table.spark, f"{table.path}/merged_loads", ["load_id"], _LOAD_FINGERPRINTS)
+    ledger = ResultTable(table.spark, f"{table.path}/_merged_loads", _LOAD_FINGERPRINTS)
     content = F.sum(F.xxhash64("transaction_id", *_VERSION).cast("decimal(38, 0)"))
     fingerprints = purchases.groupBy("load_id").agg(F.count("*").alias("row_count"), content.alias("content"))
     with scratch_scope(table.spark):
@@ -42,20 +43,20 @@ def merge_new_loads(purchases: DataFrame, table: KeyedTable, batches: int = 3) -
             if loads.isEmpty():
                 continue
             with scratch_scope(table.spark):
-                merge_batch(salted_join(rows, loads, ["load_id"], "semi"), table, max(table.batch_ids(), default=0) + 1)
-            ledger.upsert(loads)
+                merge_batch(salted_join(rows, loads, ["load_id"], "semi"), table)
+            ledger.upsert(loads, ["load_id"])
 
 
-def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None) -> None:
+def merge_batch(batch: DataFrame, table: ResultTable, batch_id: int | None = None) -> None:
     """Upsert a batch by transaction and correct the chains it touches, all in one commit.
 
-    Only rows whose values change are written, so merging the same rows again writes nothing.
+    Only rows whose values change are upserted, so merging the same rows again leaves the table as it is.
     """
     incoming = batch.where(all_present(*PURCHASE))
     versions = incoming.groupBy("transaction_id").agg(F.max(F.struct(*_VERSION)).alias("new"))
     if not table.exists():
         current = versions.select("transaction_id", "new.*")
-        table.upsert(stack_expiry(materialize(current), SUBSCRIPTION, PURCHASE_ORDER), batch_id)
+        table.upsert(stack_expiry(materialize(current), SUBSCRIPTION, PURCHASE_ORDER), _TRANSACTION, batch_id)
         return
 
     stored = table.read()
@@ -65,13 +66,13 @@ def merge_batch(batch: DataFrame, table: KeyedTable, batch_id: int | None = None
     arrived = changes.select("transaction_id", "new.*")
     departed = changes.where(F.col("old").isNotNull()).select("transaction_id", "old.*")
 
-    tails = materialize(_chain_tails(stored, arrived, departed, like=table.read_every_version()))
+    tails = materialize(_chain_tails(stored, arrived, departed))
     restacked = stack_expiry(tails, SUBSCRIPTION, PURCHASE_ORDER, rule=ResumedStacking(paid_until="_paid_until"))
     corrected = restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_stored_expiry")))
-    table.upsert(corrected.drop("_stored_expiry", "_paid_until"), batch_id)
+    table.upsert(corrected.drop("_stored_expiry", "_paid_until"), _TRANSACTION, batch_id)
 
 
-def _chain_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame, like: DataFrame) -> DataFrame:
+def _chain_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame) -> DataFrame:
     """Each touched chain from its earliest change on, behind one untimed row for all that stays as it is.
 
     A changed transaction touches both the chain it joins and the chain it leaves. The busiest chain is touched
@@ -82,7 +83,7 @@ def _chain_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame, lik
     own_fields = (F.when(in_tail, F.col(name)).alias(name) for name in arrived.columns if name not in SUBSCRIPTION)
     is_head = F.col("created_at").isNull()
     return (
-        salted_join(stored, touched, SUBSCRIPTION, like=like)
+        salted_join(stored, touched, SUBSCRIPTION)
         .groupBy(*SUBSCRIPTION, *own_fields)
         .agg(F.max("expire_ms").alias("expire_ms"))
         .join(departed, "transaction_id", "anti")
@@ -114,21 +115,22 @@ def latest_history_purchases(histories: DataFrame) -> DataFrame:
     )
 
 
-def repair_from(source: DataFrame, table: KeyedTable) -> None:
-    """Insert the source's unknown keys and fill null fields from it, never overwriting a value.
+def repair_from(source: DataFrame, table: ResultTable) -> None:
+    """Insert the source's unknown transactions and fill null fields from it, never overwriting a value.
 
-    ``source`` has one row per key. Each written row says in ``outcome`` that it was inserted or repaired.
+    ``source`` has one row per transaction. Each changed row says in ``outcome`` that it was inserted or repaired.
     """
-    fields = [name for name in source.columns if name not in table.key]
+    fields = [name for name in source.columns if name not in _TRANSACTION]
     stored = F.col("_stored")
     fills_a_hole = any_of(*(stored[name].isNull() & F.col(name).isNotNull() for name in fields))
+    target = table.read().select(*_TRANSACTION, F.struct(*fields).alias("_stored"))
     changes = (
-        source.join(table.read().select(*table.key, F.struct(*fields).alias("_stored")), table.key, "left")
+        source.join(target, "transaction_id", "left")
         .where(stored.isNull() | fills_a_hole)
         .select(
-            *table.key,
+            *_TRANSACTION,
             *(F.coalesce(stored[name], name).alias(name) for name in fields),
             F.when(stored.isNull(), "inserted").otherwise("repaired").alias("outcome"),
         )
     )
-    table.upsert(changes)
+    table.upsert(changes, _TRANSACTION)

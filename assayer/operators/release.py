@@ -31,8 +31,8 @@ def release_if_passing(
     tested. Until then, readers keep seeing the earlier table.
     """
     staged = table.stage(candidate)
-    rows = table.read_staged(staged)
-    published = all_passed(verdicts.replace(test(rows)).read())
-    if published:
-        table.commit(staged)
-    return Release(rows, published)
+    rows = table.read_folders([staged])
+    if not all_passed(verdicts.replace(test(rows)).read()):
+        return Release(rows, published=False)
+    table.commit(staged)
+    return Release(table.read(), published=True)

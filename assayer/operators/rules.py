@@ -1,15 +1,20 @@
 """Dataset checks that are kept as rows of a configuration table."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from assayer.functions.names import quoted
 from assayer.operators import checks
 from assayer.operators.suites import run_suite
 
+GROUP_VERDICT = "rule_id bigint, test_id string, isFailed boolean, violations bigint, is_error boolean, message string"
+
+# How many of ``column_a`` and ``column_b`` each kind of check needs.
+_COLUMNS_NEEDED = {"parity": 2, "dependency": 2, "unique": 1, "order": 2, "min_rows": 0}
 _SETTINGS = ("check_kind", "target_table", "column_a", "column_b", "min_rows")
 
 
@@ -38,21 +43,72 @@ def configured_check(
     if target_table not in tables:
         raise ValueError(f"unknown table {target_table!r}")
     table = tables[target_table]()
+    match _checked_settings(table, target_table, check_kind, column_a, column_b):
+        case "parity", a, b:
+            return checks.check_distinct_parity(table, a, b)
+        case "dependency", a, b:
+            return checks.check_dependency(table, [a], b)
+        case "unique", a:
+            return checks.check_unique(table, [a])
+        case "order", a, b:
+            return checks.check_rank_agreement(table, a, b)
+    return checks.check_min_rows(table, 1 if min_rows is None else min_rows)
+
+
+def run_rules_by(rules: DataFrame, table_name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Run the rules for one table on each of its ``groups`` alone, giving a verdict per group and rule.
+
+    ``groups`` holds the distinct keys of ``rows``, and any others that should have had rows. ``group_passed`` says that
+    no rule found a violation in the group; a rule that cannot run finds none. Only the table's rules are fetched, and
+    those with the same settings share one run.
+    """
+    by, figures = groups.columns, {}
 
-    def column(name: str | None) -> str:
+    def verdict(rule: Row) -> Column:
+        try:
+            settings = _checked_settings(rows, table_name, rule["check_kind"], rule["column_a"], rule["column_b"])
+            violations, message = F.col(figures.setdefault(settings, f"_figure_{len(figures)}")), None
+        except ValueError as error:
+            violations, message = F.lit(None), str(error)
+        if rule["check_kind"] == "min_rows":
+            fewest = 1 if rule["min_rows"] is None else rule["min_rows"]
+            violations = F.when(violations < fewest, fewest - violations).otherwise(0)
+        fields = rule["rule_id"], rule["test_id"], ~violations.eqNullSafe(0), violations, message is not None, message
+        return F.struct(*map(F.lit, fields)).cast(f"struct<{GROUP_VERDICT}>")
+
+    verdicts = F.array(*map(verdict, rules.where(F.col("target_table") == table_name).collect()))
+    measured = groups
+    for settings, name in figures.items():
+        measured = measured.unionByName(_figure_by(rows, by, *settings).toDF(*by, name), allowMissingColumns=True)
+    totals = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures.values())
+    return (
+        (measured.groupBy(*by).agg(*totals) if figures else groups)
+        .select(*by, verdicts.cast(f"array<struct<{GROUP_VERDICT}>>").alias("_verdicts"))
+        .withColumn("group_passed", F.coalesce(F.array_max("_verdicts.violations"), F.lit(0)) == 0)
+        .select(*by, F.inline("_verdicts"), "group_passed")
+    )
+
+
+def _checked_settings(table: DataFrame, table_name: str, kind: str | None, *columns: str | None) -> tuple[str, ...]:
+    """The kind of a check, followed by the columns that it needs. Raises if any of them is unknown."""
+    if kind not in _COLUMNS_NEEDED:
+        raise ValueError(f"unknown kind of check {kind!r}")
+    for name in columns[: _COLUMNS_NEEDED[kind]]:
         if name not in table.columns:
-            raise ValueError(f"the {check_kind} check needs a column of {target_table}, but got {name!r}")
-        return name
+            raise ValueError(f"the {kind} check needs a column of {table_name}, but got {name!r}")
+    return kind, *columns[: _COLUMNS_NEEDED[kind]]
+
 
-    match check_kind:
+def _figure_by(rows: DataFrame, by: Sequence[str], kind: str, *columns: str) -> DataFrame:
+    """Each group's key and its violations of one check; for ``min_rows``, its number of rows."""
+    values = rows.select(*by, *(F.col(quoted(name)).alias(side) for name, side in zip(columns, ("_a", "_b"))))
+    match kind:
         case "parity":
-            return checks.check_distinct_parity(table, column(column_a), column(column_b))
+            return values.groupBy(*by).agg(F.abs(F.count_distinct("_a") - F.count_distinct("_b")))
         case "dependency":
-            return checks.check_dependency(table, [column(column_a)], column(column_b))
+            return checks.dependency_violations(values, [*by, "_a"], "_b").groupBy(*by).count()
         case "unique":
-            return checks.check_unique(table, [column(column_a)])
+            return values.groupBy(*by, "_a").count().where(F.col("count") > 1).groupBy(*by).count()
         case "order":
-            return checks.check_rank_agreement(table, column(column_a), column(column_b))
-        case "min_rows":
-            return checks.check_min_rows(table, 1 if min_rows is None else min_rows)
-    raise ValueError(f"unknown kind of check {check_kind!r}")
+            return checks.rank_agreement(values, "_a", "_b", by).select(*by, "violations")
+    return values.groupBy(*by).count()

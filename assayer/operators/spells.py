@@ -31,11 +31,6 @@ def slot_totals(
     )
 
 
-def merge_slot_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Combine the slot totals of separate batches of purchases, in the shuffle that stacking them needs anyway."""
-    return totals.repartition(*by).groupBy(*by, "slot").agg(*_summed_up())
-
-
 def stack_slots(totals: DataFrame, by: Sequence[str], period_days: int = PERIOD_DAYS) -> DataFrame:
     """Add ``expire_ms`` after each slot, and ``origin_ms``, which rises by the length of every lapse."""
     shifted = Stacking(period_days).shifted

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from assayer.functions.predicates import any_of
 from assayer.plans.sizing import min_slice_rows, task_count
@@ -15,6 +16,8 @@ from assayer.plans.skew import CUTS, find_hot_groups
 _CELLS = 4096
 _MOST_RANGES = 32
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
@@ -36,6 +39,25 @@ def salted_join(
     return salted.drop(CUTS).join(copied.drop(CUTS), [*on, "_salt"], how).drop("_salt")
 
 
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
+    """Broadcast a ``lookup`` of a few short columns if it has few enough rows, and otherwise use ``salted_join``.
+
+    It is counted, unless ``lookup_rows`` gives an upper bound.
+    """
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of some distinct ``keys``. A leading integer column narrows the scan."""
+    if isinstance(stored.schema[on[0]].dataType, IntegralType):
+        stored = near_values_of(stored, keys, on[0])
+    return sized_join(stored, keys, on, "semi")
+
+
 def near_values_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Narrow a large table to a few ranges around the values that an integer ``column`` has in ``wanted``.
 

@@ -74,7 +74,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folders. It is an error if the file exists."""
+def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished folder its lasting name, which must be unused. This is one step wherever renaming is."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, staged)[1], location):
+        raise OSError(f"could not publish {staged} as {path}")

@@ -1,26 +1,21 @@
-"""Result tables on plain Parquet that can be replaced, appended to and upserted safely.
+"""The tables that jobs write, as plain partitioned Parquet: ``<path>/version=N/batch_id=M``.
 
-Each write goes to a new folder under ``data/`` and counts only once an empty file of the same name
-exists under ``commits/``. A job that stops halfway therefore leaves the table as it was, a batch that is
-written twice counts once, and no file is ever rewritten or deleted. ``expose`` lets plain SQL read one.
+The folder of the highest version holds exactly the current rows, so any Parquet reader can read it. An append adds a
+batch to it, and a replacement starts the next version. Both are written under ``_staged`` and then renamed, so a job
+that stops halfway leaves the table as it was, and a batch that is replayed counts once. Nothing is ever deleted.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple, Self
-from urllib.parse import quote
+from collections.abc import Collection, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayer.functions.names import qualified, quoted
-from assayer.plans.joins import salted_join
-from assayer.sources.files import create_empty_file, fresh_folder, list_names
-
-_FEWEST_WRITES_TO_COMPACT = 16
-# Stored with every upserted row: the number of its write, and whether it only says that its key is gone.
-_WRITE, _REMOVED = "_write", "_removed"
+from assayer.plans.joins import rows_with_keys, sized_join
+from assayer.plans.lineage import materialize
+from assayer.sources.files import fresh_folder, list_names, publish_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -28,43 +23,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else fresh_folder(spark, "results")
 
 
-def open_result(spark: SparkSession, path: str) -> "ResultTable":
-    """Any table that a job has written."""
-    keys = list_names(spark, f"{path}/key")
-    return KeyedTable(spark, path, keys[0].split(",")) if keys else ResultTable(spark, path)
-
-
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
-    return open_result(spark, path).read()
+    return ResultTable(spark, path).read()
 
 
-class Write(NamedTuple):
-    """One write to a table, which either replaces all earlier rows or adds to them."""
-
-    number: int
-    replaces: bool
-    batch_id: int | None
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        """The name of its folder and of its commit file."""
-        batch = "" if self.batch_id is None else self.batch_id
-        return f"{self.number:08d}.{'replace' if self.replaces else 'append'}.batch{batch}.{self.attempt}"
-
-    @classmethod
-    def named(cls, name: str) -> Self:
-        """The write with that ``name``."""
-        number, kind, batch, attempt = name.split(".")
-        batch_id = batch.removeprefix("batch")
-        return cls(int(number), kind == "replace", int(batch_id) if batch_id else None, attempt)
+def stage_rows(rows: DataFrame, path: str, page_rows: int = 20_000) -> str:
+    """Write rows to a new folder inside the table at ``path``, where no reader of the table sees them."""
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    rows.write.option("parquet.page.row.count.limit", page_rows).parquet(staged)
+    return staged
 
 
 class ResultTable:
     """A table at ``path`` with one writer at a time. Without ``schema``, each replacement sets it.
 
     ``page_rows`` is the size of a Parquet page, the least that looking up one key in sorted rows must read.
+    A write with a ``batch_id`` that the table holds already does nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, page_rows: int = 20_000):
@@ -74,106 +49,91 @@ class ResultTable:
         self._is_declared = schema is not None
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @property
+    def folder(self) -> str:
+        """The Parquet folder with the current rows."""
+        version = self._version()
+        if version is None:
+            raise FileNotFoundError(f"no table was committed at {self.path}")
+        return f"{self.path}/version={version}"
+
     @property
     def schema(self) -> StructType:
         """The declared schema, or else that of the stored rows."""
         if self._schema is None:
-            if not self.exists():
-                raise FileNotFoundError(f"no table was committed at {self.path}")
-            self._schema = self.spark.read.parquet(self._folder(self._writes()[-1])).drop(_WRITE, _REMOVED).schema
+            self._schema = self.spark.read.parquet(self.folder, recursiveFileLookup=True).schema
         return self._schema
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._writes())
+        return self._version() is not None
 
     def batch_ids(self) -> set[int]:
-        """The batches that the table has taken in."""
-        return {write.batch_id for write in self._writes() if write.batch_id is not None}
+        """The batches that the current rows came in."""
+        return set(self._numbers(f"{self.path}/version={self._version()}", "batch_id"))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the frame."""
-        return self._rows(self._current_writes())
+        return self.read_folders([self.folder] if self.exists() else [])
 
     def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
-        """The rows that those batches wrote, whatever became of them later."""
-        return self._rows([write for write in self._writes() if write.batch_id in batch_ids])
-
-    def read_without(self, batch_id: int) -> DataFrame:
-        """The current rows, apart from those of one batch that has not been compacted yet."""
-        return self._rows([write for write in self._current_writes() if write.batch_id != batch_id])
-
-    def expose(self, name: str) -> Self:
-        """Let plain SQL read the current rows as the view ``schema.name``. Every later commit renews the view."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table was committed at {self.path}")
-        self._create_view(name)
-        if name not in list_names(self.spark, f"{self.path}/views"):
-            create_empty_file(self.spark, f"{self.path}/views/{name}")
-        return self
+        """The current rows that came in those batches."""
+        current = f"{self.path}/version={self._version()}"
+        return self.read_folders([f"{current}/batch_id={n}" for n in sorted(self.batch_ids()) if n in batch_ids])
 
-    def compact_if_due(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Write the table out whole each time its number of writes has doubled, so that this cost stays linear."""
-        writes = self._current_writes()
-        if writes and len(writes) > max(_FEWEST_WRITES_TO_COMPACT, writes[0].number):
-            self.replace(condense(self.read()))
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, such as a staged one."""
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def clear(self) -> Self:
         """Start over with no rows."""
-        return self.replace(self._rows([])) if self.exists() else self
+        return self.replace(self.read_folders([])) if self.exists() else self
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> Self:
-        """Make ``rows`` the table's whole content, unless that batch was taken in before."""
-        if batch_id not in self.batch_ids():
-            self.commit(self.stage(rows, batch_id))
+        """Make ``rows`` the table's whole content."""
+        if batch_id is None or batch_id not in self.batch_ids():
+            self.commit(self.stage(rows), batch_id)
         return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
-        """Add ``rows``, unless that batch was taken in before. Columns that they omit become null."""
-        if batch_id not in self.batch_ids():
-            self.commit(self._write(self._conform(rows), False, batch_id))
+        """Add ``rows``. Columns that they omit become null."""
+        if batch_id is None or batch_id not in self.batch_ids():
+            self.commit(stage_rows(self._conform(rows), self.path, self.page_rows), batch_id, replaces=False)
         return self
 
-    def stage(self, rows: DataFrame, batch_id: int | None = None) -> Write:
-        """Write a replacement that readers do not see until it is committed."""
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None, keys: DataFrame | None = None
+    ) -> Self:
+        """Let ``rows`` take the place of all stored rows with their non-null keys, or with all those in ``keys``.
+
+        New keys are simply appended. Parquet cannot be changed in place, so any other key costs a copy of the table.
+        """
+        if not self.exists() or batch_id in self.batch_ids():
+            return self.append(rows, batch_id)
+        stored, changes = self.read(), materialize(self._conform(rows))
+        replaced = materialize((changes if keys is None else keys).select(*key).distinct())
+        if rows_with_keys(stored, replaced, key).isEmpty():
+            return self.append(changes, batch_id)
+        return self.replace(sized_join(stored, replaced, key, "anti").unionByName(changes), batch_id)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write a replacement that readers do not see until it is committed, and give its folder."""
         if not self._is_declared:
             self._schema = rows.schema
-        return self._write(self._conform(rows), True, batch_id)
-
-    def read_staged(self, write: Write) -> DataFrame:
-        """The rows of a staged write, for testing them before they are published."""
-        return self._rows([write])
+        return stage_rows(self._conform(rows), self.path, self.page_rows)
 
-    def commit(self, write: Write) -> None:
-        """Publish a staged write in one step."""
-        create_empty_file(self.spark, f"{self.path}/commits/{write.name}")
-        for name in list_names(self.spark, f"{self.path}/views"):
-            if self._owns_view(name):
-                self._create_view(name)
+    def commit(self, staged: str, batch_id: int | None = None, replaces: bool = True) -> None:
+        """Publish a staged folder, by default as the batch after the last."""
+        version = self._version()
+        version = 0 if version is None else version + replaces
+        batch_id = max(self.batch_ids(), default=-1) + 1 if batch_id is None else batch_id
+        publish_folder(self.spark, staged, f"{self.path}/version={version}/batch_id={batch_id}")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the current rows do not need, for a retention policy to act on."""
-        stored = (f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data"))
-        return sorted(set(stored) - set(map(self._folder, self._current_writes())))
-
-    def _create_view(self, name: str) -> None:
-        query = self._view_query(self._current_writes())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} COMMENT '{self._view_comment}' AS {query}")
-
-    def _owns_view(self, name: str) -> bool:
-        """Whether the view is still there, and has not been pointed at another table since."""
-        catalog, view = self.spark.catalog, qualified(name)
-        return catalog.tableExists(view) and catalog.getTable(view).description == self._view_comment
-
-    @property
-    def _view_comment(self) -> str:
-        return f"The current rows of {quote(self.path, safe='/:')}"
-
-    def _view_query(self, writes: Sequence[Write]) -> str:
-        return f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {self._files_in_sql(writes)}"
-
-    def _files_in_sql(self, writes: Sequence[Write]) -> str:
-        return "parquet." + quoted(f"{self.path}/data/{{{','.join(write.name for write in writes)}}}")
+        """The earlier versions and the writes that were never published, for a retention policy to act on."""
+        versions = sorted(set(self._numbers(self.path, "version")) - {self._version()})
+        staged = list_names(self.spark, f"{self.path}/_staged")
+        return [f"{self.path}/version={n}" for n in versions] + [f"{self.path}/_staged/{name}" for name in staged]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not self.exists():
@@ -183,73 +143,9 @@ class ResultTable:
         omitted = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         return rows.withColumns(omitted).to(self.schema.toNullable())
 
-    def _write(self, rows: DataFrame, replaces: bool, batch_id: int | None) -> Write:
-        write = Write(len(self._writes()), replaces, batch_id, uuid.uuid4().hex[:12])
-        rows.write.option("parquet.page.row.count.limit", self.page_rows).parquet(self._folder(write))
-        return write
-
-    def _writes(self) -> list[Write]:
-        return [Write.named(name) for name in list_names(self.spark, f"{self.path}/commits")]
-
-    def _current_writes(self) -> list[Write]:
-        writes = self._writes()
-        return writes[max((index for index, write in enumerate(writes) if write.replaces), default=0) :]
-
-    def _folder(self, write: Write) -> str:
-        return f"{self.path}/data/{write.name}"
-
-    def _rows(self, writes: Sequence[Write]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
-
-
-class KeyedTable(ResultTable):
-    """A table whose rows are replaced by key. Keys must not be null; a key may have many rows.
-
-    An upsert writes only its own rows, and reading takes each key from the last write that named it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str | None = None):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
-        """The same as ``upsert``, since a key's rows always come from one write."""
-        return self.upsert(rows, batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, clear: DataFrame | None = None) -> Self:
-        """Let ``rows`` take the place of all stored rows with their keys, or with a key listed in ``clear``."""
-        if batch_id in self.batch_ids():
-            return self
-        if not list_names(self.spark, f"{self.path}/key"):
-            create_empty_file(self.spark, f"{self.path}/key/{','.join(self.key)}")
-        changes = self._conform(rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
-        if clear is not None and self.exists():
-            removals = clear.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.commit(self._write(changes.withColumn(_WRITE, F.lit(len(self._writes()))), False, batch_id))
-        self.compact_if_due()
-        return self
+    def _version(self) -> int | None:
+        newest_first = sorted(self._numbers(self.path, "version"), reverse=True)
+        return next((n for n in newest_first if list_names(self.spark, f"{self.path}/version={n}")), None)
 
-    def read_every_version(self) -> DataFrame:
-        """The stored rows, outdated ones included: a stand-in for ``read`` that is cheap to sample."""
-        return super()._rows(self._current_writes())
-
-    def _rows(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(_WRITE, "integer").add(_REMOVED, "boolean"))
-        rows = reader.parquet(*map(self._folder, writes))
-        if len(writes) > 1:
-            changes = reader.parquet(*map(self._folder, writes[1:]))
-            last_change = changes.groupBy(*self.key).agg(F.max(_WRITE).alias("_last_write"))
-            is_current = F.col("_last_write").isNull() | (F.col(_WRITE) == F.col("_last_write"))
-            rows = salted_join(rows, last_change, self.key, "left").where(is_current)
-        return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
-
-    def _view_query(self, writes: Sequence[Write]) -> str:
-        if len(writes) == 1:
-            return super()._view_query(writes)
-        key = ", ".join(map(quoted, self.key))
-        return f"""
-            WITH changed AS (SELECT {key}, max({_WRITE}) AS {_WRITE} FROM {self._files_in_sql(writes[1:])} GROUP BY ALL)
-            {super()._view_query(writes[:1])} ANTI JOIN changed USING ({key})
-            UNION ALL
-            {super()._view_query(writes[1:])} SEMI JOIN changed USING ({key}, {_WRITE}) WHERE {_REMOVED} IS NULL"""
+    def _numbers(self, folder: str, column: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in list_names(self.spark, folder) if name.startswith(f"{column}=")]

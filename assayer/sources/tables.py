@@ -16,6 +16,9 @@ LIBRARY_SCHEMA = "assayer"
 FILES_PER_BATCH_SETTING = "spark.assayer.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "10000"
 
+# By default Spark ignores a file that is dated a week before the newest one, as a restored file may be.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def declared_schema(name: str) -> str:
     """The schema of an input table, as DDL text."""
@@ -41,21 +44,29 @@ def table_openers(spark: SparkSession, data_dir: str, names: Iterable[str]) -> d
     return {name: partial(read_table, spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream of files, ``spark.assayer.filesPerBatch`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, all_at_once: bool = False) -> DataFrame:
+    """Read the same table as a stream of files, ``spark.assayer.filesPerBatch`` at a time.
+
+    With ``all_at_once``, a micro-batch has all waiting files, so that the order in which they were stored is no matter.
+    """
     schema = declared_schema(name)
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH)
-    # By default Spark ignores a file that is dated a week before the newest one, as a restored file may be.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    limit = {} if all_at_once else {"maxFilesPerTrigger": files_per_batch}
     if table := _catalog_name(data_dir, name):
-        return reader.table(table).to(StructType.fromDDL(schema))
+        return spark.readStream.options(**_FILES_OF_ANY_AGE, **limit).table(table).to(StructType.fromDDL(schema))
     # A stream's path must be a folder or a pattern; the braces make it a pattern that also fits one file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_files(spark, data_dir, f"{{{name}.parquet}}", schema, **limit)
+
+
+def stream_files(spark: SparkSession, folder: str, pattern: str, schema: str, **options: str) -> DataFrame:
+    """Read the Parquet files or folders that match ``pattern`` within ``folder`` as a stream."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
+    reader = spark.readStream.options(**_FILES_OF_ANY_AGE, **options)
+    return reader.schema(schema).parquet(f"{literal_folder}/{pattern}")
 
 
 def library_name(spark: SparkSession, name: str) -> str:
-    """The qualified name of a function or view in the library's own catalog schema, which is created if need be."""
+    """The qualified name of a function or table in the library's own catalog schema, which is created if need be."""
     location = f"{shared_folder(spark)}/assayer/catalog"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {LIBRARY_SCHEMA} LOCATION {{location}}", location=location)
     return f"{LIBRARY_SCHEMA}.{name}"

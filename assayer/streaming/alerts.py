@@ -1,18 +1,20 @@
-"""Alert tables and status boards that are kept current from streams."""
+"""Alert tables and status boards that are kept current from streams.
 
-from collections.abc import Callable
+Rows may come weeks late and none may be dropped, so there is no watermark. The state is a streaming aggregate with a
+few fixed-size values per key, which Spark combines before the shuffle however hot a key is.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.functions.predicates import all_present, has_pay_status
-from assayer.operators.alerts import first_deliveries, time_conflicts, undelivered_payments
-from assayer.operators.run_history import latest_run_status, latest_run_verdicts
-from assayer.sources.results import KeyedTable
-from assayer.streaming.runner import Condense, History, rows_with_keys, start_stream
-
-TRANSACTION = ("transaction_id",)
+from assayer.operators.alerts import first_deliveries, nearest_receipts, time_conflicts, undelivered_payments
+from assayer.operators.run_history import RUN_ORDER, latest_run_status
+from assayer.plans.joins import salted_join
+from assayer.plans.lineage import materialize
+from assayer.sources.results import ResultTable
+from assayer.streaming.runner import start_stream, start_with_aggregate
 
 TIME_CONFLICTS = """transaction_id bigint, created_at timestamp, load_id bigint, original_created_at timestamp,
                     original_load_id bigint"""
@@ -22,55 +24,62 @@ SUITE_STATUS = """suite_id bigint, run_id bigint, run_at timestamp, test_count b
 
 
 def watch_time_conflicts(
-    rows: DataFrame, alerts: KeyedTable, state_dir: str, every: str | None = None
+    rows: DataFrame, alerts: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep an alert for every further creation time of a transaction, however far apart they arrive."""
-    return _keep_alerts(rows, first_deliveries, time_conflicts, alerts, state_dir, every)
+    """Keep an alert for every further creation time of a transaction, however far apart they arrive.
+
+    The state is the first delivery that was read of each transaction. The few deliveries that contradict it, by another
+    time or an earlier load, are logged beside it, and the alerts follow from that log alone.
+    """
+    timed = rows.where(all_present("transaction_id", "created_at"))
+    deliveries = timed.select("transaction_id", "load_id", "created_at")
+    # In a stream, this is the time of the micro-batch, also when that is replayed.
+    as_read = deliveries.withColumn("read_at", F.current_timestamp()).groupBy("transaction_id")
+    first_read = as_read.agg(F.min(F.struct("read_at", "load_id", "created_at")).alias("first"))
+    disputed = ResultTable(rows.sparkSession, f"{state_dir}/disputed_deliveries")
+
+    def on_batch(arrived: DataFrame, known: DataFrame, batch_id: int) -> None:
+        contradicts = (F.col("created_at") != F.col("first.created_at")) | (F.col("load_id") < F.col("first.load_id"))
+        sides = F.stack(F.lit(2), "load_id", "created_at", "first.load_id", "first.created_at")
+        found = salted_join(arrived, known, ["transaction_id"]).where(contradicts)
+        both_sides = found.select("transaction_id", sides.alias("load_id", "created_at"))
+        disputed.append(first_deliveries(both_sides), batch_id)
+        alerts.replace(time_conflicts(disputed.read()), batch_id)
+
+    return start_with_aggregate(deliveries, first_read, state_dir, on_batch, every)
 
 
 def watch_undelivered_payments(
-    payments: DataFrame, purchases: DataFrame, alerts: KeyedTable, state_dir: str, every: str | None = None
+    payments: DataFrame, purchases: DataFrame, alerts: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep an alert for every captured payment whose purchase was not received within an hour of it.
 
     An alert stands from the moment the payment is read. Only a purchase that was received in time, even
     if it is read later, withdraws it; so an alert is certain once the purchases up to ``due_at`` are read.
     """
-    paid = payments.where(has_pay_status("captured")).select("transaction_id", F.col("created_at").alias("paid_at"))
-    received = purchases.select("transaction_id", "received_at")
-
-    def find(events: DataFrame) -> DataFrame:
-        return undelivered_payments(events.where(all_present("paid_at")), events.where(all_present("received_at")))
+    captured = payments.where(has_pay_status("captured"))
+    paid = captured.select("transaction_id", F.col("created_at").alias("paid_at")).dropna()
+    receipts = nearest_receipts(paid, purchases.select("transaction_id", "received_at").dropna())
 
-    events = paid.dropna().unionByName(received.dropna(), allowMissingColumns=True)
-    return _keep_alerts(events, lambda rows: rows.distinct(), find, alerts, state_dir, every)
+    def on_batch(new_payments: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        waiting = alerts.read().drop("due_at").unionByName(new_payments)
+        alerts.replace(undelivered_payments(waiting, touched), batch_id)
 
-
-def _keep_alerts(
-    events: DataFrame,
-    condense: Condense,
-    find: Callable[[DataFrame], DataFrame],
-    alerts: KeyedTable,
-    state_dir: str,
-    every: str | None,
-) -> StreamingQuery:
-    history = History(events.sparkSession, f"{state_dir}/rows", TRANSACTION, condense)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = history.add(batch, batch_id)
-        outdated = rows_with_keys(alerts.read_every_version(), rows, TRANSACTION) if alerts.exists() else None
-        alerts.upsert(find(rows), batch_id, clear=outdated)
-
-    return start_stream(events, state_dir, on_batch, every=every)
+    return start_with_aggregate(paid, receipts, state_dir, on_batch, every)
 
 
 def keep_suite_status(
-    verdicts: DataFrame, board: KeyedTable, state_dir: str, every: str | None = None
+    verdicts: DataFrame, board: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each suite's latest run on ``board``. An older run that arrives late never replaces a newer one."""
-    history = History(verdicts.sparkSession, f"{state_dir}/rows", ["suite_id"], latest_run_verdicts)
+    """Keep each suite's latest run on ``board``. An older run that arrives late never replaces a newer one.
+
+    The state is one verdict per test, however often it has run: that of its latest run, and within it the worst.
+    """
+    latest = F.max(F.struct(*RUN_ORDER, "is_failed")).alias("latest")
+    tests = verdicts.groupBy("suite_id", "test_id").agg(latest).select("suite_id", "test_id", "latest.*")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        board.upsert(latest_run_status(history.add(batch, batch_id)), batch_id)
+    def on_batch(all_tests: DataFrame, batch_id: int) -> None:
+        changed = latest_run_status(materialize(all_tests)).select(board.schema.names).subtract(board.read())
+        board.upsert(changed, ["suite_id"], batch_id)
 
-    return start_stream(verdicts, state_dir, on_batch, every=every)
+    return start_stream(tests, state_dir, on_batch, "complete", every)

@@ -1,4 +1,8 @@
-"""Checking every load as it arrives, and forwarding only the healthy ones."""
+"""Checking loads whose rows may come in any order, and forwarding only the healthy ones.
+
+Nothing says here that a load is complete, so loads are judged when the stream has drained. Where rows come in order of
+arrival, ``load_monitor`` closes and publishes loads while it keeps running.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,61 +11,63 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import any_of
 from assayer.operators.checks import screen_ids_against_times
-from assayer.sources.results import KeyedTable, ResultTable
-from assayer.streaming.runner import History, rows_with_keys, start_stream
+from assayer.plans.joins import rows_with_keys, sized_join
+from assayer.sources.results import ResultTable
+from assayer.streaming.runner import start_stream
 
 LOAD = ("load_id",)
-LOAD_VERDICTS = "load_id bigint, row_count bigint, empty_failed boolean, parity_failed boolean, order_failed boolean"
+LOAD_VERDICTS = """load_id bigint, row_count bigint, empty_failed boolean, parity_failed boolean, order_failed boolean,
+                   forwarded boolean"""
+
+# Gives each group of rows its ``row_count`` and a boolean ``<check>_failed`` per check.
+Screen = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Gives verdict rows with ``load_id`` and ``forwarded``, from some loads' rows and their distinct ``load_id``.
+Judge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def screen_loads(rows: DataFrame, loads: DataFrame, screen: Screen = screen_ids_against_times) -> DataFrame:
+    """Add to each of ``loads`` what ``screen`` finds in its rows, ``empty_failed``, and ``forwarded`` if all is well."""
+    screened = screen(rows, LOAD)
+    return (
+        loads.join(screened, list(LOAD), "left")
+        .fillna({"row_count": 0} | dict.fromkeys(failure_flags(screened), False))
+        .withColumn("empty_failed", F.col("row_count") == 0)
+        .withColumn("forwarded", ~any_of(*map(F.col, ["empty_failed", *failure_flags(screened)])))
+    )
 
 
-def monitor_loads(
+def failure_flags(screened: DataFrame) -> list[str]:
+    """The names of the columns that say whether a check failed."""
+    return [name for name in screened.columns if name.endswith("_failed")]
+
+
+def forward_healthy_loads(
     rows: DataFrame,
     announcements: DataFrame,
-    verdicts: KeyedTable,
-    downstream: KeyedTable,
+    verdicts: ResultTable,
+    downstream: ResultTable,
     state_dir: str,
-    screen: Callable[[DataFrame, Sequence[str]], DataFrame] = screen_ids_against_times,
+    judge: Judge = screen_loads,
 ) -> None:
-    """Take in what has arrived, keep one verdict per load, and then put the sound loads into ``downstream``.
+    """Take in what has arrived, record each new load's verdicts, and put the sound loads into ``downstream``.
 
-    ``announcements`` is a stream of the loads that should arrive, by which an empty load is noticed.
-    ``screen(rows, by)`` gives each load's ``row_count`` and a boolean ``<check>_failed`` per check.
-
-    A load may span micro-batches, so rows are only staged while the stream runs. They are published once it has
-    drained and every load has been judged whole; after a stop, the next call publishes them. Only a load that gets
-    more rows in a later call is judged again, and then admitted or withdrawn as a whole.
+    ``announcements`` is a stream of the loads that should arrive, by which an empty load is noticed. A load may span
+    micro-batches, so rows are only staged while the stream runs; after a stop, the next call finishes the work.
+    A load that gets more rows in a later call is judged again, and then admitted or withdrawn as a whole.
     """
-    staged = History(rows.sparkSession, f"{state_dir}/rows", LOAD)
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        loads = staged.add(batch, batch_id)
-        screened = screen(_delivered(loads), LOAD)
-        verdicts.upsert(
-            screened.join(loads.where("_announced").select(*LOAD).distinct(), list(LOAD), "full")
-            .fillna({"row_count": 0} | dict.fromkeys(_flags(screened), False))
-            .withColumn("empty_failed", F.col("row_count") == 0),
-            batch_id,
-        )
-
     announced = announcements.select(*LOAD, F.lit(True).alias("_announced"))
-    start_stream(rows.unionByName(announced, allowMissingColumns=True), state_dir, judge).awaitTermination()
-    _publish(staged.table, verdicts, downstream)
-
-
-def _publish(staged: ResultTable, verdicts: KeyedTable, downstream: KeyedTable) -> None:
-    """In one commit, admit or withdraw each load that was judged since the last one."""
-    published = max(downstream.batch_ids(), default=-1)
-    waiting = {batch_id for batch_id in verdicts.batch_ids() if batch_id > published}
-    if waiting:
-        judged = verdicts.read_batches(waiting)
-        failed = any_of(*map(F.col, _flags(judged)))
-        healthy = rows_with_keys(_delivered(staged.read()), judged.where(~failed), LOAD)
-        downstream.upsert(healthy, max(waiting), clear=judged.where(failed))
-
-
-def _delivered(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_announced").isNull()).drop("_announced")
-
-
-def _flags(verdicts: DataFrame) -> list[str]:
-    return [name for name in verdicts.columns if name.endswith("_failed")]
+    arrivals = rows.unionByName(announced, allowMissingColumns=True)
+    staged = ResultTable(rows.sparkSession, f"{state_dir}/arrivals", arrivals.schema)
+    start_stream(arrivals, state_dir, staged.append).awaitTermination()
+
+    done, last = (max(table.batch_ids(), default=-1) for table in (downstream, staged))
+    if done == last:
+        return
+    new = staged.read_batches(range(done + 1, last + 1))
+    loads = new.select(*LOAD).distinct()
+    if done >= 0:
+        new = new.unionByName(rows_with_keys(staged.read_batches(range(done + 1)), loads, LOAD))
+    delivered = new.where(F.col("_announced").isNull()).drop("_announced")
+    verdicts.upsert(judge(delivered, loads), LOAD, last, keys=loads)
+    refused = verdicts.read_batches({last}).where(~F.col("forwarded")).select(*LOAD)
+    downstream.upsert(sized_join(delivered, refused, LOAD, "anti"), LOAD, last, keys=loads)

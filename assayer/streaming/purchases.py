@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from assayer.functions.times import US_PER_HOUR, floor_div, hour_number
 from assayer.operators.cleaning import complete_purchases
 from assayer.operators.health import fill_hours, silence_guard_runs
-from assayer.operators.spells import current_expiries, merge_slot_totals, slot_totals
+from assayer.operators.spells import slot_totals, stack_slots
 from assayer.plans.lineage import materialize
-from assayer.sources.results import KeyedTable, ResultTable
+from assayer.sources.results import ResultTable
 from assayer.sources.schemas import PURCHASE, SUBSCRIPTION
-from assayer.streaming.runner import LOOKUP_PAGE_ROWS, History, append_unseen, start_stream
+from assayer.streaming.runner import append_unseen, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
 CURRENT_EXPIRIES = """user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp,
-                      expire_ms bigint"""
+                      expire_ms bigint,
+                      slots array<struct<slot: bigint, first_at: timestamp, last_at: timestamp, purchase_count: bigint>>
+                      """
 HOURLY_VOLUME = "hour_start timestamp, on_time_rows bigint, late_rows bigint, isFailed boolean"
 GUARD_RUNS = """checked_at timestamp, row_count bigint, isFailed boolean, error_message string, silent_runs bigint,
                 last_received_at timestamp"""
@@ -32,23 +34,30 @@ def forward_distinct_purchases(
 
 
 def track_current_expiry(
-    rows: DataFrame, table: KeyedTable, state_dir: str, every: str | None = None
+    rows: DataFrame, table: ResultTable, state_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each subscription's current expiry in ``table``.
+    """Keep each subscription's current expiry in ``table``, with its purchases per 30-day slot as ``slots``.
 
-    New purchases are summed up per 30-day slot, and a chain is restacked from those totals alone. A late
+    Spark's state drops the repeats and sums up the slots, and a chain is restacked from those totals alone. A late
     purchase therefore costs no more in the longest chain than in any other.
     """
-    seen = ResultTable(rows.sparkSession, f"{state_dir}/purchases", DISTINCT_PURCHASES, LOOKUP_PAGE_ROWS)
-    slots = History(rows.sparkSession, f"{state_dir}/slots", SUBSCRIPTION, partial(merge_slot_totals, by=SUBSCRIPTION))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_purchases = append_unseen(seen, batch, batch_id, rising="transaction_id")
-        totals = slots.add(slot_totals(new_purchases, SUBSCRIPTION), batch_id)
-        current = current_expiries(merge_slot_totals(totals, SUBSCRIPTION), SUBSCRIPTION)
-        table.upsert(current.drop("first_at").withColumnRenamed("last_at", "last_created_at"), batch_id)
+    totals = slot_totals(complete_purchases(rows).dropDuplicates(), SUBSCRIPTION)
+    slot = F.struct("slot", "first_at", "last_at", "purchase_count")
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        slots = materialize(changed)
+        if table.exists():
+            stored = table.read().join(slots, list(SUBSCRIPTION), "semi").select(*SUBSCRIPTION, F.inline("slots"))
+            slots = slots.unionByName(stored.join(slots, [*SUBSCRIPTION, "slot"], "anti"))
+        current = stack_slots(slots, SUBSCRIPTION).groupBy(*SUBSCRIPTION).agg(
+            F.sum("purchase_count").alias("purchase_count"),
+            F.max("last_at").alias("last_created_at"),
+            F.max_by("expire_ms", "slot").alias("expire_ms"),
+            F.sort_array(F.collect_list(slot)).alias("slots"),
+        )
+        table.upsert(current, SUBSCRIPTION, batch_id)
 
-    return start_stream(complete_purchases(rows), state_dir, on_batch, every=every)
+    return start_stream(totals, state_dir, on_batch, "update", every)
 
 
 def watch_hourly_volume(

@@ -1,28 +1,23 @@
-"""Starting streams whose results do not depend on how their input is cut, ordered or restarted.
+"""Starting streams whose results do not depend on how their input is cut or restarted.
 
-No watermark is used anywhere: purchases arrive weeks late, and a check that drops rows is not a check.
-What must be remembered therefore grows with the data. It is kept in Parquet tables rather than in
-streaming state, which is tied to a fixed number of partitions and holds a key's rows as a single value.
-Those tables hold reduced rows, sorted by key, and a micro-batch reads only the pages around the keys that it touches.
-Every write carries its batch number, so a batch that is replayed after a stop counts once.
+What a stream must remember is kept in Spark's own state, under its checkpoint. Every write carries the number of its
+micro-batch, so a batch that is replayed after a stop counts once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.plans.joins import near_values_of, salted_join
-from assayer.plans.lineage import materialize
+from assayer.plans.joins import near_values_of
+from assayer.plans.lineage import split_once
 from assayer.plans.skew import join_null_safe
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable
 
 LOOKUP_PAGE_ROWS = 500
 
-Condense = Callable[[DataFrame], DataFrame]
-
 
 def start_stream(
     stream: DataFrame,
@@ -33,7 +28,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``on_batch`` for each micro-batch, keeping the progress under ``state_dir``.
 
-    The query takes in what is there and ends, or with ``every`` (such as ``"1 hour"``) keeps running.
+    The query takes in what is there and ends, or with ``every`` (such as ``"1 hour"``) keeps running. If it has state,
+    ``on_batch`` must read each batch in full, even a replayed one: only that commits the state.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -45,50 +41,49 @@ def start_stream(
     return writer.foreachBatch(handle).start()
 
 
-class History:
-    """What a stream remembers of each non-null key, whose first column is an integer.
+def start_with_aggregate(
+    rows: DataFrame,
+    aggregate: DataFrame,
+    state_dir: str,
+    on_batch: Callable[[DataFrame, DataFrame, int], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``on_batch`` with each micro-batch's ``rows``, and the groups of a streaming ``aggregate`` that it touched.
 
-    ``condense`` shrinks any rows to what later batches need of them. It is applied to each batch, and to the whole
-    history whenever that is compacted.
+    This stands in for a join of two streams, which would keep every row, and all rows of a hot key in one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], condense: Condense = lambda rows: rows):
-        self.table = ResultTable(spark, path, page_rows=LOOKUP_PAGE_ROWS)
-        self._key, self._condense = list(key), condense
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_rows, groups = split_once(batch, F.col("row").isNotNull())
+        on_batch(new_rows.select("row.*"), groups.select("group.*"), batch_id)
 
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch, and give its condensed rows together with the earlier ones of the same keys."""
-        if batch_id not in self.table.batch_ids():
-            self.table.compact_if_due(lambda rows: _in_key_order(self._condense(rows), self._key))
-            self.table.append(self._condense(batch).sortWithinPartitions(*self._key), batch_id)
-        rows = self.table.read_batches({batch_id})
-        if self.table.batch_ids() == {batch_id}:
-            return rows
-        return materialize(rows.unionByName(rows_with_keys(self.table.read_without(batch_id), rows, self._key)))
+    packed_rows, packed_groups = rows.select(F.struct("*").alias("row")), aggregate.select(F.struct("*").alias("group"))
+    both = packed_rows.unionByName(packed_groups, allowMissingColumns=True)
+    return start_stream(both, state_dir, handle, "update", every)
 
 
-def append_unseen(table: ResultTable, batch: DataFrame, batch_id: int, rising: str) -> DataFrame:
-    """Add the distinct rows of a batch that ``table`` does not have yet, and give them.
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has taken in all that is there. One wait could end on a look that began too early."""
+    for _ in range(2):
+        query.processAllAvailable()
 
-    ``rising`` names an integer column that tends to rise over time, by which the rows are sorted and looked up.
-    Rows in which it is null are handled apart, so that they land in files of their own.
-    """
-    if batch_id not in table.batch_ids():
-        table.compact_if_due(lambda rows: _in_key_order(rows, [rising]))
-        stored, is_null = table.read(), F.col(rising).isNull()
-        valued, unvalued = batch.where(~is_null).distinct(), batch.where(is_null).distinct()
-        if table.exists():
-            valued = join_null_safe(valued, near_values_of(stored, batch, rising), batch.columns, "anti")
-            unvalued = join_null_safe(unvalued, stored.where(is_null), batch.columns, "anti")
-        table.append(valued.unionByName(unvalued).sortWithinPartitions(rising), batch_id)
-    return table.read_batches({batch_id})
 
+def store_batch(table: ResultTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch of a stateful query, and give it as stored. A replayed one is read but not stored again."""
+    if batch_id in table.batch_ids():
+        batch.write.format("noop").mode("append").save()
+    return table.append(batch, batch_id).read_batches({batch_id})
 
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``wanted``."""
-    return salted_join(near_values_of(stored, wanted, key[0]), wanted.select(*key).distinct(), key, "semi")
 
+def append_unseen(table: ResultTable, batch: DataFrame, batch_id: int, rising: str) -> None:
+    """Add the distinct rows of a batch that ``table`` does not have yet.
 
-def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sorted by key; the hash lets the rows of a hot key run on over many files."""
-    return rows.orderBy(*key, F.xxhash64(*rows.columns))
+    ``rising`` names an integer column that tends to rise over time, by which the rows are sorted and looked up.
+    Rows in which it is null are handled apart, so that they land in files of their own.
+    """
+    stored, is_null = table.read(), F.col(rising).isNull()
+    valued, unvalued = batch.where(~is_null).distinct(), batch.where(is_null).distinct()
+    if table.exists():
+        valued = join_null_safe(valued, near_values_of(stored, batch, rising), batch.columns, "anti")
+        unvalued = join_null_safe(unvalued, stored.where(is_null), batch.columns, "anti")
+    table.append(valued.unionByName(unvalued).sortWithinPartitions(rising), batch_id)

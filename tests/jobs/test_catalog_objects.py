@@ -6,11 +6,9 @@ from pyspark.sql.types import StructType
 
 from assayer.cli import main
 from assayer.functions.lists import register_stack_function
-from assayer.jobs.loading.jobs import tested_table_release as release
 from assayer.jobs.suites import jobs as suites
 from assayer.operators import installed_functions
 from assayer.operators.installed_functions import CASE_ELEMENT, check_installed_function
-from assayer.sources.results import KeyedTable, ResultTable
 from assayer.sources.tables import library_name, read_table
 from tests.support import assert_rows, day, frame, ms, write_tables
 
@@ -46,26 +44,16 @@ def test_a_new_run_replaces_all_verdicts_of_its_suite_and_no_others(spark, tmp_p
         assert_rows(seen, [(1, "UDF stacks", False, None), (2, "old", True, 7)])
 
 
-def test_a_view_follows_every_commit_until_another_table_takes_its_name(spark, tmp_path):
-    def rows(*values: tuple):
-        return frame(spark, values, "key bigint, value string")
-
-    name = library_name(spark, "followed")
-    table = KeyedTable(spark, tmp_path / "it's keyed", ["key"]).upsert(rows((1, "a"), (2, "b"), (3, "c"))).expose(name)
-    table.upsert(rows((1, "d"))).upsert(rows((1, "e"), (1, "f")), clear=rows((2, None)))
-    assert_rows(spark.table(name), [(1, "e"), (1, "f"), (3, "c")])
-    ResultTable(spark, tmp_path / "other").replace(rows((8, "x"))).expose(name).append(rows((9, "y")))
-    table.upsert(rows((4, "g")))
-    assert_rows(spark.table(name), [(8, "x"), (9, "y")])
-
-
-def test_sql_never_sees_a_release_that_failed(spark, tmp_path):
+def test_sql_follows_every_release_but_one_that_failed(spark, tmp_path):
     def attempt(*ids_in_time_order: int) -> None:
         charges = [(number, 1, 1, day(n), 499, "USD", "captured", None) for n, number in enumerate(ids_in_time_order)]
-        folder = tmp_path / str(ids_in_time_order[0])
-        release(spark, write_tables(folder, payment_transaction=charges), tmp_path / "out")
+        data_dir = write_tables(tmp_path / str(ids_in_time_order[0]), payment_transaction=charges)
+        main(["run", "tested_table_release", data_dir, "--out", f"{tmp_path}/out", "--schema", "default"])
 
     attempt(1, 2)
     assert main(["expose", f"{tmp_path}/out/released_purchases", "default.released"]) == 0
     attempt(8, 7)
-    assert_rows(spark.sql("SELECT transaction_id FROM default.released"), [[1], [2]])
+    for name in ("released", "released_purchases"):
+        assert_rows(spark.sql(f"SELECT transaction_id FROM default.{name}"), [[1], [2]])
+    attempt(3)
+    assert_rows(spark.sql("SELECT transaction_id FROM default.released_purchases"), [[3]])

@@ -11,7 +11,7 @@ from assayer.jobs.loading import jobs as loading
 from assayer.operators import merging
 from assayer.operators.cleaning import classify_purchases
 from assayer.sources.files import shared_folder
-from assayer.sources.results import KeyedTable, read_result
+from assayer.sources.results import ResultTable, read_result
 from assayer.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, day, read_rows, stop_at_commit, tuples, write_tables
 
@@ -77,7 +77,7 @@ def test_the_incremental_merge_resumes_and_ignores_what_it_has_merged(spark, odd
     job = loading.incremental_expiry_merge
     with stop_at_commit("current_purchases", skip=1), pytest.raises(InterruptedError):
         job(spark, odd_dir, tmp_path)
-    table = KeyedTable(spark, tmp_path / "current_purchases", ["transaction_id"])
+    table = ResultTable(spark, tmp_path / "current_purchases")
     assert len(table.batch_ids()) == 1
     assert_matches_sql(job(spark, odd_dir, tmp_path), job, odd_dir)
 
@@ -96,7 +96,7 @@ def test_a_lower_load_and_a_row_added_to_a_merged_load_are_caught_up(spark, tmp_
     expiries = job(spark, data_dir, out).selectExpr("timestamp_millis(expire_ms)")
     assert_rows(expiries, [[day(n)] for n in (31, 61, 91, 121)])
     assert_matches_sql(job(spark, data_dir, out), job, data_dir)
-    assert len(KeyedTable(spark, out / "current_purchases", ["transaction_id"]).batch_ids()) == 4
+    assert max(ResultTable(spark, out / "current_purchases").batch_ids()) + 1 == 4
 
 
 @pytest.mark.parametrize("job", [expiry.stack_purchase_expiry, loading.quarantine_bad_purchases])
@@ -117,6 +117,6 @@ def test_a_purchase_that_changes_hands_corrects_both_chains(spark, tmp_path):
 
 def test_merging_the_histories_again_changes_nothing(spark, odd_dir, tmp_path):
     merged = tuples(loading.merge_history_purchases(spark, odd_dir, tmp_path))
-    table = KeyedTable(spark, tmp_path / "restored_purchases", ["transaction_id"])
+    table = ResultTable(spark, tmp_path / "restored_purchases")
     merging.repair_from(merging.latest_history_purchases(read_table(spark, odd_dir, "purchase_history")), table)
     assert_rows(table.read(), merged)

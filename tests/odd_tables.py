@@ -28,9 +28,25 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "test_case_rows": _case_rows(rng),
         "test_run_history": _run_history(rng),
         "scheduler_heartbeat": [(beat, _sometimes_null(rng, _time(rng))) for beat in range(30)] * 2,
+        "check_rules": _check_rules(),
     }
 
 
+def in_order_of_arrival(purchases: list[tuple], parts: int) -> list[list[tuple]]:
+    """Cut purchases into consecutive deliveries, each still shuffled. Rows received together stay together."""
+    times = sorted({row[5] for row in purchases})
+    return [[row for row in purchases if times.index(row[5]) * parts // len(times) == part] for part in range(parts)]
+
+
+def _check_rules() -> list[tuple]:
+    pair = ("transaction_id", "created_at")
+    settings = [(kind, *pair, None) for kind in ("parity", "dependency", "unique", "order", "order", "Order", None)]
+    settings += [("min_rows", "gone", None, fewest) for fewest in (None, -1, 3)]
+    settings += [("dependency", "load_id", "load_id", None), ("parity", "user_id", None, None)]
+    rules = [(number, None, kind, "purchase_summary", *rest) for number, (kind, *rest) in enumerate(settings)]
+    return [*rules, (-1, "elsewhere: ", "unique", "load_log", "load_id", None, None)]
+
+
 def _sometimes_null(rng: random.Random, value, share: float = 0.06):
     return None if rng.random() < share else value
 

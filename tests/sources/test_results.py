@@ -1,9 +1,10 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.sources.results import KeyedTable, ResultTable, read_result
+from assayer.sources.results import ResultTable, read_result
 from tests.support import assert_rows, frame
 
 SCHEMA = "key bigint, value string"
@@ -19,11 +20,6 @@ def table(spark, tmp_path):
     return ResultTable(spark, tmp_path / "a table", SCHEMA)
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, tmp_path / "keyed", ["key"], SCHEMA)
-
-
 def test_a_new_table_is_empty_and_typed(table):
     assert not table.exists()
     assert (table.read().dtypes, table.read().count()) == ([("key", "bigint"), ("value", "string")], 0)
@@ -76,27 +72,28 @@ def test_replaced_and_unpublished_writes_are_listed_but_kept(table, rows):
     assert_rows(table.read(), [(2, "b")])
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(keyed, rows):
-    keyed.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    keyed.upsert(rows((1, "e"), (4, "f"), (4, "f")), batch_id=7, clear=rows((1, None), (2, None)))
-    assert_rows(keyed.read(), [(1, "e"), (3, "d"), (4, "f"), (4, "f")])
-    assert_rows(keyed.read_batches({7}), [(1, "e"), (4, "f"), (4, "f")])
-    assert_rows(keyed.upsert(rows((2, "back"))).read().where("key = 2"), [(2, "back")])
+@pytest.mark.parametrize("broadcast_rows", [100, -1])
+def test_an_upsert_replaces_all_rows_of_its_keys(table, rows, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("assayer.plans.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+    table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["key"])
+    table.upsert(rows((1, "e"), (4, "f"), (4, "f")), ["key"], batch_id=7, keys=rows((1, None), (2, None), (4, None)))
+    table.upsert(rows((1, "replayed")), ["key"], batch_id=7)
+    assert_rows(table.read(), [(1, "e"), (3, "d"), (4, "f"), (4, "f")])
+    assert_rows(table.upsert(rows((2, "back")), ["key"]).read().where("key = 2"), [(2, "back")])
 
 
-def test_a_key_that_is_cleared_many_times_is_stored_once(keyed, rows):
-    keyed.upsert(rows((1, "a"))).upsert(rows(), clear=rows(*[(1, "a")] * 50))
-    assert (keyed.read().count(), keyed.read_every_version().count()) == (0, 2)
+def test_an_upsert_of_new_keys_copies_nothing(table, rows):
+    earlier_files = set(table.append(rows((1, "a"))).read().inputFiles())
+    assert earlier_files < set(table.upsert(rows((2, "b")), ["key"]).read().inputFiles())
 
 
-def test_a_keyed_table_cannot_be_misread_as_a_plain_one(spark, keyed, rows):
-    keyed.upsert(rows((1, "a"))).upsert(rows((1, "b")))
-    assert_rows(read_result(spark, keyed.path), [(1, "b")])
+def test_any_parquet_reader_finds_exactly_the_current_rows(spark, table, rows):
+    table.append(rows((1, "a"), (2, "b"))).upsert(rows((1, "c")), ["key"]).append(rows((3, "d"))).stage(rows((4, "e")))
+    assert sorted(pq.read_table(table.folder)["value"].to_pylist()) == ["b", "c", "d"]
+    assert_rows(read_result(spark, table.path), [(1, "c"), (2, "b"), (3, "d")])
 
 
-def test_many_upserts_are_compacted_and_their_batches_remembered(keyed, rows):
-    for batch_id in range(18):
-        keyed.upsert(rows((batch_id % 2, str(batch_id))), batch_id)
-    keyed.upsert(rows((0, "replayed")), batch_id=0)
-    assert_rows(keyed.read(), [(0, "16"), (1, "17")])
-    assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 3
+def test_a_version_that_a_stop_left_empty_is_passed_over(table, rows):
+    Path(table.replace(rows((1, "a"))).path, "version=1").mkdir()
+    assert_rows(table.read(), [(1, "a")])
+    assert_rows(table.replace(rows((2, "b"))).read(), [(2, "b")])

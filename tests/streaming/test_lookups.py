@@ -1,9 +1,8 @@
 """What a micro-batch reads of the stream's past."""
 
-from unittest.mock import patch
-
-from assayer.plans.joins import near_values_of
-from assayer.streaming.runner import LOOKUP_PAGE_ROWS, History
+from assayer.plans.joins import near_values_of, rows_with_keys
+from assayer.sources.results import ResultTable
+from assayer.streaming.runner import LOOKUP_PAGE_ROWS
 from tests.support import assert_rows, frame
 
 BATCH_ROWS = 20_000
@@ -19,16 +18,14 @@ def test_one_old_key_in_each_batch_costs_pages_and_not_the_whole_past(spark, tmp
         ids = spark.range(number * BATCH_ROWS, (number + 1) * BATCH_ROWS, numPartitions=1)
         return ids.selectExpr(f"if(id % {BATCH_ROWS} = 0, 7, id) AS key")
 
-    history = History(spark, str(tmp_path), ["key"], condense=lambda rows: rows.distinct())
-    with patch("assayer.streaming.runner.rows_with_keys", lambda stored, *_: stored.limit(0)):
-        for number in range(29):
-            history.add(batch(number), number)
-    recalled = history.add(batch(29), 29)
+    table, earlier_batches = ResultTable(spark, tmp_path, page_rows=LOOKUP_PAGE_ROWS), 12
+    for number in range(earlier_batches):
+        table.append(batch(number).sortWithinPartitions("key"), number)
+    new = batch(earlier_batches)
 
-    uncompacted_batches = 12
-    assert recalled.count() == BATCH_ROWS + 1 + uncompacted_batches
-    scanned = rows_scanned(near_values_of(history.table.read_without(29), batch(29), "key"))
-    assert scanned <= 2 * LOOKUP_PAGE_ROWS * (1 + uncompacted_batches) < BATCH_ROWS
+    assert rows_with_keys(table.read(), new, ["key"]).count() == 1 + earlier_batches
+    scanned = rows_scanned(near_values_of(table.read(), new, "key"))
+    assert scanned <= 2 * LOOKUP_PAGE_ROWS * earlier_batches < BATCH_ROWS
 
 
 def test_narrowing_keeps_every_wanted_value_however_scattered(spark):

@@ -9,19 +9,21 @@ from assayer.jobs.streams import jobs
 from assayer.sources.results import ResultTable, read_result
 from assayer.sources.tables import FILES_PER_BATCH_SETTING, stream_table
 from assayer.streaming.purchases import DISTINCT_PURCHASES, forward_distinct_purchases
+from assayer.streaming.runner import catch_up
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_rows, day, session_settings, stop_at_commit, write_tables
 
 # Each job, the table at whose second commit it dies, and whether that commit still goes through.
 STOPS = [
-    (jobs.stream_load_monitor, "load_verdicts", False),
+    (jobs.stream_load_monitor, "arrivals", False),
+    (jobs.stream_rule_driven_checks, "arrivals", True),
     (jobs.stream_hourly_volume, "hourly_volume", True),
     (jobs.stream_current_expiry, "current_expiries", False),
     (jobs.stream_distinct_purchases, "distinct_purchases", False),
     (jobs.stream_distinct_purchases, "distinct_purchases", True),
     (jobs.stream_time_conflicts, "time_conflicts", True),
     (jobs.stream_undelivered_payments, "undelivered_payments", False),
-    (jobs.stream_suite_status, "rows", True),
+    (jobs.stream_suite_status, "suite_status", True),
 ]
 
 
@@ -43,7 +45,7 @@ def test_shuffled_files_with_a_stop_and_a_later_arrival(spark, tmp_path, job, ta
         assert_matches_sql(job(spark, data_dir, out_dir), job, data_dir)
 
 
-@pytest.mark.parametrize(("table", "skip"), [("load_verdicts", 1), ("healthy_loads", 0)])
+@pytest.mark.parametrize(("table", "skip"), [("arrivals", 1), ("load_verdicts", 0), ("healthy_loads", 0)])
 def test_no_part_of_a_bad_load_is_ever_written_downstream(spark, tmp_path, table, skip):
     for name, rows in {"first": [(1, 10, 1), (2, 20, 1)], "rest": [(1, 11, 0), (2, 21, 2)]}.items():
         purchases = [(1, 1, None, number, day(days), day(9), load) for load, number, days in rows]
@@ -53,7 +55,7 @@ def test_no_part_of_a_bad_load_is_ever_written_downstream(spark, tmp_path, table
         with stop_at_commit(table, skip), stopped:
             jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
         jobs.stream_load_monitor(spark, data_dir, tmp_path / "out")
-    every_file = spark.read.parquet(f"{tmp_path}/out/healthy_loads/data/*")
+    every_file = spark.read.parquet(*map(str, (tmp_path / "out/healthy_loads").rglob("*.parquet")))
     assert_rows(every_file.select("transaction_id").distinct(), [[20], [21]])
     assert read_result(spark, tmp_path / "out/healthy_loads").count() == 2
 
@@ -92,9 +94,9 @@ def test_a_stream_can_keep_running(spark, tmp_path):
     rows = stream_table(spark, deliver("first", 1, 1), "purchase_summary")
     query = forward_distinct_purchases(rows, table, str(tmp_path / "state"), every="100 milliseconds")
     try:
-        query.processAllAvailable()
+        catch_up(query)
         deliver("second", 1, 2)
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
     assert_rows(table.read().select("transaction_id"), [[1], [2]])

@@ -97,10 +97,10 @@ def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Itera
     """Let the job die just before, or just ``after``, a commit to a table, once ``skip`` of them went through."""
     commit, seen = ResultTable.commit, count()
 
-    def commit_or_stop(table: ResultTable, write) -> None:
+    def commit_or_stop(table: ResultTable, *arguments, **options) -> None:
         stops = table.path.endswith(table_name) and next(seen) == skip
         if after or not stops:
-            commit(table, write)
+            commit(table, *arguments, **options)
         if stops:
             raise InterruptedError("stopped by the test")
 

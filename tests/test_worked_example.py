@@ -14,7 +14,10 @@ from assayer.operators.mutation import MUTANTS, check_mutant
 from assayer.operators.reports import parse_reports, report_json, verdict_lines
 from assayer.operators.stacking import Stacking, stack_expiry
 from assayer.operators.suites import run_suite
+from assayer.sources.results import read_result
 from assayer.sources.schemas import EXPIRY, PURCHASE_ORDER, SUBSCRIPTION
+from assayer.sql.table_functions import register_ordered_rule
+from assayer.sql.templates import run_sql_tests
 from tests.support import assert_rows, frame, records
 
 # Each purchase as transaction id, time of purchase, and the expiry that the case's author expects.
@@ -105,3 +108,23 @@ def test_a_31_day_extension_is_caught_and_hides_the_miscount(cases):
     changed = check_mutant(cases["test2"], stack, mutant, ["transaction_id"], "expire_ms")
     extra_days = (F.col("mutant_expire_ms") - F.col("expire_ms")) / 86_400_000
     assert_rows(changed.select("transaction_id", extra_days), [(70000001, 1), (70000003, 1)])
+
+
+def test_a_sql_template_that_calls_an_installed_rule_finds_the_same_row(spark, cases, tmp_path):
+    def next_expiry(expiry, start):
+        expiry = max(start, expiry or start) + 30 * 86_400_000
+        return expiry, (expiry,)
+
+    register_ordered_rule(spark, "stacked", next_expiry, ["start_ms"], "expire_ms bigint")
+    for name, rows in cases.items():
+        rows.createOrReplaceTempView(name)
+    template = """
+        WITH purchases AS (SELECT *, unix_millis(created_at) AS start_ms FROM IDENTIFIER(:input))
+        SELECT transaction_id, timestamp_millis(expire_ms) AS actual, expected
+        FROM stacked(TABLE(purchases) PARTITION BY (user_id, product_id) ORDER BY (created_at, transaction_id))"""
+    verdicts = run_sql_tests(spark, template, list(cases), f"{tmp_path}/verdicts", f"{tmp_path}/failures")
+    counts = verdicts.select("test_id", "isFailed", "row_count", "violations")
+    assert_rows(counts, [("test1", False, 4, 0), ("test2", True, 4, 1)])
+    [failure] = records(read_result(spark, f"{tmp_path}/failures"))
+    row = json.loads(failure["row_json"])
+    assert {(failure["test_id"], row["transaction_id"]): row["actual"]} == CORRECTED
