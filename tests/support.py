@@ -1,5 +1,8 @@
 """Helpers that the tests share."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -108,6 +111,20 @@ def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Itera
         yield
 
 
+def run_without_library_on_workers(folder: Path, data_dir: Path, *jobs: Job) -> None:
+    """Run jobs in a process of their own, in which only the driver can import the library."""
+    script = f"""if True:
+        import importlib, sys
+        sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+        from assayer.session import build_session
+        spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2", "spark.assayer.minSliceRows": "50"}})
+        for module, name in {[(job.__module__, job.__name__) for job in jobs]!r}:
+            assert getattr(importlib.import_module(module), name)(spark, {str(data_dir)!r}).collect()"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", script], cwd=folder, env=environment, capture_output=True, timeout=900)
+    assert run.returncode == 0, run.stderr.decode()[-2000:]
+
+
 def write_tables(folder: Path, file_name: str = "part", **tables) -> str:
     """Add one file to each named input table."""
     for name, rows in tables.items():
