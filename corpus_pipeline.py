@@ -2,10 +2,13 @@
 
 Each stage gets all that the stage before it kept, read back from Parquet in the shared folder, so a lost executor
 costs work of one stage at most. The four filters return their input's columns unchanged, whatever their names,
-and an empty input passes through every stage.
+and an empty input passes through every stage. Every stage takes a text whole, however long. Repeated rows are treated
+alike, and only the near-duplicate stage merges them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,12 @@ from assayer.plans.lineage import chain_steps
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule. Null and empty texts are too short; repeated rows stay."""
-    return apply_quality_rules(_packed(docs)).where("kept").select("row.*")
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, **options: Any) -> DataFrame:
+    """Drop the documents that break a quality rule. Null and empty texts are too short; repeated rows stay.
+
+    The options are the ``rules`` and ``stop_words`` of ``apply_quality_rules``. Other languages need their own words.
+    """
+    return apply_quality_rules(_packed(docs), **options).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +73,12 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. A stage's files are removed once the next is done."""
-    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+def run(spark: SparkSession, sf_dir: str, options: Mapping[str, Mapping[str, Any]] | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``. A stage's files are removed once the next is done.
+
+    ``options`` has further arguments by stage, such as ``{"quality_rules": {"stop_words": my_words}}``.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir, **(options or {}).get(name, {})) for name, stage in STAGES]
     return chain_steps(read_corpus_table(spark, sf_dir), steps)
 
 
