@@ -1,10 +1,10 @@
 """Finding the training documents that quote a benchmark, through the positional index of the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.columns import with_fields
-from assayer.llm.phrase_index import PhraseIndex, terms_of
+from assayer.llm.phrase_index import PhraseIndex, number_phrases, terms_of, with_labels
+from assayer.plans.lineage import materialize_in_scope
 
 WINDOW_WORDS = 13
 
@@ -21,7 +21,7 @@ def find_contamination(
 ) -> DataFrame:
     """Every indexed document with what it shares with a ``benchmark`` of ``item_id`` and ``text``.
 
-    Adds ``matches`` (the word spans of all occurring windows), ``n_hit`` (the words inside any of them),
+    Adds ``matches`` (the word span of the longest window at each start), ``n_hit`` (the words inside any of them),
     ``item_ids`` (sorted, each once), ``n_words``, and ``contaminated``: some words are hit, and they make up at
     least ``min_percent`` of the document. With ``slop``, a window also matches with so many words put into it.
 
@@ -30,15 +30,37 @@ def find_contamination(
     hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows. Input columns with
     a result's name are replaced.
     """
-    matched = index.search(benchmark_windows(benchmark, window), slop)
-    hit = F.flatten(F.transform("matches", lambda match: F.sequence(match["start"], match["end"] - 1)))
-    shared = F.struct(
-        F.size(F.array_distinct(hit)).cast("bigint").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.array_compact("matches.label"))).alias("item_ids"),
-    )
+
+    def findings() -> DataFrame:
+        numbered, labels = number_phrases(benchmark_windows(benchmark, window))
+        return _per_document(index.occurrences(numbered, slop), labels)
+
+    nothing = {"matches": F.array(), "n_hit": F.lit(0), "item_ids": F.array()}
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return (
-        with_fields(matched, shared)
+        index.annotate(materialize_in_scope(benchmark.sparkSession, findings), otherwise=nothing)
         .withColumn("n_words", F.size(terms_of()).cast("bigint"))
         .withColumn("contaminated", F.when(n_hit > 0, 100 * n_hit >= min_percent * n_words).otherwise(False))
     )
+
+
+def _per_document(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """Spans and items are gathered apart, so that a row grows with their sum and never with their product."""
+    longest = found.groupBy("doc", "start").agg(F.max("end").alias("end"))
+    spans = longest.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("matches"))
+    quoted = with_labels(found.select("doc", "phrase").distinct(), labels).select("doc", "label").distinct()
+    items = quoted.groupBy("doc").agg(F.sort_array(F.collect_list("label")).alias("item_ids"))
+    return spans.withColumn("n_hit", _covered_words(F.col("matches"))).join(items, "doc")
+
+
+def _covered_words(spans: Column) -> Column:
+    """The size of the union of spans that are sorted by their starts."""
+
+    def progress(covered: Column, reached: Column) -> Column:
+        return F.struct(covered.cast("bigint").alias("covered"), reached.alias("reached"))
+
+    def extend(so_far: Column, span: Column) -> Column:
+        start, end = (F.greatest(span[side], so_far["reached"]) for side in ("start", "end"))
+        return progress(so_far["covered"] + end - start, end)
+
+    return F.aggregate(spans, progress(F.lit(0), F.lit(0)), extend)["covered"]

@@ -8,15 +8,16 @@ Terms and documents are stored as 64-bit hashes. A collision can only add a cand
 confirmed against the words of its document.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.llm.columns import bind, lower_ascii, split_words, text_or_empty, with_fields
-from assayer.llm.layout import broadcast_if_small, sized_lookup, thinned
-from assayer.plans.lineage import materialize, materialize_in_scope
+from assayer.llm.columns import lower_ascii, split_words, text_or_empty
+from assayer.llm.layout import broadcast_if_small, sized_lookup, spread_lookup, thinned
+from assayer.plans.lineage import materialize, materialize_in_scope, with_column_once
 from assayer.sources.files import scratch_folder
 
 # Every ASCII character but the digits and the lower-case letters.
@@ -59,28 +60,39 @@ class PhraseIndex:
         return cls(docs, docs.sparkSession.read.schema(POSTINGS_SCHEMA).parquet(path))
 
     def search(self, phrases: DataFrame, slop: int = 0, rarest: int = 2) -> DataFrame:
-        """Every document with its ``matches``, an array of ``(start, end, label)`` in word positions from 0.
+        """A row per match: ``doc_id``, ``start`` and ``end`` in word positions from 0, and the phrase's ``label``.
 
         ``phrases`` has a ``label`` and its ``words``, as ``terms_of`` gives them. A match holds a phrase's words in
         order with at most ``slop`` others between them, and ``end`` is just past the last. The lists of the
         ``rarest`` terms of each phrase are intersected; that number changes the cost but never the result.
+        Repeated rows, of documents or of phrases, count once.
         """
+        numbered, labels = number_phrases(phrases)
+        found = with_labels(self.occurrences(numbered, slop, rarest), labels)
+        return found.select("doc_id", "start", "end", "label")
+
+    def occurrences(self, numbered: DataFrame, slop: int = 0, rarest: int = 2) -> DataFrame:
+        """The matches of numbered phrases, stored as ``doc``, ``doc_id``, ``phrase``, ``start`` and ``end``."""
         if slop < 0 or not 1 <= rarest <= 30:
             raise ValueError("slop must not be negative, and rarest must be from 1 to 30")
-        candidates = materialize_in_scope(phrases.sparkSession, lambda: self._candidates(phrases, slop, rarest))
-        return self._confirm(candidates, slop)
-
-    def _candidates(self, phrases: DataFrame, slop: int, rarest: int) -> DataFrame:
-        """For each ``doc`` that has any, the places at which a phrase may start."""
-        phrases = phrases.where(F.size("words") > 0).select("label", "words").distinct()
-        phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
-        starts = self._intersect(self._anchors(phrases, rarest), slop)
-        phrase_bytes = 64 + 16 * F.size("words") + F.octet_length(F.concat_ws("", "words"))
-        return (
-            sized_lookup(starts, phrases, "phrase", "doc", phrase_bytes)
-            .groupBy("doc")
-            .agg(F.collect_list(F.struct("start", "label", "words")).alias("candidates"))
-        )
+
+        def confirmed() -> DataFrame:
+            candidates = materialize(self._intersect(self._anchors(numbered, rarest), slop))
+            phrase_bytes = 32 + 16 * F.size("words") + F.octet_length(F.concat_ws("", "words"))
+            return self._confirm(sized_lookup(candidates, numbered, "phrase", "doc", phrase_bytes), slop)
+
+        return materialize_in_scope(numbered.sparkSession, confirmed)
+
+    def annotate(self, findings: DataFrame, otherwise: Mapping[str, Column]) -> DataFrame:
+        """Every document with the columns of a stored table that has a row for some ``doc``, and else ``otherwise``.
+
+        While the findings are few, only their documents' texts are shuffled.
+        """
+        keyed = self.docs.drop(*otherwise).select(F.struct("*").alias("row"), _doc_key().alias("doc"))
+        suspects = broadcast_if_small(findings.select("doc"), 16)
+        defaults = (value.cast(findings.schema[name].dataType) for name, value in otherwise.items())
+        clear = keyed.join(suspects, "doc", "anti").select("row.*", *defaults)
+        return keyed.join(suspects, "doc").join(findings, "doc").select("row.*", *otherwise).union(clear)
 
     def _anchors(self, phrases: DataFrame, rarest: int) -> DataFrame:
         """The rarest terms of each phrase with their offsets. Each has a ``bit``, and ``all_bits`` is their sum."""
@@ -113,18 +125,39 @@ class PhraseIndex:
         )
 
     def _confirm(self, candidates: DataFrame, slop: int) -> DataFrame:
-        """Check the candidates word by word. While they are few, only their documents' texts are shuffled."""
+        """Check the candidates word by word.
+
+        They stay flat rows, since any number of phrases may be suspected at one place. A document gathers only its
+        distinct places, which are fewer than its words, and hands out the passage at each.
+        """
+        reaches = candidates.groupBy("doc", "start").agg((F.max(F.size("words")) + slop).alias("reach"))
+        places = materialize(reaches.groupBy("doc").agg(F.collect_list(F.struct("start", "reach")).alias("places")))
+        keyed = self.docs.select(_doc_key().alias("doc"), "doc_id", "text")
+        suspects = keyed.join(broadcast_if_small(places.select("doc"), 16), "doc", "semi").dropDuplicates(["doc"])
+        passages = (
+            with_column_once(suspects.join(places, "doc"), "terms", terms_of())
+            .select("doc", "doc_id", "terms", F.inline("places"))
+            .select("doc", "doc_id", "start", F.slice("terms", F.col("start") + 1, F.col("reach")).alias("passage"))
+        )
+        followed = with_column_once(candidates.join(passages, ["doc", "start"]), "length", _match_length(slop))
+        end = (F.col("start") + F.col("length")).alias("end")
+        return followed.dropna(subset="length").select("doc", "doc_id", "phrase", "start", end)
+
+
+def number_phrases(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``words``, each with a number as ``phrase``, and every ``label`` that each ``phrase`` has.
+
+    A phrase that many labels share, such as a benchmark's instruction, is thus searched only once.
+    """
+    labelled = materialize(phrases.where(F.size("words") > 0).select("label", "words").distinct())
+    numbered = materialize(labelled.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    return numbered, materialize(spread_lookup(labelled, numbered, "words", "label").select("phrase", "label"))
 
-        def matches(words: Column) -> Column:
-            tried = F.transform("candidates", lambda candidate: _follow(words, candidate, slop))
-            return F.struct(F.sort_array(F.filter(tried, lambda match: match["end"].isNotNull())).alias("matches"))
 
-        keyed = self.docs.drop("matches").select(F.struct("*").alias("row"), _doc_key().alias("doc"))
-        suspects = broadcast_if_small(candidates.select("doc"), 16)
-        checked = with_fields(keyed.join(suspects, "doc").join(candidates, "doc"), bind(terms_of("row.text"), matches))
-        no_matches = F.array().cast(checked.schema["matches"].dataType).alias("matches")
-        clear = keyed.join(suspects, "doc", "anti").select("row.*", no_matches)
-        return checked.select("row.*", "matches").union(clear)
+def with_labels(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``doc`` and ``phrase``, once for each ``label`` of the phrase."""
+    label_bytes = 32 + F.coalesce(F.octet_length(F.col("label").cast("string")), F.lit(0))
+    return sized_lookup(found, labels, "phrase", "doc", label_bytes)
 
 
 def _doc_key() -> Column:
@@ -132,9 +165,9 @@ def _doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _follow(words: Column, candidate: Column, slop: int) -> Column:
-    """Follow a phrase through the words from its supposed start; ``end`` is null if it does not fit there."""
-    phrase, start = candidate["words"], candidate["start"]
+def _match_length(slop: int) -> Column:
+    """Follow a phrase's ``words`` from the start of a ``passage``, counting those read; null if it does not fit."""
+    phrase, passage = F.col("words"), F.col("passage")
 
     def progress(found: Column, read: Column) -> Column:
         return F.struct(found.alias("found"), read.alias("read"))
@@ -144,9 +177,10 @@ def _follow(words: Column, candidate: Column, slop: int) -> Column:
         moved_on = progress(found + (word == F.get(phrase, found)).cast("int"), so_far["read"] + 1)
         return F.when(found < F.size(phrase), moved_on).otherwise(so_far)
 
-    def end(last: Column) -> Column:
-        return F.when((last["found"] == F.size(phrase)) & (F.get(words, start) == phrase[0]), start + last["read"])
+    def length(last: Column) -> Column:
+        return F.when((last["found"] == F.size(phrase)) & (F.get(passage, 0) == phrase[0]), last["read"])
 
-    reach = F.slice(words, start + 1, F.size(phrase) + slop)
-    ending = F.aggregate(reach, progress(F.lit(0), F.lit(0)), step, end)
-    return F.struct(start.alias("start"), ending.alias("end"), candidate["label"].alias("label"))
+    reach = F.slice(passage, 1, F.size(phrase) + slop)
+    if not slop:
+        return F.when(reach == phrase, F.size(phrase))
+    return F.aggregate(reach, progress(F.lit(0), F.lit(0)), step, length)

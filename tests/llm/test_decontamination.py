@@ -1,8 +1,8 @@
+import hashlib
 import re
 
-from pyspark.sql import functions as F
-
 from assayer.llm.decontamination import find_contamination
+from assayer.llm.jobs import benchmark_overlap
 from assayer.llm.phrase_index import PhraseIndex
 from tests.llm.corpus import DOCS, ODD_ROWS, lowered, no_docs, odd_docs, prose
 from tests.support import assert_rows, frame
@@ -54,11 +54,23 @@ def test_proximity_allows_so_many_words_in_between_and_keeps_the_order(spark, tm
     index = PhraseIndex.open(docs, f"{tmp_path}/postings")
     assert index.postings.count() == 22
     matched = index.search(frame(spark, [("fox", ["red", "fox", "runs"])], "label string, words array<string>"), slop=2)
-    spans = matched.select("doc_id", F.inline("matches")).drop("label")
-    assert_rows(spans, [(0, 1, 4), (1, 0, 4), (4, 0, 5), (4, 1, 5)])
+    assert_rows(matched.where("label = 'fox'").drop("label"), [(0, 1, 4), (1, 0, 4), (4, 0, 5), (4, 1, 5)])
 
 
 def test_an_empty_corpus_and_an_empty_benchmark(spark):
     assert_rows(find_contamination(PhraseIndex.build(no_docs(spark)), frame(spark, [(1, "a b")], ITEMS)), [])
     found = find_contamination(PhraseIndex.build(frame(spark, [(1, "a b")], DOCS)), frame(spark, [], ITEMS))
     assert_rows(found.selectExpr(*RESULT), [(1, 2, 0, "", False)])
+
+
+def test_an_instruction_that_a_thousand_items_share_and_a_megabyte_of_one_word(spark, tmp_path):
+    def digest(item_ids) -> str:
+        return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+    instruction = prose(20, seed=3)
+    items = [(number, f"{instruction} question {number}") for number in range(1000)] + [(1000, "a " * 20)]
+    docs = [(1, " ".join(f"{instruction} question {number}" for number in range(750, 1250))), (2, "a " * 500_000)]
+    frame(spark, items, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, docs, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 11_000, 10_750, 1000, digest(range(1000)), True), (2, 500_000, 500_000, 1, digest([1000]), True)]
+    assert_rows(benchmark_overlap(spark, str(tmp_path)), expected)
