@@ -39,6 +39,8 @@ _LETTER = r"\p{L}"
 _SUBWORD_BYTES = np.array([2, 3, 4])
 _BUCKET_BITS = 17
 _CALIBRATE_ON_EVERY = 5
+# A text is foreign if its share of familiar subwords is well below that of nearly all unseen texts of the language.
+_LEAST_FAMILIAR_QUANTILE, _FAMILIARITY_MARGIN = 0.01, 0.85
 
 
 class _Example(NamedTuple):
@@ -52,11 +54,14 @@ class LanguageModel:
     """``logits`` has a row per subword bucket and a column per language.
 
     It is the product of the embeddings and the softmax weights, over the calibrated temperature. Both layers are
-    linear, so averaging its rows equals classifying the average embedding.
+    linear, so averaging its rows equals classifying the average embedding. ``familiar`` marks the subwords that each
+    language's examples had, and ``min_familiarity`` is the share of a text's subwords that must be among them.
     """
 
     languages: tuple[str, ...]
     logits: np.ndarray
+    familiar: np.ndarray
+    min_familiarity: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, dimensions: int = 16, epochs: int = 3) -> Self:
@@ -64,7 +69,7 @@ class LanguageModel:
 
         At most ``max_examples`` distinct whole texts are used, drawn by their hashes and about equally many of each
         language, so the model does not depend on the order of rows or on repeats. Every fifth is not trained on but
-        sets the temperature. Allow some hundreds of examples per language.
+        sets the temperature and ``min_familiarity``. Allow some hundreds of examples per language.
         """
         features = map_texts(partial(map, _subword_shares), "buckets array<int>, shares array<float>", MEGABYTE)
         with scratch_scope(labelled.sparkSession):
@@ -78,30 +83,44 @@ class LanguageModel:
         """Add each text's likeliest language ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
         A text is rejected if its score is below ``min_confidence``: by default, if the prediction is more likely
-        wrong than right. Subwords that were never seen carry no evidence, so an unknown script scores low.
+        wrong than right. A softmax can only choose among the languages it knows, however few, so a text is also
+        rejected if too few of its subwords are familiar in the predicted one.
+
         A null text or one without a letter is ``und`` with score 0, and rejected. A model that had no labels calls
         every text ``und``, but has no grounds to reject those with letters. Each row is judged alone and whole, so
         rows may repeat and no rows give no rows. Ties go to the first language in the alphabet. Input columns with
         a result's name are replaced.
         """
-        predict = partial(map, partial(_predict, self.languages, self.logits, min_confidence))
-        return with_fields(docs, map_texts(predict, "lang_pred string, score double, rejected boolean", 4 * MEGABYTE))
-
-
-def _predict(languages: tuple[str, ...], logits: np.ndarray, min_confidence: float, texts: pa.Array) -> pa.StructArray:
+        predict = partial(_predict, self.languages, self.logits, self.familiar, self.min_familiarity, min_confidence)
+        fields = "lang_pred string, score double, rejected boolean"
+        return with_fields(docs, map_texts(partial(map, predict), fields, 4 * MEGABYTE))
+
+
+def _predict(
+    languages: tuple[str, ...],
+    logits: np.ndarray,
+    familiar: np.ndarray,
+    min_familiarity: np.ndarray,
+    min_confidence: float,
+    texts: pa.Array,
+) -> pa.StructArray:
     words = words_of(texts)
     subwords = _subwords(words.distinct)
     counts = sum_lists(subwords.value_lengths().to_numpy()[words.codes], words.bounds, np.int64)
     if not languages:
         return as_structs(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)), rejected=counts == 0)
     buckets, bounds = subwords.values.to_numpy().astype(np.intp), subwords.offsets.to_numpy()
-    per_word = (sum_lists(language.take(buckets), bounds) for language in logits.T)
-    per_text = np.column_stack([sum_lists(sums.take(words.codes), words.bounds, np.float64) for sums in per_word])
-    chances = _softmax(per_text / np.maximum(counts, 1)[:, None])
-    score = np.where(counts > 0, chances.max(axis=1), 0.0)
-    choice = np.where(counts > 0, chances.argmax(axis=1), len(languages))
-    names = pa.array([*languages, UNDETERMINED]).take(choice)
-    return as_structs(lang_pred=names, score=score, rejected=(counts == 0) | (score < min_confidence))
+
+    def averages(per_bucket: np.ndarray) -> np.ndarray:
+        per_word = (sum_lists(language.take(buckets), bounds, np.float32) for language in per_bucket.T)
+        per_text = np.column_stack([sum_lists(sums.take(words.codes), words.bounds, np.float64) for sums in per_word])
+        return per_text / np.maximum(counts, 1)[:, None]
+
+    chances = _softmax(averages(logits))
+    score, choice = np.where(counts > 0, chances.max(axis=1), 0.0), chances.argmax(axis=1)
+    is_foreign = (averages(familiar) < min_familiarity)[np.arange(len(texts)), choice]
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(counts > 0, choice, len(languages)))
+    return as_structs(lang_pred=names, score=score, rejected=(counts == 0) | (score < min_confidence) | is_foreign)
 
 
 def _draw(labelled: DataFrame, max_examples: int) -> DataFrame:
@@ -143,8 +162,8 @@ def _subword_shares(texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _train(sample: pa.Table, dimensions: int, epochs: int) -> tuple[tuple[str, ...], np.ndarray]:
-    """The languages of a sample and their calibrated logits. Examples are views of it, in the order of their draw."""
+def _train(sample: pa.Table, dimensions: int, epochs: int) -> tuple:
+    """The fields of a ``LanguageModel``. Examples are views of the sample, in the order of their draw."""
     names, buckets, shares = sample["lang"].to_pylist(), sample["buckets"], sample["shares"]
     languages = tuple(sorted(set(names)))
     examples = [
@@ -153,7 +172,19 @@ def _train(sample: pa.Table, dimensions: int, epochs: int) -> tuple[tuple[str, .
     ]
     training, calibration = _split(examples)
     logits = _descend(training, len(languages), dimensions, epochs)
-    return languages, logits / np.float32(_temperature(logits, calibration))
+    logits /= np.float32(_temperature(logits, calibration))
+    return languages, logits, *_familiarity(training, calibration, len(languages))
+
+
+def _familiarity(training: list[_Example], unseen: list[_Example], languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's familiar subwords, and the least share of them to ask for; none without an unseen example."""
+    familiar, shares_found = np.zeros((1 << _BUCKET_BITS, languages), bool), [[] for _ in range(languages)]
+    for label, buckets, _ in training:
+        familiar[buckets, label] = True
+    for label, buckets, shares in unseen:
+        shares_found[label].append(shares @ familiar[buckets, label])
+    lowest = [np.quantile(found or [0], _LEAST_FAMILIAR_QUANTILE) for found in shares_found]
+    return familiar, _FAMILIARITY_MARGIN * np.array(lowest)
 
 
 def _split(examples: list[_Example]) -> tuple[list[_Example], list[_Example]]:

@@ -1,4 +1,5 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -41,6 +42,31 @@ def test_rare_languages_are_learned_and_an_unknown_script_is_rejected(spark, mod
     assert [row["rejected"] for row in rows] == [False] * 4 + [True]
 
 
+@pytest.mark.parametrize("known", [("bb",), ("bb", "cc")])
+def test_a_model_of_one_or_two_languages_rejects_the_others(spark, known):
+    texts = [prose(40, seed, syllables, glue="") for syllables in SYLLABLES.values() for seed in range(900, 910)]
+    few = fitted(spark, [row for row in LABELLED if row[2] in known])
+    accepted = few.identify(frame(spark, enumerate(texts), DOCS)).where("NOT rejected").select("doc_id", "lang_pred")
+    assert_rows(accepted, [(n, lang) for n in range(40) if (lang := list(SYLLABLES)[n // 10]) in known])
+
+
+def test_scores_equal_a_loop_over_the_subwords_and_ties_go_to_the_first_language(spark, model):
+    def chances(text: str) -> np.ndarray:
+        words = [f"<{word.lower()}>".encode() for word in text.split() if any(map(str.isalpha, word))]
+        pieces = [word[at : at + size] for word in words for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+        numbers = (int.from_bytes(piece, "little") + (len(piece) << 32) for piece in pieces)
+        raised = np.exp(model.logits[[number * 0x9E3779B97F4A7C15 % 2**64 >> 47 for number in numbers]].mean(axis=0))
+        return raised / raised.sum()
+
+    texts = [f"{prose(n, n, SYLLABLES['bb'])} 12 Ña {prose(9, n, SYLLABLES['dd'])}" for n in range(1, 15)]
+    docs = frame(spark, enumerate(texts), DOCS)
+    for row in records(model.identify(docs)):
+        expected = chances(row["text"])
+        assert row["lang_pred"] == model.languages[expected.argmax()] and abs(row["score"] - expected.max()) < 1e-5
+    undecided = replace(model, logits=np.zeros_like(model.logits))
+    assert_rows(undecided.identify(docs).select("lang_pred", "score").distinct(), [("aa", 0.25)])
+
+
 def test_neither_order_nor_repeats_change_the_model(spark, model):
     assert np.array_equal(fitted(spark, LABELLED[::-1] + LABELLED[:50]).logits, model.logits)
 
