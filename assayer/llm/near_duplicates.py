@@ -4,10 +4,11 @@
 2. Each sketch value leads to an inverted list of nodes. Linked texts share most of their values, so they must meet
    among their rarest ones. Only those are listed, which keeps out passages that many unrelated texts share.
 3. Each list's members are compared with its leader. That settles a group of near copies in linear work.
-4. Lists that still span several components are compared in full, except within their largest component.
+4. Lists that still span several components are compared in full, except within their largest component. In a crowd of
+   many components, such as the pages of one template, an exact count of shared shingles first rules out most pairs.
 
 Comparisons run in tiles of bounded size: first on sketches, and for the pairs that remain, exactly on the texts.
-Step 4 is quadratic only among texts that share over half of their shingles and still are not near copies.
+Step 4 is quadratic only among texts with hardly a shingle of their own that still are not near copies.
 """
 
 from collections.abc import Callable
@@ -31,6 +32,8 @@ from assayer.plans.sizing import task_count
 # One side of a tile holds about this many documents, or fewer if they are longer than _USUAL_SHINGLES.
 TILE_DOCUMENTS = 1024
 _USUAL_SHINGLES = 1024
+# In a list with fewer components, comparing them costs less than counting their shared shingles.
+_CROWD_COMPONENTS = 32
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,8 @@ def _group_texts(docs: DataFrame, rows: DataFrame, method: BottomK, tile_documen
     compare = partial(_compare, method, suspects)
     followers = materialize(_followers(suspects, tile_documents))
     components = materialize(connected_components(compare(_leader_tiles(followers)), "a", "b"))
-    merged = connected_components(compare(_remaining_tiles(followers, components)), "a", "b")
+    members = _thin_crowds(method, suspects, _with_components(followers, components))
+    merged = connected_components(compare(_remaining_tiles(members)), "a", "b")
     return _with_winners(texts, _relabel(components, merged))
 
 
@@ -161,34 +165,73 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return pairs.select(tile, sides).distinct().withColumns(unconnected)
 
 
-def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which the followers outside a list's largest component probe all of its followers."""
-    members = materialize(
+def _with_components(followers: DataFrame, components: DataFrame) -> DataFrame:
+    return materialize(
         followers.join(components, "node", "left").select(
             "length", "value", "node", "weight", "position", F.coalesce("component", "node").alias("component")
         )
     )
+
+
+def _thin_crowds(method: BottomK, suspects: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop the members that can have no link in their list, and mark those that can be the ``smaller`` end of one.
+
+    Two texts in a crowded list can have in common only shingles that occur in several of the crowds' components. At a
+    similarity of 3/4, these must make up 3/4 of either text and 6/7 of the smaller one. The bound is exact.
+    """
+    in_long_lists = members.where(F.col("length") > _CROWD_COMPONENTS)
+    counted = in_long_lists.groupBy("value").agg(F.count_distinct("component").alias("components"))
+    crowds = materialize(counted.where(F.col("components") >= _CROWD_COMPONENTS).select("value"))
+    if crowds.isEmpty():
+        return members.withColumn("smaller", F.lit(True))
+    crowded = materialize(salted_join(members, crowds, ["value"], "semi"))
+    texts = crowded.select("node", "component").distinct().join(suspects, "node")
+    hashes = map_texts(partial(map, method.shingle_hashes), "array<bigint>", 4 * MEGABYTE)
+    shingles = materialize(texts.select("component", F.explode(hashes).alias("shingle")).distinct())
+    owners = shingles.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("owners"))
+    unshared = owners.where(F.col("owners") == 1).select("component", F.lit(-1).alias("shared"))
+    totals = unshared.union(shingles.select("component", F.lit(1))).groupBy("component")
+    shared, size = F.col("shared"), F.col("n_shingles")
+    linkable = materialize(
+        salted_join(texts.drop("text"), totals.agg(F.sum(shared).alias("shared")), ["component"])
+        .where(100 * shared >= method.percent * size)
+        .select("node", ((100 + method.percent) * shared >= 2 * method.percent * size).alias("smaller"))
+    )
+    others = salted_join(members, crowds, ["value"], "anti").withColumn("smaller", F.lit(True))
+    return materialize(others.unionByName(crowded.join(linkable, "node")))
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which some of a list's followers probe all of them.
+
+    A new link has an end outside the list's largest component, and a ``smaller`` end. Whichever kind is fewer probes.
+    """
     parts = members.groupBy("length", "value", "component").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("weight") * F.col("smaller").cast("int")).alias("smaller_weight"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    plan = F.struct("length", "value", "largest", "probe_blocks", "target_blocks")
+    outside, smaller = F.sum("weight") - F.max("weight"), F.sum("smaller_weight")
+    plan = F.struct("length", "value", "largest", "smaller_probe", "probe_blocks", "target_blocks")
     open_lists = materialize(
         parts.groupBy("length", "value")
         .agg(
             F.count("*").alias("components"),
             F.bit_xor("roster").alias("roster"),
             F.max_by("component", F.struct("weight", "component")).alias("largest"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("probe_blocks"),
+            (smaller < outside).alias("smaller_probe"),
+            F.ceil(F.least(outside, smaller)).alias("probe_blocks"),
             F.ceil(F.sum("weight")).alias("target_blocks"),
         )
-        .where(F.col("components") > 1)
+        .where((F.col("components") > 1) & (F.col("probe_blocks") > 0))
         # Of lists with the same members, only the first has pairs that no earlier list holds.
         .groupBy("roster", "largest")
         .agg(F.min(plan).alias("first"))
         .select("first.*")
         .drop("length")
     )
-    placed = salted_join(members, open_lists, ["value"]).withColumn("mirrored", F.col("component") != F.col("largest"))
+    is_probe = F.when(F.col("smaller_probe"), F.col("smaller")).otherwise(F.col("component") != F.col("largest"))
+    placed = salted_join(members, open_lists, ["value"]).withColumn("mirrored", is_probe)
 
     def side(probes: bool) -> DataFrame:
         own, other = ("probe", "target") if probes else ("target", "probe")

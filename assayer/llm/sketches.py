@@ -53,6 +53,11 @@ class BottomK:
             required=np.maximum(required, 1).astype(np.int32),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of all of each text's distinct shingles."""
+        sets = list(self._hashed_sets(texts))
+        return as_lists(np.concatenate(sets), bounds_of([len(hashes) for hashes in sets]))
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """Hold the ``probes`` of a tile against its other rows by their sketches; list who needs an exact check.
 

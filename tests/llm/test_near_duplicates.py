@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from assayer.llm import near_duplicates
 from assayer.llm.near_duplicates import NearDuplicates
 from assayer.llm.sketches import BottomK
 from tests.llm.corpus import DOCS, ODD_ROWS, groups_by_brute_force, no_docs, odd_docs, prose
@@ -44,6 +45,25 @@ def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark, tiny_slices, monk
     assert_rows(NearDuplicates.find(frame(spark, rows, DOCS), tile_documents=24).assignments(), expected)
 
 
+def test_pages_of_one_template_are_not_compared_pairwise_and_keep_their_links(spark, monkeypatch):
+    template = " ".join(f"t{n}" for n in range(184))
+    own_words = [45] * 300 + [30, 30, 31, 61]
+    rows = [(n, " ".join([template, *(f"{n}_{at}" for at in range(size))])) for n, size in enumerate(own_words)]
+    rows += [(1000 + n, edited(text, 1, n)) for n, text in rows[:50]]
+    probes, make_tiles = [], near_duplicates._remaining_tiles
+
+    def counting_probes(members):
+        tiles = make_tiles(members)
+        probes.append(tiles.where("probes").select("node").distinct().count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counting_probes)
+    expected = groups_by_brute_force(rows)
+    assert [row[2] for row in expected[300:304]] == [300, 300, 302, 303]
+    assert_rows(NearDuplicates.find(frame(spark, rows, DOCS)).assignments(), expected)
+    assert probes[0] < len(rows) / 10
+
+
 def test_pairs_at_the_threshold_share_the_required_values():
     texts = [" ".join(f"{seed}_{n}" for n in range(4 + size * seed)) for seed in range(1, 300) for size in (3, 4)]
     sketches = BottomK().sketch(pa.array(texts)).to_pylist()
