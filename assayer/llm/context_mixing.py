@@ -13,7 +13,7 @@ adaptive probability map refines the result.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -208,6 +208,12 @@ class Mixer:
     parameters: np.ndarray
     fetched: ContextCounts | None = None
 
+    @cached_property
+    def _one_fewer(self) -> np.ndarray:
+        """Every packed count with one occurrence left out."""
+        counts = np.rint(_PRIOR * np.expm1(np.arange(1 << 16) / _SCALE))
+        return pack_counts(np.maximum(counts - 1, 0)).astype(np.int32)
+
     def code_lengths(self, events: np.ndarray, events_at_once: int = 1024) -> np.ndarray:
         """The bits that each event costs: minus the binary logarithm of its probability."""
         lengths = np.empty(len(events), np.float32)
@@ -258,7 +264,7 @@ class Mixer:
         nodes, bits = _bit_paths(_bytes_of(events))
         zeros, ones = (packed & 0xFFFF).view(np.int32), (packed >> 16).view(np.int32)
         if leave_one_out:
-            fewer = _one_fewer().take(np.where(bits, ones, zeros))
+            fewer = self._one_fewer.take(np.where(bits, ones, zeros))
             zeros, ones = np.where(bits, zeros, fewer), np.where(bits, fewer, ones)
         inputs = (ones - zeros).astype(np.float32) / _SCALE
 
@@ -302,12 +308,6 @@ def _bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return known >> 1, (known & 1).astype(bool)
 
 
-@cache
-def _one_fewer() -> np.ndarray:
-    """Every packed count with one occurrence left out."""
-    return pack_counts(np.maximum(np.rint(_PRIOR * np.expm1(np.arange(1 << 16) / _SCALE)) - 1, 0)).astype(np.int32)
-
-
 def _confidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """How often a context was seen, in a few levels, and whether it was always followed by the same bit."""
     levels = 2 * pack_counts(_CONFIDENCE_COUNTS).searchsorted(np.arange(0, 1 << 16, 64))

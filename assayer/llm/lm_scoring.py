@@ -48,6 +48,7 @@ from assayer.llm.context_mixing import (
     text_openings,
 )
 from assayer.llm.memory import release_freed_memory
+from assayer.llm.storage import once_per_worker
 from assayer.plans.joins import salted_join
 from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.plans.sizing import task_count
@@ -111,7 +112,7 @@ class CorpusModel:
             least = _least_frequent(cells, "seen", (4 << table_bits) // _BYTES_PER_CELL)
             frequent = cells.where(F.col("seen") >= least).select("cell", "count").toArrow()
             table = ContextCounts.of(frequent["cell"].to_numpy(), frequent["count"].to_numpy())
-            counted = cls(cells, spark.sparkContext.broadcast(table), least, first_parameters(), vocabulary)
+            counted = cls(cells, once_per_worker(spark, table), least, first_parameters(), vocabulary)
             return replace(counted, parameters=counted._train_mixer(events))
 
     def score(self, docs: DataFrame, broadcast_words: int = 1 << 18) -> DataFrame:

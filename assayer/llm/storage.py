@@ -20,7 +20,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 
 def once_per_worker(spark: SparkSession, loaded: object) -> Broadcast:
-    """Broadcast a loaded vocabulary with its code. Each Python worker then keeps one copy for all of its tasks."""
+    """Broadcast a vocabulary or model with its code. Each Python worker then keeps one copy for all of its tasks."""
 
     class WithCode:
         def __reduce__(self) -> tuple:
