@@ -32,6 +32,8 @@ from assayer.plans.sizing import task_count
 # One side of a tile holds about this many documents, or fewer if they are longer than _USUAL_SHINGLES.
 TILE_DOCUMENTS = 1024
 _USUAL_SHINGLES = 1024
+# A further tile costs only one more copy of its leader, so these can be small enough to load the tasks evenly.
+_LEADER_TILES_PER_SIDE = 16
 # In a list with fewer components, comparing them costs less than counting their shared shingles.
 _CROWD_COMPONENTS = 32
 
@@ -150,15 +152,15 @@ def _followers(suspects: DataFrame, tile_documents: int) -> DataFrame:
         F.size("lists").alias("n_lists"),
         F.posexplode("lists").alias("position", "list"),
     ).select("node", "weight", "n_lists", "position", "list.*")
-    leaders = members.groupBy("value").agg(
-        F.max_by("node", F.struct("n_lists", -F.col("node"))).alias("leader"), F.ceil(F.sum("weight")).alias("blocks")
-    )
+    leaders = members.groupBy("value").agg(F.max_by("node", F.struct("n_lists", -F.col("node"))).alias("leader"))
     return salted_join(members, leaders, ["value"]).where(F.col("node") != F.col("leader"))
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Tiles in which one leader probes a block of the nodes that follow it in any list."""
-    pairs = followers.groupBy("leader", "node").agg(F.max("blocks").alias("blocks"))
+    followed = materialize(followers.select("leader", "node", "weight").distinct())
+    blocks = followed.groupBy("leader").agg(F.ceil(F.sum("weight") * _LEADER_TILES_PER_SIDE).alias("blocks"))
+    pairs = salted_join(followed, blocks, ["leader"])
     tile = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
     sides = F.stack(F.lit(2), "leader", F.lit(True), "node", F.lit(False)).alias("node", "probes")
     unconnected = {"component": F.col("node"), "mirrored": F.lit(False), "position": F.lit(0)}
