@@ -74,3 +74,10 @@ def test_quotas_never_overfill_a_shard(wishes, room):
         assert 0 < quota <= wishes[source, target]
         gained.update({target: quota, source: -quota})
     assert all(gained[shard] <= room[shard] for shard in range(4))
+
+
+def test_null_empty_and_very_long_texts_are_linked_to_their_first_copy(spark):
+    rows = list(enumerate([text for _, text in ODD_ROWS] * 2))
+    texts = [text or "" for _, text in rows]
+    expected = [(texts.index(text), doc_id) for doc_id, text in enumerate(texts) if texts.index(text) != doc_id]
+    assert_rows(equal_text_links(odd_docs(spark, "digest", "a", rows=rows)), expected)

@@ -1,12 +1,15 @@
 import gzip
+import hashlib
+from http.client import parse_headers
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from assayer.llm.jobs import archive_pages
 from assayer.llm.warc import WarcArchive, coalesce_ranges
-from tests.support import assert_rows, frame, records
+from tests.support import assert_rows, frame, read_rows, records
 
 PAGES = "page_id bigint, url string, html string, payload string, refers_to string"
 # Made-up pages. One payload imitates a record, and one URL tries to add a header.
@@ -74,3 +77,24 @@ def test_ranges_are_joined_across_small_gaps_up_to_a_size():
 
 def test_no_pages(spark, tmp_path):
     assert_rows(WarcArchive.write(frame(spark, [], PAGES), f"{tmp_path}/warc").read(), [])
+
+
+def test_a_loop_and_a_reader_of_whole_files_agree_with_the_job(spark, data_root, tmp_path):
+    expected, first_with = [], {}
+    for page in sorted(read_rows(data_root / "sf0.01", "pages"), key=lambda page: page["page_id"]):
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        first = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_rows(archive_pages(spark, str(data_root / "sf0.01"), str(tmp_path)), expected)
+
+    found = []
+    for path in tmp_path.rglob("*.gz"):
+        with gzip.open(path) as file:
+            while file.readline() == b"WARC/1.1\r\n":
+                head = parse_headers(file)
+                payload = file.read(int(head["Content-Length"])).partition(b"\r\n\r\n")[2]
+                assert file.read(4) == b"\r\n\r\n"
+                found.append((int(head["Page-ID"]), hashlib.sha256(payload).hexdigest(), head["WARC-Type"]))
+    no_payload = hashlib.sha256().hexdigest()
+    assert sorted(found) == [(row[0], row[2] if row[4] is None else no_payload, row[3]) for row in expected]
