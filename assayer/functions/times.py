@@ -1,9 +1,12 @@
 """UTC calendar arithmetic on epoch integers, so that clock changes and session zones play no part."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
+HOUR = timedelta(hours=1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MS_PER_DAY = SECONDS_PER_DAY * 1_000
@@ -39,6 +42,23 @@ def hour_start(number: Column) -> Column:
     return F.timestamp_seconds(number * SECONDS_PER_HOUR)
 
 
+def microseconds(length: timedelta) -> int:
+    """A length of time as a whole number."""
+    return length // timedelta(microseconds=1)
+
+
+def window_number(time: Column | str, length: timedelta) -> Column:
+    """The window of that length which holds ``time``, counted from 1970."""
+    if length <= timedelta(0):
+        raise ValueError("the length of a window must be positive")
+    return floor_div(F.unix_micros(time), microseconds(length))
+
+
+def window_start(number: Column, length: timedelta) -> Column:
+    """The first instant of a numbered window."""
+    return F.timestamp_micros(number * microseconds(length))
+
+
 def numbered_date(number: Column) -> Column:
     """The date of a day counted from 1970."""
     return F.date_from_unix_date(number.cast("int"))

@@ -40,7 +40,8 @@ def hourly_guard_schedule(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def hourly_volume_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count purchases per UTC hour and fail every hour without any, so that silent outages show."""
-    return health.monitor_volume(read_table(spark, data_dir, "purchase_summary"), "created_at")
+    hours = health.monitor_volume(read_table(spark, data_dir, "purchase_summary"), "created_at")
+    return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Health checks on row counts: of whole tables, and hour by hour."""
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.times import floor_div, hour_number, hour_start, instant
+from assayer.functions.times import HOUR, hour_number, hour_start, instant, window_number, window_start
 from assayer.operators.suites import run_suite
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import materialize
@@ -47,26 +47,30 @@ def require_rows(df: DataFrame, min_rows: int = 1) -> int:
     return guard_row_count(df, min_rows).first()["row_count"]
 
 
-def fill_hours(counts: DataFrame, bounds: tuple[datetime, datetime] | None = None, hours_after: int = 0) -> DataFrame:
+def fill_hours(
+    counts: DataFrame, bounds: tuple[datetime, datetime] | None = None, hours_after: int = 0, length: timedelta = HOUR
+) -> DataFrame:
     """Give counts per numbered ``hour`` a row of zeros for each silent hour, and name them by ``hour_start``.
 
-    The result runs from the first counted hour to ``hours_after`` past the last, widened to ``bounds``.
+    The result runs from the first counted hour to ``hours_after`` past the last, widened to ``bounds``. With another
+    ``length``, windows of that length take the place of hours.
     """
     counts = materialize(counts)
     first, last = F.min("hour"), F.max("hour") + hours_after
     if bounds:
-        first, last = F.least(first, hour_number(F.lit(bounds[0]))), F.greatest(last, hour_number(F.lit(bounds[1])))
+        earliest, latest = (window_number(F.lit(bound), length) for bound in bounds)
+        first, last = F.least(first, earliest), F.greatest(last, latest)
     span = counts.agg(first.alias("_first"), (last - first + 1).alias("_hours"))
     hours = repeat_rows(span, "_hours", index="_index").select((F.col("_first") + F.col("_index")).alias("hour"))
     figures = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name != "hour"]
     every_hour = counts.unionByName(hours, allowMissingColumns=True)
-    return every_hour.groupBy(hour_start(F.col("hour")).alias("hour_start")).agg(*figures)
+    return every_hour.groupBy(window_start(F.col("hour"), length).alias("hour_start")).agg(*figures)
 
 
-def hourly_counts(df: DataFrame, time: str) -> DataFrame:
-    """``row_count`` for each numbered UTC ``hour`` that has rows. Null times are left out."""
+def hourly_counts(df: DataFrame, time: str, length: timedelta = HOUR) -> DataFrame:
+    """``row_count`` for each numbered UTC ``hour``, or window of ``length``, that has rows. Null times are left out."""
     timed = df.where(F.col(time).isNotNull())
-    return timed.groupBy(hour_number(instant(df, time)).alias("hour")).agg(F.count("*").alias("row_count"))
+    return timed.groupBy(window_number(instant(df, time), length).alias("hour")).agg(F.count("*").alias("row_count"))
 
 
 def monitor_volume(
@@ -74,17 +78,15 @@ def monitor_volume(
     time: str,
     min_rows: int = 1,
     bounds: tuple[datetime, datetime] | None = None,
-    window_hours: int = 1,
+    window: timedelta = HOUR,
 ) -> DataFrame:
-    """``row_count`` and ``isFailed`` for every hour, or every window of ``window_hours``, by its ``hour_start``.
+    """``row_count`` and ``isFailed`` for every ``window`` of any length, by its ``window_start``.
 
-    Silent windows between rows fail by themselves. Only ``bounds`` can reveal silence at either end.
+    Silent windows between rows fail by themselves. Only ``bounds`` can reveal silence at either end. Every row counts,
+    however late it came; ``closed_window_volume`` and ``monitor_windows`` take an allowed lateness.
     """
-    window_start = hour_start(floor_div(hour_number("hour_start"), window_hours) * window_hours)
-    counts = fill_hours(hourly_counts(df, time), bounds)
-    if window_hours > 1:
-        counts = counts.groupBy(window_start.alias("hour_start")).agg(F.sum("row_count").alias("row_count"))
-    return counts.withColumn("isFailed", F.col("row_count") < min_rows)
+    counts = fill_hours(hourly_counts(df, time, window), bounds, length=window)
+    return counts.withColumnRenamed("hour_start", "window_start").withColumn("isFailed", F.col("row_count") < min_rows)
 
 
 def hourly_guard_runs(df: DataFrame, arrival: str, min_rows: int = 1) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present, is_true
-from assayer.functions.times import floor_div, instant
+from assayer.functions.times import HOUR, floor_div, instant, microseconds, window_number, window_start
 from assayer.plans.joins import sized_join
 from assayer.plans.lineage import materialize
 from assayer.plans.windows import SLICE, OrderedGroups, running_min
 
 WINDOW, IS_LATE = "_window", "_is_late"
 
-_MICROSECOND, _MILLISECOND = timedelta(microseconds=1), timedelta(milliseconds=1)
+_MILLISECOND = timedelta(milliseconds=1)
 _WINDOWS_PER_SLICE = 100_000
 
 
@@ -41,8 +41,8 @@ class TimeWindows:
     ``arrival`` names the time at which a row came in. Rows that lack either time are ignored.
     """
 
-    length: timedelta = timedelta(hours=1)
-    lateness: timedelta = timedelta(hours=1)
+    length: timedelta = HOUR
+    lateness: timedelta = HOUR
     time: str = "created_at"
     arrival: str = "received_at"
 
@@ -55,12 +55,12 @@ class TimeWindows:
     @property
     def length_us(self) -> int:
         """The length in microseconds."""
-        return self.length // _MICROSECOND
+        return microseconds(self.length)
 
     @property
     def lateness_us(self) -> int:
         """The lateness in microseconds."""
-        return self.lateness // _MICROSECOND
+        return microseconds(self.lateness)
 
     def time_us(self, rows: DataFrame) -> Column:
         """A row's time in epoch microseconds."""
@@ -68,11 +68,11 @@ class TimeWindows:
 
     def number(self, rows: DataFrame) -> Column:
         """The number of a row's window."""
-        return floor_div(self.time_us(rows), self.length_us).alias(WINDOW)
+        return window_number(instant(rows, self.time), self.length).alias(WINDOW)
 
     def start(self, number: Column) -> Column:
         """The first instant of a numbered window."""
-        return F.timestamp_micros(number * self.length_us).alias("window_start")
+        return window_start(number, self.length).alias("window_start")
 
     def admit(self, rows: DataFrame, closed_through: int | None = None) -> Arrivals:
         """Sort out rows that arrive after the windows up to ``closed_through`` have closed."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from assayer.functions.predicates import all_present
+from assayer.functions.times import HOUR, microseconds
 from assayer.operators.checks import screen_ids_against_times
 from assayer.plans.joins import sized_join
 from assayer.plans.lineage import materialize
@@ -60,7 +61,7 @@ def monitor_loads(
     log: DataFrame,
     tables: LoadTables,
     screen: Screen = screen_ids_against_times,
-    timeout: timedelta = timedelta(hours=1),
+    timeout: timedelta = HOUR,
     every: str | None = None,
 ) -> StreamingQuery:
     """Follow ``rows`` with ``load_id`` and ``received_at``, and a ``log`` stream with ``load_id`` and ``finished_at``.
@@ -77,7 +78,7 @@ def monitor_loads(
         raise ValueError("timeout must be positive")
     is_placed = F.when(all_present(*LOAD, "received_at"), True)
     rows = rows.where(is_placed.otherwise(F.raise_error("a row has no load_id or no received_at")))
-    statuses = track_loads(rows, log.dropna(subset=list(LOAD)), timeout // timedelta(microseconds=1))
+    statuses = track_loads(rows, log.dropna(subset=list(LOAD)), microseconds(timeout))
     packed_rows, packed_statuses = rows.select(F.struct("*").alias("row")), statuses.select(F.struct("*").alias("load"))
     news = packed_rows.unionByName(packed_statuses, allowMissingColumns=True)
     return start_stream(news, f"{tables.arrivals.path}/_state", partial(_settle, tables, screen), every=every)

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -18,10 +20,16 @@ def test_bounds_reveal_silence_at_the_ends(spark):
 
 def test_dates_can_be_watched_day_by_day(spark):
     df = frame(spark, [(day(n).date(),) for n in (0, 0, 2)], "at date")
-    days = monitor_volume(df, "at", min_rows=2, window_hours=24)
+    days = monitor_volume(df, "at", min_rows=2, window=timedelta(days=1))
     assert_rows(days, [(day(0), 2, False), (day(1), 0, True), (day(2), 1, True)])
 
 
+def test_a_window_may_be_shorter_than_an_hour(spark):
+    df = frame(spark, [(day(0, minutes=n),) for n in (14.9, 15, 45)], "at timestamp")
+    quarters = monitor_volume(df, "at", window=timedelta(minutes=15))
+    assert_rows(quarters, [(day(0, minutes=15 * n), int(n != 2), n == 2) for n in range(4)])
+
+
 def test_a_guard_run_counts_what_came_strictly_before_it_also_across_new_year(spark):
     df = frame(spark, [(day(0, hours=-1),), (day(0),), (day(0, hours=4),)], "at timestamp")
     runs = hourly_guard_runs(df, "at").select("checked_at", "row_count")
