@@ -4,20 +4,20 @@ WITH placed AS (
     FROM purchase_summary, (VALUES (60::BIGINT), (15)) AS lengths(window_minutes)
     WHERE created_at IS NOT NULL
 ),
--- The earliest arrival of any row that was created at or after each time.
-reached AS (
-    SELECT created_us, min(min(received_at)) OVER (ORDER BY created_us DESC) AS closed_at
-    FROM placed
-    GROUP BY created_us
-),
 calendar AS (
     SELECT window_minutes, length, unnest(generate_series(min(start_us), max(start_us), length)) AS start_us
     FROM placed
     GROUP BY window_minutes, length
 ),
+-- Rows and deadlines on one time line. A window closes at the earliest arrival at or past its deadline.
 closed AS (
-    SELECT window_minutes, start_us, closed_at
-    FROM calendar ASOF JOIN reached ON start_us + length + 3600000000 <= created_us
+    SELECT window_minutes, start_us, min(received_at) OVER (ORDER BY at_us DESC) AS closed_at
+    FROM (
+        SELECT window_minutes, start_us, start_us + length + 3600000000 AS at_us FROM calendar
+        UNION ALL BY NAME
+        SELECT created_us AS at_us, received_at FROM placed
+    )
+    QUALIFY start_us IS NOT NULL AND closed_at IS NOT NULL
 ),
 counted AS (
     SELECT window_minutes, start_us, closed_at, count(*) FILTER (received_at <= closed_at) AS row_count,

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import Row
 
+from assayer.functions.times import microseconds
 from assayer.sql.table_functions import TableRule
 
 BURST_ROWS = """user_id bigint, product_id bigint, burst_no bigint, first_transaction_id bigint, transaction_id bigint,
@@ -31,14 +32,15 @@ HAVING distinct_ids > 1
 
 def burst_rule(length: timedelta) -> TableRule:
     """Gives the ``BURST_ROWS`` of every burst with several rows. Its opening row waits until a second joins it."""
-    length_us = length // timedelta(microseconds=1)
-
-    def step(state: tuple[int, Row, bool] | None, row: Row) -> tuple[tuple[int, Row, bool], list[tuple]]:
-        number, opener, is_alone = state or (0, None, True)
-        if opener is None or row["created_us"] - opener["created_us"] >= length_us:
-            return (number + 1, row, True), []
-        burst = row["user_id"], row["product_id"], number, opener["transaction_id"]
-        members = [opener, row] if is_alone else [row]
-        return (number, opener, False), [(*burst, member["transaction_id"], member["created_us"]) for member in members]
+    length_us = microseconds(length)
+
+    def step(state: tuple[tuple, bool] | None, charge: Row) -> tuple[tuple[tuple, bool], list[tuple]]:
+        user_id, product_id, transaction_id, created_us = charge
+        opener, is_alone = state or ((user_id, product_id, 0, None, None, created_us - length_us), True)
+        _, _, burst_no, first_id, _, opened_us = opener
+        if created_us - opened_us >= length_us:
+            return ((user_id, product_id, burst_no + 1, transaction_id, transaction_id, created_us), True), []
+        member = user_id, product_id, burst_no, first_id, transaction_id, created_us
+        return (opener, False), [opener, member] if is_alone else [member]
 
     return step

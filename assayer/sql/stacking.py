@@ -9,7 +9,8 @@ from assayer.plans.windows import SLICE, OrderedGroups
 from assayer.sources.schemas import CASE, EXPIRY, PURCHASE_ORDER, SUBSCRIPTION
 
 # The formula is that of ``operators.stacking``; 2592000000 ms are 30 days. Each slice of a chain is sorted by a task of
-# its own, and takes over the number of earlier purchases and their greatest origin.
+# its own, and takes over the number of earlier purchases and their greatest origin. There are fewer hot chains than
+# ``MAX_SLICES``, which bounds the broadcast.
 STACKING_TEMPLATE = """
 WITH numbered AS (
     SELECT *, count(created_at) OVER (PARTITION BY chain, slice ORDER BY place ROWS UNBOUNDED PRECEDING) AS bought
@@ -21,10 +22,13 @@ within_slices AS (
                OVER (PARTITION BY chain, slice ORDER BY bought ROWS UNBOUNDED PRECEDING) AS origin
     FROM numbered
 ),
+hot_chains AS (
+    SELECT DISTINCT chain FROM IDENTIFIER(:input) WHERE slice > 0
+),
 slices AS (
-    SELECT chain, slice, max(origin) AS origin,
+    SELECT /*+ BROADCAST(hot_chains) */ chain, slice, max(origin) AS origin,
            sum(count(created_at)) OVER (PARTITION BY chain ORDER BY slice) - count(created_at) AS bought_before
-    FROM within_slices
+    FROM within_slices LEFT SEMI JOIN hot_chains USING (chain)
     GROUP BY chain, slice
 ),
 carried AS (
@@ -38,7 +42,7 @@ SELECT chain, place, created_at,
        if(created_at IS NULL, NULL, greatest(origin, origin_before + bought_before * 2592000000) + bought * 2592000000)
            AS expire_ms,
        unix_micros(expected) * 0.001 AS expected_ms
-FROM within_slices LEFT JOIN (SELECT * FROM carried WHERE slice > 0) USING (chain, slice)
+FROM within_slices LEFT JOIN carried USING (chain, slice)
 """
 
 
