@@ -2,12 +2,24 @@ import re
 from pathlib import Path
 
 import assayer
+from tests.support import assert_rows
 
 
-def test_the_example_runs_and_says_what_its_comments_claim(spark, capsys, monkeypatch):
+def example(calling: str) -> str:
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    return next(code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if calling in code)
+
+
+def test_the_example_runs_and_says_what_its_comments_claim(spark, capsys, monkeypatch):
     monkeypatch.setattr(assayer, "build_session", lambda master: spark)
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], {})
+    exec(example("run_suite("), {})
     printed = capsys.readouterr().out
     assert all(line in printed for line in ("No id twice: passed", "Ids follow time: passed", "Stacking: failed"))
     assert '"violations":1' in printed
+
+
+def test_the_sql_example_runs_and_says_what_its_comments_claim(spark, tmp_path):
+    names = {"spark": spark, "assayer": assayer, "out": tmp_path}
+    exec(example("run_sql_tests("), names)
+    verdicts = names["verdicts"].select("test_id", "isFailed", "is_error")
+    assert_rows(verdicts, [("in_credit", False, False), ("overdrawn", True, False), ("misspelt", True, True)])
