@@ -49,7 +49,7 @@ def violations_by_sql(connection, rule) -> int | None:
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_every_rule_gets_a_verdict_or_an_error(spark, data_root, empty_dir, tmp_path, tables):
     rules = [(number, "same label ", *rule) for number, rule in enumerate(ODD_RULES)]
-    odd_dir = write_tables(tmp_path, check_rules=rules, **odd_tables())
+    odd_dir = write_tables(tmp_path, **odd_tables() | {"check_rules": rules})
     data_dir = {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
     with duckdb_over(data_dir) as connection:
         counts = [(rule, violations_by_sql(connection, rule)) for rule in read_rows(data_dir, "check_rules")]
