@@ -34,6 +34,7 @@ TILE_DOCUMENTS = 1024
 _USUAL_SHINGLES = 1024
 # A further tile costs only one more copy of its leader, so these can be small enough to load the tasks evenly.
 _LEADER_TILES_PER_SIDE = 16
+_TILES_PER_TASK, _FINEST_CUT = 4, 8
 # In a list with fewer components, comparing them costs less than counting their shared shingles.
 _CROWD_COMPONENTS = 32
 
@@ -214,7 +215,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     outside, smaller = F.sum("weight") - F.max("weight"), F.sum("smaller_weight")
-    plan = F.struct("length", "value", "largest", "smaller_probe", "probe_blocks", "target_blocks")
+    plan = F.struct("length", "value", "largest", "smaller_probe", "probe_weight", "target_weight")
     open_lists = materialize(
         parts.groupBy("length", "value")
         .agg(
@@ -222,10 +223,10 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
             F.bit_xor("roster").alias("roster"),
             F.max_by("component", F.struct("weight", "component")).alias("largest"),
             (smaller < outside).alias("smaller_probe"),
-            F.ceil(F.least(outside, smaller)).alias("probe_blocks"),
-            F.ceil(F.sum("weight")).alias("target_blocks"),
+            F.least(outside, smaller).alias("probe_weight"),
+            F.sum("weight").alias("target_weight"),
         )
-        .where((F.col("components") > 1) & (F.col("probe_blocks") > 0))
+        .where((F.col("components") > 1) & (F.col("probe_weight") > 0))
         # Of lists with the same members, only the first has pairs that no earlier list holds.
         .groupBy("roster", "largest")
         .agg(F.min(plan).alias("first"))
@@ -233,7 +234,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         .drop("length")
     )
     is_probe = F.when(F.col("smaller_probe"), F.col("smaller")).otherwise(F.col("component") != F.col("largest"))
-    placed = salted_join(members, open_lists, ["value"]).withColumn("mirrored", is_probe)
+    placed = salted_join(members, _with_blocks(open_lists), ["value"]).withColumn("mirrored", is_probe)
 
     def side(probes: bool) -> DataFrame:
         own, other = ("probe", "target") if probes else ("target", "probe")
@@ -248,6 +249,15 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return side(probes=True).union(side(probes=False))
 
 
+def _with_blocks(open_lists: DataFrame) -> DataFrame:
+    """Into how many blocks each side of a list is cut. Where full tiles would leave tasks idle, they are cut finer."""
+    [full_tiles] = open_lists.agg(F.sum(F.col("probe_weight") * F.col("target_weight"))).first()
+    wanted = _TILES_PER_TASK * task_count(open_lists.sparkSession)
+    finer = min(max((wanted / (full_tiles or wanted)) ** 0.5, 1), _FINEST_CUT)
+    sides = {f"{side}_blocks": F.ceil(F.col(f"{side}_weight") * finer) for side in ("probe", "target")}
+    return open_lists.withColumns(sides)
+
+
 def _compare(method: BottomK, suspects: DataFrame, tiles: DataFrame) -> DataFrame:
     """The links between components. A text is sent only to tiles in which its sketch left a pair to check."""
     sketched = tiles.join(suspects, "node").select(

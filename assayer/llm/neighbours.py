@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import MEGABYTE, as_lists, bounds_of
 from assayer.llm.routing import Router
-from assayer.llm.vectors import as_matrix, as_vectors, is_finite, usual_length
+from assayer.llm.vectors import as_matrix, is_finite, usual_length
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import task_count
 
