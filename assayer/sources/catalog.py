@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.names import qualified, quoted
-from assayer.sources.files import list_names, publish_folder
+from assayer.sources.files import has_content, publish_folder
 from assayer.sources.results import ResultTable, stage_rows
 
 BATCH = "batch_id"
@@ -56,7 +56,7 @@ def _add_batch(results: DataFrame, table: str, batch_id: int) -> None:
     if (described.get("provider"), described.get("partition_columns")) != ("parquet", [BATCH]):
         raise ValueError(f"to take numbered batches, {table} must be Parquet and partitioned by {BATCH} alone")
     location, partition = described["location"], f"{BATCH}={batch_id:d}"
-    if partition not in list_names(spark, location):
+    if not has_content(spark, f"{location}/{partition}"):
         schema = spark.table(table).drop(BATCH).schema
         omitted = {column: F.lit(None) for column in schema.names if column not in results.columns}
         publish_folder(spark, stage_rows(results.withColumns(omitted).to(schema), location), f"{location}/{partition}")

@@ -74,6 +74,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything, found without fetching its names."""
+    file_system, location = _locate(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
     """Give a finished folder its lasting name, which must be unused. This is one step wherever renaming is."""
     file_system, location = _locate(spark, path)

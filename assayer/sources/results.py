@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from assayer.plans.joins import rows_with_keys, sized_join
 from assayer.plans.lineage import materialize
-from assayer.sources.files import fresh_folder, list_names, publish_folder
+from assayer.sources.files import fresh_folder, has_content, list_names, publish_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -70,7 +70,11 @@ class ResultTable:
 
     def batch_ids(self) -> set[int]:
         """The batches that the current rows came in."""
-        return set(self._numbers(f"{self.path}/version={self._version()}", "batch_id"))
+        return set(self._numbers(self.folder, "batch_id")) if self.exists() else set()
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether it is one of them. This costs a long-running stream no more than a new one."""
+        return batch_id is not None and bool(self._batch_folders([batch_id]))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the frame."""
@@ -78,8 +82,7 @@ class ResultTable:
 
     def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
         """The current rows that came in those batches."""
-        current = f"{self.path}/version={self._version()}"
-        return self.read_folders([f"{current}/batch_id={n}" for n in sorted(self.batch_ids()) if n in batch_ids])
+        return self.read_folders(self._batch_folders(batch_ids))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, such as a staged one."""
@@ -91,13 +94,13 @@ class ResultTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Make ``rows`` the table's whole content."""
-        if batch_id is None or batch_id not in self.batch_ids():
+        if not self.has_batch(batch_id):
             self.commit(self.stage(rows), batch_id)
         return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Add ``rows``. Columns that they omit become null."""
-        if batch_id is None or batch_id not in self.batch_ids():
+        if not self.has_batch(batch_id):
             self.commit(stage_rows(self._conform(rows), self.path, self.page_rows), batch_id, replaces=False)
         return self
 
@@ -108,7 +111,7 @@ class ResultTable:
 
         New keys are simply appended. Parquet cannot be changed in place, so any other key costs a copy of the table.
         """
-        if not self.exists() or batch_id in self.batch_ids():
+        if not self.exists() or self.has_batch(batch_id):
             return self.append(rows, batch_id)
         stored, changes = self.read(), materialize(self._conform(rows))
         replaced = materialize((changes if keys is None else keys).select(*key).distinct())
@@ -145,7 +148,13 @@ class ResultTable:
 
     def _version(self) -> int | None:
         newest_first = sorted(self._numbers(self.path, "version"), reverse=True)
-        return next((n for n in newest_first if list_names(self.spark, f"{self.path}/version={n}")), None)
+        return next((n for n in newest_first if has_content(self.spark, f"{self.path}/version={n}")), None)
+
+    def _batch_folders(self, batch_ids: Collection[int]) -> list[str]:
+        if not self.exists():
+            return []
+        current = self.folder
+        return [folder for n in sorted(batch_ids) if has_content(self.spark, folder := f"{current}/batch_id={n}")]
 
     def _numbers(self, folder: str, column: str) -> list[int]:
         return [int(name.partition("=")[2]) for name in list_names(self.spark, folder) if name.startswith(f"{column}=")]

@@ -26,7 +26,7 @@ Judge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def screen_loads(rows: DataFrame, loads: DataFrame, screen: Screen = screen_ids_against_times) -> DataFrame:
-    """Add to each of ``loads`` what ``screen`` finds in its rows, ``empty_failed``, and ``forwarded`` if all is well."""
+    """Add to each of ``loads`` what ``screen`` finds in its rows, ``empty_failed``, and ``forwarded`` if sound."""
     screened = screen(rows, LOAD)
     return (
         loads.join(screened, list(LOAD), "left")

@@ -17,9 +17,8 @@ from assayer.streaming.runner import append_unseen, start_stream
 
 DISTINCT_PURCHASES = "user_id bigint, product_id bigint, transaction_id bigint, created_at timestamp"
 CURRENT_EXPIRIES = """user_id bigint, product_id bigint, purchase_count bigint, last_created_at timestamp,
-                      expire_ms bigint,
-                      slots array<struct<slot: bigint, first_at: timestamp, last_at: timestamp, purchase_count: bigint>>
-                      """
+                      expire_ms bigint, slots array<struct<
+                          slot: bigint, first_at: timestamp, last_at: timestamp, purchase_count: bigint>>"""
 HOURLY_VOLUME = "hour_start timestamp, on_time_rows bigint, late_rows bigint, isFailed boolean"
 GUARD_RUNS = """checked_at timestamp, row_count bigint, isFailed boolean, error_message string, silent_runs bigint,
                 last_received_at timestamp"""

@@ -70,7 +70,7 @@ def catch_up(query: StreamingQuery) -> None:
 
 def store_batch(table: ResultTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append a micro-batch of a stateful query, and give it as stored. A replayed one is read but not stored again."""
-    if batch_id in table.batch_ids():
+    if table.has_batch(batch_id):
         batch.write.format("noop").mode("append").save()
     return table.append(batch, batch_id).read_batches({batch_id})
 

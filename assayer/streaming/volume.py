@@ -94,12 +94,12 @@ def with_late_rows(verdicts: DataFrame, late: DataFrame, windows: TimeWindows) -
 
 def _admit(windows: TimeWindows, counts: ResultTable, late: ResultTable, batch: DataFrame, batch_id: int) -> None:
     """Keep a micro-batch's late rows. Pass on the others' counts, and a zero for each window that has closed."""
-    earlier = counts.batch_ids()
-    if batch_id in earlier:
+    if counts.has_batch(batch_id):
         return
     first_window = closed_through = None
-    if earlier:
-        first_window, closed_through = counts.read_batches({max(earlier)})["first_window", "closed_through"].first()
+    if counts.exists():
+        previous = next(filter(counts.has_batch, reversed(range(batch_id))))
+        first_window, closed_through = counts.read_batches({previous})["first_window", "closed_through"].first()
     rows, closings, closed_through = windows.admit(batch, closed_through)
     late.append(rows.where(IS_LATE).drop(WINDOW, IS_LATE), batch_id)
 

@@ -10,7 +10,7 @@ from assayer.jobs.suites import jobs as suites
 from assayer.operators import installed_functions
 from assayer.operators.installed_functions import CASE_ELEMENT, check_installed_function
 from assayer.sources.tables import library_name, read_table
-from tests.support import assert_rows, day, frame, ms, write_tables
+from tests.support import assert_rows, day, ms, write_tables
 
 CASE_ROWS = [(n, 1, "stacks", 1, 1, None, n, day(n), day(30 + 30 * n)) for n in range(3)]
 
