@@ -1,8 +1,10 @@
-"""Running a job from a shell, a scheduler or a CI step."""
+"""Running a job, or the tests of a SQL file, from a shell, a scheduler or a CI step."""
 
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from assayer.session import build_session
 from assayer.sources.catalog import name_result
 from assayer.sources.files import list_names, scratch_scope
 from assayer.sources.results import ResultTable, output_folder
+from assayer.sql.templates import Input, run_sql_tests
 
 _JOBS_THAT_SKIP_BROKEN_SUITES = (suites.flat_case_suite, suites.chained_test_suite, suites.sql_current_verdicts)
 
@@ -27,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "expose":
         name_result(ResultTable(spark, options.table), options.name)
         return 0
+    if options.command == "test":
+        return _test_sql(spark, options)
     job, folder = all_jobs()[options.job], output_folder(spark, options.out)
     result = run_job(spark, job, options.data_dir, folder)
     if options.schema:
@@ -38,6 +43,40 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _gate(result, errors)
 
 
+def _test_sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    inputs: dict[str, Input] = {}
+    for name, _, path in (text.partition("=") for text in options.inputs):
+        if name in inputs:
+            print(f"the input {name} is given twice")
+            return 2
+        inputs[name] = partial(spark.read.parquet, path) if path else name
+    folder = output_folder(spark, options.out)
+    results_path, details_path = f"{folder}/sql_verdicts", f"{folder}/sql_failures"
+    settings = {"actual": options.actual, "expected": options.expected, "parameters": dict(options.set)}
+    verdicts = run_sql_tests(spark, options.query, inputs, results_path, details_path, **settings)
+    verdicts.select("test_id", "isFailed", "row_count", "violations").orderBy("test_id").show(len(inputs), False)
+    if not (failures := ResultTable(spark, details_path).read()).isEmpty():
+        failures.show(options.show, truncate=100)
+    errors = verdicts.where("is_error").select("test_id", "message").collect()
+    for test_id, message in errors:
+        print(f"{test_id}: {message}")
+    return _gate(verdicts, len(errors))
+
+
+def _text_of_file(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals or name in ("", "input"):
+        raise argparse.ArgumentTypeError("expected NAME=VALUE, with a name other than 'input'")
+    return name, value
+
+
 def _name_tables(spark: SparkSession, folder: str, schema: str) -> None:
     for name in list_names(spark, folder):
         if (table := ResultTable(spark, f"{folder}/{name}")).exists():
@@ -88,6 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     add_job_arguments(run, all_jobs())
     run.add_argument("--gate", action="store_true", help="exit with status 1 on any failure or error, or on no verdict")
     run.add_argument("--schema", help="a catalog schema in which every table of the output folder then gets its name")
+    test = commands.add_parser("test", help="test a SQL file on several inputs, and exit with status 1 if any fails")
+    test.add_argument("query", type=_text_of_file, help="a file with one query that reads IDENTIFIER(:input)")
+    test.add_argument("inputs", nargs="+", metavar="input", help="a table, a WITH clause, or <name>=<Parquet path>")
+    test.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="bind :NAME")
+    test.add_argument("--actual", default="actual", metavar="COLUMN", help="the column with the computed values")
+    test.add_argument("--expected", default="expected", metavar="COLUMN", help="the column that they should equal")
+    test.add_argument("--out", help="the folder for the tables sql_verdicts and sql_failures")
+    test.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many failing rows to print")
     expose = commands.add_parser("expose", help="let plain SQL read a written table by name")
     expose.add_argument("table", help="the folder of a table that a job wrote")
     expose.add_argument("name", help="the catalog table to point at its current rows, as <schema>.<name>")

@@ -35,6 +35,7 @@ def run_sql_tests(
     actual: str = "actual",
     expected: str = "expected",
     null_safe: bool = True,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run the query on each whole input, and compare the columns ``actual`` and ``expected`` of its result.
 
@@ -44,13 +45,18 @@ def run_sql_tests(
     A verdict has ``isFailed``, ``row_count``, ``violations`` and the ``greatest_actual`` value as text. If the text
     or an input is broken, that input fails with ``is_error``, Spark's own ``message`` and the ``statement_text``, and
     the others still run. Unless ``null_safe``, a null on either side counts as a match.
+
+    ``parameters`` binds the text's other named markers, such as ``:days``, alike for all inputs.
     """
+    if parameters and "input" in parameters:
+        raise ValueError("the parameter 'input' is set by the inputs")
     named = inputs if isinstance(inputs, Mapping) else {name: name for name in inputs}
     failing: dict[str, DataFrame] = {}
 
     def test(test_id: str, source: Input) -> DataFrame:
         with _name_of(spark, source) as name:
-            compared = materialize(_compared(spark.sql(template, args={"input": name}), actual, expected, null_safe))
+            result = spark.sql(template, args={**(parameters or {}), "input": name})
+            compared = materialize(_compared(result, actual, expected, null_safe))
         failing[test_id] = compared.dropna(subset="failure").select(F.lit(test_id).alias("test_id"), "failure.*")
         return compared.agg(
             (F.count("failure") > 0).alias("isFailed"),
