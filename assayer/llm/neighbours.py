@@ -8,18 +8,19 @@ A part with many vectors or many queries is cut into tiles of bounded size, so n
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import MEGABYTE, as_lists, bounds_of
 from assayer.llm.routing import Router
+from assayer.llm.storage import read_model, write_model
 from assayer.llm.vectors import as_matrix, is_finite, usual_length
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import task_count
@@ -70,11 +71,39 @@ class PartitionIndex:
         examples = _unit(as_matrix(sample["vector"][held_out:][:max_examples], length))
         parts = max(1, min(max_parts, len(examples) // _FEWEST_EXAMPLES_PER_PART))
         router = Router.fit(examples, halvings=parts.bit_length() - 1)
-        schema = f"part int, ids array<bigint>, vector {usable.schema['vector'].dataType.simpleString()}"
-        entries = usable.mapInArrow(partial(map, partial(_place, router, length)), schema)
-        index = cls(materialize(entries), length, router)
+        index = cls(_entries(usable, router, length), length, router)
         return replace(index, recall_by_probes=index._measure(sample[:held_out], k)) if router.parts > 1 else index
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The index that ``write`` stored. A search reads the vectors of the parts that it probes, and no others."""
+        stored = read_model(spark, f"{path}/model")
+        router = stored["router"] and Router.of_lists(**stored["router"])
+        entries = spark.read.schema(stored["schema"]).parquet(f"{path}/entries")
+        return cls(entries, stored["length"], router, tuple(stored["recall_by_probes"]))
+
+    def write(self, path: str) -> None:
+        """Store the index in a new folder, with a folder of entries per part. Spark splits the writing of a hot one."""
+        self.entries.hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/entries")
+        fitted = {"router": self.router and asdict(self.router), "recall_by_probes": self.recall_by_probes}
+        layout = {"schema": self.entries.schema.toNullable().toDDL(), "length": self.length}
+        # Written last, so that an index that was cut short cannot be opened.
+        write_model(self.entries.sparkSession, f"{path}/model", fitted | layout)
+
+    def extended(self, rows: DataFrame, k: int = 5) -> Self:
+        """The index with further rows, placed by the same router; an empty index is built from them.
+
+        They may lie where the router has learned little, so the recall is measured again on up to 256 of them, and the
+        lower figure holds. An id that is there already keeps its earlier vectors too.
+        """
+        if self.router is None:
+            return self.build(rows, k)
+        usable = _usable(rows).where(F.array_size("vector") == self.length)
+        index = replace(self, entries=self.entries.unionByName(_entries(usable, self.router, self.length)))
+        if self.router.parts == 1 or not len(sample := _draw(usable, CALIBRATION_QUERIES)):
+            return index
+        return replace(index, recall_by_probes=tuple(map(min, self.recall_by_probes, index._measure(sample, k))))
+
     def probes_for(self, recall: float) -> int:
         """The fewest parts that gave the calibration queries that recall."""
         return min(int(np.searchsorted(self.recall_by_probes, recall)) + 1, len(self.recall_by_probes))
@@ -160,6 +189,11 @@ def _draw(usable: DataFrame, size: int) -> pa.Table:
     return drawn.select("draw", "row.*").toArrow().sort_by("draw")
 
 
+def _entries(usable: DataFrame, router: Router, length: int) -> DataFrame:
+    schema = f"part int, ids array<bigint>, vector {usable.schema['vector'].dataType.simpleString()}"
+    return materialize(usable.mapInArrow(partial(map, partial(_place, router, length)), schema))
+
+
 def _place(router: Router, length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """A batch's distinct vectors with their parts and ids, so that a much-copied vector is compared once per batch."""
     vectors = as_matrix(batch["vector"], length)

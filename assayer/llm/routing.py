@@ -87,6 +87,11 @@ class Router:
                 layer -= pace * mean / (np.sqrt(square) + 1e-8)
         return router
 
+    @classmethod
+    def of_lists(cls, centre: list, spread: float, layers: list[list]) -> Self:
+        """A fitted router whose arrays were stored as lists."""
+        return cls(np.array(centre, np.float32), spread, tuple(np.array(layer, np.float32) for layer in layers))
+
     @property
     def parts(self) -> int:
         """How many parts there are."""

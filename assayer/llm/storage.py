@@ -1,10 +1,13 @@
-"""Reaching files that are not tables: vocabularies where the job is submitted, and shared files from tasks."""
+"""Reaching files that are not tables: vocabularies where the job is submitted, models, and shared files from tasks."""
 
+import json
 import os
 import pickle
 import uuid
 from pathlib import Path
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext, cloudpickle
@@ -29,6 +32,17 @@ def once_per_worker(spark: SparkSession, loaded: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def write_model(spark: SparkSession, path: str, fields: dict[str, Any]) -> None:
+    """Store a small model as JSON in a new folder. Arrays become lists, and every number keeps all its digits."""
+    text = json.dumps(fields, default=np.ndarray.tolist)
+    spark.createDataFrame(pa.table({"value": [text]})).coalesce(1).write.text(path)
+
+
+def read_model(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The fields that ``write_model`` stored."""
+    return json.loads(spark.read.text(path).first()["value"])
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark would give it, so that no task mistakes it for one on its own disk."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,17 +6,18 @@ A covariance matrix would square the condition number; this way, directions of v
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from assayer.llm.bidiagonal import EPSILON, bidiagonalize, right_singular_vectors, squared_singular_values
+from assayer.llm.storage import read_model, write_model
 from assayer.llm.vectors import as_matrix, as_vectors, is_finite, usual_length
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
@@ -64,6 +65,18 @@ class Whitening:
         directions *= np.sign(directions[np.abs(directions).argmax(axis=0), kept])
         return cls(count, sums, variances[kept], directions, float(variances.sum()))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The transform that ``write`` stored, to the last bit, so that later rows land in the same space."""
+        stored = read_model(spark, path)
+        sums, variances = tuple(stored["sums"]), np.array(stored["variances"])
+        directions = np.reshape(stored["directions"], (len(sums), len(variances)))
+        return cls(stored["count"], sums, variances, directions, stored["total_variance"])
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the transform in a new folder."""
+        write_model(spark, path, asdict(self))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

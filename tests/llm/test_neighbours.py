@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -84,3 +86,33 @@ def test_a_table_with_too_few_rows_gives_all_the_others(spark, size):
     index = PartitionIndex.build(table)
     assert_rows(index.search(table).drop("score"), nearest_by_brute_force(rows, rows))
     assert_rows(index.search(table.limit(0)), [])
+
+
+def test_a_stored_index_finds_the_same_and_reads_only_the_probed_parts(spark, tmp_path, capsys):
+    table = frame(spark, list(enumerate(clusters(600, 12).tolist())), VECTORS)
+    built, queries = PartitionIndex.build(table), table.where("vec_id < 3")
+    built.write(f"{tmp_path}/index")
+    opened = PartitionIndex.open(spark, f"{tmp_path}/index")
+    found = opened.search(queries)
+    assert_rows(found, tuples(built.search(queries)))
+    assert opened.recall_by_probes == built.recall_by_probes
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*part#", capsys.readouterr().out)
+
+
+def test_rows_added_in_new_places_are_found_with_more_probes(spark):
+    old, new = list(enumerate(clusters(600, 12).tolist())), np.random.default_rng(1).normal(size=(300, 16)).tolist()
+    new = list(enumerate(new, 600))
+    built = PartitionIndex.build(frame(spark, old, VECTORS))
+    extended = built.extended(frame(spark, [*new, (900, None), (901, [1.0])], VECTORS))
+    found = tuples(extended.search(frame(spark, new[::10], VECTORS)))
+    assert recall(found, nearest_by_brute_force(old + new, new[::10])) >= 0.9
+    assert extended.probes_for(0.97) > built.probes_for(0.97)
+    assert built.extended(frame(spark, [], VECTORS)).recall_by_probes == built.recall_by_probes
+
+
+def test_an_empty_index_can_be_stored_and_extended(spark, tmp_path):
+    PartitionIndex.build(frame(spark, [], VECTORS)).write(f"{tmp_path}/index")
+    pair = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], VECTORS)
+    found = PartitionIndex.open(spark, f"{tmp_path}/index").extended(pair).search(pair)
+    assert_rows(found, [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])

@@ -89,3 +89,11 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     table = frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(whitened_embeddings(spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]] * 2, np.random.default_rng(0).normal(size=(30, 3)).tolist()])
+def test_a_stored_transform_comes_back_to_the_last_bit(spark, tmp_path, vectors):
+    fitted = Whitening.fit(frame(spark, list(enumerate(vectors)), VECTORS), components=2)
+    fitted.write(spark, f"{tmp_path}/model")
+    opened = Whitening.open(spark, f"{tmp_path}/model")
+    assert all(np.array_equal(value, getattr(opened, name)) for name, value in vars(fitted).items())
