@@ -1,8 +1,10 @@
+import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -22,6 +24,48 @@ def balanced(sharded, shards: int) -> list[dict]:
     return rows
 
 
+def scrambled(node: int, *shards: int) -> int:
+    """Spark's ``xxhash64`` of some shards and a node, which breaks every tie."""
+    state = 42
+    for value in (*(struct.pack("<i", shard) for shard in shards), struct.pack("<q", node)):
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def places_by_loop(count: int, links: list[tuple[int, int]], shards: int, passes: int) -> list[tuple[int, int, int]]:
+    """The shard and slot of the documents 0 to ``count``, by propagating labels one document at a time."""
+    neighbours, in_turn = defaultdict(set), sorted(range(count), key=scrambled)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    home = {node: turn % shards for turn, node in enumerate(node for node in in_turn if node in neighbours)}
+
+    def room() -> list[int]:
+        return [len(range(shard, count, shards)) - list(home.values()).count(shard) for shard in range(shards)]
+
+    for number in range(passes):
+        queues = defaultdict(list)
+        for node, shard in home.items():
+            living = [[other for other in neighbours[node] if home[other] == there] for there in range(shards)]
+            led = [there for there in range(shards) if any((other > node) == number % 2 for other in living[there])]
+            target = max(led, key=lambda there: (len(living[there]), max(map(scrambled, living[there]))), default=shard)
+            if (gain := len(living[target]) - len(living[shard])) > 0:
+                queues[shard, target].append((-gain.bit_length(), scrambled(node, shard, target), node))
+        for lane, quota in move_quotas({lane: len(queue) for lane, queue in queues.items()}, room()).items():
+            home |= {node: lane[1] for *_, node in sorted(queues[lane])[:quota]}
+    free = [shard for shard, places in enumerate(room()) for _ in range(places)]
+    home |= zip([node for node in in_turn if node not in home], free)
+    members = [sorted((scrambled(node, shard), node) for node in home if home[node] == shard) for shard in range(shards)]
+    return [(node, shard, slot) for shard in range(shards) for slot, (_, node) in enumerate(members[shard])]
+
+
+def test_every_shard_and_slot_equals_a_loop(spark):
+    cliques = [pair for first in range(0, 50, 5) for pair in combinations(range(first, first + 5), 2)]
+    links = [*cliques, *((50, leaf) for leaf in range(51, 85)), *((node, node + 1) for node in range(85, 95)), (4, 50)]
+    sharded = assign_shards(spark.range(103).toDF("doc_id"), frame(spark, links, "a bigint, b bigint"), 4, passes=3)
+    assert_rows(sharded, places_by_loop(103, links, 4, passes=3))
+
+
 def test_the_job_keeps_equal_texts_together(spark, data_root):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in read_rows(data_root / "sf0.01", "documents")}
     rows, shards = balanced(jobs.balanced_shards(spark, data_root / "sf0.01"), 24), defaultdict(set)
