@@ -25,8 +25,8 @@ from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import CASE, PRODUCTION_TABLES, PURCHASE
 from assayer.sources.tables import read_table, table_openers
-from assayer.sql.bursts import BURST_ROWS, REPEATED_CHARGES, burst_rule
-from assayer.sql.table_functions import register_table_function
+from assayer.sql.bursts import BURST_PIECES, REPEATED_CHARGES, burst_rule
+from assayer.sql.table_functions import register_batch_function
 
 # The tables that a configured rule may name.
 CHECKABLE_TABLES = (*PRODUCTION_TABLES, "load_log", "subscription_products")
@@ -127,7 +127,7 @@ def payment_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def sql_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find charges repeated within an hour under other ids, by a row-after-row function that SQL calls on the table."""
-    register_table_function(spark, "rows_in_bursts", burst_rule(timedelta(hours=1)), BURST_ROWS)
+    register_batch_function(spark, "burst_pieces", burst_rule(timedelta(hours=1)), BURST_PIECES)
     return spark.sql(REPEATED_CHARGES, payments=read_table(spark, data_dir, "payment_transaction"))
 
 

@@ -1,20 +1,21 @@
-"""Finding charges that were repeated under other ids: a rule for ``register_table_function``, and the SQL around it.
+"""Finding charges that were repeated under other ids: a rule for ``register_batch_function``, and the SQL around it.
 
 A burst ends a fixed time after the row that opened it, so where one starts depends on all bursts before. No window
 function can state that.
 """
 
+from bisect import bisect_left
 from datetime import timedelta
 
-from pyspark.sql import Row
+import pyarrow as pa
 
 from assayer.functions.times import microseconds
-from assayer.sql.table_functions import TableRule
+from assayer.sql.table_functions import BatchRule
 
-BURST_ROWS = """user_id bigint, product_id bigint, burst_no bigint, first_transaction_id bigint, transaction_id bigint,
-                created_us bigint"""
+BURST_PIECES = """user_id bigint, product_id bigint, burst_no bigint, first_transaction_id bigint, first_us bigint,
+                  last_us bigint, piece_rows bigint, transaction_ids array<bigint>"""
 
-# The rule only numbers the rows, and Spark counts them, so that a burst of any size takes no memory.
+# The rule gives a burst in pieces of a batch at most, and Spark adds them up, so that a burst may be of any size.
 REPEATED_CHARGES = """
 WITH charges AS (
     SELECT user_id, product_id, transaction_id, unix_micros(created_at) AS created_us
@@ -22,25 +23,35 @@ WITH charges AS (
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND transaction_id IS NOT NULL AND created_at IS NOT NULL
 )
 SELECT user_id, product_id, burst_no, first_transaction_id,
-       timestamp_micros(min(created_us)) AS started_at, timestamp_micros(max(created_us)) AS ended_at,
-       count(*) AS row_count, count(DISTINCT transaction_id) AS distinct_ids
-FROM rows_in_bursts(TABLE(charges) PARTITION BY (user_id, product_id) ORDER BY (created_us, transaction_id))
+       timestamp_micros(min(first_us)) AS started_at, timestamp_micros(max(last_us)) AS ended_at,
+       sum(piece_rows) FILTER (WHERE place = 0) AS row_count, count(DISTINCT transaction_id) AS distinct_ids
+FROM burst_pieces(TABLE(charges) PARTITION BY (user_id, product_id) ORDER BY (created_us, transaction_id))
+LATERAL VIEW posexplode(transaction_ids) AS place, transaction_id
 GROUP BY user_id, product_id, burst_no, first_transaction_id
 HAVING distinct_ids > 1
 """
 
 
-def burst_rule(length: timedelta) -> TableRule:
-    """Gives the ``BURST_ROWS`` of every burst with several rows. Its opening row waits until a second joins it."""
+def burst_rule(length: timedelta) -> BatchRule:
+    """Gives the ``BURST_PIECES`` of every burst with several rows. A lone opening row waits until a second joins it."""
     length_us = microseconds(length)
-
-    def step(state: tuple[tuple, bool] | None, charge: Row) -> tuple[tuple[tuple, bool], list[tuple]]:
-        user_id, product_id, transaction_id, created_us = charge
-        opener, is_alone = state or ((user_id, product_id, 0, None, None, created_us - length_us), True)
-        _, _, burst_no, first_id, _, opened_us = opener
-        if created_us - opened_us >= length_us:
-            return ((user_id, product_id, burst_no + 1, transaction_id, transaction_id, created_us), True), []
-        member = user_id, product_id, burst_no, first_id, transaction_id, created_us
-        return (opener, False), [opener, member] if is_alone else [member]
+    if length_us <= 0:
+        raise ValueError("length must be positive")
+
+    def step(state: tuple | None, charges: pa.RecordBatch) -> tuple[tuple, list[tuple]]:
+        ids, times = (charges[name].to_numpy().tolist() for name in ("transaction_id", "created_us"))
+        burst_no, first_id, ends_us, held = state or (0, None, times[0], [])
+        pieces, start = [], 0
+        while start < len(times):
+            if opens := times[start] >= ends_us:
+                burst_no, first_id, ends_us, held = burst_no + 1, ids[start], times[start] + length_us, []
+            end = bisect_left(times, ends_us, start)
+            held.append((burst_no, first_id, times[start], times[end - 1], end - start, sorted(set(ids[start:end]))))
+            if not opens or end - start > 1:
+                pieces += held
+                held = []
+            start = end
+        key = [charges[name][0].as_py() for name in ("user_id", "product_id") if pieces]
+        return (burst_no, first_id, ends_us, held), [(*key, *piece) for piece in pieces]
 
     return step

@@ -3,21 +3,24 @@
     SELECT * FROM my_rule(TABLE(purchases) PARTITION BY (user_id, product_id) ORDER BY (created_at, transaction_id))
 
 Spark sorts the rows, spilling if need be, and streams them through the rule, so no group is ever packed into a value.
-One task still walks a whole group; ``apply_ordered`` can share a hot one among many. A rule sees timestamps in its
-worker's local time, so hand it ``unix_micros(...)`` to compute with.
+One task still walks a whole group, which is far quicker in batches; ``apply_ordered`` can share a hot one among many.
+A rule on single rows sees timestamps in its worker's local time, so hand it ``unix_micros(...)`` to compute with.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Row, SparkSession
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf, udtf
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from assayer.operators.ordered_rules import Rule
 
 TableRule = Callable[[Any, Row], tuple[Any, Iterable[tuple]]]
+BatchRule = Callable[[Any, pa.RecordBatch], tuple[Any, Iterable[tuple]]]
 
 
 def register_table_function(
@@ -49,6 +52,39 @@ def register_table_function(
     spark.udtf.register(name, udtf(GroupWalker, returnType=schema, useArrow=False).asDeterministic())
 
 
+def register_batch_function(
+    spark: SparkSession,
+    name: str,
+    rule: BatchRule,
+    schema: StructType | str,
+    finish: Callable[[Any], Iterable[tuple]] | None = None,
+) -> None:
+    """Like ``register_table_function``, but ``rule(state, rows)`` takes the group's next rows as one Arrow batch.
+
+    A batch has from one row to ``spark.sql.execution.arrow.maxRecordsPerBatch``, and may end anywhere in its group.
+    """
+    row_type = to_arrow_type(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def as_batches(outputs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        if outputs := list(outputs):
+            yield pa.RecordBatch.from_struct_array(pa.array(outputs, row_type))
+
+    class BatchWalker:
+        def __init__(self) -> None:
+            self.state, self.has_rows = None, False
+
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            if rows.num_rows:
+                (self.state, outputs), self.has_rows = rule(self.state, rows), True
+                yield from as_batches(outputs)
+
+        def terminate(self) -> Iterator[pa.RecordBatch]:
+            if finish and self.has_rows:
+                yield from as_batches(finish(self.state))
+
+    spark.udtf.register(name, arrow_udtf(BatchWalker, returnType=schema).asDeterministic())
+
+
 def register_ordered_rule(
     spark: SparkSession, name: str, rule: Rule, inputs: Sequence[str], schema: StructType | str
 ) -> None:

@@ -6,8 +6,20 @@ from pyspark.errors import AnalysisException
 from assayer.jobs.checks.jobs import sql_table_function
 from assayer.operators.capped_stacking import CappedStacking
 from assayer.operators.ordered_rules import apply_ordered
-from assayer.sql.table_functions import register_ordered_rule, register_table_function
-from tests.support import DAY_MS, assert_rows, day, frame, nulls_first, tuples, write_tables
+from assayer.sql.table_functions import register_batch_function, register_ordered_rule, register_table_function
+from tests.support import (
+    DAY_MS,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    nulls_first,
+    session_settings,
+    tuples,
+    write_tables,
+)
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def test_a_rule_may_give_any_number_of_rows_and_the_rest_at_the_end(spark, capsys):
@@ -50,3 +62,30 @@ def test_a_burst_ends_exactly_an_hour_after_its_opening_row(spark, tmp_path):
             (7, 1, 4, 5, day(0, minutes=200), day(0, minutes=200), 2, 2),
         ],
     )
+
+
+def test_a_batch_rule_gets_each_group_in_order_and_in_bounded_pieces(spark, capsys):
+    def gather(state, rows):
+        _, seen, largest = state or (None, [], 0)
+        return (rows["key"][0].as_py(), seen + rows["n"].to_pylist(), max(largest, len(rows))), []
+
+    rows = [(None if n % 3 == 0 else "ab"[n % 2], n) for n in range(100)]
+    table = frame(spark, rows[::-1], "key string, n int")
+    query = "SELECT * FROM gathered(TABLE({table}) PARTITION BY key ORDER BY n)"
+    register_batch_function(spark, "gathered", lambda state, rows: (None, [(1,)]), "replaced int")
+    register_batch_function(spark, "gathered", gather, "key string, seen array<int>, largest int", lambda last: [last])
+    with session_settings(spark, {BATCH_ROWS: "7"}):
+        found = sorted(tuples(spark.sql(query, table=table)), key=nulls_first)
+    assert found == [(group, [n for key, n in rows if key == group], 7) for group in (None, "a", "b")]
+    assert_rows(spark.sql(query, table=table.where("n < 0")), [])
+    spark.sql(query, table=table).explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" not in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 7])
+def test_bursts_do_not_depend_on_where_batches_end(spark, tmp_path, batch_rows):
+    charges = [(n // 2 % 9, n % 3 or n % 4, 1, day(0, minutes=n * n % 1_000)) for n in range(150)]
+    data_dir = write_tables(tmp_path, payment_transaction=charges + charges[:20])
+    with session_settings(spark, {BATCH_ROWS: str(batch_rows)}):
+        assert_matches_sql(sql_table_function(spark, data_dir), sql_table_function, data_dir)
