@@ -27,11 +27,12 @@ from assayer.operators.reports import report_json, verdict_lines
 from assayer.operators.stacking import Stacking, fill_expiry, stack_expiry
 from assayer.operators.suites import run_suite
 from assayer.operators.time_windows import TimeWindows, closed_window_volume
+from assayer.operators.waiting import compare_latenesses, compare_timeouts
 from assayer.session import build_session
 from assayer.sources.catalog import name_result, write_results
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable, read_result
-from assayer.sql.table_functions import register_ordered_rule, register_table_function
+from assayer.sql.table_functions import register_batch_function, register_ordered_rule, register_table_function
 from assayer.sql.templates import run_sql_tests
 from assayer.streaming.load_monitor import LoadTables, monitor_loads
 from assayer.streaming.loads import forward_healthy_loads
@@ -59,6 +60,8 @@ __all__ = [
     "check_unique",
     "closed_window_volume",
     "compare_expected",
+    "compare_latenesses",
+    "compare_timeouts",
     "fill_expiry",
     "forward_healthy_loads",
     "guard_row_count",
@@ -69,6 +72,7 @@ __all__ = [
     "nest_rows",
     "rank_mismatches",
     "read_result",
+    "register_batch_function",
     "register_ordered_rule",
     "register_stack_function",
     "register_table_function",

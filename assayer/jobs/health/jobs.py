@@ -1,17 +1,26 @@
 """Jobs that watch whether data arrives at all, and stop the work that depends on it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.functions.times import floor_div, microseconds
 from assayer.operators import health
 from assayer.operators.gaps import find_outages
 from assayer.operators.graphs import nearest_marked_ancestor
 from assayer.operators.reconciliation import reconcile_load_counts
+from assayer.operators.waiting import compare_latenesses, compare_timeouts
 from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import PRODUCTION_TABLES
 from assayer.sources.tables import read_table, table_openers
 
+LATENESS_MINUTES = (0, 5, 15, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+TIMEOUT_MINUTES = (1, 5, 15, 60, 6 * 60, 24 * 60)
+
+_MINUTE = timedelta(minutes=1)
+
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each production table on its own, failing an empty one without raising."""
@@ -64,3 +73,20 @@ def blocked_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = read_table(spark, data_dir, "load_log").join(delivered, "load_id", "left").fillna({"empty": True})
     blocked = nearest_marked_ancestor(loads, "load_id", parent="after_load_id", marked="empty")
     return blocked.withColumnRenamed("ancestor", "failed_load_id")
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the hourly check would lose and how soon it would answer, for waits from none to a week."""
+    purchases = read_table(spark, data_dir, "purchase_summary")
+    return _in_minutes(compare_latenesses(purchases, (n * _MINUTE for n in LATENESS_MINUTES)), "lateness")
+
+
+def load_timeout_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many loads would close too early without their log, for timeouts from a minute to a day."""
+    purchases = read_table(spark, data_dir, "purchase_summary")
+    return _in_minutes(compare_timeouts(purchases, (n * _MINUTE for n in TIMEOUT_MINUTES)), "timeout")
+
+
+def _in_minutes(compared: DataFrame, setting: str) -> DataFrame:
+    minutes = floor_div(F.col(f"{setting}_us"), microseconds(_MINUTE))
+    return compared.select(minutes.alias(f"{setting}_minutes"), "*").drop(f"{setting}_us")
