@@ -1,10 +1,11 @@
 """Joins and running totals that stay spread over tasks when one key has a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.llm.key_filter import KeyFilter
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import task_count
 
@@ -43,9 +44,31 @@ def sized_lookup(
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Before a shuffle, drop the rows whose integer ``key`` is not wanted, if the wanted keys fit in a broadcast."""
+    """Before a shuffle, drop the rows whose integer ``key`` is not wanted. Beyond a broadcast of keys, some stay."""
     keys = materialize(wanted.select(key).distinct())
-    return rows.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys, 16) else rows
+    if fits_broadcast(keys, 16):
+        return rows.join(F.broadcast(keys), key, "semi")
+    return KeyFilter.of(keys, key).split(rows, key)[0]
+
+
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    row_bytes: Column | int,
+    how: str = "inner",
+    shuffle_join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = lambda rows, *rest: rows.join(*rest),
+) -> DataFrame:
+    """Join wide ``rows`` to a stored ``lookup`` that few of them match. ``how`` is inner, left, semi or anti.
+
+    The lookup is broadcast if it is measured to fit. Otherwise only the rows that pass a filter of its keys go through
+    ``shuffle_join``; where the others are wanted too, a second scan gives them.
+    """
+    if fits_broadcast(lookup, row_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
+    likely, unmatched = KeyFilter.of(lookup, key).split(rows, key)
+    joined = shuffle_join(likely, lookup, [key], how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "anti") else joined
 
 
 def totals_before(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import MEGABYTE, map_texts
 from assayer.llm.columns import text_digest, with_fields
-from assayer.llm.layout import broadcast_if_small, fits_broadcast
+from assayer.llm.layout import sparse_join
 from assayer.llm.sketches import LINK_TYPE, SCREENED_TYPE, SKETCH_TYPE, BottomK
 from assayer.operators.graphs import connected_components
 from assayer.plans.joins import salted_join
@@ -112,9 +112,7 @@ def _row_key() -> Column:
 
 def _join_by_digest(rows: DataFrame, texts: DataFrame, how: str) -> DataFrame:
     """Broadcast a narrow table of texts if it is measured to fit, or else salt the join against much-copied texts."""
-    if fits_broadcast(texts, 72):
-        return rows.join(F.broadcast(texts), "digest", how)
-    return salted_join(rows, texts, ["digest"], how)
+    return sparse_join(rows, texts, "digest", 72, how, salted_join)
 
 
 def _suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -137,7 +135,7 @@ def _suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _among(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return large.join(broadcast_if_small(wanted.select(key), 16), key, "semi")
+    return sparse_join(large, wanted.select(key), key, 16, "semi")
 
 
 def _followers(suspects: DataFrame, tile_documents: int) -> DataFrame:

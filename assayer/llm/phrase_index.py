@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.columns import lower_ascii, split_words, text_or_empty
-from assayer.llm.layout import broadcast_if_small, sized_lookup, spread_lookup, thinned
+from assayer.llm.layout import sized_lookup, sparse_join, spread_lookup, thinned
 from assayer.plans.lineage import materialize, materialize_in_scope, with_column_once
 from assayer.sources.files import scratch_folder
 
@@ -86,13 +86,12 @@ class PhraseIndex:
     def annotate(self, findings: DataFrame, otherwise: Mapping[str, Column]) -> DataFrame:
         """Every document with the columns of a stored table that has a row for some ``doc``, and else ``otherwise``.
 
-        While the findings are few, only their documents' texts are shuffled.
+        Texts without findings are not shuffled, except the few that a filter of many findings lets through.
         """
         keyed = self.docs.drop(*otherwise).select(F.struct("*").alias("row"), _doc_key().alias("doc"))
-        suspects = broadcast_if_small(findings.select("doc"), 16)
+        suspects, clear = (sparse_join(keyed, findings.select("doc"), "doc", 16, how) for how in ("semi", "anti"))
         defaults = (value.cast(findings.schema[name].dataType) for name, value in otherwise.items())
-        clear = keyed.join(suspects, "doc", "anti").select("row.*", *defaults)
-        return keyed.join(suspects, "doc").join(findings, "doc").select("row.*", *otherwise).union(clear)
+        return suspects.join(findings, "doc").select("row.*", *otherwise).union(clear.select("row.*", *defaults))
 
     def _anchors(self, phrases: DataFrame, rarest: int) -> DataFrame:
         """The rarest terms of each phrase with their offsets. Each has a ``bit``, and ``all_bits`` is their sum."""
@@ -133,7 +132,7 @@ class PhraseIndex:
         reaches = candidates.groupBy("doc", "start").agg((F.max(F.size("words")) + slop).alias("reach"))
         places = materialize(reaches.groupBy("doc").agg(F.collect_list(F.struct("start", "reach")).alias("places")))
         keyed = self.docs.select(_doc_key().alias("doc"), "doc_id", "text")
-        suspects = keyed.join(broadcast_if_small(places.select("doc"), 16), "doc", "semi").dropDuplicates(["doc"])
+        suspects = sparse_join(keyed, places.select("doc"), "doc", 16, "semi").dropDuplicates(["doc"])
         passages = (
             with_column_once(suspects.join(places, "doc"), "terms", terms_of())
             .select("doc", "doc_id", "terms", F.inline("places"))

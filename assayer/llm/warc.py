@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from assayer.llm.batches import MEGABYTE
 from assayer.llm.columns import text_or_empty
-from assayer.llm.layout import broadcast_if_small, spread_lookup
+from assayer.llm.layout import sparse_join, spread_lookup
 from assayer.llm.storage import attempt_file_name, create_file, full_uri, open_file
 from assayer.plans.lineage import materialize
 from assayer.plans.sizing import task_count
@@ -76,11 +76,12 @@ class WarcArchive:
             F.octet_length(payload).cast("bigint").alias("payload_bytes"),
             F.sha2(payload, 256).alias("payload_digest"),
         )
-        is_revisit = F.expr("page_id <=> revisit_id AND payload_digest = revisit_digest")
+        # In a struct, a null id joins like any other.
+        page = F.struct("page_id", "payload_digest").alias("page")
         write = partial(_write_records, full_uri(spark, f"{path}/records"), uuid.uuid4(), datetime.now(UTC))
         with scratch_scope(spark):
-            revisits = _revisits(described, min_revisit_bytes).toDF("revisit_id", "revisit_digest", "refers_to")
-            joined = described.join(broadcast_if_small(revisits, 120), is_revisit, "left")
+            revisits = _revisits(described, min_revisit_bytes).select(page, "refers_to")
+            joined = sparse_join(described.select("*", page), revisits, "page", 120, "left")
             records = joined.select(*described.columns, "refers_to")
             records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
         return cls(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.jobs import archive_pages
 from assayer.llm.warc import WarcArchive, coalesce_ranges
-from tests.support import assert_rows, frame, read_rows, records
+from tests.support import assert_rows, frame, read_rows, records, tuples
 
 PAGES = "page_id bigint, url string, html string, payload string, refers_to string"
 # Made-up pages. One payload imitates a record, and one URL tries to add a header.
@@ -98,3 +98,9 @@ def test_a_loop_and_a_reader_of_whole_files_agree_with_the_job(spark, data_root,
                 found.append((int(head["Page-ID"]), hashlib.sha256(payload).hexdigest(), head["WARC-Type"]))
     no_payload = hashlib.sha256().hexdigest()
     assert sorted(found) == [(row[0], row[2] if row[4] is None else no_payload, row[3]) for row in expected]
+
+
+def test_revisits_that_outgrow_a_broadcast_give_the_same_records(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("assayer.llm.layout.MAX_BROADCAST_BYTES", -1)
+    filtered = WarcArchive.write(frame(spark, ROWS, PAGES).coalesce(2), f"{tmp_path}/archive")
+    assert_rows(filtered.read(), tuples(archive.read()))
