@@ -100,7 +100,7 @@ class CorpusModel:
             raise ValueError("table_bits must be from 15 to 28")
         texts = docs.select(text_or_empty().alias("text"))
         # Tasks have summed up their words already, which Spark need not try again before the shuffle.
-        words = texts.mapInArrow(_count_words, "word string, count bigint").repartition("word")
+        words = _by_word(texts.mapInArrow(_count_words, "word string, count bigint"))
         vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
         spark = docs.sparkSession
         cells_path = scratch_folder(spark)
@@ -184,7 +184,7 @@ class CorpusModel:
 
     def _code_pieces(self, pieces: DataFrame) -> DataFrame:
         """Each distinct word or marked opening with the bits that it adds to a text, and its count if it is known."""
-        distinct = materialize(pieces.repartition("word").distinct().join(self.vocabulary, "word", "left"))
+        distinct = materialize(_by_word(pieces).distinct().join(self.vocabulary, "word", "left"))
         streams = (distinct.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _PIECE_BYTES_PER_STREAM + 1
         dealt = distinct.withColumn("stream", F.pmod(F.xxhash64("word"), F.lit(streams)))
         return self._map_streams(dealt, streams, lambda stream: _piece_events(stream)[0], _with_bits, _CODED_PIECES)
@@ -229,10 +229,10 @@ class CorpusModel:
             return work(stream, Mixer(table.value, parameters.copy(), ContextCounts.of(*_tally_in(answers))))
 
         dealt = _grouped(rows, "stream")
-        requests = dealt.applyInArrow(ask, "page bigint, contexts array<bigint>, stream bigint")
+        requests = dealt.applyInArrow(ask, "page bigint, contexts array<bigint>, stream int")
         stored = rare.mapInArrow(partial(_deal_cells, _stored_tally, pages), f"page bigint, {_CELL_LISTS}")
         met = _grouped(requests, "page").cogroup(_grouped(stored, "page"))
-        fetched = met.applyInArrow(_answer, f"stream bigint, {_CELL_LISTS}")
+        fetched = met.applyInArrow(_answer, f"stream int, {_CELL_LISTS}")
         return dealt.cogroup(_grouped(fetched, "stream")).applyInArrow(run, schema)
 
 
@@ -246,7 +246,14 @@ def _least_frequent(rows: DataFrame, count: str, most: int) -> int:
 
 
 def _grouped(rows: DataFrame, key: str) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+    """Streams and pages are equally large, so dealing them to the tasks in turn is more even than hashing them."""
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    return numbered.repartitionById(task_count(rows.sparkSession), key).groupBy(key)
+
+
+def _by_word(rows: DataFrame) -> DataFrame:
+    """Words are short beside the work that each causes, so Spark must not merge their tasks by size."""
+    return rows.repartition(task_count(rows.sparkSession), "word")
 
 
 def _count_events(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
