@@ -55,7 +55,7 @@ def places_by_loop(count: int, links: list[tuple[int, int]], shards: int, passes
             home |= {node: lane[1] for *_, node in sorted(queues[lane])[:quota]}
     free = [shard for shard, places in enumerate(room()) for _ in range(places)]
     home |= zip([node for node in in_turn if node not in home], free)
-    members = [sorted((scrambled(node, shard), node) for node in home if home[node] == shard) for shard in range(shards)]
+    members = [sorted((scrambled(node, at), node) for node in home if home[node] == at) for at in range(shards)]
     return [(node, shard, slot) for shard in range(shards) for slot, (_, node) in enumerate(members[shard])]
 
 
