@@ -34,6 +34,7 @@ from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable, read_result
 from assayer.sql.table_functions import register_batch_function, register_ordered_rule, register_table_function
 from assayer.sql.templates import run_sql_tests
+from assayer.streaming.late_rows import LateRows
 from assayer.streaming.load_monitor import LoadTables, monitor_loads
 from assayer.streaming.loads import forward_healthy_loads
 from assayer.streaming.volume import monitor_windows
@@ -42,6 +43,7 @@ __version__ = "0.1.0"
 
 __all__ = [
     "GuardError",
+    "LateRows",
     "LoadTables",
     "ResultTable",
     "Stacking",

@@ -17,6 +17,7 @@ from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.tables import read_table, stream_table
 from assayer.streaming import alerts, loads, purchases
+from assayer.streaming.late_rows import LateRows
 from assayer.streaming.load_monitor import LoadTables, monitor_loads
 from assayer.streaming.runner import LOOKUP_PAGE_ROWS
 from assayer.streaming.volume import WINDOW_VERDICTS, monitor_windows, with_late_rows
@@ -67,6 +68,22 @@ def stream_load_closing(spark: SparkSession, data_dir: str, out_dir: str | None
     return tables.overview()
 
 
+@stores_its_result
+def stream_late_row_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close loads by the scheduler's heartbeat too, and then release the late rows that leave their load healthy.
+
+    Keeps the tables of ``stream_load_closing``, so give it a folder of its own. It adds the verdicts on late rows in
+    ``late_row_rechecks``, and the rows that passed in ``recovered_rows``.
+    """
+    names = ("purchase_summary", "load_log", "scheduler_heartbeat")
+    rows, log, beats = (stream_table(spark, data_dir, name, all_at_once=True) for name in names)
+    folder = output_folder(spark, out_dir)
+    late = LateRows.under(LoadTables.under(spark, folder, rows.schema), folder)
+    monitor_loads(rows, log, late.monitor, timeout=timedelta(hours=1), beats=beats).awaitTermination()
+    late.recover()
+    return late.overview()
+
+
 @stores_its_result
 def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each hour and quarter of an hour one final row-count verdict, once the stream is an hour past it.
@@ -86,6 +103,22 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reduce(DataFrame.union, side_by_side(spark, (partial(watch, minutes) for minutes in WINDOW_MINUTES)))
 
 
+@stores_its_result
+def stream_heartbeat_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each hour its final row-count verdict on time, even in total silence or after a row with a wrong clock.
+
+    An hour closes at the first beat or purchase that is an hour past it. Appends to ``heartbeat_windows``. Rows that
+    come later, or are dated over five minutes after their own arrival, go to ``untimely_rows``.
+    """
+    names = ("purchase_summary", "scheduler_heartbeat")
+    rows, beats = (stream_table(spark, data_dir, name, all_at_once=True) for name in names)
+    folder, windows = output_folder(spark, out_dir), TimeWindows(max_skew=timedelta(minutes=5))
+    verdicts = ResultTable(spark, f"{folder}/heartbeat_windows", WINDOW_VERDICTS)
+    untimely = ResultTable(spark, f"{folder}/untimely_rows", rows.schema)
+    monitor_windows(rows, verdicts, untimely, windows, beats=beats).wait()
+    return with_late_rows(verdicts.read(), untimely.read(), windows)
+
+
 @stores_its_result
 def stream_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the purchases per hour in ``hourly_volume``, failing the hours for which nothing arrived in time."""

@@ -2,6 +2,9 @@
 
 A window closes when the first row arrives whose time lies the allowed lateness past its end. That depends on the rows'
 own times of arrival alone, so a table and a stream of the same rows get the same verdicts, however the stream is cut.
+
+Rows alone are a poor clock in two ways. In total silence no window closes, which a scheduler's beats mend, and one row
+dated far ahead closes every window until then, which ``max_skew`` prevents.
 """
 
 from dataclasses import dataclass
@@ -11,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.predicates import all_present, is_true
+from assayer.functions.predicates import is_true
 from assayer.functions.times import HOUR, floor_div, instant, microseconds, window_number, window_start
 from assayer.plans.joins import sized_join
 from assayer.plans.lineage import materialize
 from assayer.plans.windows import SLICE, OrderedGroups, running_min
 
-WINDOW, IS_LATE = "_window", "_is_late"
+WINDOW, IS_LATE, BEAT = "_window", "_is_late", "_beat"
 
 _MILLISECOND = timedelta(milliseconds=1)
 _WINDOWS_PER_SLICE = 100_000
@@ -38,19 +41,23 @@ class Arrivals(NamedTuple):
 class TimeWindows:
     """Windows of ``length`` over the column ``time``, aligned to midnight UTC of 1970, that wait ``lateness`` for rows.
 
-    ``arrival`` names the time at which a row came in. Rows that lack either time are ignored.
+    ``arrival`` names the time at which a row came in. Rows that lack either time are ignored. A row whose time lies
+    more than ``max_skew`` after its arrival has a wrong clock: it closes nothing, and is set aside like a late one.
     """
 
     length: timedelta = HOUR
     lateness: timedelta = HOUR
     time: str = "created_at"
     arrival: str = "received_at"
+    max_skew: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.length <= timedelta(0) or self.lateness < timedelta(0):
             raise ValueError("length must be positive, and lateness not negative")
         if self.length % _MILLISECOND or self.lateness % _MILLISECOND:
             raise ValueError("length and lateness must be whole milliseconds")
+        if self.max_skew is not None and self.max_skew < timedelta(0):
+            raise ValueError("max_skew must not be negative")
 
     @property
     def length_us(self) -> int:
@@ -64,22 +71,29 @@ class TimeWindows:
 
     def time_us(self, rows: DataFrame) -> Column:
         """A row's time in epoch microseconds."""
-        return F.unix_micros(instant(rows, self.time))
+        return F.unix_micros(_instant(rows, self.time))
 
     def number(self, rows: DataFrame) -> Column:
         """The number of a row's window."""
-        return window_number(instant(rows, self.time), self.length).alias(WINDOW)
+        return window_number(_instant(rows, self.time), self.length).alias(WINDOW)
 
     def start(self, number: Column) -> Column:
         """The first instant of a numbered window."""
         return window_start(number, self.length).alias("window_start")
 
+    def is_ahead(self, rows: DataFrame) -> Column:
+        """Whether a row's time lies more than ``max_skew`` after its arrival."""
+        if self.max_skew is None:
+            return F.lit(False)
+        return self.time_us(rows) - F.unix_micros(_instant(rows, self.arrival)) > microseconds(self.max_skew)
+
     def admit(self, rows: DataFrame, closed_through: int | None = None) -> Arrivals:
         """Sort out rows that arrive after the windows up to ``closed_through`` have closed."""
-        rows = rows.where(all_present(self.time, self.arrival))
-        arrived = instant(rows, self.arrival)
+        arrived, is_ahead = _instant(rows, self.arrival), self.is_ahead(rows)
+        rows = rows.where(_instant(rows, self.time).isNotNull() & arrived.isNotNull())
         last_closed = floor_div(self.time_us(rows) - self.lateness_us, self.length_us) - 1
-        closers = materialize(rows.groupBy(last_closed.alias(WINDOW)).agg(F.min(arrived).alias("closed_at")))
+        by_effect = rows.where(~is_ahead).groupBy(last_closed.alias(WINDOW))
+        closers = materialize(by_effect.agg(F.min(arrived).alias("closed_at")))
         # What the very first row closes can have had no row in time, and needs no time of closing.
         at_first, at_last = closers.agg(F.min(F.struct("closed_at", WINDOW))[WINDOW], F.max(WINDOW)).first()
         before = at_first if closed_through is None else closed_through
@@ -88,24 +102,36 @@ class TimeWindows:
         else:
             closings, count = materialize(_closings(closers, before + 1, at_last)), at_last - before
         placed = sized_join(rows.select("*", self.number(rows)), closings, [WINDOW], "left", lookup_rows=count)
-        is_late = is_true((F.col(WINDOW) <= F.lit(before)) | (arrived > closings["closed_at"]))
+        is_late = is_true(is_ahead | (F.col(WINDOW) <= F.lit(before)) | (arrived > closings["closed_at"]))
         marked = placed.withColumn(IS_LATE, is_late).drop(closings["closed_at"])
         return Arrivals(marked, closings, at_last if count else before)
 
 
-def closed_window_volume(df: DataFrame, windows: TimeWindows = TimeWindows(), min_rows: int = 1) -> DataFrame:
-    """What a stream of the table would say of each closed window, from the first with a row in time on.
+def with_beats(rows: DataFrame, beats: DataFrame | None) -> DataFrame:
+    """The rows, and one more for each ``beat_at`` that has only ``_beat``. It stands for both of a row's times."""
+    if beats is None:
+        return rows.withColumn(BEAT, F.lit(None).cast("timestamp"))
+    return rows.unionByName(beats.select(instant(beats, "beat_at").alias(BEAT)), allowMissingColumns=True)
+
+
+def closed_window_volume(
+    df: DataFrame, windows: TimeWindows = TimeWindows(), min_rows: int = 1, beats: DataFrame | None = None
+) -> DataFrame:
+    """What a stream of the table would say of each closed window, from the first with a row or a beat in time on.
 
     Gives ``window_start``, ``closed_at``, the ``row_count`` in time, ``late_rows``, and ``isFailed`` if too few came in
     time. Run it on past data to see what a choice of lateness would lose.
     """
-    rows, closings, _ = windows.admit(df)
+    rows, closings, _ = windows.admit(with_beats(df, beats))
+    is_row, is_late = F.col(BEAT).isNull(), F.col(IS_LATE)
     counts = rows.groupBy(WINDOW).agg(
-        F.count_if(~F.col(IS_LATE)).alias("row_count"), F.count_if(IS_LATE).alias("late_rows")
+        F.count_if(is_row & ~is_late).alias("row_count"),
+        F.count_if(is_row & is_late).alias("late_rows"),
+        F.bool_or(~is_late).alias("is_watched"),
     )
     counts = materialize(counts)
     return (
-        closings.where(F.col(WINDOW) >= counts.where(F.col("row_count") > 0).agg(F.min(WINDOW)).scalar())
+        closings.where(F.col(WINDOW) >= counts.where("is_watched").agg(F.min(WINDOW)).scalar())
         .join(counts, WINDOW, "left")
         .fillna(0, ["row_count", "late_rows"])
         .select(windows.start(F.col(WINDOW)), "closed_at", "row_count", "late_rows")
@@ -113,6 +139,10 @@ def closed_window_volume(df: DataFrame, windows: TimeWindows = TimeWindows(), mi
     )
 
 
+def _instant(rows: DataFrame, name: str) -> Column:
+    return F.coalesce(BEAT, instant(rows, name)) if BEAT in rows.columns else instant(rows, name)
+
+
 def _closings(closers: DataFrame, first: int, last: int) -> DataFrame:
     """When each window from ``first`` to ``last`` closes: at the earliest arrival that closes it or a later one."""
     every_window = closers.sparkSession.range(first, last + 1).toDF(WINDOW).join(closers, WINDOW, "left")

@@ -33,13 +33,14 @@ def compare_latenesses(
     - ``false_alarms`` of those would have passed with their late rows.
     - ``mean_wait_seconds`` passed from the end of a window with rows in time to its verdict; null without any.
 
-    Rows that lack either time are ignored, and a table without others gives no rows.
+    Rows that lack either time or exceed ``windows.max_skew`` are ignored, and a table without others gives no rows.
     """
     if min_rows < 1:
         raise ValueError("min_rows must be positive")
     settings = _distinct_settings(replace(windows, lateness=lateness).lateness_us for lateness in latenesses)
     times = windows.time_us(df).alias("time_us"), F.unix_micros(instant(df, windows.arrival)).alias("arrived_us")
-    rows = df.where(all_present(windows.time, windows.arrival)).select(windows.number(df), *times)
+    usable = df.where(all_present(windows.time, windows.arrival) & ~windows.is_ahead(df))
+    rows = usable.select(windows.number(df), *times)
     closers = _closers(rows, settings, windows.length_us)
     counts = _late_counts(rows, _closing_times(closers, settings), settings)
 

@@ -17,7 +17,7 @@ from assayer.plans.joins import sized_join
 from assayer.plans.lineage import materialize
 from assayer.sources.results import ResultTable
 from assayer.streaming.load_state import CLOSED, CLOSING, OPEN, track_loads
-from assayer.streaming.loads import LOAD, Screen, failure_flags, screen_loads
+from assayer.streaming.loads import LOAD, Screen, first_failure, screen_loads
 from assayer.streaming.runner import start_stream, store_batch
 
 PUBLISHED = "published"
@@ -55,6 +55,14 @@ class LoadTables:
             loads = loads.join(counts, list(LOAD), "left").fillna({name: 0})
         return loads.select(*LOAD, "closes_at", "row_count", "late_rows", "outcome", "published_rows")
 
+    def settled_late_batches(self) -> set[int]:
+        """The batches of ``late`` whose loads have their verdicts and published rows, also while the monitor runs."""
+        batches = self.late.batch_ids()
+        if not batches or self.published.has_batch(last := max(batches)):
+            return batches
+        closing = _statuses(self.arrivals.read_batches({last})).where(F.col("status") == CLOSING)
+        return batches if closing.isEmpty() else batches - {last}
+
 
 def monitor_loads(
     rows: DataFrame,
@@ -63,6 +71,7 @@ def monitor_loads(
     screen: Screen = screen_ids_against_times,
     timeout: timedelta = HOUR,
     every: str | None = None,
+    beats: DataFrame | None = None,
 ) -> StreamingQuery:
     """Follow ``rows`` with ``load_id`` and ``received_at``, and a ``log`` stream with ``load_id`` and ``finished_at``.
 
@@ -73,12 +82,15 @@ def monitor_loads(
 
     Micro-batches should follow the order of ``received_at``; within one, any order will do. A row without a load or a
     time of arrival stops the query, since it could be neither checked nor published.
+
+    ``beats`` is a stream of ``beat_at``. A beat closes loads like a row received then, so that the last load before a
+    pause need not wait for the next one. It must not be read before the rows that arrived earlier.
     """
     if timeout <= timedelta(0):
         raise ValueError("timeout must be positive")
     is_placed = F.when(all_present(*LOAD, "received_at"), True)
     rows = rows.where(is_placed.otherwise(F.raise_error("a row has no load_id or no received_at")))
-    statuses = track_loads(rows, log.dropna(subset=list(LOAD)), microseconds(timeout))
+    statuses = track_loads(rows, log.dropna(subset=list(LOAD)), microseconds(timeout), beats)
     packed_rows, packed_statuses = rows.select(F.struct("*").alias("row")), statuses.select(F.struct("*").alias("load"))
     news = packed_rows.unionByName(packed_statuses, allowMissingColumns=True)
     return start_stream(news, f"{tables.arrivals.path}/_state", partial(_settle, tables, screen), every=every)
@@ -110,8 +122,7 @@ def _settle(tables: LoadTables, screen: Screen, batch: DataFrame, batch_id: int)
 
 
 def _outcomes(screened: DataFrame) -> DataFrame:
-    failures = (F.when(F.col(name), name) for name in failure_flags(screened))
-    outcome = F.coalesce(F.when(F.col("empty_failed"), "empty"), *failures, F.lit(PUBLISHED))
+    outcome = F.coalesce(F.when(F.col("empty_failed"), "empty"), first_failure(screened), F.lit(PUBLISHED))
     return screened.select(*LOAD, "closes_at", "row_count", outcome.alias("outcome"))
 
 

@@ -10,11 +10,11 @@ from dataclasses import astuple, dataclass
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from assayer.functions.times import floor_div
+from assayer.functions.times import floor_div, instant
 from assayer.plans.shipping import runs_on_executors
 
 OPEN, CLOSING, CLOSED = "open", "closing", "closed"
@@ -30,19 +30,23 @@ _STATE = "closes_us bigint, is_logged boolean, is_closed boolean, row_count bigi
 _STATUS = "load_id bigint, status string, closes_us bigint, row_count bigint, first_batch bigint, batch bigint"
 
 
-def track_loads(rows: DataFrame, log: DataFrame, timeout_us: int) -> DataFrame:
+def track_loads(rows: DataFrame, log: DataFrame, timeout_us: int, beats: DataFrame | None = None) -> DataFrame:
     """A stream with a row for each load that a micro-batch touches or closes.
 
     ``status`` is open, closing (exactly once), or closed. ``closes_at`` is null while nothing tells it. ``row_count``
     covers all rows so far, the earliest of which came in ``first_batch``. ``batch`` is the current one.
+    Each ``beat_at`` of ``beats`` moves the clock and touches no load.
     """
     arrived = F.unix_micros("received_at")
     arrivals = rows.select("load_id", arrived.alias("arrived_us"), floor_div(arrived, timeout_us).alias("period"))
     spans = arrivals.mapInArrow(_spans, _SPANS)
 
     # Each span moves the clock by a second copy of itself, and goes on without a time: the watermark can drop nothing.
-    tick = F.timestamp_millis(F.greatest(F.least(F.col("last_us") - _CLOCK_ZERO_US, F.lit(_LAST_TICK)), F.lit(0)))
-    clocked = spans.withColumn("clock", F.explode(F.array(tick, F.lit(None)))).withWatermark("clock", "0 seconds")
+    clocked = spans.withColumn("clock", F.explode(F.array(_tick(F.col("last_us")), F.lit(None))))
+    if beats is not None:
+        ticks = beats.dropna(subset="beat_at").select(_tick(F.unix_micros(instant(beats, "beat_at"))).alias("clock"))
+        clocked = clocked.unionByName(ticks, allowMissingColumns=True)
+    clocked = clocked.withWatermark("clock", "0 seconds")
     finished = F.coalesce(F.unix_micros("finished_at"), F.lit(_NEVER))
     logged = log.select("load_id", finished, finished, F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"))
 
@@ -54,6 +58,10 @@ def track_loads(rows: DataFrame, log: DataFrame, timeout_us: int) -> DataFrame:
     return tracked.withColumn("closes_at", F.timestamp_micros(F.nullif("closes_us", F.lit(_NEVER)))).drop("closes_us")
 
 
+def _tick(time_us: Column) -> Column:
+    return F.timestamp_millis(F.greatest(F.least(time_us - _CLOCK_ZERO_US, F.lit(_LAST_TICK)), F.lit(0)))
+
+
 @runs_on_executors
 @dataclass
 class _Load:

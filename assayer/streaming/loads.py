@@ -6,7 +6,7 @@ arrival, ``load_monitor`` closes and publishes loads while it keeps running.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import any_of
@@ -41,6 +41,11 @@ def failure_flags(screened: DataFrame) -> list[str]:
     return [name for name in screened.columns if name.endswith("_failed")]
 
 
+def first_failure(screened: DataFrame) -> Column:
+    """The name of the first check that a load of ``screen_loads`` failed; null if it is sound."""
+    return F.coalesce(*(F.when(F.col(name), name) for name in failure_flags(screened)))
+
+
 def forward_healthy_loads(
     rows: DataFrame,
     announcements: DataFrame,

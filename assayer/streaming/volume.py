@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.functions.times import END_OF_CALENDAR_MS
-from assayer.operators.time_windows import IS_LATE, WINDOW, TimeWindows
+from assayer.operators.time_windows import BEAT, IS_LATE, WINDOW, TimeWindows, with_beats
 from assayer.plans.lineage import materialize
 from assayer.sources.results import ResultTable
 from assayer.sources.tables import stream_files
@@ -58,15 +58,20 @@ def monitor_windows(
     windows: TimeWindows = TimeWindows(),
     min_rows: int = 1,
     every: str | None = None,
+    beats: DataFrame | None = None,
 ) -> WindowMonitor:
     """Append a verdict for each window as it closes, empty ones included, and every row that came too late to ``late``.
 
     Micro-batches should follow the order of arrival; within one, any order will do. The verdicts are then those of
     ``closed_window_volume``. A row whose window was closed by an earlier micro-batch is late in any case.
+
+    ``beats`` is a stream of ``beat_at``. A beat closes windows like a row of that time but is not counted, so that
+    windows fail during an outage and not only after it. It must not be read before the rows that arrived earlier.
     """
     spark, state_dir = rows.sparkSession, f"{verdicts.path}/_state"
     counts = ResultTable(spark, f"{state_dir}/admitted_counts", _COUNTS)
-    admitting = start_stream(rows, f"{state_dir}/admitting", partial(_admit, windows, counts, late), every=every)
+    admit = partial(_admit, windows, counts, late)
+    admitting = start_stream(with_beats(rows, beats), f"{state_dir}/admitting", admit, every=every)
     if every is None:
         admitting.awaitTermination()
 
@@ -101,9 +106,10 @@ def _admit(windows: TimeWindows, counts: ResultTable, late: ResultTable, batch:
         previous = next(filter(counts.has_batch, reversed(range(batch_id))))
         first_window, closed_through = counts.read_batches({previous})["first_window", "closed_through"].first()
     rows, closings, closed_through = windows.admit(batch, closed_through)
-    late.append(rows.where(IS_LATE).drop(WINDOW, IS_LATE), batch_id)
+    is_row = F.col(BEAT).isNull()
+    late.append(rows.where(is_row & F.col(IS_LATE)).drop(WINDOW, IS_LATE, BEAT), batch_id)
 
-    totals = F.max(windows.time_us(rows)).alias("latest_us"), F.count("*").alias("row_count")
+    totals = F.max(windows.time_us(rows)).alias("latest_us"), F.count_if(is_row).alias("row_count")
     in_time = materialize(rows.where(~F.col(IS_LATE)).groupBy(WINDOW).agg(*totals))
     found, first_window = in_time.agg(F.count("*"), F.least(F.min(WINDOW), F.lit(first_window))).first()
     if found:

@@ -1,12 +1,14 @@
 """Windows get one final verdict, late rows are kept, and closed windows leave the state."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from assayer.jobs.streams.jobs import stream_closed_windows
+from assayer.jobs.streams.jobs import stream_closed_windows, stream_heartbeat_windows
 from assayer.operators.time_windows import TimeWindows, closed_window_volume
+from assayer.operators.waiting import compare_latenesses
 from assayer.sources.results import ResultTable
 from assayer.sources.tables import read_table, stream_table
 from assayer.streaming.volume import WINDOW_VERDICTS, monitor_windows
@@ -59,6 +61,47 @@ def test_a_restart_repeats_nothing_and_ends_like_the_batch_count(spark, tmp_path
     assert_rows(result.where("window_minutes = 60").drop("window_minutes"), tuples(in_one_batch))
 
 
+def test_beats_fail_the_windows_of_an_outage_while_it_lasts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", purchase_summary=[], scheduler_heartbeat=[(1, at(1)), (2, None)])
+    rows, beats = (stream_table(spark, data_dir, name) for name in ("purchase_summary", "scheduler_heartbeat"))
+    verdicts, late = ResultTable(spark, tmp_path / "verdicts", WINDOW_VERDICTS), ResultTable(spark, tmp_path / "late")
+    monitor = monitor_windows(rows, verdicts, late, QUARTERS, every="100 milliseconds", beats=beats)
+    try:
+        monitor.catch_up()
+        write_tables(tmp_path / "in", "later", scheduler_heartbeat=[(4, at(35)), (3, at(35, -1)), (4, at(35))])
+        monitor.catch_up()
+        assert_rows(verdicts.read(), [(at(0), at(35, -1), 0, True), (at(15), at(35), 0, True)])
+        write_tables(tmp_path / "in", "repeated", scheduler_heartbeat=[(1, at(1))])
+        monitor.catch_up()
+    finally:
+        monitor.stop()
+    assert (verdicts.read().count(), late.read().count(), late.read().columns) == (2, 0, rows.columns)
+
+
+def test_a_restart_with_beats_ends_like_the_batch_count(spark, tmp_path):
+    tables = odd_tables(seed=3)
+    first, rest = in_order_of_arrival(tables["purchase_summary"], parts=2)
+    so_far = [beat for beat in tables["scheduler_heartbeat"] if beat[1] and beat[1] <= max(row[5] for row in first)]
+    data_dir = write_tables(tmp_path / "in", purchase_summary=first, scheduler_heartbeat=so_far)
+    with stop_at_commit("untimely_rows", after=True), pytest.raises(StreamingQueryException, match="stopped by"):
+        stream_heartbeat_windows(spark, data_dir, tmp_path / "out")
+    write_tables(tmp_path / "in", "rest", purchase_summary=rest, scheduler_heartbeat=tables["scheduler_heartbeat"])
+    result = stream_heartbeat_windows(spark, data_dir, tmp_path / "out")
+    assert_matches_sql(result, stream_heartbeat_windows, data_dir)
+    rows, beats = (read_table(spark, data_dir, name) for name in ("purchase_summary", "scheduler_heartbeat"))
+    assert_rows(result, tuples(closed_window_volume(rows, TimeWindows(max_skew=timedelta(minutes=5)), beats=beats)))
+
+
+def test_a_row_dated_far_ahead_closes_nothing_once_skew_is_limited(spark):
+    times = [(at(1), at(1)), (day(1), at(2)), (at(3), at(3)), (at(6, 1), at(4)), (at(20), at(18))]
+    table = frame(spark, times, "created_at timestamp, received_at timestamp")
+    assert closed_window_volume(table, QUARTERS).where("isFailed").count() == 94
+    wary = replace(QUARTERS, max_skew=timedelta(minutes=2))
+    assert_rows(closed_window_volume(table, wary), [(at(0), at(18), 2, 1, False)])
+    compared = compare_latenesses(table, [wary.lateness], wary)
+    assert_rows(compared.select("row_count", "closed_windows", "failed_windows"), [(3, 1, 0)])
+
+
 def test_a_long_calendar_is_sliced_and_a_hot_window_salted(spark, monkeypatch, tiny_slices):
     monkeypatch.setattr("assayer.operators.time_windows._WINDOWS_PER_SLICE", 2)
     monkeypatch.setattr("assayer.plans.joins.MAX_BROADCAST_ROWS", -1)
