@@ -30,7 +30,7 @@ class Whitening:
     """A fitted transform. ``sums`` are those of the ``count`` vectors by dimension, and exact for whole numbers.
 
     ``directions`` has a unit column for each of the falling ``variances``, whose divisor is ``count``.
-    ``total_variance`` covers the components that were left out too.
+    ``total_variance`` and the triangular ``factor`` of the centred vectors cover the components that were left out too.
     """
 
     count: int
@@ -38,6 +38,7 @@ class Whitening:
     variances: np.ndarray
     directions: np.ndarray
     total_variance: float
+    factor: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, vector: str = "embedding", components: int | None = None) -> Self:
@@ -53,17 +54,20 @@ class Whitening:
         usable = finite.where(F.array_size("vector") == length)
         count, sums = _totals(usable)
         if not count:
-            return cls(0, (), np.zeros(0), np.zeros((0, 0)), 0.0)
-        factor = _centred_factor(usable, _mean(count, sums))
+            return cls(0, (), np.zeros(0), np.zeros((0, 0)), 0.0, np.zeros((0, 0)))
+        return cls._decompose(count, sums, _centred_factor(usable, _mean(count, sums)), components)
+
+    @classmethod
+    def _decompose(cls, count: int, sums: tuple[int | float, ...], factor: np.ndarray, components: int | None) -> Self:
         scale = np.abs(factor).max() or 1.0
         form = bidiagonalize(factor / scale)
         squares = squared_singular_values(form)
         variances = squares * scale**2 / count
-        rounding = EPSILON * max(8 * length * np.sqrt(variances[0]), np.abs(_mean(count, sums)).max())
+        rounding = EPSILON * max(8 * len(sums) * np.sqrt(variances[0]), np.abs(_mean(count, sums)).max())
         kept = np.flatnonzero(np.sqrt(variances) > rounding)[:components]
         directions = right_singular_vectors(form, squares[kept])
         directions *= np.sign(directions[np.abs(directions).argmax(axis=0), kept])
-        return cls(count, sums, variances[kept], directions, float(variances.sum()))
+        return cls(count, sums, variances[kept], directions, float(variances.sum()), factor)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -71,12 +75,30 @@ class Whitening:
         stored = read_model(spark, path)
         sums, variances = tuple(stored["sums"]), np.array(stored["variances"])
         directions = np.reshape(stored["directions"], (len(sums), len(variances)))
-        return cls(stored["count"], sums, variances, directions, stored["total_variance"])
+        factor = np.reshape(stored["factor"], (len(sums), len(sums)))
+        return cls(stored["count"], sums, variances, directions, stored["total_variance"], factor)
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Store the transform in a new folder."""
         write_model(spark, path, asdict(self))
 
+    def merged(self, other: Self, components: int | None = None) -> Self:
+        """The fit of both transforms' rows together, without reading any again; new data costs only its own fit.
+
+        The two factors are stacked on one more row, for the scatter between their means. A fit of no rows adds nothing,
+        and vectors of different lengths are refused.
+        """
+        if not (self.count and other.count):
+            fitted = self if self.count else other
+            return self._decompose(fitted.count, fitted.sums, fitted.factor, components) if fitted.count else self
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"cannot merge vectors of lengths {len(self.sums)} and {len(other.sums)}")
+        count, pairs = self.count + other.count, list(zip(self.sums, other.sums))
+        gap = np.array([float(mine * other.count - theirs * self.count) for mine, theirs in pairs])
+        between = gap / (self.count * other.count * count) ** 0.5
+        factor = np.linalg.qr(np.vstack([self.factor, other.factor, between]), mode="r")
+        return self._decompose(count, tuple(map(sum, pairs)), factor, components)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

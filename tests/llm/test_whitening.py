@@ -1,3 +1,5 @@
+from functools import reduce
+
 import numpy as np
 import pytest
 
@@ -72,6 +74,22 @@ def test_variances_that_a_covariance_matrix_would_lose_survive_two_merges(spark)
     assert model.identity_error(rows) < 1e-5
 
 
+@pytest.mark.parametrize(("entry", "offset"), [("double", 0.5), ("bigint", 10**12)])
+def test_merged_fits_equal_a_dense_decomposition_of_all_their_rows(spark, entry, offset):
+    points = np.random.default_rng(2).integers(-50, 50, (60, 4)) * [1, 2, 3, 4] + np.arange(60)[:, None]
+    parts = (points[:1], points[:0], points[1:25], points[25:])
+    tables = (frame(spark, zip((part + offset).tolist()), f"embedding array<{entry}>") for part in parts)
+    fits = [Whitening.fit(table, components=1) for table in tables]
+    merged = reduce(Whitening.merged, fits)
+    variances, directions = np.linalg.eigh(np.cov(points.T, bias=True))
+    assert (merged.count, merged.sums) == (60, tuple((points + offset).sum(axis=0)))
+    assert merged.variances == pytest.approx(variances[::-1], rel=1e-12)
+    assert np.abs(merged.directions.T @ directions[:, ::-1]) == pytest.approx(np.eye(4), abs=1e-11)
+    assert (fits[1].merged(fits[1]).count, len(fits[1].merged(fits[2], components=3).variances)) == (0, 3)
+    with pytest.raises(ValueError, match="lengths 4 and 1"):
+        merged.merged(Whitening.fit(frame(spark, [(1, [1.0])], VECTORS)))
+
+
 def test_unusable_vectors_repeats_ties_and_clashing_columns(spark):
     square = [[1.0, 0.0, 7.0], [-1.0, 0.0, 7.0], [0.0, 1.0, 7.0], [0.0, -1.0, 7.0]] * 2
     listed = [(None, vector, "mine", "mine") for vector in [*square, *UNUSABLE]]
