@@ -9,7 +9,7 @@ A digest is SHA-256 in lower-case hex, and a node is the digest of its children'
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.names import quoted
 from assayer.functions.times import floor_div
-from assayer.llm.layout import broadcast_if_small, sized_lookup
+from assayer.llm.layout import broadcast_if_small, sized_lookup, thinned
 from assayer.plans.joins import repeat_rows
 from assayer.plans.lineage import materialize, materialize_in_scope
 from assayer.plans.sizing import task_count
@@ -29,6 +29,9 @@ LOCAL_LEVELS = 3
 # A step for each level from the leaf up, with the siblings on either side.
 PROOF_TYPE = "array<struct<left: array<string>, right: array<string>>>"
 
+_RESULTS = ("leaf", "subroot", "root", "proof")
+_DIGEST = r"\A[0-9a-f]{64}\z"
+
 
 def leaf_digest(fields: Sequence[Column | str] = DOCUMENT_FIELDS) -> Column:
     """The digest of a row. Each field is ``-`` if null, else its text's length in bytes, a colon and that text."""
@@ -44,12 +47,12 @@ def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
 
 def proof_digest(proof: Column | str = "proof") -> Column:
     """The digest of all siblings in a proof, level by level and from left to right."""
-    return _parent(F.flatten(F.transform(proof, lambda step: F.concat(step["left"], step["right"]))))
+    return _parent(_siblings(proof))
 
 
 @dataclass(frozen=True)
 class MerkleManifest:
-    """``entries`` has a row for each one of the dataset: ``key``, ``leaf``, ``subroot``, ``root`` and ``proof``.
+    """``entries`` has a row for each of the dataset: ``key``, ``by``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
     It is a plain table. Write it anywhere, and make a manifest of it again later to check the dataset against it.
     """
@@ -57,6 +60,8 @@ class MerkleManifest:
     entries: DataFrame
     key: str = "doc_id"
     fields: Sequence[str] = DOCUMENT_FIELDS
+    by: str = "lang"
+    fanout: int = FANOUT
 
     @classmethod
     def build(
@@ -80,25 +85,24 @@ class MerkleManifest:
         """
         if fanout < 2 or local_levels < 1:
             raise ValueError("fanout must be at least 2, and local_levels at least 1")
-        forest = _Forest(fanout, local_levels)
-        carried = [name for name in dict.fromkeys([key, *keep]) if name not in ("leaf", "subroot", "root", "proof")]
-        partitions = forest.grow(
-            rows.select(
-                # As a struct, a null value joins like any other.
-                F.struct(F.col(quoted(by)).alias("value")).alias("tree"),
-                F.col(quoted(key)).alias("order"),
-                leaf_digest(fields).alias("leaf"),
-                F.struct(*map(quoted, carried)).alias("row"),
-            )
-        )
-        subroots = partitions.where(F.col("partition") == 0).select(
-            F.col("tree").alias("order"), F.col("node").alias("leaf"), F.col("tree").alias("row")
-        )
-        top = forest.leaves(forest.grow(subroots.withColumn("tree", F.lit(0))))
-        top = materialize(top.selectExpr("row AS tree", "node AS root", "proof AS to_root"))
-        rooted = sized_lookup(partitions, top, "tree", "partition", 256 + 96 * fanout * F.size("to_root"))
-        entries = forest.leaves(rooted.withColumn("upper", F.concat("upper", "to_root")), "root")
-        return cls(entries.select("row.*", "leaf", F.col("node").alias("subroot"), "root", "proof"), key, fields)
+        leaves = rows.select(*_leaf_columns(key, by, leaf_digest(fields), keep))
+        return cls(_Forest(fanout, local_levels).entries(leaves), key, fields, by, fanout)
+
+    def revised(self, rows: DataFrame, removed: DataFrame | None = None) -> Self:
+        """The manifest once ``rows`` have taken the place of all with their keys, and the keys in ``removed`` are gone.
+
+        It equals a new ``build``, but only ``rows`` are read and hashed; the stored leaves stand in for all others.
+        ``rows`` needs the carried columns too. Null is a key like any other, and one on both sides gets its new rows.
+        """
+        key, carried = F.struct("order").alias("key"), self.entries.columns
+        fresh = materialize(rows.select(*_leaf_columns(self.key, self.by, leaf_digest(self.fields), carried)))
+        keys = fresh[["order"]] if removed is None else fresh[["order"]].union(removed.select(quoted(self.key)))
+        stale = materialize(keys.distinct().select(key, F.lit(True).alias("is_stale")))
+        listed = self.entries.select(*_leaf_columns(self.key, self.by, F.col("leaf"), carried), _path())
+        key_bytes = 48 + F.octet_length(F.col("key").cast("string"))
+        marked = sized_lookup(listed.select("*", key), stale, "key", "path", key_bytes, "left")
+        kept = marked.where(F.col("is_stale").isNull()).select(*fresh.columns)
+        return replace(self, entries=_Forest(self.fanout, LOCAL_LEVELS).entries(kept.union(fresh)))
 
     def root(self) -> str | None:
         """The digest of the whole dataset; None if it has no rows."""
@@ -110,6 +114,26 @@ class MerkleManifest:
         folded = self.entries.withColumn("folded_root", fold_proof(leaf))
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def audit(self, rows: DataFrame, root: str) -> DataFrame:
+        """Check any part of a dataset, such as one shard, trusting nothing but ``root``: not even the entries.
+
+        Each distinct row gives its key, ``leaf`` and number of ``copies``. It is ``verified`` if proofs lead from its
+        leaf to that root along at least as many different paths, so a surplus copy fails. No rows give no rows.
+        """
+        # Free text among the siblings could pass off a digest that some document merely quotes as a leaf of its own.
+        is_proof = F.forall(_siblings("proof"), lambda sibling: sibling.rlike(_DIGEST)) & (fold_proof("leaf") == root)
+        found = rows.groupBy(F.col(quoted(self.key)).alias("key"), leaf_digest(self.fields).alias("leaf")).count()
+        hashed = F.xxhash64("leaf").alias("hash")
+        claimed = materialize(found.select("*", hashed))
+        proofs = thinned(self.entries.select("leaf", "proof", hashed), claimed, "hash")
+        proven = proofs.groupBy("leaf").agg(F.count_distinct(F.when(is_proof, _path())).alias("paths"))
+        return claimed.join(proven, "leaf", "left").select(
+            F.col("key").alias(self.key),
+            "leaf",
+            F.col("count").alias("copies"),
+            (F.zeroifnull("paths") >= F.col("count")).alias("verified"),
+        )
+
     def differences(self, rows: DataFrame) -> DataFrame:
         """The keys whose rows are no longer as listed, with ``change``: added, removed or altered. Repeats count."""
         key, surplus = F.col(quoted(self.key)).alias("key"), F.col("surplus")
@@ -132,6 +156,18 @@ class _Forest:
     fanout: int
     local_levels: int
 
+    def entries(self, leaves: DataFrame) -> DataFrame:
+        """Grow the trees and one more over their subroots, and give each carried row its whole proof."""
+        partitions = self.grow(leaves)
+        subroots = partitions.where(F.col("partition") == 0).select(
+            F.col("tree").alias("order"), F.col("node").alias("leaf"), F.col("tree").alias("row")
+        )
+        top = self.leaves(self.grow(subroots.withColumn("tree", F.lit(0))))
+        top = materialize(top.selectExpr("row AS tree", "node AS root", "proof AS to_root"))
+        rooted = sized_lookup(partitions, top, "tree", "partition", 256 + 96 * self.fanout * F.size("to_root"))
+        entries = self.leaves(rooted.withColumn("upper", F.concat("upper", "to_root")), "root")
+        return entries.select("row.*", "leaf", F.col("node").alias("subroot"), "root", "proof")
+
     def grow(self, leaves: DataFrame) -> DataFrame:
         """A row per ``partition``: its ``rows``, their ``levels``, the ``upper`` proof, and the tree's top ``node``."""
         spark = leaves.sparkSession
@@ -213,6 +249,17 @@ class _Forest:
         return nodes.unionByName(relays.withColumn("partition", count + F.col("partition")), allowMissingColumns=True)
 
 
+def _leaf_columns(key: str, by: str, leaf: Column, keep: Sequence[str]) -> list[Column]:
+    """A row as ``_Forest`` takes it. As a struct, a null value of ``by`` joins like any other."""
+    carried = [name for name in dict.fromkeys([key, by, *keep]) if name not in _RESULTS]
+    return [
+        F.struct(F.col(quoted(by)).alias("value")).alias("tree"),
+        F.col(quoted(key)).alias("order"),
+        leaf.alias("leaf"),
+        F.struct(*map(quoted, carried)).alias("row"),
+    ]
+
+
 def _numbered(leaves: DataFrame) -> DataFrame:
     """Add each leaf's ``position`` in its tree and the tree's ``size``. A large tree is sorted by many tasks."""
     spark = leaves.sparkSession
@@ -235,6 +282,15 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     return located.select("tree", "size", "leaf", "row", (F.col("serial") + F.col("offset")).alias("position"))
 
 
+def _siblings(proof: Column | str) -> Column:
+    return F.flatten(F.transform(proof, lambda step: F.concat(step["left"], step["right"])))
+
+
+def _path() -> Column:
+    """An entry's place among its siblings on every level, which tells apart even the copies of a row."""
+    return F.transform("proof", lambda step: F.size(step["left"])).alias("path")
+
+
 def _parent(children: Column) -> Column:
     return F.sha2(F.array_join(children, ""), 256)
 

@@ -7,7 +7,7 @@ import pytest
 from assayer.llm.jobs import manifest_proofs
 from assayer.llm.manifest import DOCUMENT_FIELDS, MerkleManifest, proof_digest
 from tests.llm.corpus import ODD_ROWS, lowered
-from tests.support import assert_rows, frame, nulls_first, read_rows
+from tests.support import assert_rows, frame, nulls_first, read_rows, records
 
 DOCUMENTS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -76,6 +76,37 @@ def test_a_stored_manifest_tells_what_has_changed(spark, tmp_path):
     assert_rows(differences, [(1, "added"), (2, "altered"), (None, "removed"), (4, "added")])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_a_revised_manifest_equals_a_loop_over_the_changed_dataset(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("assayer.llm.layout.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, "web", ["en", None][n % 2], 1, f"Text {n}") for n in range(90)] + [(7, "web", "en", 1, "copy")] * 45
+    rows += [(None, None, "en", None, None), (100, "web", "only", 0, "")]
+    fresh = [(4, "web", "de", 1, "moved"), (5, "web", None, 1, "back"), *[(-1, None, "en", None, None)] * 2]
+    removed = frame(spark, [[5], [100], [100], [None], [999]], "doc_id bigint")
+    built = MerkleManifest.build(frame(spark, rows, DOCUMENTS), fanout=3)
+    revised = built.revised(frame(spark, fresh, DOCUMENTS), removed).entries
+    now = [row for row in rows if row[0] not in (4, 5, 100, None)] + fresh
+    expected = [(*listed, row[2]) for row, _, listed in manifest_by_loop(now, fanout=3)]
+    assert_rows(revised.select("doc_id", "leaf", "subroot", "root", proof_digest(), "lang"), expected)
+
+
+def test_an_audit_trusts_the_root_and_no_entry(spark):
+    # A forged row and forged entries, made up for the test. The last real document quotes the forged row's leaf.
+    forged = (9, "web", "en", 1, "forged")
+    rows = [(1, "web", "en", 1, "a"), *[(2, None, "en", None, None)] * 2, (3, None, "en", None, leaf_of(forged))]
+    built = MerkleManifest.build(frame(spark, rows, DOCUMENTS))
+    root, listed = built.root(), sorted(records(built.entries), key=lambda entry: entry["doc_id"])
+    quoting = {"left": ["1:3-2:en-64:"], "right": []}
+    listed += [listed[0], listed[3] | {"doc_id": 9, "leaf": leaf_of(forged), "proof": [quoting, *listed[3]["proof"]]}]
+    doctored = MerkleManifest(frame(spark, listed, built.entries.schema.toNullable().toDDL()))
+    assert doctored.verify().where("verified").count() == 6
+    shard = frame(spark, [rows[0], *rows, forged, (None, "web", "en", 1, "unlisted")], DOCUMENTS)
+    expected = [(1, 2, False), (2, 2, True), (3, 1, True), (9, 1, False), (None, 1, False)]
+    assert_rows(doctored.audit(shard, root).drop("leaf"), expected)
+    assert doctored.audit(shard, digest("another root")).where("verified").isEmpty()
+    assert doctored.audit(shard.limit(0), root).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_no_rows_have_no_root_and_a_lone_leaf_is_its_own(spark, rows):
     assert MerkleManifest.build(frame(spark, rows, DOCUMENTS)).root() == (digest("-----") if rows else None)
