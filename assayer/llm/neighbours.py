@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import MEGABYTE, as_lists, bounds_of
+from assayer.llm.layout import sparse_join
 from assayer.llm.routing import Router
 from assayer.llm.storage import read_model, write_model
 from assayer.llm.vectors import as_matrix, is_finite, usual_length
@@ -100,9 +101,26 @@ class PartitionIndex:
             return self.build(rows, k)
         usable = _usable(rows).where(F.array_size("vector") == self.length)
         index = replace(self, entries=self.entries.unionByName(_entries(usable, self.router, self.length)))
-        if self.router.parts == 1 or not len(sample := _draw(usable, CALIBRATION_QUERIES)):
-            return index
-        return replace(index, recall_by_probes=tuple(map(min, self.recall_by_probes, index._measure(sample, k))))
+        return index._measured_again(usable, k)
+
+    def without(self, removed: DataFrame, k: int = 5) -> Self:
+        """The index without any vector of some ``vec_id``. Null, repeated and unknown ids do no harm.
+
+        The neighbours of the remaining rows may now lie further away, so the recall is measured again on them.
+        """
+        if self.router is None:
+            return self
+        ids = materialize(removed.select(F.col("vec_id").cast("bigint").alias("id")).dropna().distinct())
+        kept = sparse_join(self._rows(), ids, "id", 16, "anti")
+        index = replace(self, entries=_entries(kept, self.router, self.length))
+        return index._measured_again(index._rows(), k)
+
+    def calibrated_for(self, queries: DataFrame, k: int = 5) -> Self:
+        """The same index, probing enough parts also for these ``queries`` and this ``k``, as measured on up to 256.
+
+        Use it where the queries are unlike the stored rows, or want more neighbours than the index was built for.
+        """
+        return self._measured_again(_usable(queries).where(F.array_size("vector") == self.length), k)
 
     def probes_for(self, recall: float) -> int:
         """The fewest parts that gave the calibration queries that recall."""
@@ -138,6 +156,15 @@ class PartitionIndex:
 
         return _ranked(left.cogroup(right).applyInArrow(rerank, _PAIRS), k)
 
+    def _rows(self) -> DataFrame:
+        return self.entries.select(F.explode("ids").alias("id"), "vector")
+
+    def _measured_again(self, usable: DataFrame, k: int) -> Self:
+        """The index with the lower of its recall so far and that of some further queries."""
+        if len(self.recall_by_probes) == 1 or not len(sample := _draw(usable, CALIBRATION_QUERIES)):
+            return self
+        return replace(self, recall_by_probes=tuple(map(min, self.recall_by_probes, self._measure(sample, k))))
+
     def _candidates(self, k: int) -> DataFrame:
         """Of rows with equal vectors, only the first ``k`` besides the query's own can ever be among its nearest."""
         return self.entries.withColumn("ids", F.slice("ids", 1, k + 1))

@@ -111,6 +111,28 @@ def test_rows_added_in_new_places_are_found_with_more_probes(spark):
     assert built.extended(frame(spark, [], VECTORS)).recall_by_probes == built.recall_by_probes
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_removed_rows_are_never_found_and_their_copies_move_up(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("assayer.llm.layout.MAX_BROADCAST_BYTES", broadcast_bytes)
+    points = clusters(200, 5).tolist()
+    rows, gone = list(enumerate(points + points[:1] * 100)), {*range(1, 200, 2), *range(200, 290)}
+    table, left = frame(spark, rows, VECTORS), [row for row in rows if row[0] not in gone]
+    index = PartitionIndex.build(table).without(frame(spark, zip([*gone, 1, None, -7]), "vec_id bigint"))
+    found = index.search(frame(spark, rows[::25], VECTORS), probes=index.router.parts)
+    assert_rows(found.drop("score"), nearest_by_brute_force(left, rows[::25]))
+    assert_rows(index.without(table).search(table), [])
+
+
+def test_queries_unlike_the_stored_rows_get_more_probes(spark):
+    rows = list(enumerate(clusters(1000, 31).tolist()))
+    strangers = list(enumerate(np.random.default_rng(3).normal(size=(130, 16)).tolist(), 1000))
+    built = PartitionIndex.build(frame(spark, rows, VECTORS))
+    calibrated = built.calibrated_for(frame(spark, [*strangers[30:], (0, None)], VECTORS), k=20)
+    held_out, truth = frame(spark, strangers[:30], VECTORS), nearest_by_brute_force(rows, strangers[:30], k=20)
+    before, after = (recall(tuples(index.search(held_out, k=20)), truth) for index in (built, calibrated))
+    assert before < 0.9 <= after
+
+
 def test_an_empty_index_can_be_stored_and_extended(spark, tmp_path):
     PartitionIndex.build(frame(spark, [], VECTORS)).write(f"{tmp_path}/index")
     pair = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], VECTORS)
