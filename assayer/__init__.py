@@ -32,6 +32,7 @@ from assayer.session import build_session
 from assayer.sources.catalog import name_result, write_results
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable, read_result
+from assayer.sql.rewrites import compare_sql_texts
 from assayer.sql.table_functions import register_batch_function, register_ordered_rule, register_table_function
 from assayer.sql.templates import run_sql_tests
 from assayer.streaming.late_rows import LateRows
@@ -63,6 +64,7 @@ __all__ = [
     "closed_window_volume",
     "compare_expected",
     "compare_latenesses",
+    "compare_sql_texts",
     "compare_timeouts",
     "fill_expiry",
     "forward_healthy_loads",

@@ -15,6 +15,7 @@ from assayer.session import build_session
 from assayer.sources.catalog import name_result
 from assayer.sources.files import list_names, scratch_scope
 from assayer.sources.results import ResultTable, output_folder
+from assayer.sql.rewrites import compare_sql_texts
 from assayer.sql.templates import Input, run_sql_tests
 
 _JOBS_THAT_SKIP_BROKEN_SUITES = (suites.flat_case_suite, suites.chained_test_suite, suites.sql_current_verdicts)
@@ -52,8 +53,11 @@ def _test_sql(spark: SparkSession, options: argparse.Namespace) -> int:
         inputs[name] = partial(spark.read.parquet, path) if path else name
     folder = output_folder(spark, options.out)
     results_path, details_path = f"{folder}/sql_verdicts", f"{folder}/sql_failures"
-    settings = {"actual": options.actual, "expected": options.expected, "parameters": dict(options.set)}
-    verdicts = run_sql_tests(spark, options.query, inputs, results_path, details_path, **settings)
+    if options.against is None:
+        test = partial(run_sql_tests, spark, options.query, actual=options.actual, expected=options.expected)
+    else:
+        test = partial(compare_sql_texts, spark, options.against, options.query)
+    verdicts = test(inputs, results_path, details_path, parameters=dict(options.set))
     verdicts.select("test_id", "isFailed", "row_count", "violations").orderBy("test_id").show(len(inputs), False)
     if not (failures := ResultTable(spark, details_path).read()).isEmpty():
         failures.show(options.show, truncate=100)
@@ -133,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     test.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="bind :NAME")
     test.add_argument("--actual", default="actual", metavar="COLUMN", help="the column with the computed values")
     test.add_argument("--expected", default="expected", metavar="COLUMN", help="the column that they should equal")
+    test.add_argument("--against", type=_text_of_file, metavar="FILE", help="expect the rows of this query instead")
     test.add_argument("--out", help="the folder for the tables sql_verdicts and sql_failures")
     test.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many failing rows to print")
     expose = commands.add_parser("expose", help="let plain SQL read a written table by name")

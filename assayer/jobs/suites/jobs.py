@@ -23,8 +23,15 @@ from assayer.sources.files import stores_its_result
 from assayer.sources.results import ResultTable, output_folder
 from assayer.sources.schemas import CASE, EXPIRY
 from assayer.sources.tables import library_name, read_table
-from assayer.sql.stacking import STACKING_TEMPLATE, case_chains, history_chains, subscription_chains
-from assayer.sql.templates import run_sql_tests
+from assayer.sql.rewrites import compare_sql_texts
+from assayer.sql.stacking import (
+    STACKING_ONCE_TEMPLATE,
+    STACKING_TEMPLATE,
+    case_chains,
+    history_chains,
+    subscription_chains,
+)
+from assayer.sql.templates import Input, run_sql_tests
 
 CASE_FUNCTION = "stack_case"
 CURRENT_VERDICTS = "suite_id bigint, test_id string, isFailed boolean, run_id bigint"
@@ -81,12 +88,10 @@ def sql_template_tests(spark: SparkSession, data_dir: str, out_dir: str | None =
     Replaces the tables ``template_verdicts`` and ``template_failures``. The load log lacks the query's columns and the
     last input is not defined, so these two show what an error looks like.
     """
-    folder, table = output_folder(spark, out_dir), partial(read_table, spark, data_dir)
+    folder = output_folder(spark, out_dir)
     inputs = {
-        "cases": lambda: case_chains(table("test_case_rows")),
-        "histories": lambda: history_chains(table("purchase_history")),
-        "purchases": lambda: subscription_chains(table("purchase_summary")),
-        "loads": lambda: table("load_log"),
+        **_chain_inputs(spark, data_dir),
+        "loads": partial(read_table, spark, data_dir, "load_log"),
         "missing": library_name(spark, "missing"),
     }
     paths = f"{folder}/template_verdicts", f"{folder}/template_failures"
@@ -95,6 +100,18 @@ def sql_template_tests(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verdicts.select("test_id", "isFailed", "row_count", "violations", last_expiry, "message", "statement_text")
 
 
+@stores_its_result
+def sql_rewrite_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show on which inputs a proposed stacking text, which counts a repeated purchase once, changes today's result.
+
+    Replaces the tables ``rewrite_verdicts`` and ``rewrite_changes``, which has every row that is lost or gained.
+    """
+    folder, inputs = output_folder(spark, out_dir), _chain_inputs(spark, data_dir)
+    paths = f"{folder}/rewrite_verdicts", f"{folder}/rewrite_changes"
+    verdicts = compare_sql_texts(spark, STACKING_TEMPLATE, STACKING_ONCE_TEMPLATE, inputs, *paths)
+    return verdicts.select("test_id", "isFailed", "row_count", "lost_rows", "gained_rows", "message")
+
+
 def suite_call_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a diagnostic row, instead of an exception, for each suite whose call ends at an entry that cannot run."""
     return case_suites.first_errors(_suites(spark, data_dir), _case_rows(spark, data_dir))
@@ -235,5 +252,14 @@ def _suites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_suites")
 
 
+def _chain_inputs(spark: SparkSession, data_dir: str) -> dict[str, Input]:
+    table = partial(read_table, spark, data_dir)
+    return {
+        "cases": lambda: case_chains(table("test_case_rows")),
+        "histories": lambda: history_chains(table("purchase_history")),
+        "purchases": lambda: subscription_chains(table("purchase_summary")),
+    }
+
+
 def _case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_case_rows")

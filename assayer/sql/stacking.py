@@ -45,6 +45,12 @@ SELECT chain, place, created_at,
 FROM within_slices LEFT JOIN carried USING (chain, slice)
 """
 
+# The same, with a purchase that was delivered several times stacked once. Its copies may span several slices.
+STACKING_ONCE_TEMPLATE = f"""
+WITH once AS (SELECT chain, min(slice) AS slice, place, created_at, expected FROM IDENTIFIER(:input) GROUP BY ALL)
+SELECT * FROM ({STACKING_TEMPLATE.replace("IDENTIFIER(:input)", "once")})
+"""
+
 
 def as_chains(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], expected: str) -> DataFrame:
     """Purchases as ``chain``, ``slice``, ``place``, ``created_at`` and ``expected``. Hot chains are sliced."""

@@ -7,8 +7,10 @@ clauses.
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import partial, reduce
+from contextlib import ExitStack, contextmanager
+from functools import cache, partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,20 @@ from assayer.sources.results import ResultTable
 
 # The name of a table or view, or a function that gives the rows, which then get a temporary name.
 Input = str | Callable[[], DataFrame]
+# Runs a SQL text with one input and all parameters bound.
+BoundSql = Callable[[str], DataFrame]
 
 FAILING_ROWS = "test_id string, actual string, expected string, row_json string"
 
+_FIGURES = "row_count bigint, violations bigint, greatest_actual string"
+
+
+class Findings(NamedTuple):
+    """One input's ``verdict`` row and the ``details`` of its failures. Both read stored rows, not the input."""
+
+    verdict: DataFrame
+    details: DataFrame
+
 
 def run_sql_tests(
     spark: SparkSession,
@@ -48,35 +61,63 @@ def run_sql_tests(
 
     ``parameters`` binds the text's other named markers, such as ``:days``, alike for all inputs.
     """
-    if parameters and "input" in parameters:
-        raise ValueError("the parameter 'input' is set by the inputs")
-    named = inputs if isinstance(inputs, Mapping) else {name: name for name in inputs}
-    failing: dict[str, DataFrame] = {}
 
-    def test(test_id: str, source: Input) -> DataFrame:
-        with _name_of(spark, source) as name:
-            result = spark.sql(template, args={**(parameters or {}), "input": name})
-            compared = materialize(_compared(result, actual, expected, null_safe))
-        failing[test_id] = compared.dropna(subset="failure").select(F.lit(test_id).alias("test_id"), "failure.*")
-        return compared.agg(
+    def judge(query: BoundSql) -> Findings:
+        compared = materialize(_compared(query(template), actual, expected, null_safe))
+        verdict = compared.agg(
             (F.count("failure") > 0).alias("isFailed"),
             F.count("*").alias("row_count"),
             F.count("failure").alias("violations"),
             F.max("actual").cast("string").alias("greatest_actual"),
         )
+        return Findings(verdict, compared.dropna(subset="failure").select("failure.*"))
+
+    tables = ResultTable(spark, results_path), ResultTable(spark, details_path, FAILING_ROWS)
+    return judge_inputs(judge, inputs, *tables, _FIGURES, parameters)
+
+
+def judge_inputs(
+    judge: Callable[[BoundSql], Findings],
+    inputs: Sequence[str] | Mapping[str, Input],
+    results: ResultTable,
+    details: ResultTable,
+    figures: str,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Let ``judge`` run SQL texts on each input, replace both tables by its findings, and give the verdicts.
+
+    ``figures`` declares the columns of a verdict besides ``isFailed``. An error fails its own input alone, with the
+    text that was run last as ``statement_text``.
+    """
+    if parameters and "input" in parameters:
+        raise ValueError("the parameter 'input' is set by the inputs")
+    spark, named = results.spark, inputs if isinstance(inputs, Mapping) else {name: name for name in inputs}
+    failing: dict[str, DataFrame] = {}
+    last_run: dict[str, str] = {}
+
+    def test(test_id: str, source: Input) -> DataFrame:
+        with ExitStack() as views:
+            name = cache(lambda: views.enter_context(_name_of(spark, source)))
+
+            def query(text: str) -> DataFrame:
+                last_run[test_id] = f"-- input: {test_id}\n{text.strip()}"
+                return spark.sql(text, args={**(parameters or {}), "input": name()})
+
+            findings = judge(query)
+        failing[test_id] = findings.details.select(F.lit(test_id).alias("test_id"), "*")
+        return findings.verdict
 
     with scratch_scope(spark):
         outcomes = run_suite(spark, {name: partial(test, name, named[name]) for name in named}, on_error="capture")
-        no_failures = spark.createDataFrame([], FAILING_ROWS).limit(0)
-        ResultTable(spark, details_path).replace(reduce(DataFrame.union, failing.values(), no_failures))
-    no_figures = spark.createDataFrame([], "row_count bigint, greatest_actual string").limit(0)
-    statement = F.concat(F.lit("-- input: "), "test_id", F.lit(f"\n{template.strip()}"))
+        details.replace(reduce(DataFrame.union, failing.values(), details.read_folders([])))
+    no_figures = spark.createDataFrame([], figures).limit(0)
+    statement = F.create_map(*map(F.lit, chain(*last_run.items()))).cast("map<string, string>")[F.col("test_id")]
     verdicts = (
         outcomes.unionByName(no_figures, allowMissingColumns=True)
         .withColumn("statement_text", F.when(F.col("is_error"), statement))
-        .select("test_id", "isFailed", "row_count", "violations", "greatest_actual", "is_error", *ERROR_FIELDS)
+        .select("test_id", "isFailed", *no_figures.columns, "is_error", *ERROR_FIELDS)
     )
-    return ResultTable(spark, results_path).replace(verdicts).read()
+    return results.replace(verdicts).read()
 
 
 def _compared(result: DataFrame, actual: str, expected: str, null_safe: bool) -> DataFrame:
