@@ -163,8 +163,13 @@ def _on_grid(entry: Column) -> Column:
 
 
 def _deviation(model: Whitening) -> Column:
-    def gap(entry: Column, total: Column) -> Column:
-        return (entry.cast("decimal(19, 0)") * model.count - total).try_cast("bigint")
+    """Each sum is split into a whole mean and a rest, so that nothing exceeds 64 bits unless the result does."""
+    split = [divmod(total, model.count) for total in model.sums]
+    means, rests = (F.lit([pair[part] for pair in split]).cast("array<bigint>") for part in (0, 1))
 
-    gaps = F.zip_with("point", F.lit(list(map(str, model.sums))).cast("array<decimal(38, 0)>"), gap)
+    def gap(entry: Column, at: Column) -> Column:
+        from_mean = F.try_subtract(entry, F.get(means, at))
+        return F.try_subtract(F.try_multiply(from_mean, F.lit(model.count)), F.get(rests, at))
+
+    gaps = F.transform("point", gap)
     return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))

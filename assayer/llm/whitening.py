@@ -5,14 +5,14 @@ shuffles. Only the last one, a square of the vectors' length, reaches the driver
 A covariance matrix would square the condition number; this way, directions of very little variance stay accurate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -55,7 +55,9 @@ class Whitening:
         count, sums = _totals(usable)
         if not count:
             return cls(0, (), np.zeros(0), np.zeros((0, 0)), 0.0, np.zeros((0, 0)))
-        return cls._decompose(count, sums, _centred_factor(usable, _mean(count, sums)), components)
+        mean = _mean(count, sums)
+        factor = _bordered_factor(usable, length, lambda vectors: as_matrix(vectors, length) - mean)
+        return cls._decompose(count, sums, factor[1:, 1:], components)
 
     @classmethod
     def _decompose(cls, count: int, sums: tuple[int | float, ...], factor: np.ndarray, components: int | None) -> Self:
@@ -109,27 +111,34 @@ class Whitening:
 
         An input column of that name is replaced.
         """
-        usable = is_finite(vector) & (F.array_size(vector) == len(self.sums))
-        project = partial(_project, _mean(self.count, self.sums), self.directions / np.sqrt(self.variances))
+        project, usable = self._projection(), F.when(self._is_usable(vector), F.col(vector))
 
         def whiten(vectors: pa.Array) -> pa.Array:
-            return project(vectors)
+            present = vectors.is_valid().to_numpy(zero_copy_only=False)
+            return as_vectors(project(vectors)).take(pa.array(np.cumsum(present) - 1, mask=~present))
 
-        return rows.withColumn("whitened", F.arrow_udf(whiten, "array<double>")(F.when(usable, F.col(vector))))
+        return rows.withColumn("whitened", F.arrow_udf(whiten, "array<double>")(usable))
 
     def identity_error(self, rows: DataFrame, vector: str = "embedding") -> float:
         """The largest entry by which the covariance of the whitened rows differs from the identity.
 
         On the fitted rows this checks the arithmetic, and on later ones it measures drift. It is 0 if there are no
-        components or no usable rows.
+        components or no usable rows. It takes one scan, and the whitened rows never leave their tasks.
         """
-        with scratch_scope(rows.sparkSession):
-            whitened = materialize(self.transform(rows, vector).select(F.col("whitened").alias("vector"))).dropna()
-            count, sums = _totals(whitened)
-            if not count:
-                return 0.0
-            factor = _centred_factor(whitened, _mean(count, sums))
-        return float(np.abs(factor.T @ factor / count - np.eye(len(factor))).max())
+        if not (components := len(self.variances)):
+            return 0.0
+        usable = rows.where(self._is_usable(vector)).select(F.col(vector).alias("vector"))
+        factor = _bordered_factor(usable, components, self._projection())
+        if not factor[0, 0]:
+            return 0.0
+        per_row = factor[1:, 1:] / factor[0, 0]
+        return float(np.abs(per_row.T @ per_row - np.eye(components)).max())
+
+    def _is_usable(self, vector: str) -> Column:
+        return is_finite(vector) & (F.array_size(vector) == len(self.sums))
+
+    def _projection(self) -> Callable[[pa.Array], np.ndarray]:
+        return partial(_project, _mean(self.count, self.sums), self.directions / np.sqrt(self.variances))
 
 
 def _totals(vectors: DataFrame) -> tuple[int, tuple[int | float, ...]]:
@@ -144,12 +153,13 @@ def _mean(count: int, sums: tuple[int | float, ...]) -> np.ndarray:
     return np.array([total / count for total in sums])
 
 
-def _centred_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The triangular ``R`` for which ``R'R`` is the scatter matrix of at least one vector.
+def _bordered_factor(vectors: DataFrame, length: int, as_rows: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """The triangular factor of a column of ones beside the vectors' rows of ``length``; zeros if there are none.
 
-    A column of ones leads the factorisation and is cut off in the end. It takes up the rounding error of ``mean``.
+    The ones take up whatever mean the rows have left. So the corner's square is their number, and the factor without
+    its first row and column is that of the exactly centred rows.
     """
-    width = len(mean) + 1
+    width = length + 1
 
     def as_row(factor: np.ndarray) -> dict[str, pa.Array]:
         return {"factor": as_vectors(factor.reshape(1, -1))}
@@ -157,8 +167,8 @@ def _centred_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = np.zeros((width, width))
         for batch in batches:
-            centred = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["vector"], len(mean)) - mean])
-            factor = np.linalg.qr(np.vstack([factor, centred]), mode="r")
+            bordered = np.column_stack([np.ones(batch.num_rows), as_rows(batch["vector"])])
+            factor = np.linalg.qr(np.vstack([factor, bordered]), mode="r")
         if factor.any():
             yield pa.record_batch(as_row(factor))
 
@@ -174,10 +184,8 @@ def _centred_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
             siblings = factors.withColumn("parent", F.floor(F.col("block") / FACTORS_PER_MERGE)).groupBy("parent")
             factors = siblings.applyInArrow(merge, "block bigint, factor array<double>")
             last_block //= FACTORS_PER_MERGE
-        return as_matrix(factors.toArrow()["factor"], width * width).reshape(width, width)[1:, 1:]
+        return as_matrix(factors.toArrow()["factor"], width * width).sum(axis=0).reshape(width, width)
 
 
-def _project(mean: np.ndarray, weights: np.ndarray, vectors: pa.Array) -> pa.Array:
-    present = vectors.is_valid().to_numpy(zero_copy_only=False)
-    whitened = as_vectors((as_matrix(vectors, len(mean)) - mean) @ weights)
-    return whitened.take(pa.array(np.cumsum(present) - 1, mask=~present))
+def _project(mean: np.ndarray, weights: np.ndarray, vectors: pa.Array) -> np.ndarray:
+    return (as_matrix(vectors, len(mean)) - mean) @ weights

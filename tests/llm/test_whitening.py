@@ -90,6 +90,16 @@ def test_merged_fits_equal_a_dense_decomposition_of_all_their_rows(spark, entry,
         merged.merged(Whitening.fit(frame(spark, [(1, [1.0])], VECTORS)))
 
 
+def test_drift_is_measured_about_the_later_rows_own_mean(spark):
+    earlier, later = np.random.default_rng(4).normal(size=(2, 50, 3))
+    later = later * [1, 3, 1] + 1000
+    model = Whitening.fit(frame(spark, enumerate(earlier.tolist()), VECTORS), components=2)
+    covariance = np.cov((later @ model.directions / np.sqrt(model.variances)).T, bias=True)
+    drift = model.identity_error(frame(spark, enumerate([*later.tolist(), *UNUSABLE]), VECTORS))
+    assert drift == pytest.approx(np.abs(covariance - np.eye(2)).max(), rel=1e-10)
+    assert model.identity_error(frame(spark, enumerate(UNUSABLE), VECTORS)) == 0
+
+
 def test_unusable_vectors_repeats_ties_and_clashing_columns(spark):
     square = [[1.0, 0.0, 7.0], [-1.0, 0.0, 7.0], [0.0, 1.0, 7.0], [0.0, -1.0, 7.0]] * 2
     listed = [(None, vector, "mine", "mine") for vector in [*square, *UNUSABLE]]
