@@ -1,25 +1,31 @@
 """Finding the uniqueness, dependency and order rules that hold, or nearly hold, in a table.
 
-All candidates of all tables are measured in one plan. A table is read once, into counts of the values of each of its
-columns and of each pair of them, so the work grows with the square of the number of candidate columns.
+Every two columns give candidates, so shuffling a row once per candidate would move the table dozens of times. Instead,
+scans settle what they can, and only the rest is shuffled. Pairs of values are counted only where both values repeat,
+and a row is sorted at most once per column, for all the orders that are still in doubt. Every count is exact.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from itertools import chain, combinations_with_replacement, product
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import chain, combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from assayer.functions.times import instant
+from assayer.plans.concurrency import side_by_side
+from assayer.plans.joins import blank_most_others
 from assayer.plans.lineage import materialize
-from assayer.plans.windows import OrderedGroups, running_max
+from assayer.plans.windows import SLICE, slice_by_value
 
 _CANDIDATES = """rule_id bigint, target_table string, check_kind string, column_a string, column_b string,
                  left int, right int"""
-# The numbers of the two columns that a pair of values ``a`` and ``b`` comes from.
+# The positions of the two columns that a pair of values ``a`` and ``b`` comes from.
 _COLUMNS = ["left", "right"]
+_COUNTS = ["checked_rows", "repeating", "agreeing", "overtaken"]
+_LEAST_INTEGER = -(2**63)
+_SORTED_ROWS_PER_TASK = 2_000_000
 
 
 def measure_candidate_rules(tables: Mapping[str, DataFrame], tolerance_percent: int = 5) -> DataFrame:
@@ -32,26 +38,28 @@ def measure_candidate_rules(tables: Mapping[str, DataFrame], tolerance_percent:
     * ``order``: the rows for which another has a smaller ``column_a`` but a greater ``column_b``.
 
     It is ``suggested`` if it saw rows, and no more than ``tolerance_percent`` of them offend.
+    A table must give the same rows each time it is read.
     """
-    columns = [(name, column) for name, table in tables.items() for column in _candidate_columns(table)]
+    columns = {name: found for name, table in tables.items() if (found := _candidate_columns(table))}
     if not columns:
         raise ValueError("no table has an integer or timestamp column")
-    numbers = {name: {column: n for n, (table, column) in enumerate(columns) if table == name} for name, _ in columns}
-    pairs = reduce(DataFrame.union, (_value_pairs(tables[name], numbered) for name, numbered in numbers.items()))
-    counted = materialize(pairs.groupBy(*_COLUMNS, "a", "b").agg(F.count("*").alias("rows")))
+    spark = next(iter(tables.values())).sparkSession
+    counted = reduce(DataFrame.union, side_by_side(spark, (partial(_counts, name, tables[name]) for name in columns)))
 
     rules = [
         (name, kind, a, None if a == b else b, left, right)
-        for name, numbered in numbers.items()
-        for (a, left), (b, right) in product(numbered.items(), repeat=2)
+        for name, found in columns.items()
+        for (left, a), (right, b) in product(enumerate(found), repeat=2)
         for kind in (["unique"] if a == b else ["dependency", "order"])
     ]
-    candidates = pairs.sparkSession.createDataFrame([(n, *rule) for n, rule in enumerate(rules, 1)], _CANDIDATES)
+    candidates = spark.createDataFrame([(n, *rule) for n, rule in enumerate(rules, 1)], _CANDIDATES)
     checked, offending = F.col("checked_rows"), F.col("offending_rows")
+    outvoted = F.col("repeating") - F.col("agreeing")
     return (
-        candidates.join(_offences(counted), [*_COLUMNS, "check_kind"], "left")
-        .select(*candidates.drop(*_COLUMNS).columns, checked, offending)
+        candidates.join(counted, ["target_table", *_COLUMNS], "left")
         .fillna(0)
+        .withColumn("offending_rows", F.when(F.col("check_kind") == "order", F.col("overtaken")).otherwise(outvoted))
+        .select(*candidates.drop(*_COLUMNS).columns, checked, offending)
         .withColumn("suggested", (checked > 0) & (100 * offending <= tolerance_percent * checked))
     )
 
@@ -70,35 +78,120 @@ def _candidate_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, kinds)]
 
 
-def _value_pairs(table: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
-    """Each row's values as integers, for every two of its columns taken one way, and for every column with itself."""
-
-    def as_integer(name: str) -> Column:
-        is_integer = isinstance(table.schema[name].dataType, IntegralType)
-        return F.col(name).cast("bigint") if is_integer else F.unix_micros(instant(table, name))
-
-    chosen = list(combinations_with_replacement(numbers, 2))
-    values = chain(*((F.lit(numbers[a]), F.lit(numbers[b]), as_integer(a), as_integer(b)) for a, b in chosen))
-    return table.select(F.stack(F.lit(len(chosen)), *values).alias(*_COLUMNS, "a", "b")).dropna()
-
-
-def _offences(counted: DataFrame) -> DataFrame:
-    """``checked_rows`` and ``offending_rows`` for each kind of rule on each ordered pair of columns."""
-    rows, is_pair = F.col("rows"), F.col("left") != F.col("right")
-    turned = F.stack(F.lit(2), "left", "right", "a", "b", "right", "left", "b", "a").alias(*_COLUMNS, "a", "b")
-    both_ways = counted.where(is_pair).select(turned, rows)
-    per_key = both_ways.groupBy(*_COLUMNS, "a").agg(F.sum(rows).alias("rows"), F.max(rows).alias("commonest"))
-    # Within one value of a, the values of b rise, so a greater b before a row always belongs to a smaller a.
-    in_order = OrderedGroups.of(both_ways, _COLUMNS, ["a", "b"]).running(highest=running_max("b").before()).rows
-    measures = {
-        "unique": (counted.where(~is_pair), rows - 1),
-        "dependency": (per_key, rows - F.col("commonest")),
-        "order": (in_order, F.when(F.col("highest") > F.col("b"), rows).otherwise(0)),
-    }
-    totals = (
-        groups.groupBy(*_COLUMNS)
-        .agg(F.sum(rows).alias("checked_rows"), F.sum(offending).alias("offending_rows"))
-        .withColumn("check_kind", F.lit(kind))
-        for kind, (groups, offending) in measures.items()
+def _counts(name: str, table: DataFrame) -> DataFrame:
+    """For each ordered pair of columns, and each column with itself, the ``checked_rows`` and how many of them are:
+
+    * ``repeating``: beyond one row per ``a``;
+    * ``agreeing``: beyond one row per ``a``, among those with its commonest ``b`` of another column;
+    * ``overtaken``: behind a row with a smaller ``a`` and a greater ``b``.
+    """
+
+    def as_integer(column: str) -> Column:
+        is_integer = isinstance(table.schema[column].dataType, IntegralType)
+        return F.col(column).cast("bigint") if is_integer else F.unix_micros(instant(table, column))
+
+    values = table.select(*(as_integer(column).alias(f"b{n}") for n, column in enumerate(_candidate_columns(table))))
+    total = values.count()
+    steps = (partial(step, values, total) for step in (_count_repeats, _count_overtaken))
+    parts = chain(*side_by_side(table.sparkSession, steps))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy(*_COLUMNS)
+        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        .withColumn("target_table", F.lit(name))
+    )
+
+
+def _per_pair(rows: DataFrame, name: str, totals: Iterable[Column]) -> DataFrame:
+    """Aggregate the rows of each ``left`` column to one of ``totals`` per ``right`` column."""
+    listed = rows.groupBy("left").agg(F.array(*totals).alias(name))
+    return listed.select("left", F.posexplode(name).alias("right", name))
+
+
+def _count_repeats(values: DataFrame, total: int) -> list[DataFrame]:
+    """Partial counts of ``repeating`` and ``agreeing``. A value that occurs only once adds to neither."""
+    columns = values.columns
+
+    def repeated_values(left: int, a: str) -> DataFrame:
+        counts = values.dropna(subset=a).groupBy(F.col(a).alias("a")).agg(*(F.count(b).alias(b) for b in columns))
+        return counts.where(F.col(a) > 1).withColumns({"left": F.lit(left), "rows": F.col(a)})
+
+    repeats = materialize(reduce(DataFrame.union, (repeated_values(*column) for column in enumerate(columns))))
+    sizes = repeats.groupBy("left").agg(F.count("*"), F.sum("rows")).collect()
+    thinned, sparse = values, set()
+    for left, distinct, rows in sorted(sizes):
+        if 2 * rows <= total:
+            wanted = repeats.where(F.col("left") == left).select(F.col("a").alias(columns[left]))
+            thinned = blank_most_others(thinned, wanted, columns[left], distinct)
+            sparse.add(left)
+
+    pairs = list(combinations(sorted(size.left for size in sizes), 2))
+    # Pairs that most rows have are counted in separate scans, so that a task's partial counts fit in its memory.
+    dense = [pair for pair in pairs if sparse.isdisjoint(pair)]
+    scans = [(values, dense[n :: len(columns)]) for n in range(len(columns))]
+    few_rows = thinned.dropna(how="all", subset=[columns[left] for left in sparse])
+    scans.append((few_rows, [pair for pair in pairs if not sparse.isdisjoint(pair)]))
+    repeating = _per_pair(repeats, "repeating", (F.sum(F.greatest(F.col(b) - 1, F.lit(0))) for b in columns))
+    agreeing = (_count_agreeing(rows, chosen) for rows, chosen in scans if chosen)
+    return [repeating.withColumn("agreeing", F.lit(0)), *agreeing]
+
+
+def _count_agreeing(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """``agreeing`` for some pairs of columns, each taken both ways."""
+    cells = chain(*((F.lit(left), F.lit(right), values[left], values[right]) for left, right in pairs))
+    turned = F.stack(F.lit(2), "left", "right", "a", "right", "left", "b").alias(*_COLUMNS, "a")
+    return (
+        values.select(F.stack(F.lit(len(pairs)), *cells).alias(*_COLUMNS, "a", "b"))
+        .dropna()
+        .groupBy(*_COLUMNS, "a", "b")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+        .select(turned, "rows")
+        .groupBy(*_COLUMNS, "a")
+        .agg(F.max("rows").alias("commonest"))
+        .groupBy(*_COLUMNS)
+        .agg(F.sum(F.col("commonest") - 1).alias("agreeing"))
     )
-    return reduce(DataFrame.union, totals)
+
+
+def _count_overtaken(values: DataFrame, total: int) -> list[DataFrame]:
+    """Partial counts of ``checked_rows`` and ``overtaken``, with each column's order cut into slices.
+
+    A row below the greatest ``b`` of the earlier slices is overtaken, and so is every row that it overtakes. Only the
+    others need sorting. A very frequent ``a`` has a slice to itself, in which nothing needs sorting at all.
+    """
+    columns, place = values.columns, ["left", SLICE]
+    keyed = values.select(F.posexplode(F.array(*columns)).alias("left", "a"), *columns).dropna(subset="a")
+    sliced = slice_by_value(keyed, ["left"], "a")
+    # The least integer is kept out of the sort too, since the bound of its window would overflow.
+    sliced = sliced.withColumn(SLICE, F.when(F.col("a") == _LEAST_INTEGER, -1).otherwise(F.col(SLICE)))
+    slices = materialize(_describe_slices(sliced, columns))
+    rows = sliced.join(F.broadcast(slices), place)
+
+    is_behind = {b: (F.col(b) < F.col(f"{b}_before")).eqNullSafe(True) for b in columns}
+    in_doubt = (F.when(F.col(f"{b}_in_doubt") & ~is_behind[b], F.col(b)).alias(b) for b in columns)
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, total * len(columns) // _SORTED_ROWS_PER_TASK)
+    smaller_a = Window.partitionBy(*place).orderBy("a").rangeBetween(Window.unboundedPreceding, -1)
+    overtaken_in_slice = (
+        rows.select(*place, "a", *in_doubt)
+        .dropna(how="all", subset=columns)
+        .repartition(tasks, *place)
+        .select("left", *((F.col(b) < F.max(b).over(smaller_a)).alias(b) for b in columns))
+    )
+    return [
+        _per_pair(slices, "checked_rows", (F.sum(f"{b}_rows") for b in columns)),
+        _per_pair(rows, "overtaken", map(F.count_if, is_behind.values())),
+        _per_pair(overtaken_in_slice, "overtaken", map(F.count_if, columns)),
+    ]
+
+
+def _describe_slices(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per slice and column: its ``_rows``, the greatest value ``_before`` it, and if its order is ``_in_doubt``."""
+    earlier = Window.partitionBy("left").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+    def describe(right: int, b: str) -> list[Column]:
+        before = F.max(F.max(b)).over(earlier)
+        in_doubt = (F.col("left") != right) & (F.min("a") < F.max("a")) & (F.greatest(F.min(b), before) < F.max(b))
+        return [F.count(b).alias(f"{b}_rows"), before.alias(f"{b}_before"), in_doubt.alias(f"{b}_in_doubt")]
+
+    return sliced.groupBy("left", SLICE).agg(*chain(*(describe(*column) for column in enumerate(columns))))

@@ -75,6 +75,22 @@ def near_values_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFra
     return stored.where(any_of(*map(F.col(column).between, edges[::2], edges[1::2])))
 
 
+def blank_most_others(rows: DataFrame, wanted: DataFrame, column: str, wanted_rows: int) -> DataFrame:
+    """Keep ``column`` wherever ``wanted`` has its value, and make it null in most other rows, without a shuffle.
+
+    The values are broadcast as a Bloom filter, in which each sets three bits of one 64-bit word. Its size is bounded,
+    so from some millions of wanted values on it keeps ever more of the others.
+    """
+    hashed, one = F.xxhash64(column), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(hashed, 18) % max(1, min(wanted_rows, MAX_BROADCAST_ROWS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    kept = F.when(F.col("_bits").bitwiseAND(bits) == bits, F.col(column))
+    return rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(column, kept).drop(*words.columns)
+
+
 def repeat_rows(df: DataFrame, copies: str, index: str | None = None) -> DataFrame:
     """Turn each row into ``copies`` rows, at least one, sharing a large count among many tasks.
 

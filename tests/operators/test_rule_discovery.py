@@ -1,7 +1,11 @@
+from collections import Counter
+from itertools import product
+from random import Random
+
 from assayer.operators.rule_discovery import as_check_rules, measure_candidate_rules
 from assayer.plans.lineage import pinned
 from assayer.sources.schemas import TABLE_SCHEMAS
-from tests.support import assert_rows, day, frame
+from tests.support import assert_rows, day, frame, rows_written
 
 
 def test_rules_are_suggested_up_to_one_offending_row_in_twenty(spark):
@@ -21,3 +25,40 @@ def test_rules_are_suggested_up_to_one_offending_row_in_twenty(spark):
     rules = as_check_rules(measured)
     assert rules.dtypes == frame(spark, [], TABLE_SCHEMAS["check_rules"]).dtypes
     assert rules.select("rule_id").distinct().count() == 4
+
+
+def measure_by_loop(rows: list[dict]):
+    for a, b in product(rows[0], repeat=2):
+        pairs = [(row[a], row[b]) for row in rows if None not in (row[a], row[b])]
+        commonest = {x: count for (x, _), count in reversed(Counter(pairs).most_common())}
+        if a == b:
+            yield "unique", a, None, len(pairs), len(pairs) - len(commonest)
+        else:
+            yield "dependency", a, b, len(pairs), len(pairs) - sum(commonest.values())
+            yield "order", a, b, len(pairs), sum(any(u < x and v > y for u, v in pairs) for x, y in pairs)
+
+
+def test_counts_are_exact_without_a_copy_of_each_row_per_pair_of_columns(spark, tiny_slices):
+    random = Random(1)
+    rows = [
+        {
+            "id": n - (n % 25 == 0),
+            "nearly_sorted": None if n % 7 == 0 else n + random.randrange(6),
+            "hot": random.choice([5, 5, None, random.randrange(40)]),
+            "extreme": {3: -(2**63), 90: -(2**63), 500: 2**63 - 1}.get(n, random.randrange(2_000)),
+            "missing": None,
+        }
+        for n in range(600)
+    ]
+    rows += rows[::20]
+    table = frame(spark, rows, ", ".join(f"{name} bigint" for name in rows[0]))
+    with rows_written() as written:
+        measured = measure_candidate_rules({"t": table})
+    assert_rows(measured.drop("rule_id", "target_table", "suggested"), measure_by_loop(rows))
+    assert 0 < sum(written) < 2 * len(rows)
+
+
+def test_a_table_in_which_no_value_repeats(spark):
+    rows = [{"a": 1, "b": 2}, {"a": 2, "b": 1}]
+    measured = measure_candidate_rules({"t": frame(spark, rows, "a int, b int")})
+    assert_rows(measured.drop("rule_id", "target_table", "suggested"), measure_by_loop(rows))

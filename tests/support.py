@@ -14,7 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +111,19 @@ def stop_at_commit(table_name: str, skip: int = 0, after: bool = False) -> Itera
         yield
 
 
+@contextmanager
+def rows_written() -> Iterator[list[int]]:
+    """The number of rows in each Parquet write of a ``with`` block, intermediate copies included."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def write_and_count(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        counts.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_count):
+        yield counts
+
+
 def run_without_library_on_workers(folder: Path, data_dir: Path, *jobs: Job) -> None:
     """Run jobs in a process of their own, in which only the driver can import the library."""
     script = f"""if True:
