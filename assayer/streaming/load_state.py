@@ -1,11 +1,12 @@
 """Deciding when each load closes, in Spark's keyed state with event-time timeouts.
 
 No row of a load enters the state. Each task first reduces its rows to a few spans of arrival times per load, so a load
-with a third of the table costs the same few numbers as any other.
+with a third of the table costs the same few numbers as any other. Spark spends milliseconds on each key that it hands
+to Python, far more than a load's own work, so the loads are hashed to a fixed number of keys.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
@@ -25,8 +26,12 @@ _NEVER = 2**63 - 1
 _CLOCK_ZERO_US = -2_208_988_800_000_000
 _LAST_TICK = _NEVER // 1_000
 
+# A checkpoint is valid only with the number of keys that it was started with.
+_STATE_KEYS = 1024
+
 _SPANS = "load_id bigint, first_us bigint, last_us bigint, row_count bigint"
-_STATE = "closes_us bigint, is_logged boolean, is_closed boolean, row_count bigint, first_batch bigint"
+_STATE = """load_id array<bigint>, closes_us array<bigint>, is_logged array<boolean>, is_closed array<boolean>,
+            row_count array<bigint>, first_batch array<bigint>"""
 _STATUS = "load_id bigint, status string, closes_us bigint, row_count bigint, first_batch bigint, batch bigint"
 
 
@@ -51,9 +56,10 @@ def track_loads(rows: DataFrame, log: DataFrame, timeout_us: int, beats: DataFra
     logged = log.select("load_id", finished, finished, F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"))
 
     def track(key: tuple, news: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"load_id": list(key), **_advance(state, news, timeout_us)})
+        yield _advance(state, news, timeout_us)
 
-    loads = clocked.where(F.col("clock").isNull()).union(logged).groupBy("load_id")
+    untimed = clocked.where(F.col("clock").isNull()).union(logged)
+    loads = untimed.withColumn("key", F.pmod(F.xxhash64("load_id"), F.lit(_STATE_KEYS))).groupBy("key")
     tracked = loads.applyInPandasWithState(track, _STATUS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return tracked.withColumn("closes_at", F.timestamp_micros(F.nullif("closes_us", F.lit(_NEVER)))).drop("closes_us")
 
@@ -84,21 +90,32 @@ class _Load:
             self.closes_us = last_us + timeout_us
 
 
-def _advance(state: GroupState, news: Iterable[pd.DataFrame], timeout_us: int) -> dict[str, str | int]:
-    """Bring a load's state up to date, and close it or set its timeout. A closed load stays, to tell late rows."""
-    load = _Load(*state.get) if state.exists else _Load()
+def _advance(state: GroupState, news: Iterable[pd.DataFrame], timeout_us: int) -> pd.DataFrame:
+    """Bring the loads of one key up to date, and give the status of each that is touched or closes.
+
+    The key times out when the first of its open loads is due. A closed load stays, to tell late rows.
+    """
+    loads = {load_id: _Load(*fields) for load_id, *fields in zip(*state.get)} if state.exists else {}
     batch = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
-    columns = ([part[name].tolist() for name in ("first_us", "last_us", "row_count")] for part in news)
-    for span in sorted(span for part in columns for span in zip(*part)):
-        load.take(*span, batch, timeout_us)
-    deadline = max(load.closes_us - _CLOCK_ZERO_US, 1)
-    status = CLOSED if load.is_closed else CLOSING if deadline < state.getCurrentWatermarkMs() else OPEN
-    load.is_closed = status != OPEN
-    state.update(astuple(load))
-    if status == OPEN and deadline < _LAST_TICK:
-        state.setTimeoutTimestamp(deadline)
-    figures = {"closes_us": load.closes_us, "row_count": load.row_count, "first_batch": load.first_batch}
-    return {"status": status, **figures, "batch": batch}
+    columns = ([part[name].tolist() for name in ("load_id", "first_us", "last_us", "row_count")] for part in news)
+    touched = set()
+    for load_id, *span in sorted(span for part in columns for span in zip(*part)):
+        loads.setdefault(load_id, _Load()).take(*span, batch, timeout_us)
+        touched.add(load_id)
+
+    now, next_deadline, statuses = state.getCurrentWatermarkMs(), _LAST_TICK, []
+    for load_id, load in loads.items():
+        deadline = max(load.closes_us - _CLOCK_ZERO_US, 1)
+        status = CLOSED if load.is_closed else CLOSING if deadline < now else OPEN
+        load.is_closed = status != OPEN
+        if status == OPEN:
+            next_deadline = min(next_deadline, deadline)
+        if status == CLOSING or load_id in touched:
+            statuses.append((load_id, status, load.closes_us, load.row_count, load.first_batch, batch))
+    state.update(tuple(map(list, zip(*((load_id, *vars(load).values()) for load_id, load in loads.items())))))
+    if next_deadline < _LAST_TICK:
+        state.setTimeoutTimestamp(next_deadline)
+    return pd.DataFrame(statuses, columns=["load_id", "status", "closes_us", "row_count", "first_batch", "batch"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

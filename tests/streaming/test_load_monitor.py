@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assayer.jobs.streams.jobs import stream_load_closing, stream_rule_driven_checks
 from assayer.sources.results import read_result
+from assayer.sources.schemas import TABLE_SCHEMAS
 from assayer.sources.tables import stream_table
 from assayer.streaming.load_monitor import LoadTables, monitor_loads
 from assayer.streaming.runner import catch_up
@@ -78,6 +79,26 @@ def test_a_restart_resumes_the_open_loads(spark, tmp_path, monkeypatch, tiny_sli
     assert_matches_sql(stream_load_closing(spark, data_dir, tmp_path / "out"), stream_load_closing, data_dir)
 
 
+def test_loads_share_state_keys_and_still_close_each_at_its_own_time(spark, tmp_path):
+    def deliver(name: str, *arrivals: tuple):
+        data_dir = write_tables(tmp_path / "in", name, purchase_summary=purchases(*arrivals), load_log=[])
+        rows, log = (stream_table(spark, data_dir, table) for table in ("purchase_summary", "load_log"))
+        query = monitor_loads(rows, log, tables)
+        query.awaitTermination()
+        return query
+
+    def verdicts(count: int) -> list[tuple]:
+        return [(2**62 + n, at(n + 60), 1, "published") for n in range(count)]
+
+    tables = LoadTables.under(spark, str(tmp_path / "out"), TABLE_SCHEMAS["purchase_summary"])
+    query = deliver("first", *((2**62 + n, n, at(n)) for n in range(4_000)))
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1_024
+    assert_rows(tables.verdicts.read(), verdicts(3_939))
+    deliver("late", (2**62, 1, at(4_030)))
+    assert_rows(tables.verdicts.read(), verdicts(3_970))
+    assert_rows(tables.late.read().select("load_id"), [[2**62]])
+
+
 def test_a_row_without_a_load_is_not_lost_in_silence(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchase_summary=purchases((None, 1, at(0))), load_log=[])
     with pytest.raises(StreamingQueryException, match="no load_id"):
