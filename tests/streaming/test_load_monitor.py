@@ -1,6 +1,7 @@
 """Loads are closed, judged and published while the query runs."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,6 +100,18 @@ def test_loads_share_state_keys_and_still_close_each_at_its_own_time(spark, tmp_
     assert_rows(tables.late.read().select("load_id"), [[2**62]])
 
 
+def test_rows_pass_a_single_join_on_their_way_downstream(spark, tmp_path, capsys):
+    arrivals = purchases((1, 10, at(0)), (1, 11, at(90)), (2, 13, at(0)), (3, 30, at(90)))
+    data_dir = write_tables(tmp_path / "in", purchase_summary=arrivals, load_log=[])
+    rows, log = (stream_table(spark, data_dir, table) for table in ("purchase_summary", "load_log"))
+    tables = LoadTables.under(spark, str(tmp_path / "out"), rows.schema)
+    with patch.object(tables.published, "append", wraps=tables.published.append) as append:
+        monitor_loads(rows, log, tables, no_thirteen).awaitTermination()
+    assert_rows(tables.published.read().select("transaction_id"), [[10]])
+    append.call_args.args[0].explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
 def test_a_row_without_a_load_is_not_lost_in_silence(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchase_summary=purchases((None, 1, at(0))), load_log=[])
     with pytest.raises(StreamingQueryException, match="no load_id"):
