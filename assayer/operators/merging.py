@@ -1,12 +1,12 @@
 """Merging new or recovered purchases into a stored table with one row per transaction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_present, any_of
 from assayer.operators.nesting import unnest_rows
 from assayer.operators.stacking import ResumedStacking, stack_expiry
-from assayer.plans.joins import near_values_of, salted_join
+from assayer.plans.joins import fits_broadcast, near_values_of, sized_join
 from assayer.plans.lineage import materialize
 from assayer.sources.files import scratch_scope
 from assayer.sources.results import ResultTable
@@ -29,10 +29,11 @@ def merge_new_loads(purchases: DataFrame, table: ResultTable, batches: int = 3)
     that lands after a higher one, a row that joins an old load and a batch cut short by a stop are all caught up.
     """
     ledger = ResultTable(table.spark, f"{table.path}/_merged_loads", _LOAD_FINGERPRINTS)
-    content = F.sum(F.xxhash64("transaction_id", *_VERSION).cast("decimal(38, 0)"))
+    content = _exact_sum(F.xxhash64("transaction_id", *_VERSION))
     fingerprints = purchases.groupBy("load_id").agg(F.count("*").alias("row_count"), content.alias("content"))
     with scratch_scope(table.spark):
-        pending = materialize(fingerprints.subtract(ledger.read()) if ledger.exists() else fingerprints)
+        all_are_new = not ledger.exists()
+        pending = materialize(fingerprints if all_are_new else fingerprints.subtract(ledger.read()))
         first, last = pending.agg(F.min("load_id"), F.max("load_id")).first()
         if first is None:
             return
@@ -43,10 +44,18 @@ def merge_new_loads(purchases: DataFrame, table: ResultTable, batches: int = 3)
             if loads.isEmpty():
                 continue
             with scratch_scope(table.spark):
-                merge_batch(salted_join(rows, loads, ["load_id"], "semi"), table)
+                merge_batch(rows if all_are_new else sized_join(rows, loads, ["load_id"], "semi"), table)
             ledger.upsert(loads, ["load_id"])
 
 
+def _exact_sum(value: Column) -> Column:
+    """Sum 64-bit integers in three parts that do not overflow, which is much quicker than adding a decimal per row."""
+    base = 1 << 22
+    digits = F.shiftright(value, 44), F.shiftright(value, 22).bitwiseAND(base - 1), value.bitwiseAND(base - 1)
+    high, middle, low = (F.sum(digit).cast("decimal(38, 0)") for digit in digits)
+    return (high * base + middle) * base + low
+
+
 def merge_batch(batch: DataFrame, table: ResultTable, batch_id: int | None = None) -> None:
     """Upsert a batch by transaction and correct the chains it touches, all in one commit.
 
@@ -66,33 +75,49 @@ def merge_batch(batch: DataFrame, table: ResultTable, batch_id: int | None = Non
     arrived = changes.select("transaction_id", "new.*")
     departed = changes.where(F.col("old").isNotNull()).select("transaction_id", "old.*")
 
-    tails = materialize(_chain_tails(stored, arrived, departed))
+    tails = _stored_tails(stored, arrived, departed).unionByName(arrived, allowMissingColumns=True)
     restacked = stack_expiry(tails, SUBSCRIPTION, PURCHASE_ORDER, rule=ResumedStacking(paid_until="_paid_until"))
-    corrected = restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_stored_expiry")))
-    table.upsert(corrected.drop("_stored_expiry", "_paid_until"), _TRANSACTION, batch_id)
+    corrected = materialize(restacked.where(~F.col("expire_ms").eqNullSafe(F.col("_stored_expiry"))))
+    # Naming only the stored rows that give way keeps the many new keys out of the join with the whole table.
+    outdated = corrected.where("_stays").select(*_TRANSACTION).union(departed.select(*_TRANSACTION))
+    table.upsert(corrected.drop("_stays", "_stored_expiry", "_paid_until"), _TRANSACTION, batch_id, keys=outdated)
 
 
-def _chain_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame) -> DataFrame:
-    """Each touched chain from its earliest change on, behind one untimed row for all that stays as it is.
+def _stored_tails(stored: DataFrame, arrived: DataFrame, departed: DataFrame) -> DataFrame:
+    """What is stored of each touched chain from its earliest change on, behind one untimed row for all before it.
 
     A changed transaction touches both the chain it joins and the chain it leaves. The busiest chain is touched
     by every batch, and is spared sorting its whole history each time.
     """
     touched = arrived.unionByName(departed).groupBy(*SUBSCRIPTION).agg(F.min("created_at").alias("_since"))
-    in_tail = F.col("created_at") >= F.col("_since")
-    own_fields = (F.when(in_tail, F.col(name)).alias(name) for name in arrived.columns if name not in SUBSCRIPTION)
-    is_head = F.col("created_at").isNull()
+    if fits_broadcast(2 * arrived.count()):
+        return materialize(_cut_at_change(stored.join(F.broadcast(touched), list(SUBSCRIPTION)), departed))
+
+    # A chain that only grows at its end needs just its last expiry, so its stored rows are not shuffled whole.
+    ends = stored.groupBy(*SUBSCRIPTION).agg(F.max("created_at").alias("_end"), F.max("expire_ms").alias("_paid_until"))
+    reopened_at = F.when(F.col("_since") <= F.col("_end"), F.col("_since")).alias("_since")
+    known = materialize(touched.join(ends, list(SUBSCRIPTION)).select(*SUBSCRIPTION, reopened_at, "_paid_until"))
+    reopened = sized_join(stored, known.dropna(subset="_since").drop("_paid_until"), SUBSCRIPTION)
+    extended = known.where(F.col("_since").isNull()).drop("_since")
+    return materialize(_cut_at_change(reopened, departed)).unionByName(extended, allowMissingColumns=True)
+
+
+def _cut_at_change(chains: DataFrame, departed: DataFrame) -> DataFrame:
+    """Fold each chain's rows before ``_since`` into one untimed row, and leave out those that have ``departed``."""
+    in_tail, is_head = F.col("created_at") >= F.col("_since"), F.col("created_at").isNull()
+    own_fields = (F.when(in_tail, F.col(name)).alias(name) for name in departed.columns if name not in SUBSCRIPTION)
     return (
-        salted_join(stored, touched, SUBSCRIPTION)
-        .groupBy(*SUBSCRIPTION, *own_fields)
-        .agg(F.max("expire_ms").alias("expire_ms"))
-        .join(departed, "transaction_id", "anti")
+        chains.select(*SUBSCRIPTION, *own_fields, "expire_ms", F.lit(True).alias("_stays"))
+        .unionByName(departed.withColumn("_stays", F.lit(False)), allowMissingColumns=True)
+        .groupBy(*departed.columns)
+        .agg(F.max("expire_ms").alias("expire_ms"), F.bool_and("_stays").alias("_stays"))
+        .where("_stays")
         .select(
-            *arrived.columns,
+            *departed.columns,
+            "_stays",
             F.when(is_head, F.col("expire_ms")).alias("_paid_until"),
             F.when(~is_head, F.col("expire_ms")).alias("_stored_expiry"),
         )
-        .unionByName(arrived, allowMissingColumns=True)
     )
 
 

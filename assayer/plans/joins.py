@@ -39,6 +39,11 @@ def salted_join(
     return salted.drop(CUTS).join(copied.drop(CUTS), [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many rows of a few short columns can be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def sized_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_rows: int | None = None
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def sized_join(
 
     It is counted, unless ``lookup_rows`` gives an upper bound.
     """
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup.count() if lookup_rows is None else lookup_rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 

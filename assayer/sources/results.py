@@ -113,8 +113,10 @@ class ResultTable:
         """
         if not self.exists() or self.has_batch(batch_id):
             return self.append(rows, batch_id)
-        stored, changes = self.read(), materialize(self._conform(rows))
-        replaced = materialize((changes if keys is None else keys).select(*key).distinct())
+        stored, changes = self.read(), self._conform(rows)
+        if keys is None:
+            keys = changes = materialize(changes)
+        replaced = materialize(keys.select(*key).distinct())
         if rows_with_keys(stored, replaced, key).isEmpty():
             return self.append(changes, batch_id)
         return self.replace(sized_join(stored, replaced, key, "anti").unionByName(changes), batch_id)

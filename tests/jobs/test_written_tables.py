@@ -13,7 +13,16 @@ from assayer.operators.cleaning import classify_purchases
 from assayer.sources.files import shared_folder
 from assayer.sources.results import ResultTable, read_result
 from assayer.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, day, read_rows, stop_at_commit, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    read_rows,
+    rows_written,
+    stop_at_commit,
+    tuples,
+    write_tables,
+)
 
 
 def payments(folder: Path, *ids_in_time_order: int) -> str:
@@ -115,6 +124,27 @@ def test_a_purchase_that_changes_hands_corrects_both_chains(spark, tmp_path):
     assert_rows(expiries, [(1, 2, day(30)), (2, 1, day(31)), (3, 2, day(60))])
 
 
+@pytest.mark.parametrize("most_broadcast", [-1, 10_000])
+def test_a_batch_that_corrects_a_few_purchases_is_not_copied_over_and_over(
+    spark, tmp_path, monkeypatch, most_broadcast
+):
+    def deliver(load: int, *rows: tuple) -> str:
+        purchases = [(user, 1, None, number, day(created), day(9), load) for user, number, created in rows]
+        data_dir = write_tables(tmp_path / "in", f"load{load}", purchase_summary=purchases)
+        merging.merge_batch(read_table(spark, data_dir, "purchase_summary").where(f"load_id = {load}"), table)
+        return data_dir
+
+    monkeypatch.setattr("assayer.plans.joins.MAX_BROADCAST_ROWS", most_broadcast)
+    table = ResultTable(spark, tmp_path / "out", merging.STACKED_PURCHASES)
+    deliver(1, *((user, 10 * user + n, n) for user in range(1, 6) for n in (1, 3, 5)))
+    late, tied_with_the_last, changing_hands = (1, 12, 2), (2, 24, 5), (4, 33, 8)
+    new = [(4 + n % 3, 100 + n, 9 + n) for n in range(1_000)]
+    with rows_written() as written:
+        data_dir = deliver(2, late, tied_with_the_last, changing_hands, *new)
+    assert_matches_sql(table.read().drop("received_at"), loading.incremental_expiry_merge, data_dir)
+    assert len(new) < sum(written) < 4 * len(new)
+
+
 def test_merging_the_histories_again_changes_nothing(spark, odd_dir, tmp_path):
     merged = tuples(loading.merge_history_purchases(spark, odd_dir, tmp_path))
     table = ResultTable(spark, tmp_path / "restored_purchases")
